@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from selfsame.functions.text import is_present
 from selfsame.model import LINEAGE
 
 
@@ -25,12 +24,13 @@ def is_true(condition: Column | str) -> Column:
 
 
 def all_present(*columns: str) -> Column:
-    return all_of(is_present(column) for column in columns)
+    """Whether none of the text columns is null or empty. Never null."""
+    return F.expr(" AND ".join(f"{column} IS NOT NULL AND {column} != ''" for column in columns))
 
 
 def has_lineage() -> Column:
     """Whether the row belongs to a record, that is, its lineage key has no null."""
-    return all_of(F.isnotnull(column) for column in LINEAGE)
+    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in LINEAGE))
 
 
 def exact_product(left: Column, right: Column) -> Column:

@@ -51,8 +51,7 @@ def may_reach(left: Column, right: Column, threshold: Fraction) -> Column:
     return differing * allowed.denominator <= (left["size"] + right["size"]) * allowed.numerator
 
 
-def jaccard_from(left: Column, right: Column, threshold: Fraction) -> Column:
-    """The Jaccard similarity of two sets if it is at least ``threshold``, compared exactly; otherwise null."""
-    both = F.size(F.array_intersect(left, right))
-    either = F.size(left) + F.size(right) - both
-    return F.when(both * threshold.denominator >= either * threshold.numerator, F.try_divide(both, either))
+def jaccard_from(common: Column, left_size: Column, right_size: Column, threshold: Fraction) -> Column:
+    """The Jaccard similarity of two sets with so many ``common`` elements; null if it is below ``threshold``."""
+    either = left_size + right_size - common
+    return F.when(common * threshold.denominator >= either * threshold.numerator, F.try_divide(common, either))

@@ -8,7 +8,8 @@ address and email; every distinct identity is a *customer*.
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
-LINEAGE = ["dl_file_timestamp", "dl_file_prefix", "dl_line_no"]
+SOURCE_FILE = ["dl_file_timestamp", "dl_file_prefix"]
+LINEAGE = [*SOURCE_FILE, "dl_line_no"]
 ADDRESS_LINES = [f"addr_line{number}" for number in range(1, 7)]
 PHONES = ["mobile_no", "daytime_phone", "evening_phone"]
 
@@ -19,6 +20,9 @@ STD_ADDRESS = ["std_post_code", "std_addr_lines"]
 STD_EMAIL = ["std_email_str", "std_email_domain"]
 IDENTITY = [*STD_NAMES, "std_addr_lines", "std_post_code", "std_email_id"]
 
+# The identity as a join key. A merge join sorts fastest if its first column tells most rows apart.
+BY_IDENTITY = IDENTITY[::-1]
+
 PUBLISHED_KEY = ["record_date", "customer_id"]
 SOURCE_LINE = ["dl_filename", "dl_line_no"]
 

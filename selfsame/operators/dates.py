@@ -12,6 +12,12 @@ def distinct_dates(rows: DataFrame, column: str = "record_date") -> list[date]:
     return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
 
 
+def is_among(dates: Sequence[date], column: str = "record_date") -> Column:
+    """Whether a column holds one of the dates, in a form that prunes partitions and row groups."""
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
+    return F.expr(f"{column} IN ({literals})") if dates else F.lit(False)
+
+
 def date_index(dates: Sequence[date], day: Column | str = "record_date") -> Column:
     """The place of ``day`` among ``dates``, from 0."""
     return (F.array_position(_as_array(dates), F.to_date(day)) - 1).cast("int")

@@ -10,7 +10,7 @@ from selfsame.operators.graph.components import connected_components
 from selfsame.operators.graph.passes import TASK_ROWS, relabel, solve_in_passes
 from selfsame.operators.graph.search import both_ways, breadth_first
 from selfsame.operators.relational import lookup, union_all
-from selfsame.sources.scratch import materialise
+from selfsame.sources.scratch import as_table, materialise
 
 
 def pieces_without_node(edges: DataFrame, weights: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
@@ -86,7 +86,7 @@ def _on_common_cycles(edges: DataFrame, tree: DataFrame) -> DataFrame:
     found = [ends.select("src", "dst")]
     while not (climbing := ends.where("src_parent != dst_parent")).isEmpty():
         found.append(climbing.selectExpr(f"stack(2, src, {upper_src}, dst, {upper_dst}) AS (src, dst)"))
-        ends = materialise(placed(climbing.selectExpr(f"{upper_src} AS src", f"{upper_dst} AS dst").distinct()))
+        ends = as_table(placed(climbing.selectExpr(f"{upper_src} AS src", f"{upper_dst} AS dst").distinct()))
     return union_all(found)
 
 
@@ -96,7 +96,7 @@ def _subtree_weights(tree: DataFrame) -> DataFrame:
     while not sums.where(F.isnotnull("ancestor")).isEmpty():
         from_below = sums.groupBy("ancestor").agg(F.sum("subtree")).toDF("node", "below")
         further_up = sums.select("node", "ancestor").toDF("ancestor", "further")
-        sums = materialise(
+        sums = as_table(
             lookup(sums.join(from_below, "node", "left"), further_up, ["ancestor"]).select(
                 "node", F.col("further").alias("ancestor"), (F.col("subtree") + F.zeroifnull("below")).alias("subtree")
             )

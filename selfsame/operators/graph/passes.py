@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from selfsame.operators.graph import kernels
 from selfsame.operators.relational import count_by, lookup, union_all
-from selfsame.sources.scratch import materialise
+from selfsame.sources.scratch import as_table
 
 # The kernels travel with the tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(kernels)
@@ -34,7 +34,7 @@ def solve_in_passes(rows: DataFrame, kernel: Kernel, schema: str, step: Step, ta
     """The results of each pass over ``rows``, which have a column ``component``."""
     results, remaining = [], rows
     while remaining is not None:
-        small, large, small_rows = _split_by_size(materialise(remaining), task_rows)
+        small, large, small_rows = _split_by_size(as_table(remaining), task_rows)
         batches = max(math.ceil(small_rows / task_rows), rows.sparkSession.sparkContext.defaultParallelism)
         batched = small.withColumn("batch", F.pmod(F.xxhash64("component"), F.lit(batches))).groupBy("batch")
         settled, remaining = [batched.applyInArrow(kernel, schema)], None
@@ -55,7 +55,7 @@ def _split_by_size(rows: DataFrame, task_rows: int) -> tuple[DataFrame, DataFram
         return rows, None, small_rows
     if not small_rows:
         return rows.limit(0), rows, 0
-    large = materialise(sizes.where(is_large))
+    large = as_table(sizes.where(is_large))
     return lookup(rows, large, ["component"], "left_anti"), lookup(rows, large, ["component"], "left_semi"), small_rows
 
 

@@ -20,51 +20,47 @@ def with_unique_id(rows: DataFrame, name: str) -> DataFrame:
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
-    """Put a first column ``name`` that counts from ``start`` in ascending ``order``, without gaps.
+    """Put a first column ``name`` that counts from ``start`` in ascending ``order``, without gaps."""
+    return number_rows_as_laid_out(rows.repartitionByRange(*order).sortWithinPartitions(*order), name, start)
 
-    The rows are sorted in ranges and stored with their index in the range. Only one count per range is
-    collected, to tell each range where it starts. As the ranges are stored, the numbers are the same for
-    every reader, also after the loss of an executor.
+
+def number_rows_as_laid_out(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """As ``number_rows``, in the order in which the rows lie in their partitions. This needs no shuffle.
+
+    The rows are stored with their index in the partition. Only one count per partition is collected, to tell
+    each where it starts. As the rows are stored, their numbers are the same for every reader, also after the
+    loss of an executor.
     """
-    ranges = with_unique_id(rows.repartitionByRange(*order).sortWithinPartitions(*order), name)
-    range_no = F.shiftright(name, _INDEX_BITS).cast("int")
+    stored = with_unique_id(rows, name)
+    partition = F.shiftright(name, _INDEX_BITS).cast("int")
     index = F.col(name).bitwiseAND((1 << _INDEX_BITS) - 1)
 
-    sizes = dict(ranges.groupBy(range_no).count().collect())
+    sizes = dict(stored.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
-    range_starts = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
-    return ranges.select((F.get(range_starts, range_no) + index).alias(name), *rows.columns)
+    # As one text, the starts of very many partitions make a single literal.
+    partition_starts = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
+    return stored.select((F.get(partition_starts, partition) + index).alias(name), *rows.columns)
 
 
-def with_successors(
-    rows: DataFrame, order: Sequence[str], columns: Sequence[str], reach: int = 1, block_rows: int = BLOCK_ROWS
+def neighbour_pairs(
+    rows: DataFrame, order: Sequence[str], columns: Sequence[str], reach: int, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Add ``position`` in ``order``, and ``successors``: the ``columns`` of the next ``reach`` rows.
+    """Pair the ``columns`` of each row ``a`` with those of each of the next ``reach`` rows ``b``, at distance ``gap``.
 
     The order is cut into blocks of equal size, and each block borrows the first rows of the next one. So a
     window never spans more than a block, however many rows share their leading sort columns.
     """
     if not 0 < reach <= block_rows:
         raise ValueError(f"reach must lie between 1 and {block_rows}")
-    position = F.col("position")
     home = F.expr(f"position div {block_rows}")
-    blocks = F.when(position % block_rows < reach, F.array(home, home - 1)).otherwise(F.array(home))
-    in_block = Window.partitionBy("_block").orderBy(position)
-    successors = [F.lead("_shown", gap).over(in_block) for gap in range(1, reach + 1)]
+    blocks = F.when(F.col("position") % block_rows < reach, F.array(home, home - 1)).otherwise(F.array(home))
+    in_block = Window.partitionBy("block_no").orderBy("position")
     return (
         number_rows(rows, order, "position", start=0)
-        .select("*", F.struct(*columns).alias("_shown"), F.explode(blocks).alias("_block"))
-        .withColumn("successors", F.array(*successors))
-        .where(F.col("_block") == home)
-        .drop("_block", "_shown")
-    )
-
-
-def neighbour_pairs(rows: DataFrame, order: Sequence[str], columns: Sequence[str], reach: int) -> DataFrame:
-    """Pair each row ``a`` with each of the next ``reach`` rows ``b``, at distance ``gap``."""
-    return (
-        with_successors(rows, order, columns, reach)
-        .select(F.struct(*columns).alias("a"), F.posexplode("successors").alias("index", "b"))
-        .where(F.isnotnull("b"))
-        .select("a", "b", (F.col("index") + 1).alias("gap"))
+        .select("position", F.struct(*columns).alias("a"), F.explode(blocks).alias("block_no"))
+        .withColumn("successors", F.array(*(F.lead("a", gap).over(in_block) for gap in range(1, reach + 1))))
+        .where(F.col("block_no") == home)
+        .select("a", F.posexplode("successors").alias("index", "b"))
+        .where("b IS NOT NULL")
+        .selectExpr("a", "b", "index + 1 AS gap")
     )

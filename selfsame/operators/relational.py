@@ -22,7 +22,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     measured size allows.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    condition = [F.equal_null(key, alias) for key, alias in aliases.items()]
+    condition = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
@@ -45,7 +45,7 @@ def merge_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         return rows.dropDuplicates(list(keys))
     others = [column for column in rows.columns if column not in keys]
     survivors = rows.groupBy(*keys).agg(F.max(F.struct(*others)).alias("survivor"))
-    return survivors.select(*(column if column in keys else f"survivor.{column}" for column in rows.columns))
+    return survivors.selectExpr(*(column if column in keys else f"survivor.{column}" for column in rows.columns))
 
 
 def heaviest(value: Column | str, weight: Column | str) -> Column:

@@ -1,9 +1,11 @@
 """From reconciled rows to numbered customers, and back from each row to its customer."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from selfsame.model import IDENTITY
+from selfsame.model import BY_IDENTITY, IDENTITY
 from selfsame.operators.ordering import number_rows
 from selfsame.operators.reconcile import with_identity_key, with_sentinels
 
@@ -11,6 +13,9 @@ from selfsame.operators.reconcile import with_identity_key, with_sentinels
 EXACT_RULE_ID = 1
 EXACT_RULE_DESCRIPTION = "STRING EXACT MATCH"
 
+# With these further columns a detail can be traced back to its record and login.
+TRACING_COLUMNS = ("dl_file_timestamp", "user_id")
+
 
 def number_customers(reconciled: DataFrame, first_id: int = 1) -> DataFrame:
     """One customer per distinct identity, numbered in identity order so that a rerun gives the same ids."""
@@ -18,28 +23,26 @@ def number_customers(reconciled: DataFrame, first_id: int = 1) -> DataFrame:
     return with_identity_key(number_rows(identities, IDENTITY, "customer_id", first_id))
 
 
-def link_details(reconciled: DataFrame, customers: DataFrame, keep_lineage: bool = False) -> DataFrame:
+def link_details(reconciled: DataFrame, customers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each reconciled row with its original values and the id of its customer.
 
-    ``keep_lineage`` adds the file timestamp and the login, with which a detail can be traced to its record.
-    Both inputs should be stored tables: the join then sits directly on two shuffles, where adaptive execution
-    splits a hot identity such as a placeholder email.
+    ``keep`` adds columns: ``uniq_string_key`` or the ``TRACING_COLUMNS``. Both inputs should be stored: the join
+    then sits directly on two shuffles, where adaptive execution splits a hot identity such as a placeholder email.
     """
-    linked = with_sentinels(reconciled).join(customers.select("customer_id", *IDENTITY), IDENTITY)
-    return with_identity_key(linked).select(
+    linked = with_sentinels(reconciled).join(customers.select("customer_id", *IDENTITY), BY_IDENTITY)
+    rule = {"match_rule_id": F.lit(EXACT_RULE_ID), "match_rule_desc": F.lit(EXACT_RULE_DESCRIPTION)}
+    return with_identity_key(linked.withColumns(rule)).selectExpr(
         "customer_id",
-        F.col("title").alias("orig_title"),
-        F.col("last_name").alias("orig_lname"),
-        F.col("first_name").alias("orig_fname"),
-        F.col("middle_names").alias("orig_mnames"),
+        "title AS orig_title",
+        "last_name AS orig_lname",
+        "first_name AS orig_fname",
+        "middle_names AS orig_mnames",
         "orig_addr_lines",
         "orig_post_code",
-        F.col("email_id").alias("orig_email_id"),
+        "email_id AS orig_email_id",
         "dl_filename",
         "dl_line_no",
-        F.lit(EXACT_RULE_ID).alias("match_rule_id"),
-        F.lit(EXACT_RULE_DESCRIPTION).alias("match_rule_desc"),
-        F.col("dl_file_prefix").alias("data_source"),
-        "uniq_string_key",
-        *(("dl_file_timestamp", "user_id") if keep_lineage else ()),
+        *rule,
+        "dl_file_prefix AS data_source",
+        *keep,
     )

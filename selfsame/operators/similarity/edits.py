@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from selfsame.functions.logic import all_of
 from selfsame.functions.similarity import is_one_swap
 from selfsame.operators.relational import lookup, union_all
-from selfsame.sources.scratch import materialise
+from selfsame.sources.scratch import as_table
 
 # A bucket with more texts than this on both sides is split instead of compared.
 CROWD = 64
@@ -58,7 +58,7 @@ def _candidates(texts: DataFrame, block: Sequence[str], max_edits: int, gap: int
 
     settled = []
     while True:
-        entries = materialise(_in_shared_buckets(entries))
+        entries = as_table(_in_shared_buckets(entries))
         settled.append(entries.where(~must_split))
         if entries.where(must_split).isEmpty():
             break

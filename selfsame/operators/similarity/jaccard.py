@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from selfsame.functions.logic import all_of
 from selfsame.functions.similarity import fingerprint, jaccard_from, may_reach
+from selfsame.operators.layout import with_costly_columns
 from selfsame.operators.ordering import with_unique_id
 from selfsame.operators.similarity.buckets import TILE_ROWS, candidate_pairs, in_shared_buckets
 from selfsame.sources.scratch import materialise
@@ -42,10 +43,11 @@ def similar_sets(
         & may_reach(F.col("a.print"), F.col("b.print"), threshold)
     )
     a, b = F.col("a"), F.col("b")
+    candidates = candidate_pairs(filed, probes, promising, items, tile_rows)
     return (
-        candidate_pairs(filed, probes, promising, items, tile_rows)
+        with_costly_columns(candidates, {"common": F.size(F.array_intersect(a[elements], b[elements]))})
         .where(all_of(a[column].eqNullSafe(b[column]) for column in block))
-        .withColumn("similarity", jaccard_from(a[elements], b[elements], threshold))
+        .select(a, b, jaccard_from(F.col("common"), size_a, size_b, threshold).alias("similarity"))
         .where(F.isnotnull("similarity"))
     )
 

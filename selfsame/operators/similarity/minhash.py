@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from selfsame.functions.logic import all_of
 from selfsame.functions.similarity import fingerprint, jaccard_from, may_reach, trigrams
+from selfsame.operators.layout import spread, with_costly_columns
 from selfsame.operators.ordering import with_unique_id
 from selfsame.operators.similarity.buckets import candidate_pairs, in_shared_buckets
 from selfsame.sources.scratch import materialise
@@ -19,7 +20,7 @@ from selfsame.sources.scratch import materialise
 def similar_rows(
     items: DataFrame, hashes_per_band: Mapping[str, int], threshold: Fraction, recall: float = 0.95
 ) -> DataFrame:
-    """Pairs of rows ``a``, ``b`` in which each named text has a trigram similarity of ``threshold`` or more.
+    """Pairs of distinct ``items`` ``a``, ``b`` whose named texts all have a trigram similarity of ``threshold``.
 
     Every band takes hashes from all the texts, so rows that share one of them, such as a collection point,
     still scatter by the others. There are enough bands to find a pair that is right at the threshold in every
@@ -30,22 +31,29 @@ def similar_rows(
     band_hit = float(threshold) ** sum(hashes_per_band.values())
     bands = math.ceil(math.log(1 - recall) / math.log(1 - band_hit)) if band_hit < 1 else 1
 
-    items = with_unique_id(items.where(all_of(F.length(text) >= 3 for text in texts)), "id")
-    grams = items.select("id", *(trigrams(text).alias(text) for text in texts))
-    keys = [_band_keys(text, bands, hashes_per_band[text], seed) for seed, text in enumerate(texts)]
-    sketches = materialise(
-        grams.select(
-            "id",
-            *(fingerprint(text).alias(text) for text in texts),
-            F.transform(F.arrays_zip(*keys), lambda band: F.xxhash64(band)).alias("buckets"),
-        )
+    grams, prints = ({text: f"{text}_{kind}" for text in texts} for kind in ("grams", "print"))
+    keys = [_band_keys(grams[text], bands, hashes_per_band[text], seed) for seed, text in enumerate(texts)]
+    sketched = with_unique_id(
+        spread(items.where(all_of(F.length(text) >= 3 for text in texts)), items.columns)
+        .withColumns({grams[text]: trigrams(text) for text in texts})
+        .withColumns({prints[text]: fingerprint(grams[text]) for text in texts})
+        .withColumn("buckets", F.transform(F.arrays_zip(*keys), lambda band: F.xxhash64(band))),
+        "id",
     )
-    shared = materialise(in_shared_buckets(sketches.select("id", *texts, F.explode("buckets").alias("bucket"))))
+    signatures = sketched.select("id", *prints.values(), F.explode("buckets").alias("bucket"))
+    shared = materialise(in_shared_buckets(signatures))
 
     a, b = F.col("a"), F.col("b")
-    promising = (a["id"] < b["id"]) & all_of(may_reach(a[text], b[text], threshold) for text in texts)
-    scores = {f"{text}_similarity": jaccard_from(trigrams(a[text]), trigrams(b[text]), threshold) for text in texts}
-    return candidate_pairs(shared, shared, promising, items).withColumns(scores).dropna(subset=list(scores))
+    promising = (a["id"] < b["id"]) & all_of(may_reach(a[name], b[name], threshold) for name in prints.values())
+    pairs = candidate_pairs(shared, shared, promising, sketched.select("id", *items.columns, *grams.values()))
+    for text in texts:
+        ours, theirs, similarity = a[grams[text]], b[grams[text]], f"{text}_similarity"
+        pairs = (
+            with_costly_columns(pairs, {similarity: F.size(F.array_intersect(ours, theirs))})
+            .withColumn(similarity, jaccard_from(F.col(similarity), F.size(ours), F.size(theirs), threshold))
+            .where(F.isnotnull(similarity))
+        )
+    return pairs
 
 
 def _band_keys(elements: str, bands: int, hashes: int, seed: int) -> Column:

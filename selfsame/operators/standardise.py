@@ -7,7 +7,7 @@ The same functions serve batches and streams.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from selfsame.functions.addresses import is_usable_post_code, join_lines, standard_address, standard_post_code
+from selfsame.functions.addresses import is_usable_post_code, join_lines, standard_post_code
 from selfsame.functions.emails import clean_email_part, domain_part, has_at_sign, local_part, standard_email
 from selfsame.functions.logic import all_of, all_present, has_lineage, is_true
 from selfsame.functions.phonetic import match_rating_code
@@ -15,26 +15,40 @@ from selfsame.functions.text import clean_text, collapse_spaces, is_filled, is_p
 from selfsame.model import ADDRESS_LINES, CLEAN_NAMES, LINEAGE, NO_REPAIRS, RAW_NAMES, Repairs
 from selfsame.operators.relational import lookup, merge_repeats
 
+# Pieces that agree in these columns are repeats. Case does not tell two addresses or emails apart, but it does
+# two names; punctuation always does.
+SAME_ADDRESS = [*LINEAGE, "upper_lines", "std_post_code"]
+SAME_NAME = [*LINEAGE, *RAW_NAMES]
+SAME_EMAIL = [*LINEAGE, "email_id"]
+
+_ORIGINAL_ADDRESS = ["orig_addr_lines", "orig_post_code"]
+_NAME_COLUMNS = [*CLEAN_NAMES, "std_addr_lines", "std_post_code", "user_id", *RAW_NAMES]
+_NAME_ORIGIN = [*_ORIGINAL_ADDRESS, "dl_filename", *LINEAGE]
+
 
 def usable_locations(locations: DataFrame) -> DataFrame:
-    """Every address with a usable postcode, as it was entered and standardised. Repeats stay."""
-    return locations.where(is_usable_post_code("addr_locality_code")).select(
+    """Every address with a usable postcode, as it was entered and as ``upper_lines``. Repeats stay."""
+    usable = locations.where(is_usable_post_code("addr_locality_code")).select(
         *LINEAGE,
         "dl_filename",
         "user_id",
-        standard_address(*ADDRESS_LINES).alias("std_addr_lines"),
         join_lines(*ADDRESS_LINES).alias("orig_addr_lines"),
         F.col("addr_locality_code").alias("orig_post_code"),
-        standard_post_code("addr_locality_code").alias("std_post_code"),
+    )
+    return usable.withColumns(
+        {"upper_lines": upper_trim("orig_addr_lines"), "std_post_code": standard_post_code("orig_post_code")}
     )
 
 
+def with_standard_address(addresses: DataFrame) -> DataFrame:
+    """Add ``std_addr_lines`` to rows from ``usable_locations``."""
+    return addresses.withColumn("std_addr_lines", clean_text("upper_lines"))
+
+
 def match_locations(locations: DataFrame) -> DataFrame:
-    """The usable addresses, once per record. Case does not tell two addresses apart, but punctuation does."""
-    usable = usable_locations(locations)
-    spelled = usable.drop("std_addr_lines").withColumn("upper_lines", upper_trim("orig_addr_lines"))
-    merged = merge_repeats(spelled, [*LINEAGE, "upper_lines", "std_post_code"])
-    return merged.withColumn("std_addr_lines", clean_text("upper_lines")).select(*usable.columns)
+    """The usable addresses, standardised, once per record."""
+    addresses = with_standard_address(merge_repeats(usable_locations(locations), SAME_ADDRESS))
+    return addresses.select(*LINEAGE, "dl_filename", "user_id", "std_addr_lines", *_ORIGINAL_ADDRESS, "std_post_code")
 
 
 def has_full_name() -> Column:
@@ -50,38 +64,35 @@ def is_usable_account() -> Column:
 def match_names(accounts: DataFrame, addresses: DataFrame, repairs: Repairs = NO_REPAIRS) -> DataFrame:
     """Each cleaned name with each address of its record; ``addresses`` come from ``match_locations``."""
     usable = has_full_name() if repairs.keep_null_middle else is_usable_account()
-    names = _names_at_addresses(accounts.where(usable), addresses)
+    names = names_at_addresses(_distinct_names(accounts.where(usable)), addresses)
     if repairs.keep_null_middle:
         names = names.fillna({"upr_mname": ""})
     if repairs.collapse_spaces:
         names = names.withColumns({name: collapse_spaces(name) for name in (*CLEAN_NAMES, "std_addr_lines")})
     if repairs.drop_empty_names:
         names = names.where(all_present("upr_title", "upr_fname", "upr_lname"))
-    return names
+    return names.select(*_NAME_COLUMNS, *_NAME_ORIGIN)
 
 
 def match_names_by_sound(accounts: DataFrame, addresses: DataFrame) -> DataFrame:
     """As ``match_names``, with the match rating code of the whole name. Null middle names stay."""
-    names = _names_at_addresses(accounts.where(has_full_name()), addresses)
+    names = names_at_addresses(_distinct_names(accounts.where(has_full_name())), addresses)
     code = match_rating_code(F.concat_ws("", "upr_title", "upr_fname", "upr_lname", "upr_mname"))
-    place = names.columns.index("orig_addr_lines")
-    return names.select(*names.columns[:place], code.alias("name_str_mri"), *names.columns[place:])
+    return names.select(*_NAME_COLUMNS, code.alias("name_str_mri"), *_NAME_ORIGIN)
 
 
-def _names_at_addresses(accounts: DataFrame, addresses: DataFrame) -> DataFrame:
-    pieces = accounts.where(has_lineage()).select(*LINEAGE, *RAW_NAMES, "dl_filename", "user_id")
-    names = merge_repeats(pieces, [*LINEAGE, *RAW_NAMES])
-    return names.join(addresses.drop("dl_filename", "user_id"), LINEAGE).select(
-        *(clean_text(F.upper(raw)).alias(clean) for raw, clean in zip(RAW_NAMES, CLEAN_NAMES)),
-        "std_addr_lines",
-        "std_post_code",
-        "user_id",
-        *RAW_NAMES,
-        "orig_addr_lines",
-        "orig_post_code",
-        "dl_filename",
-        *LINEAGE,
-    )
+def _distinct_names(accounts: DataFrame) -> DataFrame:
+    return merge_repeats(accounts.where(has_lineage()).select(*SAME_NAME, "dl_filename", "user_id"), SAME_NAME)
+
+
+def names_at_addresses(names: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Join names and addresses, both without repeats, by record, and add the cleaned names.
+
+    Both sides grow with the feeds, but compress so well that Spark can take millions of addresses for a small
+    table. The hint rules out that broadcast, and leaves the rows sorted by record for the join with the emails.
+    """
+    paired = names.join(addresses.drop("dl_filename", "user_id").hint("merge"), LINEAGE)
+    return paired.withColumns({clean: clean_text(F.upper(raw)) for raw, clean in zip(RAW_NAMES, CLEAN_NAMES)})
 
 
 def listed_emails(exclusions: DataFrame, name: str) -> DataFrame:
@@ -109,20 +120,18 @@ def usable_emails(contacts: DataFrame, exclusions: DataFrame) -> DataFrame:
     return drop_listed(emails, "email_id", exclusions)
 
 
-def with_email_parts(emails: DataFrame) -> DataFrame:
+def with_email_parts(emails: DataFrame, email: str = "email_id") -> DataFrame:
+    """Add the cleaned local part and domain of the trimmed, lower-cased column ``email``."""
     return emails.withColumns(
-        {
-            "std_email_str": clean_email_part(local_part("email_id")),
-            "std_email_domain": clean_email_part(domain_part("email_id")),
-        }
+        {"std_email_str": clean_email_part(local_part(email)), "std_email_domain": clean_email_part(domain_part(email))}
     )
 
 
 def match_emails(contacts: DataFrame, exclusions: DataFrame, repairs: Repairs = NO_REPAIRS) -> DataFrame:
     """The usable emails, once per record, with their cleaned local part and domain."""
-    emails = with_email_parts(merge_repeats(usable_emails(contacts, exclusions), [*LINEAGE, "email_id"]))
+    emails = with_email_parts(merge_repeats(usable_emails(contacts, exclusions), SAME_EMAIL))
     if repairs.require_domain:
         emails = emails.where(is_present("std_email_domain"))
     if repairs.exclude_after_cleaning:
-        emails = drop_listed(emails.withColumn("cleaned", standard_email()), "cleaned", exclusions)
-    return emails.drop("cleaned")
+        emails = drop_listed(emails.withColumn("cleaned", standard_email()), "cleaned", exclusions).drop("cleaned")
+    return emails

@@ -91,7 +91,8 @@ def golden_records(spark: SparkSession, source: str, target: str | None = None)
         F.sum(F.when(F.col("is_name"), F.col("weight"))).alias("detail_rows"),
         *(heaviest(part, "weight").alias(part) for part in offers),
     )
-    return tables.overwrite(GOLDEN_RECORDS, best.select("*", "name.*", "address.*").select(*CLUSTER, "detail_rows", *IDENTITY))
+    golden = best.select("*", "name.*", "address.*").select(*CLUSTER, "detail_rows", *IDENTITY)
+    return tables.overwrite(GOLDEN_RECORDS, golden)
 
 
 def cluster_link_paths(spark: SparkSession, source: str) -> DataFrame:

@@ -1,14 +1,14 @@
 """The logins of the source systems: where they lived, and which customers they became."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from selfsame.functions.logic import has_lineage, is_true
-from selfsame.model import IDENTITY, LINEAGE, STD_ADDRESS
-from selfsame.operators.ordering import with_successors
+from selfsame.functions.times import period_start
+from selfsame.model import BY_IDENTITY, IDENTITY, LINEAGE, STD_ADDRESS
 from selfsame.operators.reconcile import reconcile_feeds
 from selfsame.operators.relational import count_by, lookup
-from selfsame.operators.standardise import usable_locations
+from selfsame.operators.standardise import usable_locations, with_standard_address
 from selfsame.sources.feeds import read_feeds
 from selfsame.sources.schemas import RAW_LOCATION
 from selfsame.sources.scratch import materialise
@@ -18,7 +18,7 @@ from selfsame.sources.warehouse import read_table
 def login_sightings(locations: DataFrame) -> DataFrame:
     """Each usable ``address`` at which a login was seen, with the time ``seen_at``. Repeats stay."""
     return (
-        usable_locations(locations)
+        with_standard_address(usable_locations(locations))
         .where(F.isnotnull("user_id") & F.isnotnull("dl_file_timestamp"))
         .select("user_id", F.col("dl_file_timestamp").alias("seen_at"), F.struct(*STD_ADDRESS).alias("address"))
     )
@@ -27,33 +27,34 @@ def login_sightings(locations: DataFrame) -> DataFrame:
 def user_address_history(spark: SparkSession, source: str) -> DataFrame:
     """Each login's addresses as periods, which tells house moves from repeated orders.
 
-    Of several addresses at one instant the least counts. Neighbours are found in the global order instead of
-    a window per login, so the guest login is spread over tasks like all other rows.
+    Of several addresses at one instant the least counts. Periods are formed within each hour first. Only the
+    first and last of an hour can go on in another, so a login's window holds at most two rows per hour, even for
+    the guest login.
     """
-    order = ["user_id", "seen_at"]
-    sightings = login_sightings(read_table(spark, source, RAW_LOCATION))
-    instants = sightings.groupBy(*order).agg(F.min("address").alias("address"))
-    following = F.col("successors")[0]
-    same_login = following["user_id"] == F.col("user_id")
-
-    # A period starts at the first row, and after each row that the next does not continue. The start after the
-    # very last row is empty: it only gives the last period its end.
-    own_start = F.struct("position", F.struct(*order, "address").alias("first"))
-    next_start = F.struct((F.col("position") + 1).alias("position"), following.alias("first"))
-    is_continued = is_true(same_login & (following["address"] == F.col("address")))
-    starts = with_successors(instants, order, [*order, "address"]).select(
-        F.inline(F.array_compact(F.array(F.when(F.col("position") == 0, own_start), F.when(~is_continued, next_start))))
+    instants = (
+        login_sightings(read_table(spark, source, RAW_LOCATION))
+        .groupBy("user_id", F.col("seen_at").alias("valid_from"))
+        .agg(F.min("address").alias("address"), F.lit(1).alias("sighting_count"))
+        .withColumns({"hour": period_start("valid_from", hours=1), "valid_to": F.lit(None).cast("timestamp")})
     )
-    periods = starts.select(F.col("position").alias("first_row"), "first.*")
+    is_settled = (F.col("period_no") > 1) & F.isnotnull("valid_to")
+    within_hours = _join_periods(instants).withColumn("hour", F.when(is_settled, F.col("hour")))
+    return _join_periods(within_hours).select("user_id", "valid_from", "valid_to", "address.*", "sighting_count")
+
+
+def _join_periods(periods: DataFrame) -> DataFrame:
+    """Within each login and ``hour``, end an open period at the next one, or join the two if the address stays."""
+    in_time = Window.partitionBy("user_id", "hour").orderBy("valid_from")
+    continues = F.lag("valid_to").over(in_time).isNull() & (F.lag("address").over(in_time) == F.col("address"))
+    valid_to = F.coalesce("valid_to", F.lead("valid_from").over(in_time))
     return (
-        with_successors(periods, ["first_row"], ["first_row", *order])
-        .where(F.isnotnull("user_id"))
-        .select(
-            "user_id",
-            F.col("seen_at").alias("valid_from"),
-            F.when(same_login, following["seen_at"]).alias("valid_to"),
-            "address.*",
-            (following["first_row"] - F.col("first_row")).alias("sighting_count"),
+        periods.withColumns({"is_start": ~is_true(continues), "valid_to": valid_to})
+        .withColumn("period_no", F.count_if("is_start").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("user_id", "hour", "period_no", "address")
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max_by("valid_to", "valid_from").alias("valid_to"),
+            F.sum("sighting_count").alias("sighting_count"),
         )
     )
 
@@ -64,7 +65,7 @@ def user_customer_crosswalk(spark: SparkSession, source: str) -> DataFrame:
     logins = feeds.accounts.where(has_lineage() & F.isnotnull("user_id")).select(*LINEAGE, "user_id").distinct()
     identities = reconcile_feeds(feeds).where(has_lineage()).select(*LINEAGE, *IDENTITY)
     links = materialise(
-        identities.join(logins, LINEAGE)
+        identities.join(logins.hint("merge"), LINEAGE)
         .distinct()
         .groupBy("user_id", *IDENTITY)
         .agg(
@@ -74,4 +75,4 @@ def user_customer_crosswalk(spark: SparkSession, source: str) -> DataFrame:
         )
     )
     with_customers = lookup(links, count_by(links, ["user_id"], "customers_of_user"), ["user_id"])
-    return lookup(with_customers, count_by(links, IDENTITY, "users_of_customer"), IDENTITY)
+    return lookup(with_customers, count_by(links, IDENTITY, "users_of_customer"), BY_IDENTITY)

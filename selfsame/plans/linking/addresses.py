@@ -1,11 +1,14 @@
-"""Addresses split into their parts, so that layouts and abbreviations stop splitting customers."""
+"""Getting more out of addresses, so that layouts, abbreviations and junk postcodes stop splitting customers."""
+
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from selfsame.functions import address_parts as parts
-from selfsame.functions.addresses import is_usable_post_code, join_lines
-from selfsame.functions.text import empty_to_null
+from selfsame.functions.addresses import is_usable_post_code, join_lines, standard_address, standard_post_code
+from selfsame.functions.logic import has_lineage
+from selfsame.functions.text import empty_to_null, is_present, remove_spaces
 from selfsame.model import ADDRESS_LINES, LINEAGE
 from selfsame.operators.relational import count_by, heaviest, lookup
 from selfsame.sources.schemas import RAW_LOCATION
@@ -44,28 +47,26 @@ def _split_at_street(locations: DataFrame) -> DataFrame:
     raw_lines = F.array_compact(F.array(*ADDRESS_LINES))
     tidy_lines = F.transform(F.array_except(F.array_remove(raw_lines, ""), "notes"), parts.tidy_line)
     street_no, street_line = F.col("street_no"), F.col("street_line")
-    lines_before = F.slice("lines", 1, F.greatest(street_no - 1, F.lit(0)))
-    own_line_flats = F.array_compact(F.transform("lines", parts.flat_on_own_line))
+    lines_before = F.slice("other_lines", 1, F.greatest(street_no - 1, F.lit(0)))
+    lines_after = F.slice("other_lines", street_no + 1, len(ADDRESS_LINES))
     post_code = F.regexp_replace(F.upper("addr_locality_code"), r"[\s\xa0]+", "")
     is_post_code = is_usable_post_code("addr_locality_code") & post_code.rlike("[1-9]")
-
-    def other_than_flats(lines):
-        return F.filter(lines, lambda line: parts.flat_on_own_line(line).isNull())
-
     return (
         locations.withColumn("notes", F.filter(raw_lines, parts.is_note))
         .withColumn("lines", F.array_except(tidy_lines, F.lit(list(parts.UNFILLED_LINES))))
+        .withColumn("flats", F.transform("lines", parts.flat_on_own_line))
+        .withColumn("other_lines", F.zip_with("lines", "flats", lambda line, flat: F.when(flat.isNull(), line)))
         .withColumn("scores", F.transform("lines", parts.street_line_score))
         .withColumn("street_no", F.array_position("scores", F.greatest(F.array_max("scores"), F.lit(1))).cast("int"))
         .withColumn("street_line", F.get("lines", street_no - 1))
         .select(
             *LINEAGE,
             join_lines(*ADDRESS_LINES).alias("orig_addr_lines"),
-            empty_to_null(F.array_join(other_than_flats(lines_before), " ")).alias("building"),
-            F.coalesce(parts.flat_on_street_line(street_line), F.get(own_line_flats, 0)).alias("flat"),
+            empty_to_null(F.array_join(lines_before, " ")).alias("building"),
+            F.coalesce(parts.flat_on_street_line(street_line), F.array_min("flats")).alias("flat"),
             parts.house_number(street_line).alias("house_number"),
             parts.street_name(street_line).alias("street"),
-            other_than_flats(F.slice("lines", street_no + 1, len(ADDRESS_LINES))).alias("places"),
+            F.array_compact(lines_after).alias("places"),
             F.when(is_post_code, post_code).alias("post_code"),
             empty_to_null(F.array_join("notes", "\n")).alias("note"),
         )
@@ -75,6 +76,36 @@ def _split_at_street(locations: DataFrame) -> DataFrame:
 def _town_indexes(addresses: DataFrame) -> DataFrame:
     """For each list of ``places``, the index of the one that most often stands alone; failing that, the first."""
     lists = count_by(addresses, ["places"])
-    alone = lists.where(F.size("places") == 1).select(F.get("places", 0).alias("place"), F.col("row_count").alias("alone"))
-    mentions = lists.select("places", F.posexplode("places").alias("index", "place"))
-    return lookup(mentions, alone, ["place"]).groupBy("places").agg(heaviest("index", F.zeroifnull("alone")).alias("town_index"))
+    alone = lists.where("size(places) = 1").selectExpr("places[0] AS place", "row_count AS alone")
+    mentions = lookup(lists.select("places", F.posexplode("places").alias("index", "place")), alone, ["place"])
+    return mentions.groupBy("places").agg(heaviest("index", F.zeroifnull("alone")).alias("town_index"))
+
+
+def recovered_post_codes(spark: SparkSession, source: str, min_confidence: Fraction = Fraction(2, 3)) -> DataFrame:
+    """A postcode for addresses that the daily run drops for lack of one, from other records at that address.
+
+    Addresses are compared without their spaces. The postcode that most records give is suggested, if they are at
+    least ``min_confidence`` of all that give one; ``support`` is their number.
+    """
+    post_code = F.when(is_usable_post_code("addr_locality_code"), standard_post_code("addr_locality_code"))
+    addresses = materialise(
+        read_table(spark, source, RAW_LOCATION)
+        .where(has_lineage())
+        .select(*LINEAGE, remove_spaces(standard_address(*ADDRESS_LINES)), post_code)
+        .toDF(*LINEAGE, "address_key", "post_code")
+        .distinct()
+    ).where(is_present("address_key"))
+    support, votes = F.col("support"), F.col("votes")
+    suggestions = (
+        count_by(addresses.where("post_code IS NOT NULL"), ["address_key", "post_code"], "records")
+        .groupBy("address_key")
+        .agg(
+            heaviest("post_code", "records").alias("suggested_post_code"),
+            F.max("records").alias("support"),
+            F.sum("records").alias("votes"),
+        )
+        .where(support * min_confidence.denominator >= votes * min_confidence.numerator)
+    )
+    return lookup(addresses.where("post_code IS NULL"), suggestions, ["address_key"], "inner").select(
+        *LINEAGE, "address_key", "suggested_post_code", support, (support / votes).alias("confidence")
+    )

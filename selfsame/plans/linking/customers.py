@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from selfsame.functions.logic import all_present, any_of, has_lineage
 from selfsame.functions.phones import standard_phone
 from selfsame.functions.text import is_present
-from selfsame.model import IDENTITY, LINEAGE, PHONES, PUBLISHED_KEY
+from selfsame.model import BY_IDENTITY, IDENTITY, LINEAGE, PHONES, PUBLISHED_KEY
 from selfsame.operators.reconcile import reconcile_feeds
 from selfsame.operators.relational import count_by, heaviest, lookup
 from selfsame.sources.feeds import read_feeds
@@ -35,7 +35,7 @@ def link_to_published_customers(spark: SparkSession, source: str) -> DataFrame:
         )
 
     rules = {
-        1: (IDENTITY, candidates(IDENTITY, allow_empty=True)),
+        1: (BY_IDENTITY, candidates(IDENTITY, allow_empty=True)),
         2: (NAME_AND_ADDRESS, candidates(NAME_AND_ADDRESS)),
         3: (NAME_AND_EMAIL, candidates(NAME_AND_EMAIL)),
         4: (EMAIL, candidates(EMAIL).where(F.col("candidate_count") == 1)),
@@ -80,7 +80,7 @@ def customer_phones(spark: SparkSession, source: str) -> DataFrame:
     )
     recency = F.unix_micros("dl_file_timestamp")
     return (
-        lookup(reconcile_feeds(feeds), numbers, LINEAGE)
+        lookup(reconcile_feeds(feeds), numbers.hint("merge"), LINEAGE)
         .groupBy(*IDENTITY)
         .agg(*(heaviest(phone, recency).alias(phone) for phone in PHONES))
         .fillna("", PHONES)

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from selfsame.functions.logic import all_present, is_true
+from selfsame.functions.logic import all_present
 from selfsame.functions.similarity import words
 from selfsame.functions.text import is_present
 from selfsame.model import IDENTITY, PUBLISHED_KEY, STD_ADDRESS
@@ -14,7 +14,7 @@ from selfsame.operators.relational import count_by
 from selfsame.operators.similarity.edits import within_edits
 from selfsame.operators.similarity.jaccard import similar_sets
 from selfsame.operators.similarity.minhash import similar_rows
-from selfsame.operators.standardise import usable_locations
+from selfsame.operators.standardise import usable_locations, with_standard_address
 from selfsame.plans.matching.stages import name_exact_match
 from selfsame.sources.schemas import PUBLISHED_CUSTOMERS, RAW_LOCATION
 from selfsame.sources.scratch import materialise
@@ -36,7 +36,7 @@ def similar_name_pairs(spark: SparkSession, source: str, max_edits: int = 2) ->
 def similar_address_pairs(spark: SparkSession, source: str, threshold: Fraction = Fraction(3, 5)) -> DataFrame:
     """All pairs of addresses within a postcode that have the same numbers and mostly the same words."""
     addresses = (
-        usable_locations(read_table(spark, source, RAW_LOCATION))
+        with_standard_address(usable_locations(read_table(spark, source, RAW_LOCATION)))
         .select(*STD_ADDRESS)
         .distinct()
         .where(F.col("std_addr_lines").rlike("[0-9]"))
@@ -65,7 +65,8 @@ def approx_similar_customers(spark: SparkSession, source: str, threshold: Fracti
         )
         .distinct()
     )
-    first, second = F.least("a", "b"), F.greatest("a", "b")
+    both = [F.struct(f"{side}.name", f"{side}.place") for side in "ab"]
+    first, second = F.least(*both), F.greatest(*both)
     return similar_rows(entries, {"name": 4, "place": 2}, threshold).select(
         first["name"].alias("name_a"),
         first["place"].alias("place_a"),
@@ -82,7 +83,7 @@ def sorted_neighbourhood_pairs(spark: SparkSession, source: str, window: int = 4
     customers = read_table(spark, source, PUBLISHED_CUSTOMERS).where(is_present("std_lname")).select(*columns)
     order = ["record_date", "std_lname", "std_fname", "std_post_code", "customer_id"]
     agreements = [
-        (is_true(F.col(f"a.std_{field}") == F.col(f"b.std_{field}")) & is_present(f"a.std_{field}")).alias(f"same_{field}")
+        F.expr(f"(a.std_{field} = b.std_{field} AND a.std_{field} != '') IS TRUE AS same_{field}")
         for field in COMPARED_FIELDS
     ]
     return (

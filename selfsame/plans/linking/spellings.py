@@ -45,7 +45,10 @@ def email_domain_typos(spark: SparkSession, source: str, factor: int = 20) -> Da
         .selectExpr("stack(2, a, b, b, a) AS (rare, usual)")
         .where(F.col("usual.rows") >= F.col("rare.rows") * factor)
         .groupBy(F.col("rare.text").alias("std_email_domain"), F.col("rare.rows").alias("row_count"))
-        .agg(heaviest("usual.text", "usual.rows").alias("suggested_domain"), F.max("usual.rows").alias("suggested_rows"))
+        .agg(
+            heaviest("usual.text", "usual.rows").alias("suggested_domain"),
+            F.max("usual.rows").alias("suggested_rows"),
+        )
     )
 
 

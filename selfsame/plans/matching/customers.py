@@ -1,5 +1,6 @@
 """Customers: one for each distinct identity, exact or by the sound of the name."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from selfsame.model import ALL_REPAIRS, IDENTITY, STD_NAMES, Repairs
 from selfsame.operators.ordering import number_rows
 from selfsame.operators.reconcile import reconcile, reconcile_feeds, with_identity_key, with_sentinels
 from selfsame.operators.relational import count_by, lookup
-from selfsame.operators.resolve import link_details, number_customers
+from selfsame.operators.resolve import TRACING_COLUMNS, link_details, number_customers
 from selfsame.plans.matching.stages import email_match, name_phonetic_match
 from selfsame.sources.feeds import read_feeds
 from selfsame.sources.scratch import materialise
@@ -19,6 +20,8 @@ from selfsame.sources.warehouse import Warehouse, open_warehouse
 STAGED_CUSTOMERS = "staged_customers"
 STAGED_DETAILS = "staged_details"
 
+PHONETIC_IDENTITY = ["name_str_mri", "std_addr_lines", "std_post_code", "std_email_id"]
+
 
 class Resolution(NamedTuple):
     """Customers, and the details that link every source row to one of them."""
@@ -27,11 +30,11 @@ class Resolution(NamedTuple):
     details: DataFrame
 
 
-def stage_resolution(reconciled: DataFrame, staging: Warehouse, keep_lineage: bool = False) -> Resolution:
-    """Resolve reconciled rows, overwrite both staging tables, and return those."""
+def stage_resolution(reconciled: DataFrame, staging: Warehouse, keep: Sequence[str] = ()) -> Resolution:
+    """Resolve reconciled rows, overwrite both staging tables, and return those. ``keep`` adds detail columns."""
     reconciled = materialise(reconciled)
     customers = staging.overwrite(STAGED_CUSTOMERS, number_customers(reconciled))
-    details = staging.overwrite(STAGED_DETAILS, link_details(reconciled, customers, keep_lineage))
+    details = staging.overwrite(STAGED_DETAILS, link_details(reconciled, customers, keep))
     return Resolution(customers, details)
 
 
@@ -44,12 +47,13 @@ def unique_customers(spark: SparkSession, source: str, target: str | None = None
     return open_warehouse(spark, target).overwrite(STAGED_CUSTOMERS, customers)
 
 
-def match_details(
-    spark: SparkSession, source: str, target: str | None = None, keep_lineage: bool = False
-) -> DataFrame:
-    """Stage the link from every reconciled row to its customer, with the values as they were entered."""
-    reconciled = reconcile_feeds(read_feeds(spark, source))
-    return stage_resolution(reconciled, open_warehouse(spark, target), keep_lineage).details
+def match_details(spark: SparkSession, source: str, target: str | None = None, keep_lineage: bool = False) -> DataFrame:
+    """Stage the link from every reconciled row to its customer, with the values as they were entered.
+
+    ``keep_lineage`` adds the file timestamp and the login, with which a detail can be traced to its record.
+    """
+    keep = ["uniq_string_key", *(TRACING_COLUMNS if keep_lineage else ())]
+    return stage_resolution(reconcile_feeds(read_feeds(spark, source)), open_warehouse(spark, target), keep).details
 
 
 def ordered_customer_ids(spark: SparkSession, source: str, first_id: int = 1) -> DataFrame:
@@ -85,11 +89,10 @@ def identity_key_collisions(spark: SparkSession, source: str) -> DataFrame:
 
 def phonetic_customers(spark: SparkSession, source: str) -> DataFrame:
     """Customers by the sound of their name, so that spellings at one address and email become one."""
-    key = ["name_str_mri", "std_addr_lines", "std_post_code", "std_email_id"]
     spelling = F.when(F.isnotnull("name_str_mri"), F.struct(*STD_NAMES))
     customers = (
         reconcile(name_phonetic_match(spark, source), email_match(spark, source))
-        .groupBy(*key)
+        .groupBy(*PHONETIC_IDENTITY)
         .agg(F.count("*").alias("row_count"), F.count_distinct(spelling).alias("name_count"))
     )
-    return number_rows(customers, key, "customer_id")
+    return number_rows(customers, PHONETIC_IDENTITY, "customer_id")

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from selfsame.model import CLEAN_NAMES, LINEAGE, STD_ADDRESS, STD_EMAIL
+from selfsame.operators.relational import with_group_size
 from selfsame.plans.matching.stages import email_match, location_match, name_exact_match, name_phonetic_match
+from selfsame.sources.scratch import materialise
 
 
 def address_group_sizes(spark: SparkSession, source: str) -> DataFrame:
@@ -35,6 +37,30 @@ def email_group_sizes(spark: SparkSession, source: str) -> DataFrame:
     return email_match(spark, source).groupBy(*STD_EMAIL).agg(_row_count(), _record_count(), spellings)
 
 
+def location_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Each standardised address with its ``group_size``, to find the records behind a crowded address."""
+    return _members(location_match(spark, source), STD_ADDRESS)
+
+
+def name_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Each name and address with the ``group_size`` of its exact name, to tell rare names from common ones."""
+    return _members(name_exact_match(spark, source), ["upr_lname", "upr_fname", "upr_mname", "upr_title"])
+
+
+def phonetic_name_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Each name and address with the ``group_size`` of its match rating code."""
+    return _members(name_phonetic_match(spark, source), ["name_str_mri"])
+
+
+def email_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Each cleaned email with its ``group_size``, to find the records behind a shared email."""
+    return _members(email_match(spark, source), STD_EMAIL)
+
+
+def _members(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return with_group_size(materialise(rows), keys, "group_size")
+
+
 def _row_count() -> Column:
     return F.count("*").alias("row_count")
 

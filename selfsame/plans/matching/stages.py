@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from selfsame.model import IDENTITY, LINEAGE
-from selfsame.operators.reconcile import reconcile_feeds, with_identity_key, with_sentinels
+from selfsame.functions.logic import has_lineage
+from selfsame.model import IDENTITY, LINEAGE, SOURCE_FILE
+from selfsame.operators.lines import count_lines, line_bit, line_word
+from selfsame.operators.reconcile import reconcile, reconcile_feeds, with_identity_key, with_sentinels
 from selfsame.operators.relational import union_all
 from selfsame.operators.standardise import match_emails, match_locations, match_names, match_names_by_sound
 from selfsame.sources.feeds import read_feeds
@@ -42,10 +44,13 @@ def reconciled_records(spark: SparkSession, source: str) -> DataFrame:
 
     A record with only a name and address, or only an email, is kept. Sentinels stand for an absent name.
     """
-    reconciled = with_sentinels(reconcile_feeds(read_feeds(spark, source)))
-    return with_identity_key(reconciled).select(
+    return _as_records(reconcile_feeds(read_feeds(spark, source)))
+
+
+def _as_records(reconciled: DataFrame) -> DataFrame:
+    return with_identity_key(with_sentinels(reconciled)).selectExpr(
         "dl_file_timestamp",
-        F.col("dl_file_prefix").alias("data_source"),
+        "dl_file_prefix AS data_source",
         "dl_line_no",
         "dl_filename",
         "title",
@@ -62,9 +67,17 @@ def reconciled_records(spark: SparkSession, source: str) -> DataFrame:
 
 def register_stage_views(spark: SparkSession, source: str) -> list[str]:
     """Offer the raw tables and the stages as temporary views, and return the names of the views."""
-    stages = read_feeds(spark, source).raw_tables()
-    for stage in (location_match, name_exact_match, email_match, reconciled_records):
-        stages[stage.__name__] = stage(spark, source)
+    feeds = read_feeds(spark, source)
+    addresses = match_locations(feeds.locations)
+    names = match_names(feeds.accounts, addresses)
+    emails = match_emails(feeds.contacts, feeds.exclusions)
+    stages = {
+        **feeds.raw_tables(),
+        "location_match": addresses,
+        "name_exact_match": names,
+        "email_match": emails,
+        "reconciled_records": _as_records(reconcile(names, emails)),
+    }
     for name, rows in stages.items():
         rows.createOrReplaceTempView(name)
     return list(stages)
@@ -78,6 +91,9 @@ def stage_row_counts(spark: SparkSession, source: str) -> DataFrame:
         .select(F.lit(view).alias("stage"), *LINEAGE)
         for view in register_stage_views(spark, source)
     )
-    return lineage.groupBy("stage", F.col("dl_file_prefix").alias("data_source")).agg(
-        F.count("*").alias("row_count"), F.count_distinct(*LINEAGE).alias("record_count")
+    words = lineage.groupBy("stage", *SOURCE_FILE, line_word()).agg(
+        F.count("*").alias("rows"), F.bit_or(line_bit(has_lineage())).alias("records")
+    )
+    return words.groupBy("stage", F.col("dl_file_prefix").alias("data_source")).agg(
+        F.sum("rows").alias("row_count"), count_lines("records").alias("record_count")
     )

@@ -3,20 +3,24 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from selfsame.functions.emails import standard_email
+from selfsame.functions.logic import has_lineage
 from selfsame.functions.times import utc_date
-from selfsame.model import IDENTITY
+from selfsame.model import CLEAN_NAMES, IDENTITY, LINEAGE, STD_ADDRESS, STD_NAMES
+from selfsame.operators import standardise
 from selfsame.operators.dates import distinct_dates
 from selfsame.operators.ordering import number_rows
-from selfsame.operators.reconcile import reconcile_feeds
 from selfsame.operators.relational import count_by, lookup, union_all
 from selfsame.sources.feeds import Feeds, read_feeds
 from selfsame.sources.schemas import LANDED_FILES, text_columns
+from selfsame.sources.scratch import as_table, scratch_scope
 from selfsame.sources.warehouse import open_warehouse, read_table
 
 SNAPSHOTS = "customer_snapshots"
+SNAPSHOT_COLUMNS = ["record_date", "customer_id", *IDENTITY, "detail_rows"]
 SNAPSHOTS_SCHEMA = f"record_date date, customer_id bigint, {text_columns(*IDENTITY)}, detail_rows bigint"
 
 MONTH_ENDS = (date(2024, 1, 31), date(2024, 2, 29), date(2024, 3, 31))
@@ -28,30 +32,62 @@ def backfill_month_ends(
     """Rebuild the customers of each date from the files that had landed by that day, a partition per date.
 
     A row counts from the first logged arrival of its file or, if there is none, from the file's timestamp.
-    Other dates in the table stay as they are.
+    The feeds are matched once for all dates. Other dates in ``customer_snapshots`` stay as they are.
     """
-    feeds = _with_known_date(read_feeds(spark, source), read_table(spark, source, LANDED_FILES))
-    identities = union_all(_identities_on(feeds, day) for day in set(dates))
-    numbered = number_rows(identities, ["record_date", *IDENTITY], "position")
-    date_starts = numbered.groupBy("record_date").agg(F.min("position").alias("first_position"))
-    customer_id = (F.col("position") - F.col("first_position") + 1).alias("customer_id")
-    snapshots = lookup(numbered, date_starts, ["record_date"]).select(
-        "record_date", customer_id, *IDENTITY, "detail_rows"
-    )
-
     tables = open_warehouse(spark, target)
-    tables.replace_dates(SNAPSHOTS, snapshots)
-    for day in set(dates).difference(distinct_dates(numbered)):
-        tables.clear_date(SNAPSHOTS, day)
-    return tables.read(SNAPSHOTS, SNAPSHOTS_SCHEMA).select(*snapshots.columns)
+    pairs = _dated_pairs(read_feeds(spark, source), read_table(spark, source, LANDED_FILES))
+    identities = count_by(_rows_on(pairs, dates), ["record_date", *IDENTITY], "detail_rows")
+    with scratch_scope():
+        numbered = number_rows(identities, ["record_date", *IDENTITY], "position")
+        starts = as_table(numbered.groupBy("record_date").agg(F.min("position").alias("first_position")))
+        customer_id = F.col("position") - F.col("first_position") + 1
+        snapshots = lookup(numbered, starts, ["record_date"]).withColumn("customer_id", customer_id)
+        tables.replace_dates(SNAPSHOTS, snapshots.select(*SNAPSHOT_COLUMNS))
+        for day in set(dates).difference(distinct_dates(starts)):
+            tables.clear_date(SNAPSHOTS, day)
+    return tables.read(SNAPSHOTS, SNAPSHOTS_SCHEMA).select(*SNAPSHOT_COLUMNS)
 
 
-def _with_known_date(feeds: Feeds, landed_files: DataFrame) -> Feeds:
+def _dated_pairs(feeds: Feeds, landed_files: DataFrame) -> DataFrame:
+    """The reconciled rows of the whole feeds, with the day on which their name and their email became known."""
     arrivals = landed_files.groupBy("dl_filename").agg(F.min("landed_at").alias("landed_at")).dropna()
-    known_on = utc_date(F.coalesce("landed_at", "dl_file_timestamp"))
-    return feeds.map_raw(lambda rows: lookup(rows, arrivals, ["dl_filename"]).withColumn("known_on", known_on))
 
+    def first_known(pieces: DataFrame, repeat_key: list[str], name: str) -> DataFrame:
+        known_on = F.min(utc_date(F.coalesce("landed_at", "dl_file_timestamp")))
+        return lookup(pieces, arrivals, ["dl_filename"]).groupBy(*repeat_key).agg(known_on.alias(name))
+
+    addresses = first_known(standardise.usable_locations(feeds.locations), standardise.SAME_ADDRESS, "address_on")
+    accounts = first_known(feeds.accounts.where(standardise.is_usable_account()), standardise.SAME_NAME, "account_on")
+    names = standardise.names_at_addresses(accounts, standardise.with_standard_address(addresses))
+    names = names.withColumn("name_on", F.greatest("account_on", "address_on"))
+    contacts = standardise.usable_emails(feeds.contacts, feeds.exclusions)
+    emails = standardise.with_email_parts(first_known(contacts, standardise.SAME_EMAIL, "email_on"))
+
+    paired = _flag_first(names, "name").join(_flag_first(emails.where(has_lineage()), "email"), LINEAGE, "full_outer")
+    return union_all([paired, emails.where(~has_lineage())]).withColumnsRenamed(dict(zip(CLEAN_NAMES, STD_NAMES)))
+
+
+def _flag_first(rows: DataFrame, side: str) -> DataFrame:
+    """Mark one of the earliest rows of each record."""
+    by_arrival = Window.partitionBy(*LINEAGE).orderBy(f"{side}_on")
+    return rows.withColumn(f"is_first_{side}", F.row_number().over(by_arrival) == 1)
 
-def _identities_on(feeds: Feeds, day: date) -> DataFrame:
-    known = feeds.map_raw(lambda rows: rows.where(F.col("known_on") <= day))
-    return count_by(reconcile_feeds(known), IDENTITY, "detail_rows").withColumn("record_date", F.lit(day))
+
+def _rows_on(pairs: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """The identity of each reconciled row as it stood on each ``record_date``.
+
+    Until the first email of a record is known, each of its names stands alone, and the other way round. The
+    pair with that first email then stands for the lone name, and the pairs with later ones do not count yet.
+    """
+    has_name, has_email = (F.col(f"{side}_on") <= F.col("record_date") for side in ("name", "email"))
+
+    def is_first_or_absent(side: str) -> Column:
+        return F.coalesce(f"is_first_{side}", F.lit(True))
+
+    return (
+        pairs.withColumn("record_date", F.explode(F.lit(sorted(set(dates))).cast("array<date>")))
+        .where(has_name | has_email)
+        .where((has_name | is_first_or_absent("name")) & (has_email | is_first_or_absent("email")))
+        .withColumns({column: F.when(has_name, F.col(column)) for column in (*STD_NAMES, *STD_ADDRESS)})
+        .withColumn("std_email_id", F.when(has_email, standard_email()).otherwise(""))
+    )

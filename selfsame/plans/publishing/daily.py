@@ -45,13 +45,16 @@ class DailyRun:
         last_step = STEPS.index(stop_after)
         latest = self._latest_log_entry()
         entry_no = latest.entry_no if latest else 0
-        if latest and latest.run == self._label and latest.steps_done < len(STEPS):
-            steps_done = latest.steps_done
-            log.info("resuming %s at %s", self._label, STEPS[steps_done])
-        else:
-            steps_done = 0
-            entry_no += 1
-            self._write_log_entry(entry_no, steps_done)
+        steps_done = 0
+        if latest and latest.steps_done < len(STEPS):
+            if latest.run == self._label:
+                steps_done = latest.steps_done
+                log.info("resuming %s at %s", self._label, STEPS[steps_done])
+            else:
+                # Logged before anything is overwritten, so that the other run cannot resume from a mixture.
+                log.warning("%s takes over the staging tables of the unfinished %s", self._label, latest.run)
+                entry_no += 1
+                self._write_log_entry(entry_no, steps_done)
 
         for step in STEPS[steps_done : last_step + 1]:
             started = time.monotonic()
@@ -61,7 +64,7 @@ class DailyRun:
             log.info("%s: %s took %.1f s", self._label, step, time.monotonic() - started)
 
     def stage(self) -> None:
-        with scratch_scope(self.staging.spark):
+        with scratch_scope():
             stage_resolution(reconcile_feeds(self.feeds, self.repairs), self.staging)
 
     def publish_details(self) -> None:

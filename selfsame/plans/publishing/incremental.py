@@ -6,19 +6,20 @@ from pyspark.sql import functions as F
 from selfsame.functions.logic import has_lineage
 from selfsame.functions.text import lower_trim
 from selfsame.functions.times import utc_date
-from selfsame.model import ADDRESS_LINES, IDENTITY, LINEAGE, RAW_NAMES
-from selfsame.operators.dates import distinct_dates
-from selfsame.operators.ordering import number_rows
+from selfsame.model import ADDRESS_LINES, BY_IDENTITY, IDENTITY, LINEAGE, RAW_NAMES
+from selfsame.operators.dates import distinct_dates, is_among
+from selfsame.operators.ordering import number_rows_as_laid_out
 from selfsame.operators.reconcile import reconcile_feeds
 from selfsame.operators.relational import lookup, union_all
 from selfsame.sources.feeds import Feeds
 from selfsame.sources.schemas import ORIGIN, RAW_TABLES, text_columns
-from selfsame.sources.scratch import materialise, scratch_scope
+from selfsame.sources.scratch import as_table, materialise, scratch_scope
 from selfsame.sources.versioned import VersionedTable
 from selfsame.sources.warehouse import Folder
 
 # The unit that is matched again when a piece arrives. An email without a record is a unit of its own.
 UNIT = [*LINEAGE, "loose_email"]
+FILE = ["dl_filename", "feed"]
 
 PIECES_SCHEMA = f"""
     feed string, file_date date, {ORIGIN}, user_id bigint,
@@ -40,7 +41,8 @@ class CustomerStore:
     """Stored customers with lasting ids, their details, the pieces behind them and a ledger of files.
 
     An update matches only the records that received a piece. It writes one version of each table, the ledger
-    last; the ledger's version is the one that counts, so an update that stops half-way has not happened.
+    last; the ledger's version is the one that counts, so an update that stops half-way has not happened. One
+    update at a time may use a store, and a changed exclusion list applies to the records matched from then on.
     """
 
     def __init__(self, folder: Folder):
@@ -50,6 +52,7 @@ class CustomerStore:
         self._ledger = VersionedTable(folder, "ledger", LEDGER_SCHEMA)
 
     def version(self) -> int:
+        """The number of the last finished update, from 0; -1 for a new store."""
         return self._ledger.latest_version()
 
     def customers(self) -> DataFrame:
@@ -59,55 +62,64 @@ class CustomerStore:
         return self._details.read(self.version())
 
     def processed_files(self) -> DataFrame:
-        return self._ledger.read().select("feed", "dl_filename").dropna()
+        return self._ledger.read().select(*FILE).dropna()
 
     def add_new_files(self, feeds: Feeds) -> None:
-        """Take in the rows of all files that the ledger lacks, and any rows without a filename."""
-        arrivals = as_pieces(feeds).join(self.processed_files(), ["feed", "dl_filename"], "left_anti")
-        self.add_pieces(arrivals, feeds.exclusions)
+        """Take in the rows of all files that the ledger lacks, and the rows without a filename that are new."""
+        held = self._pieces.read(self.version())
+        pieces, is_nameless = as_pieces(feeds).select(*held.columns), F.isnull("dl_filename")
+        with scratch_scope():
+            new_files = as_table(pieces.select(*FILE).distinct().dropna().subtract(self.processed_files()))
+            nameless = pieces.where(is_nameless).distinct().subtract(held.where(is_nameless))
+            self.add_pieces(union_all([pieces.join(new_files, FILE, "left_semi"), nameless]), feeds.exclusions)
 
     def add_pieces(self, arrivals: DataFrame, exclusions: DataFrame) -> None:
-        """Take in rows from ``as_pieces``. Rows that the store already holds change nothing."""
+        """Take in rows from ``as_pieces``. Repeats of rows that the store holds change no customer or detail."""
         before = self.version()
-        # Parquet statistics let this filter skip what was stored for other days.
-        same_days = F.isnull("file_date") | F.col("file_date").isin(distinct_dates(arrivals, "file_date"))
-        held = self._pieces.read(before).where(same_days)
-        new = self._pieces.write(before + 1, arrivals.select(*held.columns).subtract(held))
+        new = self._pieces.write(before + 1, arrivals)
         if new.isEmpty():
             return
-
-        with scratch_scope(arrivals.sparkSession):
-            touched = _with_unit(new).select(*UNIT).distinct()
-            pieces = union_all([new, lookup(_with_unit(held), touched, UNIT, "left_semi")])
-            feeds = Feeds(*(pieces.where(F.col("feed") == table) for table in RAW_TABLES), exclusions)
-            fresh = _with_unit(reconcile_feeds(feeds)).withColumn("file_date", utc_date("dl_file_timestamp"))
-            stale = lookup(self._details.read(before).where(same_days), touched, UNIT, "left_semi")
-            last_id = self._replace_details(before, stale.select(*UNIT, *IDENTITY), fresh)
-
-        files = new.select("feed", "dl_filename").distinct()
+        with scratch_scope():
+            moves = _fresh_details(new, exclusions) if before < 0 else self._rematch(before, new, exclusions)
+            last_id = self._apply(before, materialise(moves))
+        files = new.select(*FILE).distinct()
         self._ledger.write(before + 1, files.withColumn("last_customer_id", F.lit(last_id).cast("bigint")))
 
-    def _replace_details(self, before: int, stale: DataFrame, fresh: DataFrame) -> int:
+    def _rematch(self, before: int, new: DataFrame, exclusions: DataFrame) -> DataFrame:
+        """For the units with a ``new`` piece: their details from now on (``change`` 1) and until now (-1)."""
+        touched = materialise(_with_unit(new).select(*UNIT, "file_date").distinct())
+        # Parquet statistics let this filter skip what was stored for other days.
+        same_days = F.isnull("file_date") | is_among(distinct_dates(touched, "file_date"), "file_date")
+        held = lookup(_with_unit(self._pieces.read(before).where(same_days)), touched, UNIT, "left_semi")
+        stale = lookup(self._details.read(before).where(same_days), touched, UNIT, "left_semi")
+        fresh = _fresh_details(union_all([new, materialise(held)]), exclusions)
+        return union_all([fresh, stale.select(*UNIT, *IDENTITY, F.lit(-1).alias("change"))])
+
+    def _apply(self, before: int, moves: DataFrame) -> int:
         """Write the next version of customers and details, and return the greatest id ever given."""
-        moves = materialise(union_all([fresh.withColumn("change", F.lit(1)), stale.withColumn("change", F.lit(-1))]))
         balance = moves.groupBy(*IDENTITY).agg(F.sum("change").alias("change"))
         affected = materialise(
-            lookup(balance, self._customers.read(before), IDENTITY).withColumn(
-                "detail_rows", F.zeroifnull("detail_rows") + F.col("change")
+            lookup(balance, self._customers.read(before), BY_IDENTITY).select(
+                "customer_id", *IDENTITY, (F.zeroifnull("detail_rows") + F.col("change")).alias("detail_rows")
             )
         )
-        last_id = self._ledger.read(before).agg(F.max("last_customer_id")).first()[0] or 0
-        unnumbered = affected.where(F.isnull("customer_id")).drop("customer_id")
-        newcomers = number_rows(unnumbered, IDENTITY, "customer_id", last_id + 1)
-        customers = union_all([affected.where(F.isnotnull("customer_id")), newcomers]).drop("change")
-
-        has_rows = F.col("detail_rows") > 0
-        remaining = self._customers.write(before + 1, customers.where(has_rows), customers.where(~has_rows))
-        is_fresh = F.col("change") > 0
-        linked = lookup(moves.where(is_fresh), remaining, IDENTITY, "inner")
-        self._details.write(before + 1, linked, moves.where(~is_fresh))
+        (last_id,) = self._ledger.read(before).agg(F.zeroifnull(F.max("last_customer_id"))).first()
+        unnumbered = affected.where("customer_id IS NULL").drop("customer_id")
+        newcomers = number_rows_as_laid_out(unnumbered, "customer_id", last_id + 1)
+        customers = union_all([affected.where("customer_id IS NOT NULL"), newcomers])
+
+        emptied = affected.where("detail_rows = 0")
+        remaining = self._customers.write(before + 1, customers.where("detail_rows > 0"), removed=emptied)
+        linked = lookup(moves.where("change > 0"), remaining, BY_IDENTITY, "inner")
+        self._details.write(before + 1, linked, removed=moves.where("change < 0"))
         return last_id + newcomers.count()
 
 
+def _fresh_details(pieces: DataFrame, exclusions: DataFrame) -> DataFrame:
+    feeds = Feeds(*(pieces.where(F.col("feed") == table) for table in RAW_TABLES), exclusions)
+    details = _with_unit(reconcile_feeds(feeds))
+    return details.withColumns({"file_date": utc_date("dl_file_timestamp"), "change": F.lit(1)})
+
+
 def _with_unit(rows: DataFrame) -> DataFrame:
     return rows.withColumn("loose_email", F.when(~has_lineage(), lower_trim("email_id")))

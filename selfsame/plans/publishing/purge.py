@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from selfsame.functions.logic import is_true
 from selfsame.functions.text import is_present
 from selfsame.model import PUBLISHED_KEY
-from selfsame.operators.dates import distinct_dates
+from selfsame.operators.dates import distinct_dates, is_among
 from selfsame.operators.relational import lookup
 from selfsame.operators.standardise import listed_emails
 from selfsame.sources.schemas import PUBLISHED_CUSTOMERS, PUBLISHED_DETAILS
-from selfsame.sources.scratch import materialise
+from selfsame.sources.scratch import as_table
 from selfsame.sources.warehouse import Warehouse
 
 
@@ -24,7 +24,7 @@ def purge_listed_emails(published: Warehouse, exclusions: DataFrame) -> DataFram
     Only dates with a hit are rewritten. Details go first: until the customers are rewritten too they still
     show who is hit, so a purge that was stopped is finished by running it again.
     """
-    hits = materialise(
+    hits = as_table(
         published.read(PUBLISHED_CUSTOMERS)
         .where(is_present("std_email_id"))
         .join(listed_emails(exclusions, "std_email_id"), "std_email_id", "left_semi")
@@ -40,7 +40,7 @@ def _rewrite(
     published: Warehouse, table: str, hits: DataFrame, dates: Sequence[date], email: str, replacement: str | None
 ) -> None:
     remaining = (
-        lookup(published.read(table).where(F.col("record_date").isin(*dates)), hits, PUBLISHED_KEY)
+        lookup(published.read(table).where(is_among(dates)), hits, PUBLISHED_KEY)
         .where(~is_true("is_deleted"))
         .withColumn(email, F.when(F.isnull("is_deleted"), F.col(email)).otherwise(F.lit(replacement)))
         .drop("is_deleted")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from selfsame.functions.logic import is_true
-from selfsame.model import IDENTITY
+from selfsame.model import BY_IDENTITY, IDENTITY
 from selfsame.operators.ordering import number_rows
 from selfsame.operators.relational import lookup, union_all
 from selfsame.sources.schemas import text_columns
@@ -37,7 +37,7 @@ def merge_into_register(folder: Folder, reconciled: DataFrame, published: DataFr
             register.write(0, _as_known(published.where(F.col("record_date") == last_date)))
         else:
             last_id = register.read().agg(F.greatest(F.max("customer_id"), F.lit(last_id))).first()[0]
-        with scratch_scope(folder.spark):
+        with scratch_scope():
             today = materialise(reconciled.select(*IDENTITY).distinct())
             known = register.read()
             changes = [_changed_outcomes(known, today, run_time), _newcomers(known, today, last_id or 0, run_time)]
@@ -56,7 +56,7 @@ def _changed_outcomes(known: DataFrame, today: DataFrame, run_time: datetime) ->
     active = F.when(seen, "Y").otherwise("N")
     modified = F.when(F.col("active_ind") == active, F.col("modified_dttm")).otherwise(F.lit(run_time))
     return (
-        lookup(known, today.withColumn("seen", F.lit(True)), IDENTITY)
+        lookup(known, today.withColumn("seen", F.lit(True)), BY_IDENTITY)
         .where(F.col("outcome") != outcome)
         .withColumns(
             {"known_id": F.col("customer_id"), "outcome": outcome, "active_ind": active, "modified_dttm": modified}
@@ -65,7 +65,7 @@ def _changed_outcomes(known: DataFrame, today: DataFrame, run_time: datetime) ->
 
 
 def _newcomers(known: DataFrame, today: DataFrame, last_id: int, run_time: datetime) -> DataFrame:
-    unknown = lookup(today, known.select(*IDENTITY).distinct(), IDENTITY, "left_anti")
+    unknown = lookup(today, known.select(*IDENTITY).distinct(), BY_IDENTITY, "left_anti")
     return number_rows(unknown, IDENTITY, "customer_id", last_id + 1).withColumns(
         {
             "outcome": F.lit("new"),

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from selfsame.functions.logic import has_lineage
 from selfsame.functions.times import over_hours_apart
-from selfsame.model import LINEAGE
-from selfsame.operators.ordering import with_successors
-from selfsame.operators.relational import lookup, union_all
+from selfsame.model import LINEAGE, SOURCE_FILE
+from selfsame.operators.lines import count_lines, line_bit, line_runs, line_word
+from selfsame.operators.ordering import neighbour_pairs
+from selfsame.operators.relational import union_all
 from selfsame.sources.feeds import read_feeds
 from selfsame.sources.schemas import LANDED_FILES
+from selfsame.sources.scratch import as_table
 from selfsame.sources.warehouse import read_table
 
-SOURCE_FILE = ["dl_file_prefix", "dl_file_timestamp"]
-
 
 def file_load_reconciliation(spark: SparkSession, source: str, late_after_hours: int = 24) -> DataFrame:
     """Each file's loaded lines against its first entry in the delivery log.
@@ -23,8 +23,10 @@ def file_load_reconciliation(spark: SparkSession, source: str, late_after_hours:
     loaded = (
         _all_pieces(spark, source)
         .where(F.isnotnull("dl_filename"))
+        .groupBy("dl_filename", line_word())
+        .agg(F.bit_or(line_bit()).alias("lines"))
         .groupBy("dl_filename")
-        .agg(F.count_distinct("dl_line_no").alias("loaded_lines"))
+        .agg(count_lines("lines").alias("loaded_lines"))
     )
     earliness = -F.unix_micros("landed_at")
     first_entry = F.max(F.struct(earliness, "declared_lines", "dl_file_timestamp", "landed_at")).alias("entry")
@@ -49,35 +51,41 @@ def file_load_reconciliation(spark: SparkSession, source: str, late_after_hours:
 
 def missing_line_ranges(spark: SparkSession, source: str) -> DataFrame:
     """The runs of lines of each source file that are in none of the raw tables, to be requested again."""
-    lines = _all_pieces(spark, source).where(has_lineage() & (F.col("dl_line_no") >= 1))
-    # Line n lies between borders n - 1 and n, and every file has a line 0 that ends at border 0. A border with
-    # a line on one side only opens or closes a gap, and only those few have to be sorted.
-    sides = lines.select(
-        *SOURCE_FILE, F.expr("stack(3, dl_line_no, true, dl_line_no - 1, false, 0L, true) AS (border, ends_line)")
-    )
-    borders = (
-        sides.groupBy(*SOURCE_FILE, "border")
-        .agg(F.every("ends_line").alias("opens_gap"), F.every(~F.col("ends_line")).alias("closes_gap"))
-        .where(F.col("opens_gap") | F.col("closes_gap"))
+    # With a line 0 in every file, lines that are lost at its start also lie between two present ones.
+    words = (
+        _all_pieces(spark, source)
+        .where(has_lineage() & (F.col("dl_line_no") >= 1))
+        .withColumn("dl_line_no", F.explode(F.array("dl_line_no", F.lit(0))))
+        .groupBy(*SOURCE_FILE, line_word())
+        .agg(F.bit_or(line_bit()).alias("lines"))
     )
-    # Each file's first border opens a gap, so the border after a file's last line is not taken for one.
-    following = F.col("successors")[0]
+    runs = line_runs(words, "lines")
+    # The first run of the next file starts at 0, so it never leaves room for a gap.
     return (
-        with_successors(borders, [*SOURCE_FILE, "border"], ["border", "closes_gap"])
-        .where(following["closes_gap"])
-        .select(
-            *SOURCE_FILE,
-            (F.col("border") + 1).alias("first_missing"),
-            following["border"].alias("last_missing"),
-            (following["border"] - F.col("border")).alias("missing_lines"),
+        neighbour_pairs(runs, [*SOURCE_FILE, "first_line"], runs.columns, reach=1)
+        .where("a.last_line < b.first_line - 1")
+        .selectExpr(
+            "a.dl_file_prefix",
+            "a.dl_file_timestamp",
+            "a.last_line + 1 AS first_missing",
+            "b.first_line - 1 AS last_missing",
+            "b.first_line - 1 - a.last_line AS missing_lines",
         )
     )
 
 
 def resent_record_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Records whose content differs between deliveries of their file. The daily run takes in all versions."""
-    tables = read_feeds(spark, source).raw_tables()
-    contents = union_all(_resent_contents(rows).withColumn("table_name", F.lit(name)) for name, rows in tables.items())
+    resent_files = as_table(
+        _all_pieces(spark, source)
+        .groupBy(*SOURCE_FILE)
+        .agg(F.count_distinct("dl_filename").alias("deliveries"))
+        .where("deliveries > 1")
+    )
+    contents = union_all(
+        _hashed_contents(rows.join(resent_files, SOURCE_FILE, "left_semi")).withColumn("table_name", F.lit(name))
+        for name, rows in read_feeds(spark, source).raw_tables().items()
+    )
     record = ["table_name", *LINEAGE]
     # A version is a set of contents. Combining their hashes compares sets without collecting them.
     versions = (
@@ -92,14 +100,12 @@ def resent_record_conflicts(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _resent_contents(raw: DataFrame) -> DataFrame:
-    """A 128-bit hash of the content of each row whose source file came under several names."""
+def _hashed_contents(raw: DataFrame) -> DataFrame:
+    """A 128-bit hash of the content of each row that has a record and a filename."""
     origin = [*LINEAGE, "dl_filename"]
-    rows = raw.where(has_lineage() & F.isnotnull("dl_filename"))
-    resent = rows.groupBy(*SOURCE_FILE).agg(F.count_distinct("dl_filename").alias("names")).where("names > 1")
     content = F.to_json(F.struct(*(column for column in raw.columns if column not in origin)))
     return (
-        lookup(rows, resent, SOURCE_FILE, "left_semi")
+        raw.where(has_lineage() & F.isnotnull("dl_filename"))
         .withColumn("content", content)
         .select(*origin, _salted_hash("hash_high"), _salted_hash("hash_low"))
     )

@@ -24,8 +24,8 @@ def exclusion_list_hits(spark: SparkSession, source: str, target: str | None = N
     entry = ["email_address"]
     entries = listed_emails(feeds.exclusions, "email_address")
 
-    as_entered = feeds.contacts.withColumn("email_address", lower_trim("email_id"))
-    removed = open_warehouse(spark, target).overwrite(EXCLUDED_CONTACTS, lookup(as_entered, entries, entry, "left_semi"))
+    listed = lookup(feeds.contacts.withColumn("email_address", lower_trim("email_id")), entries, entry, "left_semi")
+    removed = open_warehouse(spark, target).overwrite(EXCLUDED_CONTACTS, listed)
     passed = with_email_parts(usable_emails(feeds.contacts, feeds.exclusions))
     escaped = lookup(passed.withColumn("email_address", standard_email()), entries, entry, "left_semi")
 

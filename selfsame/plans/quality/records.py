@@ -5,16 +5,20 @@ from pyspark.sql import functions as F
 
 from selfsame.functions.addresses import is_usable_post_code
 from selfsame.functions.emails import has_at_sign
-from selfsame.functions.logic import has_lineage
+from selfsame.functions.logic import has_lineage, is_true
 from selfsame.functions.text import is_filled, is_placeholder
-from selfsame.model import CLEAN_NAMES, LINEAGE, STD_ADDRESS, STD_EMAIL
+from selfsame.model import CLEAN_NAMES, LINEAGE, SOURCE_FILE, STD_ADDRESS, STD_EMAIL
+from selfsame.operators.lines import count_lines, line_bit, line_word
 from selfsame.operators.relational import lookup, union_all
 from selfsame.operators.standardise import flag_listed, has_full_name, is_usable_account
 from selfsame.plans.matching.stages import email_match, name_exact_match
 from selfsame.sources.feeds import Feeds, read_feeds
 from selfsame.sources.schemas import RAW_ACCOUNT, RAW_CONTACT, RAW_LOCATION
+from selfsame.sources.scratch import as_table
 from selfsame.sources.warehouse import open_warehouse
 
+WORD = [*SOURCE_FILE, "word_no"]
+
 
 def quarantine_rejected_rows(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep every raw row that the daily run drops, with the first reason, so that its source can repair it.
@@ -37,7 +41,7 @@ def rejected_rows(feeds: Feeds) -> dict[str, DataFrame]:
         F.when(~is_filled("addr_locality_code"), "blank_post_code")
         .when(is_placeholder("addr_locality_code"), "junk_post_code")
         .when(~has_lineage(), "no_lineage")
-        .when(F.isnull("has_partner"), "no_name"),
+        .when(~F.col("has_partner"), "no_name"),
     )
     addresses = feeds.locations.where(is_usable_post_code("addr_locality_code"))
     accounts = _flag_partner(feeds.accounts, addresses).withColumn(
@@ -45,7 +49,7 @@ def rejected_rows(feeds: Feeds) -> dict[str, DataFrame]:
         F.when(~has_full_name(), "blank_name")
         .when(F.isnull("middle_names"), "null_middle_name")
         .when(~has_lineage(), "no_lineage")
-        .when(F.isnull("has_partner"), "no_address"),
+        .when(~F.col("has_partner"), "no_address"),
     )
     contacts = flag_listed(feeds.contacts, feeds.exclusions).withColumn(
         "reason",
@@ -61,38 +65,63 @@ def rejected_rows(feeds: Feeds) -> dict[str, DataFrame]:
 
 
 def _flag_partner(rows: DataFrame, partners: DataFrame) -> DataFrame:
-    records = partners.where(has_lineage()).select(*LINEAGE).distinct()
-    return lookup(rows, records.withColumn("has_partner", F.lit(True)), LINEAGE)
+    """Add ``has_partner``: whether one of ``partners`` belongs to the row's record."""
+    words = as_table(partners.groupBy(*SOURCE_FILE, line_word()).agg(F.bit_or(line_bit()).alias("partner_lines")))
+    has_partner = is_true(line_bit().bitwiseAND(F.col("partner_lines")) != 0)
+    return lookup(rows.select("*", line_word()), words, WORD).withColumn("has_partner", has_partner)
 
 
 def record_coverage(spark: SparkSession, source: str) -> DataFrame:
     """Which pieces each source's records arrive with, and how many end up named, email-only or lost."""
-    feeds = read_feeds(spark, source)
-    is_usable_email = F.isnotnull("email") & has_at_sign("email") & ~F.col("is_listed")
+    kinds = ("location", "account", "contact")
+    words = _lines_by_kind(read_feeds(spark, source))
+    # Each word is looked at once for each combination of pieces, and yields the lines that have exactly those.
+    for kind in kinds:
+        words = words.selectExpr("*", f"explode(array(true, false)) AS has_{kind}")
+    records = F.expr(" & ".join(f"if(has_{kind}, {kind}, ~{kind})" for kind in kinds))
+    return (
+        words.withColumns({"records": records, "named": F.expr("usable_location & usable_account")})
+        .where("records != 0 AND (has_location OR has_account OR has_contact)")
+        .groupBy("dl_file_prefix", *(f"has_{kind}" for kind in kinds))
+        .agg(
+            count_lines("records").alias("record_count"),
+            count_lines(F.expr("records & named")).alias("named_count"),
+            count_lines(F.expr("records & ~named & usable_contact")).alias("email_only_count"),
+            count_lines(F.expr("records & ~named & ~usable_contact")).alias("lost_count"),
+        )
+    )
+
+
+def _lines_by_kind(feeds: Feeds) -> DataFrame:
+    """For each word of lines and kind of piece: the lines that have such a piece, and a ``usable_`` one."""
+    kinds = {
+        "location": (feeds.locations, is_usable_post_code("addr_locality_code")),
+        "account": (feeds.accounts, is_usable_account()),
+        "contact": (flag_listed(feeds.contacts, feeds.exclusions), has_at_sign("email") & ~F.col("is_listed")),
+    }
     pieces = union_all(
-        [
-            feeds.locations.select(*LINEAGE, is_usable_post_code("addr_locality_code").alias("location")),
-            feeds.accounts.select(*LINEAGE, is_usable_account().alias("account")),
-            flag_listed(feeds.contacts, feeds.exclusions).select(*LINEAGE, is_usable_email.alias("contact")),
-        ]
+        rows.where(has_lineage()).select(
+            *SOURCE_FILE, line_word(), line_bit().alias(kind), line_bit(is_usable).alias(f"usable_{kind}")
+        )
+        for kind, (rows, is_usable) in kinds.items()
     )
-    # For each kind of piece: null if the record has none, and otherwise whether one of them is usable.
-    kinds = ("location", "account", "contact")
-    records = pieces.where(has_lineage()).groupBy(*LINEAGE).agg(*(F.max(kind).alias(kind) for kind in kinds))
-    fate = F.when(F.col("location") & F.col("account"), "named").when(F.col("contact"), "email_only").otherwise("lost")
-    return records.groupBy("dl_file_prefix", *(F.isnotnull(kind).alias(f"has_{kind}") for kind in kinds)).agg(
-        F.count("*").alias("record_count"),
-        *(F.count_if(fate == name).alias(f"{name}_count") for name in ("named", "email_only", "lost")),
+    return pieces.groupBy(*WORD).agg(
+        *(F.zeroifnull(F.bit_or(lines)).alias(lines) for lines in pieces.columns if lines not in WORD)
     )
 
 
 def record_fanout(spark: SparkSession, source: str) -> DataFrame:
     """Records whose several names, addresses or emails multiply into several details or customers."""
-    names = name_exact_match(spark, source).groupBy(*LINEAGE).agg(
-        F.count("*").alias("name_rows"), F.count_distinct(*CLEAN_NAMES, *STD_ADDRESS).alias("names")
+    names = (
+        name_exact_match(spark, source)
+        .groupBy(*LINEAGE)
+        .agg(F.count("*").alias("name_rows"), F.count_distinct(*CLEAN_NAMES, *STD_ADDRESS).alias("names"))
     )
-    emails = email_match(spark, source).where(has_lineage()).groupBy(*LINEAGE).agg(
-        F.count("*").alias("email_rows"), F.count_distinct(*STD_EMAIL).alias("emails")
+    emails = (
+        email_match(spark, source)
+        .where(has_lineage())
+        .groupBy(*LINEAGE)
+        .agg(F.count("*").alias("email_rows"), F.count_distinct(*STD_EMAIL).alias("emails"))
     )
     return (
         names.join(emails, LINEAGE, "full_outer")

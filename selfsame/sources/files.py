@@ -1,7 +1,7 @@
-"""Paths on whichever file system the cluster uses, through Hadoop's client."""
+"""Paths on whichever file system the cluster uses. All direct calls into the JVM are here."""
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -19,3 +19,8 @@ def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """Sorted names of the folders in ``path`` that Spark has finished writing."""
     file_system, markers = locate(spark, f"{path}/*/_SUCCESS")
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or [])
+
+
+def checkpoint_path(checkpointed: DataFrame) -> str:
+    """The folder that Spark wrote for a result of ``DataFrame.checkpoint``."""
+    return checkpointed._jdf.queryExecution().logical().rdd().getCheckpointFile().get()

@@ -1,8 +1,7 @@
 """Intermediate results in the cluster's shared folder.
 
-A result that is used twice, or that must not change when it is recomputed, is written as Parquet under
-``spark.checkpoint.dir``. Unlike a cache it survives the loss of executors, later steps read only the columns
-they need, and Spark knows its true size when it decides whether to broadcast it.
+A result that is used twice, or that must not change when it is recomputed, is written under
+``spark.checkpoint.dir``. Unlike a cache, it survives the loss of executors.
 """
 
 import tempfile
@@ -13,47 +12,63 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from selfsame.sources.files import locate
+from selfsame.sources.files import checkpoint_path, locate
 
-_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+# The folders that were written in the innermost scratch_scope, if one is open.
+_written: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("written", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="selfsame-"))
-    return context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="selfsame-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nobody has used."""
-    return f"{_scope_folder.get() or shared_root(spark)}/selfsame-{label}-{uuid.uuid4().hex}"
+    return f"{shared_root(spark)}/selfsame-{label}-{uuid.uuid4().hex}"
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, and return them as a table without lineage."""
+    """Compute ``rows`` now into a reliable checkpoint, and return them without their lineage."""
+    shared_root(rows.sparkSession)
+    stored = rows.checkpoint()
+    if (written := _written.get()) is not None:
+        written.append((rows.sparkSession, checkpoint_path(stored)))
+    return stored
+
+
+def as_table(rows: DataFrame) -> DataFrame:
+    """As ``materialise``, but into Parquet.
+
+    This takes longer to write. In return readers get only the columns they ask for, and Spark plans with the
+    true size instead of an estimate: a table that turned out small is broadcast, and a loop starts afresh.
+    """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
     rows.write.parquet(path)
+    if (written := _written.get()) is not None:
+        written.append((spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Keep the block's intermediate results in a new folder of their own, and remove it afterwards.
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate results that the block itself wrote when it ends.
 
     DataFrames made in the block cannot be used after it, so write what is to be kept inside the block.
     """
-    file_system, own_folder = locate(spark, path := new_folder(spark, "scope"))
-    file_system.mkdirs(own_folder)
-    token = _scope_folder.set(path)
+    written: list[tuple[SparkSession, str]] = []
+    token = _written.set(written)
     try:
         yield
     finally:
-        _scope_folder.reset(token)
-        file_system.delete(own_folder, True)
+        _written.reset(token)
+        for spark, path in written:
+            file_system, folder = locate(spark, path)
+            file_system.delete(folder, True)

@@ -10,11 +10,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from selfsame.operators.relational import lookup, union_all
 from selfsame.sources.files import finished_folders
 from selfsame.sources.warehouse import Folder
 
+_STAMPS = ("_version", "_removed")
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -22,7 +25,8 @@ class VersionedTable:
 
     Attributes:
         key: The key columns, null equalling null. Without any, versions only add rows.
-        compact_every: After so many versions a full one is written, which bounds what readers must merge.
+        compact_every: After so many versions a table with a key is written in full, which bounds what its
+            readers must merge. A table without a key is never rewritten.
     """
 
     folder: Folder
@@ -42,28 +46,28 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the latest."""
         folders = self._folders_through(version)
-        return self._current(self._load(folders[:1]), self._load(folders[1:]))
+        if self.key and len(folders) > 1:
+            return self._merge(self._load(folders[:1]), self._load(folders[1:])).drop(*_STAMPS)
+        return self._load(folders).drop(*_STAMPS)
 
     def write(self, version: int, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
         """Store ``rows`` in place of the earlier rows of their keys, and delete the keys of ``removed``.
 
-        Returns ``rows`` as stored, for further use without computing them again.
+        Columns outside the schema are left out. Returns ``rows`` as stored, to save computing them again.
         """
         earlier = self._folders_through(version - 1)
-        stamp = {"_version": F.lit(version).cast("bigint"), "_removed": F.lit(False)}
-        content = rows.withColumns(stamp)
-        if removed is not None:
-            deletions = removed.select(*self.key).withColumns({**stamp, "_removed": F.lit(True)})
-            content = union_all([content, deletions])
-
-        is_full = not earlier or len(earlier) >= self.compact_every
-        if is_full:
-            content = self._latest_rows(self._load(earlier[:1]), union_all([self._load(earlier[1:]), content]))
-        name = f"{version:012d}-{'full' if is_full else 'changes'}"
-        writer = content.select(*self._load([]).columns).write.mode("overwrite")
+        stamps = {"_version": F.lit(version).cast("bigint"), "_removed": F.lit(False)}
+        content = rows.withColumns(stamps)
+        if earlier and removed is not None:
+            content = union_all([content, removed.select(*self.key).withColumns({**stamps, "_removed": F.lit(True)})])
+        must_compact = bool(self.key) and len(earlier) >= self.compact_every
+        if must_compact:
+            content = self._merge(self._load(earlier[:1]), union_all([self._load(earlier[1:]), content]))
+
+        name = f"{version:012d}-{'full' if must_compact or not earlier else 'changes'}"
+        writer = content.select(*StructType.fromDDL(self.schema).names, *_STAMPS).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{name}")
-        written = self._load([name]).where((F.col("_version") == version) & ~F.col("_removed"))
-        return written.drop("_version", "_removed")
+        return self._load([name]).where(f"_version = {version} AND NOT _removed").drop(*_STAMPS)
 
     def _folders_through(self, version: int | None) -> list[str]:
         """The last full version up to ``version``, and the changes after it."""
@@ -77,16 +81,10 @@ class VersionedTable:
         rows = reader.parquet(*(f"{self.path}/{name}" for name in folders))
         return rows if folders else rows.limit(0)
 
-    def _current(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        return self._latest_rows(base, changes).drop("_version", "_removed")
-
-    def _latest_rows(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        rows = union_all([base, changes]).where(~F.col("_removed"))
-        if not self.key:
-            return rows
+    def _merge(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         latest = changes.groupBy(*self.key).agg(F.max("_version").alias("_latest"))
-        is_latest = F.col("_version") == F.coalesce("_latest", "_version")
-        return lookup(rows, latest, self.key).where(is_latest).drop("_latest")
+        rows = lookup(union_all([base, changes]).where("NOT _removed"), latest, self.key)
+        return rows.where("_latest IS NULL OR _version = _latest").drop("_latest")
 
 
 def _version_of(folder: str) -> int:

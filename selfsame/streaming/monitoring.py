@@ -20,7 +20,9 @@ SLOTS_SCHEMA = "email string, slot timestamp, first_event timestamp, last_event
 BURSTS_SCHEMA = "email string, burst_start timestamp, burst_end timestamp, record_count bigint"
 
 
-def stream_feed_quality(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_feed_quality(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep ``feed_quality`` current: the missing, excluded, malformed and usable emails by source and hour."""
     contacts = read_stream(spark, source, RAW_CONTACT, pace).where(F.isnotnull("dl_file_timestamp"))
     verdict = (
