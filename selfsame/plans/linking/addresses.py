@@ -12,21 +12,24 @@ from selfsame.functions.text import empty_to_null, is_present, remove_spaces
 from selfsame.model import ADDRESS_LINES, LINEAGE
 from selfsame.operators.relational import count_by, heaviest, lookup
 from selfsame.sources.schemas import RAW_LOCATION
-from selfsame.sources.scratch import materialise
+from selfsame.sources.scratch import as_table, materialise
 from selfsame.sources.warehouse import read_table
 
 
 def address_component_parsing(spark: SparkSession, source: str) -> DataFrame:
     """Split each distinct address of each record into flat, house number, street, district, town and more.
 
-    ``address_key`` is equal for the same premises in any layout, and null without a street or postcode. Which
-    place is the town is learned from the feed: it is the one that people write when they write only one.
+    ``address_key`` is equal for the same premises in any layout, and null without a street or postcode. Two
+    things are learned from the feed itself: the town is the place that people write when they write only one, and
+    a rare street is a typo if it is spelt nearly like the usual street of its postcode.
     """
     locations = read_table(spark, source, RAW_LOCATION).select(*LINEAGE, *ADDRESS_LINES, "addr_locality_code")
     addresses = materialise(_split_at_street(locations.distinct()))
     town = F.col("town_index")
     premises = F.array_join(F.array("post_code", "street", "house_number", "flat"), "|", null_replacement="")
-    return lookup(addresses, _town_indexes(addresses), ["places"]).select(
+    corrected = lookup(addresses, _street_corrections(addresses), ["post_code", "street"])
+    corrected = corrected.withColumn("street", F.coalesce("usual_street", "street"))
+    return lookup(corrected, _town_indexes(addresses), ["places"]).select(
         *LINEAGE,
         "orig_addr_lines",
         "building",
@@ -73,12 +76,24 @@ def _split_at_street(locations: DataFrame) -> DataFrame:
     )
 
 
+def _street_corrections(addresses: DataFrame, max_edits: int = 2, factor: int = 4) -> DataFrame:
+    """The ``usual_street`` of the postcode, for streets close to it that it outnumbers ``factor`` times."""
+    streets = count_by(addresses.dropna(subset=["post_code", "street"]), ["post_code", "street"])
+    usual = streets.groupBy("post_code").agg(
+        heaviest("street", "row_count").alias("usual_street"), F.max("row_count").alias("usual_rows")
+    )
+    is_rare = F.col("row_count") * factor <= F.col("usual_rows")
+    is_close = F.levenshtein("street", "usual_street", max_edits) > 0
+    typos = lookup(streets, usual, ["post_code"]).where(is_rare & is_close)
+    return as_table(typos.select("post_code", "street", "usual_street"))
+
+
 def _town_indexes(addresses: DataFrame) -> DataFrame:
     """For each list of ``places``, the index of the one that most often stands alone; failing that, the first."""
     lists = count_by(addresses, ["places"])
     alone = lists.where("size(places) = 1").selectExpr("places[0] AS place", "row_count AS alone")
     mentions = lookup(lists.select("places", F.posexplode("places").alias("index", "place")), alone, ["place"])
-    return mentions.groupBy("places").agg(heaviest("index", F.zeroifnull("alone")).alias("town_index"))
+    return as_table(mentions.groupBy("places").agg(heaviest("index", F.zeroifnull("alone")).alias("town_index")))
 
 
 def recovered_post_codes(spark: SparkSession, source: str, min_confidence: Fraction = Fraction(2, 3)) -> DataFrame:

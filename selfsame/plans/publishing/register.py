@@ -19,6 +19,10 @@ REGISTER_SCHEMA = f"""
     insert_dttm timestamp, modified_dttm timestamp"""
 
 
+def open_register(folder: Folder) -> VersionedTable:
+    return VersionedTable(folder, "customer_register", REGISTER_SCHEMA, ["customer_id"])
+
+
 def merge_into_register(folder: Folder, reconciled: DataFrame, published: DataFrame, run_time: datetime) -> DataFrame:
     """Merge the day's identities into the register in ``folder``, and return the register.
 
@@ -27,7 +31,7 @@ def merge_into_register(folder: Folder, reconciled: DataFrame, published: DataFr
     id that was ever used. The merge is one version of the register, named by the run time, so it happens
     entirely or not at all, and once.
     """
-    register = VersionedTable(folder, "customer_register", REGISTER_SCHEMA, ["customer_id"])
+    register = open_register(folder)
     version, latest = int(run_time.timestamp()), register.latest_version()
     if version < latest:
         raise ValueError(f"the register already holds a run later than {run_time}")

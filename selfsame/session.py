@@ -15,6 +15,8 @@ SETTINGS = {
     # Beyond 2,000 partitions Spark reports average block sizes, which would hide hot keys.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One pass of a loop, or one batch of a stream, compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression takes longer than building the plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

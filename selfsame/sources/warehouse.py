@@ -15,6 +15,12 @@ from selfsame.sources.scratch import new_folder
 
 CATALOG_PREFIX = "catalog:"
 
+# What Spark's own tables and Hive's need in order to overwrite only the partitions that receive rows.
+DYNAMIC_PARTITIONS = {
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "hive.exec.dynamic.partition.mode": "nonstrict",
+}
+
 
 class Warehouse(ABC):
     """A set of named tables."""
@@ -71,8 +77,7 @@ class Folder(Warehouse):
     def clear_date(self, table: str, record_date: date) -> None:
         partition = f"{self.path(table)}/record_date={record_date.isoformat()}"
         if path_exists(self.spark, partition):
-            layout = self.spark.read.parquet(partition).schema
-            self.spark.createDataFrame([], layout).limit(0).write.mode("overwrite").parquet(partition)
+            _without_rows(self.spark.read.parquet(partition)).write.mode("overwrite").parquet(partition)
 
     def _save(self, table: str, writer: DataFrameWriter) -> None:
         writer.parquet(self.path(table))
@@ -93,20 +98,25 @@ class Database(Warehouse):
     def replace_dates(self, table: str, rows: DataFrame) -> None:
         if not self.exists(table):
             self._save(table, rows.limit(0).write.partitionBy("record_date"))
-        with temporary_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        with temporary_settings(self.spark, DYNAMIC_PARTITIONS):
             rows.select(*self.read(table).columns).write.insertInto(self.qualified(table), overwrite=True)
 
     def clear_date(self, table: str, record_date: date) -> None:
         self.spark.sql(
             f"INSERT OVERWRITE {self.qualified(table)} PARTITION (record_date = '{record_date.isoformat()}') "
             "SELECT * FROM {nothing}",
-            nothing=self.read(table).drop("record_date").limit(0),
+            nothing=_without_rows(self.read(table).drop("record_date")),
         )
 
     def _save(self, table: str, writer: DataFrameWriter) -> None:
         writer.format("parquet").saveAsTable(self.qualified(table))
 
 
+def _without_rows(table: DataFrame) -> DataFrame:
+    """The layout of a table, with no tie to its files."""
+    return table.sparkSession.createDataFrame([], table.schema).limit(0)
+
+
 def open_warehouse(spark: SparkSession, location: str | None) -> Warehouse:
     """The tables at a location; without one, a new and empty folder in the shared folder."""
     if location and location.startswith(CATALOG_PREFIX):

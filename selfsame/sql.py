@@ -28,6 +28,10 @@ def _graph(name: str) -> dict[str, list[str]]:
     return graph
 
 
+def has_statement(name: str) -> bool:
+    return name in _texts()
+
+
 def statement(name: str) -> str:
     """One self-contained statement for ``name``, with everything that it uses as common table expressions."""
     parts = ",\n".join(f"{part} AS (\n{_texts()[part]})" for part in TopologicalSorter(_graph(name)).static_order())
