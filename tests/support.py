@@ -1,16 +1,25 @@
 """Helpers for comparing results."""
 
 from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from selfsame.sources.schemas import SCHEMAS
 from selfsame.sql import statement
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame of the rows. Going through Arrow spares each use of it a Python worker."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+
+
 def bag(rows: DataFrame | pa.Table, *columns: str) -> Counter:
     """The rows as a multiset of tuples, with times in UTC and fractions cut to nine decimals."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
@@ -18,13 +27,30 @@ def bag(rows: DataFrame | pa.Table, *columns: str) -> Counter:
     return Counter(tuple(round(cell, 9) if isinstance(cell, float) else cell for cell in row) for row in zip(*values))
 
 
+def listed(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """The rows as tuples in order, nulls first."""
+    return sorted(bag(rows, *columns).elements(), key=lambda row: [(cell is not None, cell) for cell in row])
+
+
+def mapped(rows: DataFrame | pa.Table, key: str, value: str) -> dict:
+    """One column by another, which must be unique."""
+    pairs = listed(rows, key, value)
+    assert len(dict(pairs)) == len(pairs)
+    return dict(pairs)
+
+
 def layout(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; after ``collect``, with what adaptive execution made of it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_same_rows(found: Counter, expected: Counter) -> None:
-    surplus, missing = found - expected, expected - found
-    assert not surplus and not missing, f"surplus: {list(surplus)[:3]}\nmissing: {list(missing)[:3]}"
+    surplus, missing = list(found - expected)[:3], list(expected - found)[:3]
+    assert not surplus and not missing, f"surplus: {surplus}\nmissing: {missing}"
 
 
 def connect(source: str) -> duckdb.DuckDBPyConnection:
@@ -32,8 +58,7 @@ def connect(source: str) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
     for table in SCHEMAS:
         path = Path(source, f"{table}.parquet")
-        if path.exists():
-            database.read_parquet(str(path / "**" / "*.parquet" if path.is_dir() else path)).create_view(table)
+        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
     return database
 
 
@@ -42,7 +67,9 @@ def stated(source: str, name: str) -> pa.Table:
     return connect(source).sql(statement(name)).to_arrow_table()
 
 
-def assert_as_stated(rows: DataFrame, source: str, name: str) -> None:
+def assert_as_stated(rows: DataFrame, source: str, name: str, *columns: str) -> None:
+    """Compare the named columns with a SQL statement or, if there are none, the whole rows and their types."""
     found, expected = rows.toArrow(), stated(source, name)
-    assert layout(found) == layout(expected)
-    assert_same_rows(bag(found), bag(expected))
+    assert expected.num_rows, "the input does not exercise the job"
+    assert columns or layout(found) == layout(expected)
+    assert_same_rows(bag(found, *columns), bag(expected, *columns))
