@@ -11,7 +11,8 @@ from selfsame.sources.scratch import materialise
 # monotonically_increasing_id() keeps the row's index in these low bits, and the partition above them.
 _INDEX_BITS = 33
 
-BLOCK_ROWS = 10_000
+# The rows in one window of neighbour_pairs.
+BLOCK_ROWS = 1_000
 
 
 def with_unique_id(rows: DataFrame, name: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from selfsame.functions.emails import standard_email
-from selfsame.functions.logic import all_of
 from selfsame.model import CLEAN_NAMES, IDENTITY, LINEAGE, NO_REPAIRS, SENTINELS, STD_EMAIL, STD_NAMES, Repairs
 from selfsame.operators.standardise import match_emails, match_locations, match_names
 from selfsame.sources.feeds import Feeds
@@ -33,13 +32,13 @@ def _same_record() -> Column:
     Emails with a null in their key match nothing, yet they would all be shuffled to the same few tasks, and
     Spark cannot split a full outer join. They join on a null timestamp and a scattered line number instead.
     """
-    timestamp, prefix, line = key = [F.col(_EMAIL_ORIGIN[column]) for column in LINEAGE]
-    complete = all_of(part.isNotNull() for part in key)
-    return (
-        (F.col("dl_file_timestamp") == F.when(complete, timestamp))
-        & (F.col("dl_file_prefix") == prefix)
-        & (F.col("dl_line_no") == F.when(complete, line).otherwise(F.xxhash64(*key, "email_id")))
-    )
+    timestamp, prefix, line = (_EMAIL_ORIGIN[column] for column in LINEAGE)
+    complete = f"{timestamp} IS NOT NULL AND {prefix} IS NOT NULL AND {line} IS NOT NULL"
+    return F.expr(f"""
+        dl_file_timestamp = if({complete}, {timestamp}, NULL)
+        AND dl_file_prefix = {prefix}
+        AND dl_line_no = if({complete}, {line}, xxhash64({timestamp}, {line}, email_id))
+    """)
 
 
 def reconcile_feeds(feeds: Feeds, repairs: Repairs = NO_REPAIRS) -> DataFrame:

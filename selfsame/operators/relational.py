@@ -1,8 +1,9 @@
 """Joins and aggregations in forms that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,15 +40,25 @@ def merge_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one whole row per key, null equalling null.
 
     In a batch the greatest row survives, which prefers filled values and gives a retried task the same
-    answer; copies are merged before the shuffle. In a stream the first row to arrive survives.
+    answer. In a stream the first row to arrive survives. Either way copies are merged before the shuffle.
     """
     if rows.isStreaming:
-        return rows.dropDuplicates(list(keys))
+        return _thin_copies(rows).dropDuplicates(list(keys))
     others = [column for column in rows.columns if column not in keys]
     survivors = rows.groupBy(*keys).agg(F.max(F.struct(*others)).alias("survivor"))
     return survivors.selectExpr(*(column if column in keys else f"survivor.{column}" for column in rows.columns))
 
 
+def _thin_copies(stream: DataFrame) -> DataFrame:
+    """Drop exact copies within each Arrow batch. On a stream, Spark would shuffle them all to their key's task."""
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_rows, stream.schema.toNullable())
+
+
 def heaviest(value: Column | str, weight: Column | str) -> Column:
     """Aggregate: the non-null value with the greatest weight, ties going to the least value."""
     entry = F.named_struct(F.lit("rank"), F.negative(weight), F.lit("value"), value)

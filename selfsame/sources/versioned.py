@@ -7,6 +7,7 @@ same folder again. Earlier versions stay readable; how long to keep them is up t
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,26 +15,41 @@ from pyspark.sql.types import StructType
 
 from selfsame.operators.relational import lookup, union_all
 from selfsame.sources.files import finished_folders
+from selfsame.sources.scratch import materialise, scratch_scope
 from selfsame.sources.warehouse import Folder
 
 _STAMPS = ("_version", "_removed")
 
 
+class _Part(NamedTuple):
+    """The folder of one version. It includes, and so supersedes, all earlier parts of a lower level."""
+
+    version: int
+    level: int
+
+    def __str__(self) -> str:
+        return f"{self.version:012d}-{self.level}"
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A table in which the rows of a key are those of the latest version that mentions the key.
 
     Attributes:
         key: The key columns, null equalling null. Without any, versions only add rows.
-        compact_every: After so many versions a table with a key is written in full, which bounds what its
-            readers must merge. A table without a key is never rewritten.
+        merge_every: So many parts of one level become one of the next, as in a counter. Readers then open few
+            folders, and a row is rewritten only a few times, however long the table lives.
     """
 
     folder: Folder
     name: str
     schema: str
     key: Sequence[str] = ()
-    compact_every: int = 30
+    merge_every: int = 30
+
+    def __post_init__(self) -> None:
+        if self.merge_every < 2:
+            raise ValueError("it takes at least two parts to merge")
 
     @property
     def path(self) -> str:
@@ -41,51 +57,55 @@ class VersionedTable:
 
     def latest_version(self) -> int:
         """The number of the last finished version, or -1 if there is none."""
-        return max(map(_version_of, finished_folders(self.folder.spark, self.path)), default=-1)
+        return max((part.version for part in self._parts_as_of(None)), default=-1)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the latest."""
-        folders = self._folders_through(version)
-        if self.key and len(folders) > 1:
-            return self._merge(self._load(folders[:1]), self._load(folders[1:])).drop(*_STAMPS)
-        return self._load(folders).drop(*_STAMPS)
+        parts = self._parts_as_of(version)
+        rows = self._load(parts)
+        if len(parts) > 1:
+            rows = self._without_outdated(rows, self._load(parts[1:]))
+        return rows.where("NOT _removed").drop(*_STAMPS)
 
     def write(self, version: int, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
         """Store ``rows`` in place of the earlier rows of their keys, and delete the keys of ``removed``.
 
         Columns outside the schema are left out. Returns ``rows`` as stored, to save computing them again.
         """
-        earlier = self._folders_through(version - 1)
+        earlier = self._parts_as_of(version - 1)
         stamps = {"_version": F.lit(version).cast("bigint"), "_removed": F.lit(False)}
-        content = rows.withColumns(stamps)
+        content = rows.select(*StructType.fromDDL(self.schema).names).withColumns(stamps)
         if earlier and removed is not None:
             content = union_all([content, removed.select(*self.key).withColumns({**stamps, "_removed": F.lit(True)})])
-        must_compact = bool(self.key) and len(earlier) >= self.compact_every
-        if must_compact:
-            content = self._merge(self._load(earlier[:1]), union_all([self._load(earlier[1:]), content]))
-
-        name = f"{version:012d}-{'full' if must_compact or not earlier else 'changes'}"
-        writer = content.select(*StructType.fromDDL(self.schema).names, *_STAMPS).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{name}")
-        return self._load([name]).where(f"_version = {version} AND NOT _removed").drop(*_STAMPS)
-
-    def _folders_through(self, version: int | None) -> list[str]:
-        """The last full version up to ``version``, and the changes after it."""
-        folders = finished_folders(self.folder.spark, self.path)
-        folders = [name for name in folders if version is None or _version_of(name) <= version]
-        last_full = max((index for index, name in enumerate(folders) if name.endswith("-full")), default=0)
-        return folders[last_full:]
-
-    def _load(self, folders: list[str]) -> DataFrame:
+
+        level = 0
+        while sum(part.level == level for part in earlier) + 1 == self.merge_every:
+            level += 1
+        written = _Part(version, level)
+        with scratch_scope():
+            if absorbed := [part for part in earlier if part.level < level]:
+                content = union_all([self._load(absorbed), materialise(content)])
+                content = self._without_outdated(content, content)
+            writer = content.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.parquet(f"{self.path}/{written}")
+        return self._load([written]).where(f"_version = {version} AND NOT _removed").drop(*_STAMPS)
+
+    def _parts_as_of(self, version: int | None) -> list[_Part]:
+        """The parts that make up the table at ``version``, oldest first."""
+        parts: list[_Part] = []
+        for name in finished_folders(self.folder.spark, self.path):
+            part = _Part(*map(int, name.split("-")))
+            if version is None or part.version <= version:
+                parts = [*(earlier for earlier in parts if earlier.level >= part.level), part]
+        return parts
+
+    def _load(self, parts: list[_Part]) -> DataFrame:
         reader = self.folder.spark.read.schema(f"{self.schema}, _version bigint, _removed boolean")
-        rows = reader.parquet(*(f"{self.path}/{name}" for name in folders))
-        return rows if folders else rows.limit(0)
+        rows = reader.parquet(*(f"{self.path}/{part}" for part in parts))
+        return rows if parts else rows.limit(0)
 
-    def _merge(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+    def _without_outdated(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        if not self.key:
+            return rows
         latest = changes.groupBy(*self.key).agg(F.max("_version").alias("_latest"))
-        rows = lookup(union_all([base, changes]).where("NOT _removed"), latest, self.key)
-        return rows.where("_latest IS NULL OR _version = _latest").drop("_latest")
-
-
-def _version_of(folder: str) -> int:
-    return int(folder.partition("-")[0])
+        return lookup(rows, latest, self.key).where("_latest IS NULL OR _version = _latest").drop("_latest")

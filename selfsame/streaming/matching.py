@@ -5,8 +5,16 @@ from pyspark.sql import functions as F
 
 from selfsame.functions.logic import has_lineage
 from selfsame.model import CLEAN_NAMES, LINEAGE
-from selfsame.operators.relational import heaviest
-from selfsame.operators.standardise import match_emails, match_locations, match_names
+from selfsame.operators.relational import heaviest, merge_repeats
+from selfsame.operators.standardise import (
+    SAME_ADDRESS,
+    SAME_NAME,
+    is_usable_account,
+    match_emails,
+    names_at_addresses,
+    usable_locations,
+    with_standard_address,
+)
 from selfsame.plans.history.logins import login_sightings
 from selfsame.plans.publishing.incremental import CustomerStore, as_pieces
 from selfsame.sources.feeds import Feeds
@@ -30,8 +38,10 @@ def stream_name_address_match(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append each name with each address of its record to ``matched_names``, whichever of the two comes first."""
-    addresses = match_locations(read_stream(spark, source, RAW_LOCATION, pace).where(has_lineage()))
-    names = match_names(read_stream(spark, source, RAW_ACCOUNT, pace), addresses).select(
+    locations = usable_locations(read_stream(spark, source, RAW_LOCATION, pace).where(has_lineage()))
+    accounts = read_stream(spark, source, RAW_ACCOUNT, pace).where(has_lineage() & is_usable_account())
+    addresses = with_standard_address(merge_repeats(locations.select(*SAME_ADDRESS), SAME_ADDRESS))
+    names = names_at_addresses(merge_repeats(accounts.select(*SAME_NAME), SAME_NAME), addresses).select(
         *LINEAGE, "title", "first_name", "last_name", "middle_names", *CLEAN_NAMES, "std_addr_lines", "std_post_code"
     )
     return append_to_table(names, open_folder(spark, target), "matched_names", pace)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from selfsame.functions.emails import has_at_sign, is_missing_email
 from selfsame.functions.logic import has_lineage
 from selfsame.functions.times import over_hours_apart, period_start
-from selfsame.model import LINEAGE
-from selfsame.operators.standardise import flag_listed, usable_emails
+from selfsame.operators.relational import merge_repeats
+from selfsame.operators.standardise import SAME_EMAIL, flag_listed, usable_emails
 from selfsame.sources.schemas import EMAIL_EXCLUSIONS, RAW_CONTACT
 from selfsame.sources.versioned import VersionedTable
 from selfsame.sources.warehouse import open_folder, read_table
@@ -70,11 +70,10 @@ def stream_shared_email_bursts(
         bursts.write(batch_id, chained.where(F.col("record_count") >= min_records))
 
     contacts = read_stream(spark, source, RAW_CONTACT, pace).where(has_lineage())
+    events = usable_emails(contacts, read_table(spark, source, EMAIL_EXCLUSIONS)).select(*SAME_EMAIL)
     summed = (
-        usable_emails(contacts, read_table(spark, source, EMAIL_EXCLUSIONS))
-        .select(F.col("email_id").alias("email"), *LINEAGE)
-        .distinct()
-        .groupBy("email", period_start("dl_file_timestamp", gap_hours).alias("slot"))
+        merge_repeats(events, SAME_EMAIL)
+        .groupBy(F.col("email_id").alias("email"), period_start("dl_file_timestamp", gap_hours).alias("slot"))
         .agg(
             F.min("dl_file_timestamp").alias("first_event"),
             F.max("dl_file_timestamp").alias("last_event"),

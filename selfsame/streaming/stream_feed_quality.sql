@@ -1,6 +1,8 @@
 -- uses: screened_contacts
 WITH contacts AS (
-    SELECT *, coalesce(email, '') IN ('', 'null') AS is_missing FROM screened_contacts WHERE dl_file_timestamp IS NOT NULL
+    SELECT *, coalesce(email, '') IN ('', 'null') AS is_missing
+    FROM screened_contacts
+    WHERE dl_file_timestamp IS NOT NULL
 )
 SELECT
     dl_file_prefix, to_timestamp(floor(epoch(dl_file_timestamp) / 3600) * 3600) AS hour_start, count(*) AS row_count,

@@ -14,7 +14,7 @@ from selfsame.plans.learning.rules import RULES, learned_blocking_rules
 from selfsame.plans.learning.weights import FLAGS, SCORED_PAIRS, unsupervised_match_weights
 from tests.brute_force import components, groups_of
 from tests.support import bag, listed, mapped, stated
-from tests.tables import Landing, read_rows
+from tests.tables import Landing, people, read_rows
 
 PAIR_KEY = [*REVIEW_KEYS["a"], *REVIEW_KEYS["b"]]
 
@@ -69,6 +69,11 @@ def test_people_predict_the_held_out_verdicts(spark, samples, target):
     assert components(person, accepted) == groups_of(person)
 
 
+def test_without_verdicts_only_records_that_agree_are_one_person(spark, landing):
+    resolved = learned_customer_resolution(spark, landing.land(**people("ann", "ann", "bo")))
+    assert groups_of(mapped(resolved, "dl_line_no", "person_id")) == {frozenset({1, 2}), frozenset({3})}
+
+
 def test_held_out_verdicts_influence_no_score(spark, source, tmp_path):
     tables = read_rows(Path(source))
     reviews = tables["reviewed_pairs"]

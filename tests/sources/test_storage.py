@@ -46,9 +46,9 @@ def test_a_folder_needs_a_path(spark, location):
         open_folder(spark, location)
 
 
-@pytest.mark.parametrize("compact_every", [2, 30])
-def test_versions_upsert_and_delete(spark, target, compact_every):
-    table = VersionedTable(target, "values", KEYED, ["key"], compact_every)
+@pytest.mark.parametrize("merge_every", [2, 30])
+def test_versions_upsert_and_delete(spark, target, merge_every):
+    table = VersionedTable(target, "values", KEYED, ["key"], merge_every)
     assert listed(table.read()) == []
     table.write(0, frame(spark, [("a", 1), ("a", 2), ("b", 1), (None, 1)], KEYED))
     table.write(1, frame(spark, [("a", 3)], KEYED), removed=frame(spark, [("b",)], "key string"))
@@ -58,6 +58,14 @@ def test_versions_upsert_and_delete(spark, target, compact_every):
     assert listed(table.read(1)) == [(None, 1), ("a", 3)]
 
 
+def test_merging_keeps_few_folders_in_use_and_deletions_in_force(spark, target):
+    table = VersionedTable(target, "ids", "id bigint", ["id"], merge_every=2)
+    for version in range(6):
+        table.write(version, spark.range(version, version + 1), removed=spark.range(1) if version == 4 else None)
+    assert listed(table.read()) == [(number,) for number in range(1, 6)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
 def test_a_failed_or_replayed_version_doubles_nothing(spark, target):
     table = VersionedTable(target, "log", "id bigint")
     table.write(0, spark.range(1))

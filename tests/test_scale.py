@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from selfsame.jobs import JOBS
+from selfsame.model import LINEAGE
 from selfsame.operators.reconcile import reconcile_feeds
-from selfsame.operators.relational import with_group_size
+from selfsame.operators.relational import merge_repeats, with_group_size
 from selfsame.operators.resolve import link_details, number_customers
 from selfsame.plans.matching.groups import name_group_sizes
 from selfsame.plans.matching.stages import reconciled_records
 from selfsame.session import temporary_settings
 from selfsame.sources.feeds import read_feeds
+from selfsame.sources.schemas import RAW_CONTACT
 from selfsame.sources.scratch import materialise
+from selfsame.streaming.runner import CATCH_UP, read_stream
 from tests.support import plan_of
 from tests.tables import contact, people
 
@@ -95,6 +98,16 @@ def test_copies_of_one_record_do_not_multiply(spark, landing, as_if_large):
     assert reconciled_records(spark, landing.path).count() == 1
 
 
+def test_a_stream_merges_copies_before_its_shuffle(spark, landing, target):
+    source = landing.land(raw_contact=[contact(1)] * 30_000)
+    merged = merge_repeats(read_stream(spark, source, RAW_CONTACT, CATCH_UP), LINEAGE)
+    query = merged.writeStream.format("noop").trigger(availableNow=True).start(checkpointLocation=target.name)
+    query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.numRowsUpdated == 1
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_emails_without_a_record_are_spread_over_tasks(spark, landing, as_if_large):
     landing.land(**people("ann"))
     landing.land(raw_contact=[contact(None, f"{number}@mail.example") for number in range(2000)])
