@@ -1,4 +1,4 @@
-"""Keeping all cores busy where the bytes of a table understate the work on its rows."""
+"""Steps whose work per row is far greater than their bytes, by which Spark plans, suggest."""
 
 from collections.abc import Mapping, Sequence
 
@@ -12,5 +12,8 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add columns that are computed once per row. Spark would copy plain ones into each filter that uses them."""
+    """Add columns that are computed once, and only for these rows.
+
+    Spark would copy a plain column into each filter that uses it, and push that down ahead of cheaper tests.
+    """
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))

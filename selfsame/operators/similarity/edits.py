@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from selfsame.functions.logic import all_of
-from selfsame.functions.similarity import is_one_swap
+from selfsame.functions.similarity import fingerprint, is_one_swap
+from selfsame.operators.layout import with_costly_columns
 from selfsame.operators.relational import lookup, union_all
 from selfsame.sources.scratch import as_table
 
 # A bucket with more texts than this on both sides is split instead of compared.
-CROWD = 64
+CROWD = 256
 
 
 def within_edits(texts: DataFrame, max_edits: int, block: Sequence[str] = (), crowd: int = CROWD) -> DataFrame:
@@ -25,17 +26,19 @@ def within_edits(texts: DataFrame, max_edits: int, block: Sequence[str] = (), cr
 
     ``texts`` has one row per block and text. Each pair comes once, with the lesser text as ``a``.
     """
-    distance = F.levenshtein("a.text", "b.text", max_edits)
-    pairs = _candidates(texts, block, max_edits, gap=0, crowd=crowd).withColumn("distance", distance)
+    candidates = _candidates(texts, block, max_edits, gap=0, crowd=crowd)
+    same_block = all_of(F.equal_null(f"a.{column}", f"b.{column}") for column in block)
+    distance = F.when(same_block, F.levenshtein("a.text", "b.text", max_edits))
+    pairs = with_costly_columns(candidates, {"distance": distance})
     return _once_each(pairs.where(F.col("distance") > 0))
 
 
 def one_slip_apart(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
     """As ``within_edits`` for a single edit, which may also be the exchange of two neighbours."""
-    distance = F.levenshtein("a.text", "b.text", 2)
-    is_slip = (distance == 1) | ((distance == 2) & is_one_swap(F.col("a.text"), F.col("b.text")))
     # With one code point left out between the two segments, an exchange cannot damage both.
-    return _once_each(_candidates(texts, (), max_edits=1, gap=1, crowd=crowd).where(is_slip))
+    candidates = _candidates(texts, (), max_edits=1, gap=1, crowd=crowd)
+    is_slip = (F.levenshtein("a.text", "b.text", 1) == 1) | is_one_swap(F.col("a.text"), F.col("b.text"))
+    return _once_each(with_costly_columns(candidates, {"is_slip": is_slip}).where("is_slip").drop("is_slip"))
 
 
 def _once_each(pairs: DataFrame) -> DataFrame:
@@ -45,11 +48,15 @@ def _once_each(pairs: DataFrame) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, block: Sequence[str], max_edits: int, gap: int, crowd: int) -> DataFrame:
-    """Pairs that share a bucket. Each text is filed under its length, and probes for equal and shorter ones."""
+    """Pairs that share a bucket and nearly all their letters.
+
+    Each text is filed under its length, and probes for equal and shorter ones.
+    """
     roles = [(False, 0)] + [(True, surplus) for surplus in range(max_edits + 1)]
     width = F.length("rest") - F.col("surplus")
+    letters = fingerprint(F.array_remove(F.split("text", ""), ""))["bits"]
     entries = (
-        texts.select(F.struct(*texts.columns).alias("item"), F.col("text").alias("rest"))
+        texts.select(F.struct(*texts.columns).alias("item"), letters.alias("letters"), F.col("text").alias("rest"))
         .selectExpr("*", _rows_of(roles, "is_probe, surplus"))
         .withColumn("bucket", F.xxhash64(width, *(F.col("item")[column] for column in block)))
     )
@@ -65,10 +72,11 @@ def _candidates(texts: DataFrame, block: Sequence[str], max_edits: int, gap: int
         entries = _split(entries.where(must_split), max_edits, gap)
 
     buckets = union_all(settled)
-    filed = buckets.where("NOT is_probe").select("bucket", F.col("item").alias("a"))
-    probes = buckets.where("is_probe").select("bucket", "surplus", F.col("item").alias("b"))
-    same_block = all_of(F.col("a")[column].eqNullSafe(F.col("b")[column]) for column in block)
-    return filed.join(probes, "bucket").where("surplus > 0 OR a.text < b.text").where(same_block).select("a", "b")
+    filed = buckets.where("NOT is_probe").selectExpr("bucket", "item AS a", "letters AS a_letters")
+    probes = buckets.where("is_probe").selectExpr("bucket", "surplus", "item AS b", "letters AS b_letters")
+    # An edit flips at most two bits of a fingerprint. This discards most pairs for a fraction of a comparison.
+    promising = f"bit_count(a_letters ^ b_letters) <= {2 * max_edits} AND (surplus > 0 OR a.text < b.text)"
+    return filed.join(probes, "bucket").where(promising).select("a", "b")
 
 
 def _in_shared_buckets(entries: DataFrame) -> DataFrame:
@@ -93,6 +101,7 @@ def _split(entries: DataFrame, max_edits: int, gap: int) -> DataFrame:
         .selectExpr("*", f"int({start} + shift) AS cut_from", f"int({end} + shift) AS cut_to")
         .selectExpr(
             "item",
+            "letters",
             "left(rest, cut_from) || substr(rest, cut_to + 1) AS rest",
             "is_probe",
             "surplus",
