@@ -17,11 +17,6 @@ def words(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("[^ ]+"), 0))
 
 
-def edit_similarity(left: Column, right: Column) -> Column:
-    """The share of the longer text that needs no edit, from 0 to 1."""
-    return 1 - F.try_divide(F.levenshtein(left, right), F.greatest(F.length(left), F.length(right)))
-
-
 def is_one_swap(left: Column, right: Column) -> Column:
     """Whether exchanging two neighbouring code points turns one text into the other."""
     ours, theirs = F.split(left, ""), F.split(right, "")

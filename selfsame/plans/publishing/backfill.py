@@ -76,8 +76,8 @@ def _flag_first(rows: DataFrame, side: str) -> DataFrame:
 def _rows_on(pairs: DataFrame, dates: Sequence[date]) -> DataFrame:
     """The identity of each reconciled row as it stood on each ``record_date``.
 
-    Until the first email of a record is known, each of its names stands alone, and the other way round. The
-    pair with that first email then stands for the lone name, and the pairs with later ones do not count yet.
+    Until the first email of a record is known, each of its names stands alone, and vice versa. The pair
+    with that first email then stands for the lone name, and the pairs with later ones do not count yet.
     """
     has_name, has_email = (F.col(f"{side}_on") <= F.col("record_date") for side in ("name", "email"))
 
