@@ -1,6 +1,7 @@
 """Customer identity matching on Spark.
 
 A LOCATION is a folder in which table t is t.parquet, or catalog:NAME for a database of the session's catalog.
+Tables that have other names there follow it, as in catalog:business,raw_contact=contact.
 """
 
 import inspect
@@ -11,6 +12,8 @@ from dataclasses import fields
 from datetime import date, datetime, timezone
 from fractions import Fraction
 
+from pyspark.errors import AnalysisException
+
 from selfsame.jobs import AREAS, JOBS, STREAMS, Job
 from selfsame.model import Repairs, Run
 from selfsame.operators.reconcile import reconcile_feeds
@@ -35,8 +38,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("selfsame").setLevel(logging.INFO)
-    with scratch_scope():
-        args.command(args)
+    try:
+        with scratch_scope():
+            args.command(args)
+    except AnalysisException as error:
+        raise SystemExit(f"selfsame: {error}") from None
 
 
 def _daily(args: Namespace) -> None:
@@ -102,10 +108,10 @@ def _sql(args: Namespace) -> None:
 
 def _list(_args: Namespace) -> None:
     """List the jobs that can be run by name."""
+    lines = []
     for area, jobs in AREAS.items():
-        print(area)
-        for job in jobs:
-            print(f"  {job.__name__:<30}{job.__doc__.splitlines()[0]}")
+        lines += [f"{area}\n", *(f"  {job.__name__:<30}{job.__doc__.splitlines()[0]}\n" for job in jobs)]
+    print("".join(lines), end="")
 
 
 def _parameter(job: Job, setting: str) -> tuple[str, int | Fraction]:

@@ -18,7 +18,7 @@ from selfsame.operators.graph.search import both_ways, breadth_first
 from selfsame.operators.ordering import with_unique_id
 from selfsame.operators.relational import count_by, heaviest, lookup
 from selfsame.sources.schemas import PUBLISHED_CUSTOMERS, PUBLISHED_DETAILS
-from selfsame.sources.scratch import materialise
+from selfsame.sources.scratch import materialise, scratch_scope
 from selfsame.sources.warehouse import open_warehouse, read_table
 
 EMAIL = ["record_date", "std_email_id"]
@@ -65,6 +65,7 @@ def identity_clusters(spark: SparkSession, source: str) -> DataFrame:
     return members.select(*PUBLISHED_KEY, "cluster_id", "cluster_size")
 
 
+@scratch_scope()
 def golden_records(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The best name, address and email of each cluster: those with the most source rows behind them.
 

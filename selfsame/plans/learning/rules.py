@@ -13,7 +13,7 @@ from selfsame.operators.relational import count_by, union_all
 from selfsame.operators.reviews import with_reviewed_records
 from selfsame.sources.feeds import read_feeds
 from selfsame.sources.schemas import REVIEWED_PAIRS
-from selfsame.sources.scratch import materialise
+from selfsame.sources.scratch import materialise, scratch_scope
 from selfsame.sources.warehouse import read_table
 
 RULES = {"+".join(fields): fields for size in (1, 2) for fields in combinations(sorted(PROFILE_FIELDS), size)}
@@ -53,6 +53,7 @@ def match_rule_evaluation(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@scratch_scope()
 def learned_blocking_rules(spark: SparkSession, source: str, pairs_per_record: int = 20) -> DataFrame:
     """A short list of affordable rules that covers the confirmed matches, the most useful first.
 

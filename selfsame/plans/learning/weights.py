@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from selfsame.operators.relational import count_by
 from selfsame.plans.linking.near_duplicates import COMPARED_FIELDS, sorted_neighbourhood_pairs
-from selfsame.sources.scratch import materialise
+from selfsame.sources.scratch import materialise, scratch_scope
 from selfsame.sources.warehouse import open_warehouse
 
 SCORED_PAIRS = "scored_neighbour_pairs"
@@ -41,6 +41,7 @@ class Mixture(NamedTuple):
         return odds / (1 + odds)
 
 
+@scratch_scope()
 def unsupervised_match_weights(
     spark: SparkSession, source: str, target: str | None = None, iterations: int = 20
 ) -> DataFrame:

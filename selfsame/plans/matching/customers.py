@@ -6,15 +6,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from selfsame.functions.logic import any_of
-from selfsame.model import ALL_REPAIRS, IDENTITY, STD_NAMES, Repairs
+from selfsame.model import ADDRESS_LINES, ALL_REPAIRS, IDENTITY, RAW_NAMES, STD_NAMES, Repairs
 from selfsame.operators.ordering import number_rows
 from selfsame.operators.reconcile import reconcile, reconcile_feeds, with_identity_key, with_sentinels
-from selfsame.operators.relational import count_by, lookup
+from selfsame.operators.relational import count_by, lookup, union_all
 from selfsame.operators.resolve import TRACING_COLUMNS, link_details, number_customers
 from selfsame.plans.matching.stages import email_match, name_phonetic_match
 from selfsame.sources.feeds import read_feeds
-from selfsame.sources.scratch import materialise
+from selfsame.sources.scratch import materialise, scratch_scope
 from selfsame.sources.warehouse import Warehouse, open_warehouse
 
 STAGED_CUSTOMERS = "staged_customers"
@@ -30,6 +29,7 @@ class Resolution(NamedTuple):
     details: DataFrame
 
 
+@scratch_scope()
 def stage_resolution(reconciled: DataFrame, staging: Warehouse, keep: Sequence[str] = ()) -> Resolution:
     """Resolve reconciled rows, overwrite both staging tables, and return those. ``keep`` adds detail columns."""
     reconciled = materialise(reconciled)
@@ -38,6 +38,7 @@ def stage_resolution(reconciled: DataFrame, staging: Warehouse, keep: Sequence[s
     return Resolution(customers, details)
 
 
+@scratch_scope()
 def unique_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Stage one customer for each distinct identity, with ids from 1 without gaps.
 
@@ -68,10 +69,10 @@ def resolve_with_options(spark: SparkSession, source: str, repairs: Repairs = AL
 
 def identity_key_collisions(spark: SparkSession, source: str) -> DataFrame:
     """Different customers with the same ``uniq_string_key``, whom a join on that key would mix up."""
-    # Two identities can share a key only if both hold the separator, which few do.
-    suspects = reconcile_feeds(read_feeds(spark, source)).where(
-        any_of(F.col(column).contains(";") for column in IDENTITY)
-    )
+    # Two identities can share a key only if both have a name and hold the separator, so few records need matching.
+    feeds = read_feeds(spark, source)
+    entered = F.concat_ws("", *RAW_NAMES, *ADDRESS_LINES, "addr_locality_code", "email_id")
+    suspects = reconcile_feeds(feeds.of_records(union_all(feeds.raw_tables().values()).where(entered.contains(";"))))
     identities = materialise(with_identity_key(with_sentinels(count_by(suspects, IDENTITY, "own_rows"))))
     shared_keys = (
         identities.groupBy("uniq_string_key")

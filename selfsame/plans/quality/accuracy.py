@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from selfsame.functions.logic import has_lineage
 from selfsame.model import IDENTITY, LINEAGE
 from selfsame.operators.reconcile import reconcile
 from selfsame.operators.relational import count_by, union_all
 from selfsame.operators.reviews import REVIEW_KEYS
 from selfsame.operators.standardise import match_emails, match_locations, match_names, match_names_by_sound
 from selfsame.plans.matching.customers import PHONETIC_IDENTITY
-from selfsame.sources.feeds import read_feeds
+from selfsame.sources.feeds import Feeds, read_feeds
 from selfsame.sources.schemas import REVIEWED_PAIRS
 from selfsame.sources.scratch import materialise
 from selfsame.sources.warehouse import read_table
@@ -29,7 +28,8 @@ def customer_accuracy(spark: SparkSession, source: str) -> DataFrame:
     nobody. This is the yardstick against which looser matching has to prove its worth.
     """
     verdicts = read_table(spark, source, REVIEWED_PAIRS).where("is_match IS NOT NULL")
-    customers = materialise(_customers_of_records(spark, source))
+    reviewed = union_all(verdicts.select(*key).toDF(*LINEAGE) for key in REVIEW_KEYS.values())
+    customers = materialise(_customers_of_records(read_feeds(spark, source).of_records(reviewed)))
     joined = (
         verdicts.join(customers.toDF(*REVIEW_KEYS["a"], "method", "identity"), REVIEW_KEYS["a"])
         .join(customers.toDF(*REVIEW_KEYS["b"], "method", "identity"), [*REVIEW_KEYS["b"], "method", "identity"])
@@ -51,11 +51,10 @@ def customer_accuracy(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _customers_of_records(spark: SparkSession, source: str) -> DataFrame:
+def _customers_of_records(feeds: Feeds) -> DataFrame:
     """Each distinct ``identity`` of each record under each ``method``, as JSON, which keeps its values apart."""
-    feeds = read_feeds(spark, source)
     addresses = match_locations(feeds.locations)
-    emails = match_emails(feeds.contacts.where(has_lineage()), feeds.exclusions)
+    emails = match_emails(feeds.contacts, feeds.exclusions)
     return union_all(
         reconcile(match(feeds.accounts, addresses), emails).select(
             *LINEAGE, F.lit(method).alias("method"), F.to_json(F.array(*identity)).alias("identity")

@@ -14,12 +14,13 @@ from selfsame.operators.standardise import flag_listed, has_full_name, is_usable
 from selfsame.plans.matching.stages import email_match, name_exact_match
 from selfsame.sources.feeds import Feeds, read_feeds
 from selfsame.sources.schemas import RAW_ACCOUNT, RAW_CONTACT, RAW_LOCATION
-from selfsame.sources.scratch import as_table
+from selfsame.sources.scratch import as_table, scratch_scope
 from selfsame.sources.warehouse import open_warehouse
 
 WORD = [*SOURCE_FILE, "word_no"]
 
 
+@scratch_scope()
 def quarantine_rejected_rows(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep every raw row that the daily run drops, with the first reason, so that its source can repair it.
 

@@ -5,7 +5,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from selfsame.model import LINEAGE
 from selfsame.sources.schemas import EMAIL_EXCLUSIONS, RAW_ACCOUNT, RAW_CONTACT, RAW_LOCATION, RAW_TABLES
+from selfsame.sources.scratch import as_table
 from selfsame.sources.warehouse import open_warehouse
 
 
@@ -30,6 +32,11 @@ class Feeds:
             contacts=change(self.contacts),
         )
 
+    def of_records(self, records: DataFrame) -> "Feeds":
+        """Only the pieces of the given records. These are stored first, so that a few of them are broadcast."""
+        keys = as_table(records.select(*LINEAGE).dropna().distinct())
+        return self.map_raw(lambda rows: rows.join(keys, LINEAGE, "left_semi"))
+
 
 def read_feeds(spark: SparkSession, source: str) -> Feeds:
     tables = open_warehouse(spark, source)

@@ -59,7 +59,7 @@ def as_table(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the intermediate results that the block itself wrote when it ends.
+    """Remove the intermediate results that a block, or a decorated function, wrote itself when it ends.
 
     DataFrames made in the block cannot be used after it, so write what is to be kept inside the block.
     """

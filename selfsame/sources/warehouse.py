@@ -1,9 +1,12 @@
 """Where tables live: in a folder of Parquet tables, or in a database of the session's catalog.
 
 A *location* is a path, under which table ``t`` is the file or folder ``t.parquet``, or ``catalog:NAME``.
+Tables that go by other names in the catalog, or lie in other databases, are listed after it:
+``catalog:business,raw_contact=contact,email_exclusions=planning.ignored_emails``.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -84,10 +87,15 @@ class Folder(Warehouse):
 
 
 class Database(Warehouse):
-    """The tables of one catalog database."""
+    """The tables of one catalog database. ``aliases`` gives the catalog's names for those that differ."""
+
+    def __init__(self, spark: SparkSession, name: str, aliases: Mapping[str, str]):
+        super().__init__(spark, name)
+        self.aliases = aliases
 
     def qualified(self, table: str) -> str:
-        return f"{self.name}.{table}"
+        alias = self.aliases.get(table, table)
+        return alias if "." in alias else f"{self.name}.{alias}"
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(table))
@@ -120,7 +128,8 @@ def _without_rows(table: DataFrame) -> DataFrame:
 def open_warehouse(spark: SparkSession, location: str | None) -> Warehouse:
     """The tables at a location; without one, a new and empty folder in the shared folder."""
     if location and location.startswith(CATALOG_PREFIX):
-        return Database(spark, location.removeprefix(CATALOG_PREFIX))
+        database, *aliases = location.removeprefix(CATALOG_PREFIX).split(",")
+        return Database(spark, database, dict(alias.split("=") for alias in aliases))
     return open_folder(spark, location)
 
 

@@ -4,9 +4,12 @@ import pytest
 
 from selfsame.cli import main
 from selfsame.jobs import JOBS
+from selfsame.model import LINEAGE
 from selfsame.plans.publishing.backfill import SNAPSHOTS
 from selfsame.plans.publishing.incremental import CustomerStore
 from selfsame.plans.publishing.register import open_register
+from selfsame.sources.feeds import read_feeds
+from selfsame.sources.schemas import PUBLISHED_CUSTOMERS, SCHEMAS
 from tests.support import listed
 from tests.tables import account, at, customer, detail, location, people
 
@@ -30,6 +33,23 @@ def test_daily_run_and_purge_in_catalog_tables(spark, landing):
     assert listed(spark.table("business.published_details"), "customer_id", "orig_email_id") == [(1, None), (2, None)]
 
 
+def test_daily_run_on_existing_tables_with_their_own_names_and_types(spark, landing):
+    spark.sql("CREATE DATABASE lake")
+    spark.sql("CREATE DATABASE planning")
+    feeds = read_feeds(spark, landing.land(**people("ann")))
+    as_text = feeds.map_raw(lambda rows: rows.withColumns({key: rows[key].cast("string") for key in LINEAGE}))
+    for name, rows in zip(("address", "account", "contact"), as_text.raw_tables().values()):
+        rows.write.saveAsTable(f"lake.{name}")
+    feeds.exclusions.write.saveAsTable("planning.ignored")
+    layout = SCHEMAS[PUBLISHED_CUSTOMERS].replace("record_date date", "record_date string")
+    spark.sql(f"CREATE TABLE lake.customer ({layout}) USING parquet PARTITIONED BY (record_date)")
+
+    inputs = "raw_location=address,raw_account=account,raw_contact=contact,email_exclusions=planning.ignored"
+    outputs = ["--staging", "catalog:lake", "--published", "catalog:lake,published_customers=customer"]
+    main(["daily", "7", "70", "--source", f"catalog:lake,{inputs}", *outputs, "--run-time", "2024-05-16T01:00+02:00"])
+    assert listed(spark.table("lake.customer"), "customer_id", "std_fname", "record_date") == [(1, "ANN", "2024-05-15")]
+
+
 def test_commands_that_keep_a_target(landing, target):
     source = landing.land(**people("ann"), published_customers=[customer(5)])
     locations = ["--source", source, "--target", target.name]
@@ -57,6 +77,11 @@ def test_stages_can_be_queried_in_sql(spark, landing, capsys):
     assert "MS;LEE;ANN;;1 HIGH ST;AB1 2CD;ann@mail.example" in capsys.readouterr().out
 
 
+def test_a_missing_table_is_named(target):
+    with pytest.raises(SystemExit, match="raw_location"):
+        main(["update", "--source", target.name, "--target", target.name])
+
+
 def test_all_jobs_are_listed(capsys):
     main(["list"])
     assert JOBS.keys() <= set(capsys.readouterr().out.split())
