@@ -6,15 +6,16 @@ from pathlib import Path
 import pytest
 
 from selfsame.operators.reviews import REVIEW_KEYS
-from selfsame.plans.learning.evidence import FEATURES
+from selfsame.plans.learning.evidence import FEATURES, record_evidence
 from selfsame.plans.learning.matcher import HELD_OUT_SCORES, Matcher, learned_pair_classifier
 from selfsame.plans.learning.queue import active_review_queue
 from selfsame.plans.learning.resolution import ACCEPTED_PAIRS, learned_customer_resolution
 from selfsame.plans.learning.rules import RULES, learned_blocking_rules
 from selfsame.plans.learning.weights import FLAGS, SCORED_PAIRS, unsupervised_match_weights
+from selfsame.sources.feeds import read_feeds
 from tests.brute_force import components, groups_of
 from tests.support import bag, listed, mapped, stated
-from tests.tables import Landing, people, read_rows
+from tests.tables import Landing, account, location, people, read_rows
 
 PAIR_KEY = [*REVIEW_KEYS["a"], *REVIEW_KEYS["b"]]
 
@@ -69,6 +70,15 @@ def test_people_predict_the_held_out_verdicts(spark, samples, target):
     assert components(person, accepted) == groups_of(person)
 
 
+def test_values_that_many_surnames_share_are_no_evidence_but_a_common_street_name_is(spark, landing):
+    surnames = list(enumerate(["Lee", "Kim", "Roy", "Fox", "Day", "Cox", "Orr"]))
+    collected = [location(line, "1 Retail Park", "CP1 1AA") for line, _ in surnames]
+    at_home = [location(line + 10, "1 High St", f"AB{line} 2CD") for line, _ in surnames]
+    names = [account(line + shift, last=surname, user_id=1) for line, surname in surnames for shift in (0, 10)]
+    evidence = record_evidence(read_feeds(spark, landing.land(raw_location=collected + at_home, raw_account=names)))
+    assert bag(evidence, "login", "street") == {(None, None): len(collected), (None, "HIGH"): len(at_home)}
+
+
 def test_without_verdicts_only_records_that_agree_are_one_person(spark, landing):
     resolved = learned_customer_resolution(spark, landing.land(**people("ann", "ann", "bo")))
     assert groups_of(mapped(resolved, "dl_line_no", "person_id")) == {frozenset({1, 2}), frozenset({3})}
