@@ -50,7 +50,8 @@ def review_sample(spark: SparkSession, source: str, per_stratum: int = 100, seed
     """A repeatable random sample of customers for stewards, stratified by date and number of details.
 
     The draw follows a seeded hash of the customer's key, so it does not depend on how the input is laid out.
-    Spark keeps only each task's first ``per_stratum`` customers of a stratum before it shuffles them.
+    Spark keeps only each task's first ``per_stratum`` customers of a stratum before it shuffles them; for more
+    than 1,000, raise ``spark.sql.optimizer.windowGroupLimitThreshold`` to match.
     """
     customers = count_by(read_table(spark, source, PUBLISHED_DETAILS), PUBLISHED_KEY, "detail_rows")
     rows = F.col("detail_rows")

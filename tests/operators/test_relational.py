@@ -8,7 +8,7 @@ from selfsame.operators.lines import count_lines, line_bit, line_runs, line_word
 from selfsame.operators.ordering import neighbour_pairs, number_rows, number_rows_as_laid_out
 from selfsame.operators.relational import heaviest, lookup, merge_repeats
 from selfsame.session import temporary_settings
-from tests.support import frame, listed, mapped
+from tests.support import frame, listed, mapped, plan_of
 
 
 @pytest.fixture
@@ -42,6 +42,12 @@ def test_numbers_follow_the_order_with_any_partitioning(spark, many_ranges, part
     assert listed(numbered, "number", "value") == list(enumerate(sorted(values), 100))
 
 
+def test_numbers_are_stored_so_that_a_lost_executor_cannot_change_them(spark):
+    numbered = number_rows(spark.range(100).selectExpr("reflect('java.lang.Math', 'random') AS draw"), ["draw"], "n")
+    assert "Exchange" not in plan_of(numbered)
+    assert listed(numbered.select("n", "draw")) == listed(numbered.where("n > 0"))
+
+
 def test_numbers_have_no_gaps_at_empty_partitions(spark):
     rows = spark.range(0, 100, numPartitions=10).where("id BETWEEN 25 AND 34 OR id = 71")
     assert listed(number_rows_as_laid_out(rows, "number")) == list(enumerate([*range(25, 35), 71], 1))
