@@ -1,6 +1,7 @@
 """Running Python over rows in Arrow batches of bounded size, and moving texts through shuffles compressed."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 
 import pyarrow as pa
 import zstandard
@@ -14,14 +15,18 @@ _SLICE_BYTES = 1 << 20
 
 def map_rows(rows: DataFrame, results_of: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """The rows that ``results_of`` yields for the values of each row. Arrays of integers arrive as NumPy arrays."""
+    return map_slices(rows, lambda *columns: chain.from_iterable(map(results_of, *columns)), schema, _SLICE_BYTES)
+
+
+def map_slices(rows: DataFrame, results_of: Callable[..., Iterable[tuple]], schema: str, slice_bytes: int) -> DataFrame:
+    """As ``map_rows``, but ``results_of`` gets the columns of about ``slice_bytes`` of rows at a time."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            step = max(1, batch.num_rows * _SLICE_BYTES // max(1, batch.nbytes))
+            step = max(1, batch.num_rows * slice_bytes // max(1, batch.nbytes))
             for first in range(0, batch.num_rows, step):
-                inputs = zip(*map(_values, batch.slice(first, step).columns))
-                if results := [result for values in inputs for result in results_of(*values)]:
+                if results := list(results_of(*map(_values, batch.slice(first, step).columns))):
                     columns = [pa.array(column, field.type) for column, field in zip(zip(*results), fields)]
                     yield pa.record_batch(columns, schema=fields)
 

@@ -6,7 +6,7 @@ first of them, and its ids are handed to the others. As a cut may fall inside a
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
 from tokenizers.pre_tokenizers import ByteLevel
 
-from selfsame.llm.batches import compressed, expand, map_rows
+from selfsame.llm.batches import compressed, expand, map_rows, map_slices
 from selfsame.llm.corpus import stored, stores_result, texts
 from selfsame.llm.hashing import digest, rolling_hashes
-from selfsame.llm.tokens.encoder import ID_BYTES, WordEncoder
+from selfsame.llm.tokens.encoder import BATCH_BYTES, ID_BYTES, WordEncoder
 from selfsame.operators.relational import lookup
 
 CHUNK_BYTES = 1024
@@ -28,6 +28,9 @@ CHUNK_BYTES = 1024
 _CONTEXT_BYTES = 32
 _SLAB_BYTES = 1 << 16
 
+# Compressed texts of this size make about one batch for the encoder.
+_FRAME_BYTES = BATCH_BYTES // 3
+
 # Whether some white space character ends in this byte. The last of them is the ideographic space.
 _ENDS_BLANK = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
 
@@ -42,16 +45,20 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = CH
     encoder, corpus = WordEncoder(tokenizer_path), texts(docs)
     token_sizes = np.array([len(token) for token in token_bytes(encoder.tokenizer)])
 
-    def encode(doc_id: int, frame: bytes, shared: list[dict] | None) -> Iterator[tuple]:
-        known = {chunk["chunk"]: expand(chunk["ids"]) for chunk in shared or []}
-        chunks = split_chunks(expand(frame), chunk_bytes)
-        reused = [known.get(digest(chunk)) if known else None for chunk in chunks]
-        ids = b"".join(encoder.encode(chunk.decode()) if ids is None else ids for chunk, ids in zip(chunks, reused))
-        ids = repair_joins(encoder, token_sizes, chunks, ids)
-        yield doc_id, ids, len(ids) // ID_BYTES, len(chunks), len(chunks) - reused.count(None)
+    def encode(doc_ids: list[int], frames: list[bytes], shared: list[list[dict] | None]) -> Iterator[tuple]:
+        documents = [split_chunks(expand(frame), chunk_bytes) for frame in frames]
+        handed = {chunk["chunk"]: expand(chunk["ids"]) for chunk in chain.from_iterable(filter(None, shared))}
+        known = {chunk: handed.get(digest(chunk)) for chunk in chain.from_iterable(documents)}
+        n_shared = [sum(known[chunk] is not None for chunk in chunks) for chunks in documents]
+        private = [chunk for chunk, ids in known.items() if ids is None]
+        known.update(zip(private, encoder.encode([chunk.decode() for chunk in private])))
+        joined = b"".join(known[chunk] for chunk in chain.from_iterable(documents))
+        ids = repair_joins(encoder, token_sizes, documents, joined)
+        return zip(doc_ids, ids, (len(own) // ID_BYTES for own in ids), map(len, documents), n_shared)
 
     rows = compressed(corpus).join(_shared_encodings(corpus, encoder, chunk_bytes), "doc_id", "left")
-    return map_rows(rows, encode, "doc_id bigint, ids binary, n_tokens bigint, n_chunks bigint, n_shared_chunks bigint")
+    schema = "doc_id bigint, ids binary, n_tokens bigint, n_chunks bigint, n_shared_chunks bigint"
+    return map_slices(rows, encode, schema, _FRAME_BYTES)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -84,33 +91,39 @@ def split_chunks(data: bytes, chunk_bytes: int) -> list[bytes]:
     return [data[start:end] for start, end in pairwise([*cuts, len(data)]) if start < end]
 
 
-def repair_joins(encoder: WordEncoder, token_sizes: np.ndarray, chunks: Sequence[bytes], ids: bytes) -> bytes:
-    """Turn the concatenated ``ids`` of separately encoded chunks into those of the whole text.
+def repair_joins(
+    encoder: WordEncoder, token_sizes: np.ndarray, documents: Sequence[Sequence[bytes]], ids: bytes
+) -> list[bytes]:
+    """Turn the concatenated ``ids`` of the documents' separately encoded chunks into those of each whole text.
 
-    From the word in which a join lies, words are encoded again until one that begins after the join agrees with
-    what its chunk gave. A word here begins at a space that follows something else than white space. Every encoding
-    has a token boundary there, and what follows does not depend on what came before, so agreement is final.
+    From each word in which a chunk begins, words are encoded again until one agrees exactly with what the chunks gave.
+    A word here begins with a document, or at a space that follows something else than white space. Every encoding has
+    a token boundary there, and what follows does not depend on what came before, so agreement is final.
     """
-    if len(chunks) < 2:
-        return ids
-    data = b"".join(chunks)
-    codes, token_ends = np.frombuffer(data, np.uint8), np.cumsum(token_sizes[np.frombuffer(ids, "<u4")])[:-1]
-    ends_word = np.flatnonzero((codes[token_ends] == ord(" ")) & ~_ENDS_BLANK[codes[token_ends - 1]])
-    word_bytes = np.concatenate([[0], token_ends[ends_word], [len(data)]])
-    word_ids = np.concatenate([[0], (ends_word + 1) * ID_BYTES, [len(ids)]])
-
-    joins = list(accumulate(map(len, chunks[:-1])))
-    pieces, word = [], 0
-    for join, broken in zip(joins, (np.searchsorted(word_bytes, joins, "right") - 1).tolist()):
-        if broken < word:
-            continue
-        pieces.append(ids[word_ids[word] : word_ids[broken]])
-        word, agrees = broken, False
-        while not agrees and word + 1 < len(word_bytes):
-            pieces.append(encoder.encode(data[word_bytes[word] : word_bytes[word + 1]].decode()))
-            agrees = word_bytes[word] >= join and pieces[-1] == ids[word_ids[word] : word_ids[word + 1]]
-            word += 1
-    return b"".join([*pieces, ids[word_ids[word] :]])
+    chunks = list(chain.from_iterable(documents))
+    data, token_starts = b"".join(chunks), np.append(0, np.cumsum(token_sizes[np.frombuffer(ids, "<u4")]))
+    codes, inner = np.frombuffer(data, np.uint8), token_starts[1:-1]
+    begins_word = np.zeros(len(token_starts), bool)
+    begins_word[1:-1] = (codes[inner] == ord(" ")) & ~_ENDS_BLANK[codes[inner - 1]]
+    document_starts = np.cumsum([0, *(sum(map(len, document)) for document in documents)])
+    begins_word[np.searchsorted(token_starts, document_starts)] = True
+    word_bytes, word_ids = token_starts[begins_word], np.flatnonzero(begins_word) * ID_BYTES
+
+    def as_given(first_word: int, end_word: int) -> bytes:
+        return ids[word_ids[first_word] : word_ids[end_word]]
+
+    joins = np.cumsum([len(chunk) for chunk in chunks[:-1]])
+    suspects, repaired = set((np.searchsorted(word_bytes, joins, "right") - 1).tolist()), {}
+    while suspects:
+        again = encoder.encode([data[word_bytes[word] : word_bytes[word + 1]].decode() for word in suspects])
+        changed = {word: fresh for word, fresh in zip(suspects, again) if fresh != as_given(word, word + 1)}
+        repaired |= changed
+        suspects = {word + 1 for word in changed if word + 2 < len(word_bytes)} - repaired.keys()
+
+    first_words = np.searchsorted(word_bytes, document_starts).tolist()
+    edges = sorted({*first_words, *repaired, *(word + 1 for word in repaired)})
+    pieces = [repaired.get(start) or as_given(start, end) for start, end in pairwise(edges)]
+    return [b"".join(pieces[start:end]) for start, end in pairwise(np.searchsorted(edges, first_words))]
 
 
 def token_bytes(tokenizer: Tokenizer) -> list[bytes]:
@@ -138,9 +151,10 @@ def _shared_encodings(corpus: DataFrame, encoder: WordEncoder, chunk_bytes: int)
     def list_chunks(doc_id: int, text: str) -> Iterator[tuple]:
         return ((doc_id, digest(chunk)) for chunk in dict.fromkeys(split_chunks(text.encode(), chunk_bytes)))
 
-    def encode_owned(frame: bytes, owned: list[bytes]) -> Iterator[tuple]:
-        chunks = {digest(chunk): chunk for chunk in split_chunks(expand(frame), chunk_bytes)}
-        return ((name, zstandard.compress(encoder.encode(chunks[name].decode()))) for name in owned)
+    def encode_owned(frames: list[bytes], owned: list[list[bytes]]) -> Iterator[tuple]:
+        chunks = {digest(chunk): chunk for frame in frames for chunk in split_chunks(expand(frame), chunk_bytes)}
+        names = list(chain.from_iterable(owned))
+        return zip(names, map(zstandard.compress, encoder.encode([chunks[name].decode() for name in names])))
 
     uses = stored(map_rows(corpus, list_chunks, "doc_id bigint, chunk binary"))
     owners = (
@@ -151,6 +165,6 @@ def _shared_encodings(corpus: DataFrame, encoder: WordEncoder, chunk_bytes: int)
         .agg(F.collect_list("chunk").alias("owned"))
     )
     owned = compressed(corpus).join(owners, "doc_id").drop("doc_id")
-    encodings = stored(map_rows(owned, encode_owned, "chunk binary, ids binary"))
+    encodings = stored(map_slices(owned, encode_owned, "chunk binary, ids binary", _FRAME_BYTES))
     found = lookup(uses, encodings, ["chunk"], "inner")
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("chunk", "ids")).alias("shared"))

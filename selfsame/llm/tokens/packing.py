@@ -9,9 +9,9 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from selfsame.llm.batches import map_rows
+from selfsame.llm.batches import map_slices
 from selfsame.llm.corpus import texts
-from selfsame.llm.tokens.encoder import ID_BYTES, WordEncoder
+from selfsame.llm.tokens.encoder import BATCH_BYTES, ID_BYTES, WordEncoder
 from selfsame.sources.scratch import new_folder
 
 MAX_LENGTH = 4096
@@ -32,14 +32,15 @@ def pack_documents(
         raise ValueError("max_length must be a power of two")
     encoder, ending = WordEncoder(tokenizer_path), end_id.to_bytes(ID_BYTES, "little")
 
-    def cut(doc_id: int, text: str) -> Iterator[tuple]:
-        ids = encoder.encode(text) + ending
-        start, doc_tokens = 0, len(ids) // ID_BYTES
-        for length in binary_lengths(doc_tokens, max_length):
-            yield doc_id, start, length, ids[start * ID_BYTES : (start + length) * ID_BYTES], doc_tokens
-            start += length
+    def cut(doc_ids: list[int], batch: list[str]) -> Iterator[tuple]:
+        for doc_id, text_ids in zip(doc_ids, encoder.encode(batch)):
+            ids, start, doc_tokens = text_ids + ending, 0, len(text_ids) // ID_BYTES + 1
+            for length in binary_lengths(doc_tokens, max_length):
+                yield doc_id, start, length, ids[start * ID_BYTES : (start + length) * ID_BYTES], doc_tokens
+                start += length
 
-    pieces = map_rows(texts(docs), cut, "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint")
+    schema = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
+    pieces = map_slices(texts(docs), cut, schema, BATCH_BYTES)
     sequences = pieces.withColumn("sequence_id", F.monotonically_increasing_id())
     path = target or new_folder(docs.sparkSession, "sequences")
     sequences.write.parquet(path, partitionBy="length", compression="zstd")
