@@ -28,6 +28,7 @@ LINE_END = r"\n"
 PARAGRAPH_END = r"\n\s*\n"
 
 _SENTENCE_END = re.compile(r"[.!?\n](?:(?<=\n)|\s)\s*|[。！？]\s*")
+_VISIBLE = re.compile(r"\S")
 _SPANS = "array<struct<start: int, end: int, first_doc_id: bigint>>"
 
 
@@ -85,10 +86,11 @@ def repeated_units(docs: DataFrame, units: Units = Units(), rank: str | None = N
     """
 
     def digests(doc_id: int, text: str | None, order: float | None) -> Iterator[tuple]:
-        found = {(start, digest(normal.encode())): end for start, end, normal in units.of(text or "")}
-        starts: dict[bytes, int] = {}
-        for (start, name), end in sorted(found.items()):
-            yield doc_id, order, name, start, end, starts.setdefault(name, start) < start
+        first_places: dict[bytes, int] = {}
+        for start, end, normal in sorted(set(units.of(text or ""))):
+            # An indented line and the sentence in it start apart, but are one occurrence.
+            name, place = digest(normal.encode()), _VISIBLE.search(text, start).start()
+            yield doc_id, order, name, start, end, first_places.setdefault(name, place) < place
 
     order = F.coalesce(F.col(rank).cast("double"), F.lit(float("inf"))) if rank else F.lit(None).cast("double")
     corpus = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text", order.alias("rank")))
