@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from selfsame.llm.corpus import stored
 
-STEM_LENGTHS = range(4, 11)
+STEM_LENGTHS = range(3, 11)
+
+# Terms that weigh less are about as common in harmless use.
+_MIN_WEIGHT = 0.3
 
 # How much of a toxic document still calls for an explanation after one of its terms has been chosen.
 _UNEXPLAINED = 0.7
@@ -21,8 +24,8 @@ _UNEXPLAINED = 0.7
 def learn_insults(sample: DataFrame, max_terms: int) -> dict[str, float]:
     """At most ``max_terms`` terms that mark the toxic documents of a stored sample, with weights between 0 and 1.
 
-    A term is a candidate if its uses lie mostly in toxic documents, by more than chance would give any word of the
-    vocabulary. Its weight is how far that share lies from the corpus's towards 1.
+    A term is a candidate if a far greater share of its uses lies in toxic documents than chance would give any word
+    of the vocabulary. Its weight is how far that share lies from the corpus's towards 1.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
     uses = sample.select("doc_id", "label", F.explode(words).alias("word"))
@@ -39,7 +42,7 @@ def learn_insults(sample: DataFrame, max_terms: int) -> dict[str, float]:
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses"))
         .select("term", ((share - usual) / (1 - usual)).alias("weight"), gain.alias("gain"))
-        .where((F.col("weight") >= 0.5) & (F.col("gain") >= least_gain))
+        .where((F.col("weight") >= _MIN_WEIGHT) & (F.col("gain") >= least_gain))
         .orderBy(F.desc("gain"), "term")
         .limit(max_terms)
     )
@@ -61,9 +64,11 @@ def _terms_of(word: Column) -> Column:
 def _choose(candidates: pd.DataFrame, sightings: pd.DataFrame, least_gain: float) -> dict[str, float]:
     """Take the best term again and again, counting documents less that the terms taken so far explain.
 
-    This leaves out the harmless words that a toxic document shares with its near copies.
+    This leaves out the harmless words that a toxic document shares with its near copies. Of terms that overlap, one is
+    taken, and if they are equally good, the narrowest.
     """
-    candidates = candidates.sort_values("term", ascending=False, ignore_index=True)
+    candidates = candidates.assign(letters=candidates["term"].str.rstrip("*"))
+    candidates = candidates.sort_values(["letters", "term"], ascending=[False, True], ignore_index=True)
     sightings = sightings.sort_values(["term", "doc_id"])
     term = pd.Index(candidates["term"]).get_indexer(sightings["term"])
     documents, document = np.unique(sightings["doc_id"], return_inverse=True)
@@ -79,6 +84,9 @@ def _choose(candidates: pd.DataFrame, sightings: pd.DataFrame, least_gain: float
         name = candidates["term"][best]
         chosen[name] = float(candidates["weight"][best])
         unexplained[document[term == best]] *= _UNEXPLAINED
-        covered = candidates["term"].str.startswith(name[:-1]).to_numpy() if name.endswith("*") else best
-        gain_per_use[covered] = 0
+        gain_per_use[[_covers(name, other) or _covers(other, name) for other in candidates["term"]]] = 0
     return chosen
+
+
+def _covers(term: str, other: str) -> bool:
+    return other.startswith(term[:-1]) if term.endswith("*") else other == term
