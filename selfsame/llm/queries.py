@@ -13,7 +13,7 @@ from selfsame.llm.dedup.suffixes import remove_repeated_windows
 from selfsame.llm.html.density import extract_main_text
 from selfsame.llm.quality.ordinal import fit_grades, grade_documents
 from selfsame.llm.quality.rules import apply_host_rules
-from selfsame.llm.tokens.bpe import decode_documents, encode_documents
+from selfsame.llm.tokens.bpe import encode_documents
 from selfsame.llm.tokens.encoder import tokenizer_file
 from selfsame.llm.tokens.packing import pack_documents
 from selfsame.llm.toxicity.scoring import fit_toxicity, score_toxicity
@@ -66,7 +66,7 @@ def exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, source: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_folder)
-    return decode_documents(encode_documents(read_table(spark, source, DOCUMENTS), tokenizer), tokenizer).select(
+    return encode_documents(read_table(spark, source, DOCUMENTS), tokenizer, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),

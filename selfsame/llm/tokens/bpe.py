@@ -28,22 +28,27 @@ CHUNK_BYTES = 1024
 _CONTEXT_BYTES = 32
 _SLAB_BYTES = 1 << 16
 
-# Compressed texts of this size make about one batch for the encoder.
-_FRAME_BYTES = BATCH_BYTES // 3
+# Compressed texts of this size make about half a batch for the encoder, which leaves room for the repairs.
+_FRAME_BYTES = BATCH_BYTES // 5
 
 # Whether some white space character ends in this byte. The last of them is the ideographic space.
 _ENDS_BLANK = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer_path: str, chunk_bytes: int = CHUNK_BYTES, round_trip: bool = False
+) -> DataFrame:
     """Encode every text exactly as the tokenizer would encode it whole, without special tokens around it.
 
     Returns ``doc_id``, ``ids`` as little-endian unsigned 32-bit integers, ``n_tokens``, ``n_chunks`` (of about
     ``chunk_bytes`` each) and ``n_shared_chunks``. A null or empty text has no ids. The package's rules for ids,
     other columns and empty tables apply.
+
+    ``round_trip`` adds the ``text`` that the ids decode to, without the second Python process per task that
+    ``decode_documents`` on this result would need.
     """
     encoder, corpus = WordEncoder(tokenizer_path), texts(docs)
-    token_sizes = np.array([len(token) for token in token_bytes(encoder.tokenizer)])
+    decoder = Decoder(encoder.tokenizer)
 
     def encode(doc_ids: list[int], frames: list[bytes], shared: list[list[dict] | None]) -> Iterator[tuple]:
         documents = [split_chunks(expand(frame), chunk_bytes) for frame in frames]
@@ -53,12 +58,13 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = CH
         private = [chunk for chunk, ids in known.items() if ids is None]
         known.update(zip(private, encoder.encode([chunk.decode() for chunk in private])))
         joined = b"".join(known[chunk] for chunk in chain.from_iterable(documents))
-        ids = repair_joins(encoder, token_sizes, documents, joined)
-        return zip(doc_ids, ids, (len(own) // ID_BYTES for own in ids), map(len, documents), n_shared)
+        ids = repair_joins(encoder, decoder.sizes, documents, joined)
+        columns = [doc_ids, ids, (len(own) // ID_BYTES for own in ids), map(len, documents), n_shared]
+        return zip(*columns, map(decoder.decode, ids)) if round_trip else zip(*columns)
 
     rows = compressed(corpus).join(_shared_encodings(corpus, encoder, chunk_bytes), "doc_id", "left")
     schema = "doc_id bigint, ids binary, n_tokens bigint, n_chunks bigint, n_shared_chunks bigint"
-    return map_slices(rows, encode, schema, _FRAME_BYTES)
+    return map_slices(rows, encode, f"{schema}, text string" if round_trip else schema, _FRAME_BYTES)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -66,19 +72,28 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Null ids give an empty text, and ids outside the vocabulary are skipped.
     """
-    vocabulary = pa.array([*token_bytes(Tokenizer.from_file(tokenizer_path)), b""], pa.large_binary())
-
-    def text_of(ids: bytes) -> str:
-        tokens = vocabulary.take(np.minimum(np.frombuffer(ids, "<u4"), len(vocabulary) - 1))
-        return tokens.buffers()[2][: tokens.total_values_length].to_pybytes().decode(errors="replace")
+    decoder = Decoder(Tokenizer.from_file(tokenizer_path))
 
     @F.arrow_udf("string")
     def decode(batch: pa.Array) -> pa.Array:
-        return pa.array((text_of(ids.as_py() or b"") for ids in batch), pa.string())
+        return pa.array((decoder.decode(ids.as_py() or b"") for ids in batch), pa.string())
 
     return encoded.withColumn("text", decode("ids"))
 
 
+class Decoder:
+    """The bytes of a byte-level tokenizer's tokens, and their ``sizes``. An empty last token stands for unknown ids."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        spelled = [*_token_bytes(tokenizer), b""]
+        self.tokens = pa.array(spelled, pa.large_binary())
+        self.sizes = np.array([len(token) for token in spelled])
+
+    def decode(self, ids: bytes) -> str:
+        tokens = self.tokens.take(np.minimum(np.frombuffer(ids, "<u4"), len(self.tokens) - 1))
+        return tokens.buffers()[2][: tokens.total_values_length].to_pybytes().decode(errors="replace")
+
+
 def split_chunks(data: bytes, chunk_bytes: int) -> list[bytes]:
     """Cut UTF-8 between characters where the hash of the bytes before is small, but not right after another cut."""
     cuts, last = [0], 0
@@ -126,7 +141,7 @@ def repair_joins(
     return [b"".join(pieces[start:end]) for start, end in pairwise(np.searchsorted(edges, first_words))]
 
 
-def token_bytes(tokenizer: Tokenizer) -> list[bytes]:
+def _token_bytes(tokenizer: Tokenizer) -> list[bytes]:
     """The bytes that each id stands for. Vocabularies write a printable byte as itself, and the others from U+0100."""
     if tokenizer.normalizer is not None or not isinstance(tokenizer.decoder, decoders.ByteLevel):
         raise ValueError("expected a byte-level tokenizer that keeps the text as it is")
