@@ -44,7 +44,7 @@ def pack_documents(
     sequences = pieces.withColumn("sequence_id", F.monotonically_increasing_id())
     path = target or new_folder(docs.sparkSession, "sequences")
     sequences.write.parquet(path, partitionBy="length", compression="zstd")
-    return docs.sparkSession.read.schema(sequences.schema).parquet(path)
+    return docs.sparkSession.read.schema(sequences.schema).parquet(path).select(*sequences.columns)
 
 
 def binary_lengths(total: int, max_length: int) -> list[int]:
