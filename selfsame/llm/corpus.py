@@ -8,6 +8,7 @@ from typing import ParamSpec
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from selfsame.functions.similarity import bit_at
 from selfsame.operators.relational import count_by
 from selfsame.session import temporary_settings
 from selfsame.sources.scratch import as_table, scratch_scope
@@ -19,6 +20,9 @@ _STORAGE = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+# The 64-bit words of the filter of ``probably_among``, and so the most rows that it broadcasts.
+_FILTER_WORDS = 1 << 21
+
 Arguments = ParamSpec("Arguments")
 
 
@@ -58,6 +62,19 @@ def texts(docs: DataFrame, key: str = "doc_id", content: str = "text") -> DataFr
     return rows.select(F.col(key).cast("bigint").alias(key), F.coalesce(content, F.lit("")).alias(content))
 
 
+def probably_among(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All documents whose ``doc_id`` is ``wanted``, and some others, without shuffling their texts.
+
+    This is a Bloom filter of fixed size with one hash, to be followed by an exact join. It spares that join most
+    texts for up to some hundred million ids; beyond that it lets more and more through, and never too few.
+    """
+    place = F.xxhash64("doc_id")
+    word = F.pmod(F.shiftright(place, 6), F.lit(_FILTER_WORDS)).alias("word")
+    bits = wanted.groupBy(word).agg(F.bit_or(bit_at(place)).alias("bits"))
+    screened = corpus.select("*", word).join(F.broadcast(bits), "word")
+    return screened.where(bit_at(place).bitwiseAND(F.col("bits")) != 0).select(*corpus.columns)
+
+
 def without_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents, with all their columns, except those whose verdict is not ``kept``."""
     survivors = one_row_per_id(docs).join(verdicts.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
