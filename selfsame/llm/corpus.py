@@ -20,7 +20,7 @@ _STORAGE = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
-# The 64-bit words of the filter of ``probably_among``, and so the most rows that it broadcasts.
+# The 64-bit words of the filter of ``screen``, and so the most rows that it broadcasts.
 _FILTER_WORDS = 1 << 21
 
 Arguments = ParamSpec("Arguments")
@@ -62,23 +62,25 @@ def texts(docs: DataFrame, key: str = "doc_id", content: str = "text") -> DataFr
     return rows.select(F.col(key).cast("bigint").alias(key), F.coalesce(content, F.lit("")).alias(content))
 
 
-def probably_among(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All documents whose ``doc_id`` is ``wanted``, and some others, without shuffling their texts.
+def screen(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``doc_id`` may be ``listed``, and those whose id is certainly not, without a shuffle.
 
     This is a Bloom filter of fixed size with one hash, to be followed by an exact join. It spares that join most
     texts for up to some hundred million ids; beyond that it lets more and more through, and never too few.
     """
-    place = F.xxhash64("doc_id")
+    place = F.xxhash64(F.col("doc_id").cast("bigint"))
     word = F.pmod(F.shiftright(place, 6), F.lit(_FILTER_WORDS)).alias("word")
-    bits = wanted.groupBy(word).agg(F.bit_or(bit_at(place)).alias("bits"))
-    screened = corpus.select("*", word).join(F.broadcast(bits), "word")
-    return screened.where(bit_at(place).bitwiseAND(F.col("bits")) != 0).select(*corpus.columns)
+    words = listed.groupBy(word).agg(F.bit_or(bit_at(place)).alias("bits"))
+    probed = docs.select(F.struct("*").alias("row"), word, bit_at(place).alias("bit"))
+    probed, is_hit = probed.join(F.broadcast(words), "word", "left"), F.expr("(bit & zeroifnull(bits)) != 0")
+    return probed.where(is_hit).select("row.*"), probed.where(~is_hit).select("row.*")
 
 
 def without_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents, with all their columns, except those whose verdict is not ``kept``."""
-    survivors = one_row_per_id(docs).join(verdicts.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
-    return survivors.to(docs.schema.toNullable())
+    rejected = verdicts.where("NOT kept").select("doc_id")
+    doubtful, clear = screen(one_row_per_id(docs), rejected)
+    return clear.unionByName(doubtful.join(rejected, "doc_id", "left_anti"))
 
 
 def labelled_sample(corpus: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from selfsame.llm.batches import compressed, expand, map_rows
-from selfsame.llm.corpus import probably_among, stored, stores_result, texts
+from selfsame.llm.corpus import screen, stored, stores_result, texts
 from selfsame.llm.dedup.darts import dart_signature
 from selfsame.llm.dedup.shingles import shingle_counts, shingle_uses, similarities, similarity
 from selfsame.llm.hashing import digest
@@ -78,8 +78,8 @@ def find_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     sketches = stored(map_rows(corpus, likeness.sketch, schema))
     firsts = stored(sketches.groupBy("bag").agg(F.min("doc_id").alias("doc_id")))
     members = stored(_bucket_members(sketches.join(firsts, "doc_id", "left_semi")))
-    candidates = members.select("doc_id").distinct()
-    frames = stored(compressed(probably_among(corpus, members)).join(candidates, "doc_id", "left_semi"))
+    candidates, _ = screen(corpus, members)
+    frames = stored(compressed(candidates).join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
 
     by_centre = stored(connected_components(stored(_links_to_centres(members, frames, likeness))))
     placed = stored(relabel(members.withColumn("component", F.col("doc_id")), "component", by_centre))

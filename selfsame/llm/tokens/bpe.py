@@ -17,7 +17,7 @@ from tokenizers import Tokenizer, decoders
 from tokenizers.pre_tokenizers import ByteLevel
 
 from selfsame.llm.batches import compressed, expand, map_rows, map_slices
-from selfsame.llm.corpus import probably_among, stored, stores_result, texts
+from selfsame.llm.corpus import screen, stored, stores_result, texts
 from selfsame.llm.hashing import digest, rolling_hashes
 from selfsame.llm.tokens.encoder import BATCH_BYTES, ID_BYTES, WordEncoder
 from selfsame.operators.relational import lookup
@@ -179,7 +179,8 @@ def _shared_encodings(corpus: DataFrame, encoder: WordEncoder, chunk_bytes: int)
         .groupBy("doc_id")
         .agg(F.collect_list("chunk").alias("owned"))
     )
-    owned = compressed(probably_among(corpus, owners)).join(owners, "doc_id").drop("doc_id")
+    candidates, _ = screen(corpus, owners)
+    owned = compressed(candidates).join(owners, "doc_id").drop("doc_id")
     encodings = stored(map_slices(owned, encode_owned, "chunk binary, ids binary", _FRAME_BYTES))
     found = lookup(uses, encodings, ["chunk"], "inner")
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("chunk", "ids")).alias("shared"))
