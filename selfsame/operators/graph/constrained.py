@@ -1,12 +1,12 @@
 """Clusters that follow links, but never hold two nodes that are in conflict."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from selfsame.operators.graph import kernels
 from selfsame.operators.graph.passes import TASK_ROWS, compose, priority, relabel, solve_in_passes
 from selfsame.operators.graph.search import both_ways
-from selfsame.operators.relational import lookup, union_all
+from selfsame.operators.relational import count_by, lookup, union_all
 from selfsame.sources.scratch import materialise
 
 
@@ -14,43 +14,55 @@ def divide_components(members: DataFrame, conflicts: DataFrame, task_rows: int =
     """A cluster ``label`` for each ``node`` of ``members``; the label is one of the cluster's nodes.
 
     Every cluster is connected and free of conflicts, and two linked clusters stay apart only if there is a
-    conflict between them.
+    conflict between them. Links of a lower kind are used up first, and ties follow one fixed random order of the
+    nodes, so the clusters do not depend on ``task_rows``.
 
     Args:
-        members: ``component``, ``node`` and ``link``. All nodes with the same link are linked to each other.
+        members: ``component``, ``node``, ``link`` and its ``kind``. All nodes of a link are linked to each other.
         conflicts: ``component``, ``src`` and ``dst``, two different nodes of that component.
     """
     enmities = both_ways(conflicts).withColumnsRenamed({"src": "node", "dst": "enemy"})
-    rows, schema = union_all([members, enmities]), "node bigint, label bigint"
+    rows, schema = _ranked(union_all([members, enmities])), "node bigint, label bigint"
     return compose(solve_in_passes(rows, kernels.merge_without_conflict, schema, _merge_once, task_rows))
 
 
-def _merge_once(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Let every link draw a host, and let its other members join the host if they can.
+def _rank(node: str) -> Column:
+    return priority(node, seed=0)
+
+
+def _ranked(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("rank", _rank("node"))
+
+
+def _merge_once(rows: DataFrame, _seed: int) -> tuple[DataFrame, DataFrame]:
+    """Let each link of a component's lowest kind pick a host, and let its other members join the host if they can.
 
     A host that no other member can join leaves the link for good, as conflicts only accumulate.
     """
-    members = rows.where(F.isnotnull("link")).select("component", "node", "link")
+    members = rows.where(F.isnotnull("link")).select("component", "node", "link", "kind")
     enmities = rows.where(F.isnull("link")).select("component", "node", "enemy")
 
-    hosts = members.groupBy("link").agg(F.min_by("node", priority("node", seed)).alias("host"))
-    guests = lookup(members, hosts, ["link"]).where("node != host")
+    lowest = members.groupBy("component").agg(F.min("kind").alias("kind"))
+    due = lookup(members, lowest, ["component", "kind"], "left_semi")
+    hosts = materialise(due.groupBy("link").agg(F.min_by("node", _rank("node")).alias("host")))
+    guests = lookup(members, hosts, ["link"], "inner").where("node != host")
     offers = materialise(lookup(guests, enmities.withColumnRenamed("enemy", "host"), ["node", "host"], "left_anti"))
-    moves = _safe_moves(offers, enmities, seed)
+    moves = _safe_moves(offers, enmities)
     labels = materialise(relabel(members.select("node", F.col("node").alias("label")).distinct(), "label", moves))
 
     spent = hosts.join(offers.select("link").distinct(), "link", "left_anti").withColumnRenamed("host", "node")
-    staying = materialise(relabel(lookup(members, spent, ["link", "node"], "left_anti"), "node", labels).distinct())
+    moved = materialise(relabel(lookup(members, spent, ["link", "node"], "left_anti"), "node", labels).distinct())
+    staying = materialise(lookup(moved, count_by(moved, ["link"]).where("row_count > 1"), ["link"], "left_semi"))
     for end in ("node", "enemy"):
         still_linked = staying.select(F.col("node").alias(end)).distinct()
         enmities = lookup(relabel(enmities, end, labels), still_linked, [end], "left_semi")
-    return labels, union_all([staying, enmities.distinct()])
+    return labels, _ranked(union_all([staying, enmities.distinct()]))
 
 
-def _safe_moves(offers: DataFrame, enmities: DataFrame, seed: int) -> DataFrame:
+def _safe_moves(offers: DataFrame, enmities: DataFrame) -> DataFrame:
     """One offer per node, as its new ``label``, provided that the host stays put and no enemy moves in too."""
-    wishes = offers.groupBy("node").agg(F.min_by("host", priority("host", seed)).alias("label"))
+    wishes = offers.groupBy("node").agg(F.min_by("host", _rank("host")).alias("label"))
     feasible = materialise(lookup(wishes, wishes.select(F.col("node").alias("label")), ["label"], "left_anti"))
-    outranked = lookup(enmities.where(priority("node", seed) > priority("enemy", seed)), feasible, ["node"], "inner")
+    outranked = lookup(enmities.where(_rank("node") > _rank("enemy")), feasible, ["node"], "inner")
     yielding = lookup(outranked, feasible.withColumnRenamed("node", "enemy"), ["enemy", "label"], "left_semi")
     return feasible.join(yielding.select("node").distinct(), "node", "left_anti")

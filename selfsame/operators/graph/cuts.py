@@ -30,7 +30,7 @@ def _pieces_by_spanning_tree(rows: DataFrame, _seed: int, task_rows: int) -> tup
 
     Two edges of a spanning tree are in one *block* if they lie on a common cycle. Without a node, the subtrees
     of its children hold together as far as the edges above them share a block; those in the block of the node's
-    own upper edge stay with the rest of the tree.
+    own upper edge stay with the rest of the tree. The passes are logarithmic in the depth of the tree.
     """
     edges = rows.where(F.isnotnull("dst")).select("component", "src", "dst")
     roots = edges.groupBy("component").agg(F.min("src").alias("node"), F.min("src").alias("via"))
@@ -45,8 +45,11 @@ def _pieces_by_spanning_tree(rows: DataFrame, _seed: int, task_rows: int) -> tup
         .join(nodes, "node")
     )
 
-    blocks = materialise(connected_components(_on_common_cycles(edges, tree), task_rows))
-    children = tree.join(_subtree_weights(tree), "node").where(F.isnotnull("parent"))
+    jumps, chords = _jumps(tree), _chords(edges, tree)
+    children = tree.join(_subtrees(tree, _cycle_tops(chords, jumps), jumps), "node").where(F.isnotnull("parent"))
+    # A cycle joins the upper edges of its chord's ends, and those of a node and its parent if it leads on above both.
+    climbs = children.where("top < depth - 1").selectExpr("node AS src", "parent AS dst")
+    blocks = materialise(connected_components(union_all([chords.select("src", "dst"), climbs]), task_rows))
     children = children.withColumns({"block": F.col("node"), "upper_block": F.col("parent")})
     cut_off = materialise(
         relabel(relabel(children, "block", blocks), "upper_block", blocks)
@@ -66,39 +69,52 @@ def _pieces_by_spanning_tree(rows: DataFrame, _seed: int, task_rows: int) -> tup
     return union_all([cut_off, rests]), None
 
 
-def _on_common_cycles(edges: DataFrame, tree: DataFrame) -> DataFrame:
-    """Pairs of nodes whose upper tree edges lie on one cycle.
+def _jumps(tree: DataFrame) -> list[DataFrame]:
+    """The ``ancestor`` of each ``node`` that lies 1, 2, 4 and so on levels up, as far as any node has one."""
+    jump, jumps = as_table(tree.where(F.isnotnull("parent")).selectExpr("node", "parent AS ancestor")), []
+    while not jump.isEmpty():
+        jumps.append(jump)
+        doubled = lookup(jump, jump.toDF("ancestor", "further"), ["ancestor"], "inner")
+        jump = as_table(doubled.selectExpr("node", "further AS ancestor"))
+    return jumps
+
+
+def _chords(edges: DataFrame, tree: DataFrame) -> DataFrame:
+    """The edges outside the tree, each of which closes a cycle, with the depths and parents of their ends."""
+    for end in ("src", "dst"):
+        edges = lookup(edges, tree.select("node", "depth", "parent").toDF(end, f"{end}_depth", f"{end}_parent"), [end])
+    return as_table(edges.where("NOT (src_parent <=> dst OR dst_parent <=> src)"))
 
-    Every edge outside the tree closes a cycle, which is followed upwards from both ends until they are siblings.
-    """
 
-    def placed(pairs: DataFrame) -> DataFrame:
-        for end in ("src", "dst"):
-            places = tree.select("node", "depth", "parent").toDF(end, f"{end}_depth", f"{end}_parent")
-            pairs = lookup(pairs, places, [end])
-        return pairs
-
-    def lifted(end: str, other: str) -> str:
-        return f"if({end}_depth >= {other}_depth, {end}_parent, {end})"
-
-    upper_src, upper_dst = lifted("src", "dst"), lifted("dst", "src")
-    ends = materialise(placed(edges.drop("component")).where("NOT (src_parent <=> dst OR dst_parent <=> src)"))
-    found = [ends.select("src", "dst")]
-    while not (climbing := ends.where("src_parent != dst_parent")).isEmpty():
-        found.append(climbing.selectExpr(f"stack(2, src, {upper_src}, dst, {upper_dst}) AS (src, dst)"))
-        ends = as_table(placed(climbing.selectExpr(f"{upper_src} AS src", f"{upper_dst} AS dst").distinct()))
-    return union_all(found)
-
-
-def _subtree_weights(tree: DataFrame) -> DataFrame:
-    """The weight of each node's ``subtree``. Every pass doubles the depth that the sums reach."""
-    sums = tree.select("node", F.col("parent").alias("ancestor"), F.col("weight").alias("subtree"))
-    while not sums.where(F.isnotnull("ancestor")).isEmpty():
-        from_below = sums.groupBy("ancestor").agg(F.sum("subtree")).toDF("node", "below")
-        further_up = sums.select("node", "ancestor").toDF("ancestor", "further")
-        sums = as_table(
-            lookup(sums.join(from_below, "node", "left"), further_up, ["ancestor"]).select(
-                "node", F.col("further").alias("ancestor"), (F.col("subtree") + F.zeroifnull("below")).alias("subtree")
-            )
-        )
-    return sums.drop("ancestor")
+def _cycle_tops(chords: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """For each end ``node`` of each chord, the depth at the ``top`` of its cycle.
+
+    In a breadth-first tree the ends are at most one level apart. From the same level they take every jump, longest
+    first, that does not make them meet, and so end up as siblings.
+    """
+    climbers = chords.selectExpr(
+        "array(src, dst) AS ends",
+        "if(src_depth > dst_depth, src_parent, src) AS one",
+        "if(dst_depth > src_depth, dst_parent, dst) AS other",
+        "least(src_depth, dst_depth) AS depth",
+    )
+    for power, jump in reversed(list(enumerate(jumps))):
+        for side in ("one", "other"):
+            climbers = lookup(climbers, jump.toDF(side, f"{side}_above"), [side])
+        moved = {"one": "one_above", "other": "other_above", "depth": f"depth - {2**power}"}
+        places = (f"if(one_above != other_above, {value}, {name}) AS {name}" for name, value in moved.items())
+        climbers = as_table(climbers.selectExpr("ends", *places))
+    return climbers.selectExpr("explode(ends) AS node", "depth - 1 AS top")
+
+
+def _subtrees(tree: DataFrame, tops: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """The weight of each node's ``subtree``, and the least ``top`` in it. Every pass doubles the depth they reach."""
+
+    def gathered(*parts: DataFrame) -> DataFrame:
+        return as_table(union_all(parts).groupBy("node").agg(F.sum("subtree"), F.min("top")).toDF(*columns))
+
+    columns = ["node", "subtree", "top"]
+    sums = gathered(tree.selectExpr("node", "weight AS subtree"), tops)
+    for jump in jumps:
+        sums = gathered(sums, sums.join(jump, "node").select("ancestor", "subtree", "top").toDF(*columns))
+    return sums

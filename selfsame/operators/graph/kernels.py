@@ -77,40 +77,38 @@ def weigh_pieces(rows: pa.Table) -> pa.Table:
 
 
 def merge_without_conflict(rows: pa.Table) -> pa.Table:
-    """Merge the members of each link, least link first, unless a conflict stands between their clusters."""
-    members, enemies, leader = defaultdict(list), defaultdict(set), {}
-    for node, link, enemy in _rows(rows, "node", "link", "enemy"):
-        leader[node] = node
+    """Make the passes of ``constrained`` in memory, move for move, so that both ways give the same clusters."""
+    kinds, enemies, rank = defaultdict(lambda: defaultdict(set)), defaultdict(set), {}
+    for node, node_rank, kind, link, enemy in _rows(rows, "node", "rank", "kind", "link", "enemy"):
+        rank[node] = node_rank
         if link is None:
             enemies[node].add(enemy)
         else:
-            members[link].append(node)
-
-    def find(node: int) -> int:
-        while leader[node] != node:
-            leader[node] = leader[leader[node]]
-            node = leader[node]
-        return node
-
-    def merge(one: int, other: int) -> int:
-        absorbed, kept = sorted((one, other), key=lambda cluster: len(enemies[cluster]))
-        leader[absorbed] = kept
-        for enemy in enemies.pop(absorbed):
-            enemies[enemy].remove(absorbed)
-            enemies[enemy].add(kept)
-            enemies[kept].add(enemy)
-        return kept
-
-    for link in sorted(members):
-        rivals = set()
-        for node in sorted(members[link]):
-            cluster = find(node)
-            for other in sorted(rivals - {cluster}):
-                if other not in enemies[cluster]:
-                    rivals.remove(other)
-                    cluster = merge(cluster, other)
-            rivals.add(cluster)
-    return _table(((node, find(node)) for node in leader), "node", "label")
+            kinds[kind][link].add(node)
+
+    labels = {node: node for node in rank}
+    for kind in sorted(kinds):
+        links = [set(map(labels.get, members)) for members in kinds[kind].values()]
+        while links:
+            wishes, moves = {}, {}
+            for members in links:
+                host = min(members, key=rank.get)
+                guests = members - enemies[host] - {host}
+                wishes.update({guest: min(wishes.get(guest, host), host, key=rank.get) for guest in guests})
+                if not guests:
+                    members.remove(host)
+            for node, host in wishes.items():
+                rivals = (enemy for enemy in enemies[node] if wishes.get(enemy) == host)
+                if host not in wishes and all(rank[rival] > rank[node] for rival in rivals):
+                    moves[node] = host
+            for node, host in moves.items():
+                for enemy in enemies.pop(node):
+                    enemies[enemy].remove(node)
+                    enemies[enemy].add(host)
+                    enemies[host].add(enemy)
+            labels = {node: moves.get(label, label) for node, label in labels.items()}
+            links = [{moves.get(node, node) for node in members} for members in links if members]
+    return _table(labels.items(), "node", "label")
 
 
 def find_followers(edges: pa.Table) -> pa.Table:

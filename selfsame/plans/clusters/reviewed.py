@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from selfsame.model import LINEAGE
 from selfsame.operators.graph.components import with_component
 from selfsame.operators.graph.constrained import divide_components
+from selfsame.operators.graph.passes import TASK_ROWS
 from selfsame.operators.graph.search import both_ways
 from selfsame.operators.ordering import with_unique_id
 from selfsame.operators.profiles import profile_records
@@ -18,30 +19,31 @@ from selfsame.sources.warehouse import read_table
 
 LINKING_FIELDS = (["mobile"], ["first_name", "last_name", "post_code"])
 
-# Each kind of link has a range of numbers of its own: verdicts first, so that they take precedence.
+# Each kind of link has a range of numbers of its own. Verdicts are kind 0, and so take precedence.
 _LINK_RANGE = 1 << 60
 
 
-def review_constrained_clusters(spark: SparkSession, source: str) -> DataFrame:
+def review_constrained_clusters(spark: SparkSession, source: str, task_rows: int = TASK_ROWS) -> DataFrame:
     """Cluster the records by mobile, name with postcode, and confirmed matches, but never against a verdict.
 
-    ``component_size`` is the size that the cluster would have had if nobody had been judged different.
+    Where not all links can be followed, confirmed matches go first. ``component_size`` is the size that the cluster
+    would have had if nobody had been judged different. ``task_rows`` bounds a task's memory and changes no cluster.
     """
     fields = [field for link in LINKING_FIELDS for field in link]
     records = with_unique_id(profile_records(read_feeds(spark, source)).select(*LINEAGE, *fields), "node")
     verdicts = with_unique_id(_latest_verdicts(read_table(spark, source, REVIEWED_PAIRS), records), "link")
-    confirmed = both_ways(verdicts.where("is_match").drop("is_match"))
+    confirmed = both_ways(verdicts.where("is_match").drop("is_match")).withColumn("kind", F.lit(0))
     shared = (_shared_values(records, link, kind) for kind, link in enumerate(LINKING_FIELDS, start=1))
     links = materialise(union_all([confirmed, *shared]))
-    placed = with_component(records.select(*LINEAGE, "node"), links)
+    placed = with_component(records.select(*LINEAGE, "node"), links, task_rows=task_rows)
 
     # Only components with a false verdict inside have to be divided.
     components = placed.select(F.col("node").alias("src"), "component")
     refuted = lookup(verdicts.where("NOT is_match").select("src", "dst"), components, ["src"])
     conflicts = materialise(lookup(refuted, components.toDF("dst", "component"), ["dst", "component"], "left_semi"))
     contested = lookup(components, conflicts.select("component").distinct(), ["component"], "left_semi")
-    members = links.join(contested, "src").select("component", F.col("src").alias("node"), "link")
-    clusters = divide_components(members, conflicts)
+    members = links.join(contested, "src").select("component", F.col("src").alias("node"), "link", "kind")
+    clusters = divide_components(members, conflicts, task_rows)
 
     divided = placed.join(clusters, "node", "left")
     return lookup(divided, count_by(placed, ["component"], "component_size"), ["component"]).select(
@@ -64,5 +66,5 @@ def _shared_values(records: DataFrame, fields: list[str], kind: int) -> DataFram
     complete = records.dropna(subset=fields)
     groups = complete.groupBy(*fields).agg(F.min("node").alias("dst"), F.count("*").alias("sharers"))
     return lookup(complete, groups.where("sharers > 1"), fields, "inner").select(
-        F.col("node").alias("src"), "dst", (F.col("dst") + kind * _LINK_RANGE).alias("link")
+        F.col("node").alias("src"), "dst", (F.col("dst") + kind * _LINK_RANGE).alias("link"), F.lit(kind).alias("kind")
     )

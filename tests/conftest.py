@@ -3,11 +3,13 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from selfsame.session import build_session
 from selfsame.sources.warehouse import Folder
 from tests.awkward import awkward_tables
+from tests.support import assert_scalable
 from tests.tables import Landing, read_rows
 
 
@@ -34,6 +36,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder with the sample tables in several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -54,3 +58,19 @@ def landing(tmp_path: Path) -> Landing:
 @pytest.fixture
 def target(spark: SparkSession, tmp_path: Path) -> Folder:
     return Folder(spark, str(tmp_path / "target"))
+
+
+@pytest.fixture
+def scalable_plans(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Check the plan of everything that is checkpointed or written during the test."""
+
+    def checked_checkpoint(rows, checkpoint=DataFrame.checkpoint):
+        assert_scalable(rows)
+        return checkpoint(rows)
+
+    def checked_write(writer, path, write=DataFrameWriter.parquet, **options):
+        assert_scalable(writer._df)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", checked_checkpoint)
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)

@@ -1,10 +1,12 @@
 """Graph algorithms against brute force, both inside tasks and in the passes of joins for large components."""
 
-from itertools import combinations
+from itertools import combinations, pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from selfsame.operators.graph import cuts
 from selfsame.operators.graph.components import connected_components, star_edges
 from selfsame.operators.graph.constrained import divide_components
 from selfsame.operators.graph.cuts import pieces_without_node
@@ -14,6 +16,8 @@ from selfsame.operators.graph.search import breadth_first
 from tests.brute_force import assert_lawful_clusters, components, depths_from, groups_of, neighbours_of
 from tests.support import frame, listed, mapped
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 both_ways_of_solving = pytest.mark.parametrize("task_rows", [TASK_ROWS, 12], ids=["in tasks", "by joins"])
 
 
@@ -91,18 +95,51 @@ def test_followers(spark, task_rows):
     assert listed(found) == [(node,) for node in sorted(neighbours.keys() - leaders)]
 
 
-@both_ways_of_solving
-def test_clusters_respect_conflicts(spark, task_rows):
+def test_clusters_respect_conflicts_and_the_kinds_of_links_whatever_fits_in_a_task(spark):
     random = Random(4)
     groups = [random.sample(range(16), size) for size in (6, 4, 3, 3, 2, 2, 2, 2)]
-    nodes = sorted({node for group in groups for node in group})
-    conflicts = {*combinations(groups[0][:3], 2), *random.sample(list(combinations(nodes, 2)), 3)}
-    members = [(0, node, link) for link, group in enumerate(groups) for node in group]
-    clusters = divide_components(
-        frame(spark, members, "component bigint, node bigint, link bigint"),
-        frame(spark, [(0, *pair) for pair in conflicts], "component bigint, src bigint, dst bigint"),
-        task_rows,
-    )
-    labels = mapped(clusters, "node", "label")
-    assert sorted(labels) == nodes
+    tangled = sorted({node for group in groups for node in group})
+    conflicts = {*combinations(groups[0][:3], 2), *random.sample(list(combinations(tangled, 2)), 3)}
+    # In each triple the middle node has to choose between a link of the first kind and one of the second.
+    confirmed = [[node, node + 1] for node in range(100, 220, 3)]
+    groups += [[node + 1, node + 2] for node, _ in confirmed] + confirmed
+    conflicts |= {(node, node + 2) for node, _ in confirmed}
+    members = [(0, node, link, int(group not in confirmed)) for link, group in enumerate(groups) for node in group]
+
+    def labels_with(task_rows):
+        clusters = divide_components(
+            frame(spark, members, "component bigint, node bigint, link bigint, kind int"),
+            frame(spark, [(0, *pair) for pair in conflicts], "component bigint, src bigint, dst bigint"),
+            task_rows,
+        )
+        return mapped(clusters, "node", "label")
+
+    labels = labels_with(TASK_ROWS)
+    assert sorted(labels) == [*tangled, *range(100, 220)]
     assert_lawful_clusters(labels, {pair for group in groups for pair in combinations(group, 2)}, conflicts)
+    assert all(labels[one] == labels[other] for one, other in confirmed)
+    assert labels_with(5) == labels
+
+
+def test_a_long_chain_into_a_long_cycle_takes_few_passes(spark, monkeypatch):
+    def counting_write(writer, path, write=DataFrameWriter.parquet):
+        writes.append(path)
+        write(writer, path)
+
+    def recording_search(*args):
+        searches.append(breadth_first(*args))
+        return searches[-1]
+
+    writes, searches = [], []
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting_write)
+    monkeypatch.setattr(cuts, "breadth_first", recording_search)
+    edges = [*pairwise(range(1_000)), (799, 999)]
+    pieces = pieces_without_node(
+        frame(spark, [(0, *edge) for edge in edges], "component bigint, src bigint, dst bigint"),
+        frame(spark, [(0, node, 1) for node in range(1_000)], "component bigint, node bigint, weight bigint"),
+        task_rows=100,
+    )
+    assert mapped(searches[0], "node", "depth") == depths_from(0, neighbours_of(edges))
+    nodes = set(range(1_000))
+    assert listed(pieces) == sorted((node, len(piece)) for node in nodes for piece in components(nodes - {node}, edges))
+    assert len(writes) < 140

@@ -12,6 +12,8 @@ from selfsame.operators.similarity.minhash import similar_rows
 from tests.brute_force import edit_distance, jaccard, trigram_set
 from tests.support import frame, listed
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 
 def crowded_texts(seed):
     random = Random(seed)

@@ -1,5 +1,6 @@
 """Helpers for comparing results."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 from selfsame.sources.schemas import SCHEMAS
 from selfsame.sql import statement
 
+UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Window .*\n.*\n.*SinglePartition")
+
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A DataFrame of the rows. Going through Arrow spares each use of it a Python worker."""
@@ -48,6 +51,11 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    """No cross join, no Python row by row, and no window over the whole table."""
+    assert not UNSCALABLE.search(plan_of(rows))
+
+
 def assert_same_rows(found: Counter, expected: Counter) -> None:
     surplus, missing = list(found - expected)[:3], list(expected - found)[:3]
     assert not surplus and not missing, f"surplus: {surplus}\nmissing: {missing}"

@@ -8,5 +8,5 @@ from tests.support import assert_as_stated
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if has_statement(name)])
-def test_job_equals_its_statement(spark, source, name):
+def test_job_equals_its_statement(spark, source, scalable_plans, name):
     assert_as_stated(JOBS[name](spark, source), source, name)
