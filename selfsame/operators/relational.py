@@ -27,6 +27,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def lookup_where(rows: DataFrame, can_match: Column, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As ``lookup``, but the stored ``rows`` for which the never null ``can_match`` is false are not shuffled."""
+    return union_all([lookup(rows.where(can_match), table, keys), rows.where(~can_match)])
+
+
 def count_by(rows: DataFrame, keys: Sequence[Column | str], name: str = "row_count") -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 

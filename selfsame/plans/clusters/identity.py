@@ -16,7 +16,7 @@ from selfsame.operators.graph.components import with_component
 from selfsame.operators.graph.cuts import pieces_without_node
 from selfsame.operators.graph.search import both_ways, breadth_first
 from selfsame.operators.ordering import with_unique_id
-from selfsame.operators.relational import count_by, heaviest, lookup
+from selfsame.operators.relational import count_by, heaviest, lookup, lookup_where
 from selfsame.sources.schemas import PUBLISHED_CUSTOMERS, PUBLISHED_DETAILS
 from selfsame.sources.scratch import materialise, scratch_scope
 from selfsame.sources.warehouse import open_warehouse, read_table
@@ -44,7 +44,7 @@ def cluster_customers(published: DataFrame, keep: Sequence[str] = ()) -> DataFra
     emails = emails.agg(sharers, is_hub.alias("is_hub"), F.when(~is_hub, -1 - F.min("node")).alias("email_link"))
     names = customers.where(all_present(*NAME[1:])).groupBy(*NAME).agg(sharers, F.min("node").alias("name_link"))
     for links, key in ((emails, EMAIL), (names, NAME)):
-        customers = lookup(customers, links.where("sharers > 1").drop("sharers"), key)
+        customers = lookup_where(customers, all_present(*key[1:]), links.where("sharers > 1").drop("sharers"), key)
 
     anchor = F.coalesce("name_link", "email_link", "node").alias("anchor")
     linked = materialise(customers.select(*PUBLISHED_KEY, *keep, "is_hub", "email_link", "name_link", anchor))

@@ -8,7 +8,7 @@ from selfsame.functions.phones import standard_phone
 from selfsame.functions.text import is_present
 from selfsame.model import BY_IDENTITY, IDENTITY, LINEAGE, PHONES, PUBLISHED_KEY
 from selfsame.operators.reconcile import reconcile_feeds
-from selfsame.operators.relational import count_by, heaviest, lookup
+from selfsame.operators.relational import count_by, heaviest, lookup, lookup_where, union_all
 from selfsame.sources.feeds import read_feeds
 from selfsame.sources.schemas import PUBLISHED_CUSTOMERS
 from selfsame.sources.scratch import materialise
@@ -23,29 +23,25 @@ def link_to_published_customers(spark: SparkSession, source: str) -> DataFrame:
     """Find today's identities among the latest published customers, by the first of four rules that applies.
 
     The rules are 1: the whole identity; 2: name and address; 3: name and email; 4: an email that only one
-    customer has. Candidates are counted per value before the join, so a shared value multiplies nothing.
+    customer has. Candidates are counted per value before the join, so a shared value multiplies nothing. A rule's
+    join sees only the identities that are still unmatched and have all its fields.
     """
     published = read_table(spark, source, PUBLISHED_CUSTOMERS)
     latest = published.where(F.col("record_date") == published.agg(F.max("record_date")).first()[0])
-
-    def candidates(fields: list[str], allow_empty: bool = False) -> DataFrame:
-        eligible = latest if allow_empty else latest.where(all_present(*fields))
-        return eligible.groupBy(*fields).agg(
-            F.min("customer_id").alias("customer_id"), F.count("*").alias("candidate_count")
+    unmatched, matched = reconcile_feeds(read_feeds(spark, source)).select(*IDENTITY).distinct(), []
+    for rule_id, fields in enumerate([BY_IDENTITY, NAME_AND_ADDRESS, NAME_AND_EMAIL, EMAIL], start=1):
+        can_match = F.lit(True) if fields == BY_IDENTITY else all_present(*fields)
+        candidates = (
+            latest.where(can_match)
+            .groupBy(*fields, F.lit(rule_id).alias("match_rule_id"))
+            .agg(F.min("customer_id").alias("customer_id"), F.count("*").alias("candidate_count"))
         )
-
-    rules = {
-        1: (BY_IDENTITY, candidates(IDENTITY, allow_empty=True)),
-        2: (NAME_AND_ADDRESS, candidates(NAME_AND_ADDRESS)),
-        3: (NAME_AND_EMAIL, candidates(NAME_AND_EMAIL)),
-        4: (EMAIL, candidates(EMAIL).where(F.col("candidate_count") == 1)),
-    }
-    linked = reconcile_feeds(read_feeds(spark, source)).select(*IDENTITY).distinct()
-    for rule_id, (fields, found) in rules.items():
-        link = F.struct(F.lit(rule_id).alias("match_rule_id"), "customer_id", "candidate_count")
-        linked = lookup(linked, found.select(*fields, link.alias(f"link_{rule_id}")), fields)
-    first_link = F.coalesce(*(f"link_{rule_id}" for rule_id in rules))
-    return linked.withColumn("link", first_link).select(*IDENTITY, "link.*").fillna({"candidate_count": 0})
+        if fields == EMAIL:
+            candidates = candidates.where("candidate_count = 1")
+        tried = materialise(lookup_where(unmatched, can_match, candidates, fields))
+        matched.append(tried.where("match_rule_id IS NOT NULL"))
+        unmatched = tried.where("match_rule_id IS NULL").select(*IDENTITY)
+    return union_all([*matched, unmatched]).fillna({"candidate_count": 0})
 
 
 def attach_email_only_customers(spark: SparkSession, source: str) -> DataFrame:
