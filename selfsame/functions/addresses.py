@@ -22,3 +22,9 @@ def standard_post_code(post_code: Column | str) -> Column:
 def is_usable_post_code(post_code: Column | str) -> Column:
     """Whether a raw postcode is neither blank nor a placeholder. Never null."""
     return F.isnotnull(post_code) & ~upper_trim(post_code).isin("", *PLACEHOLDERS)
+
+
+def tidy_post_code(post_code: Column | str) -> Column:
+    """A raw postcode in upper case with single spaces; null for junk, which has no digit but 0."""
+    spaced = F.trim(F.regexp_replace(clean_text(F.upper(post_code)), r"[\s\xa0]+", " "))
+    return F.when(spaced.rlike("[1-9]"), spaced)

@@ -5,11 +5,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from selfsame.functions import address_parts as parts
-from selfsame.functions.addresses import is_usable_post_code, join_lines, standard_address, standard_post_code
+from selfsame.functions.addresses import is_usable_post_code, join_lines, standard_address, tidy_post_code
 from selfsame.functions.logic import has_lineage
-from selfsame.functions.text import empty_to_null, is_present, remove_spaces
+from selfsame.functions.text import is_present, remove_spaces
 from selfsame.model import ADDRESS_LINES, LINEAGE
+from selfsame.operators.premises import PREMISES, premises_key, split_at_street
 from selfsame.operators.relational import count_by, heaviest, lookup
 from selfsame.sources.schemas import RAW_LOCATION
 from selfsame.sources.scratch import as_table, materialise
@@ -24,55 +24,24 @@ def address_component_parsing(spark: SparkSession, source: str) -> DataFrame:
     a rare street is a typo if it is spelt nearly like the usual street of its postcode.
     """
     locations = read_table(spark, source, RAW_LOCATION).select(*LINEAGE, *ADDRESS_LINES, "addr_locality_code")
-    addresses = materialise(_split_at_street(locations.distinct()))
+    entered = join_lines(*ADDRESS_LINES).alias("orig_addr_lines")
+    post_code = remove_spaces(tidy_post_code("addr_locality_code")).alias("post_code")
+    addresses = materialise(
+        split_at_street(locations.distinct()).select(*LINEAGE, entered, *PREMISES, "places", post_code, "note")
+    )
     town = F.col("town_index")
-    premises = F.array_join(F.array("post_code", "street", "house_number", "flat"), "|", null_replacement="")
     corrected = lookup(addresses, _street_corrections(addresses), ["post_code", "street"])
     corrected = corrected.withColumn("street", F.coalesce("usual_street", "street"))
     return lookup(corrected, _town_indexes(addresses), ["places"]).select(
         *LINEAGE,
         "orig_addr_lines",
-        "building",
-        "flat",
-        "house_number",
-        "street",
+        *PREMISES,
         F.get("places", town - 1).alias("district"),
         F.get("places", town).alias("town"),
         F.get("places", town + 1).alias("county"),
         "post_code",
         "note",
-        F.when(F.isnotnull("post_code") & F.isnotnull("street"), premises).alias("address_key"),
-    )
-
-
-def _split_at_street(locations: DataFrame) -> DataFrame:
-    """Find the street line. The flat and the building stand before it, and the ``places`` after it."""
-    raw_lines = F.array_compact(F.array(*ADDRESS_LINES))
-    tidy_lines = F.transform(F.array_except(F.array_remove(raw_lines, ""), "notes"), parts.tidy_line)
-    street_no, street_line = F.col("street_no"), F.col("street_line")
-    lines_before = F.slice("other_lines", 1, F.greatest(street_no - 1, F.lit(0)))
-    lines_after = F.slice("other_lines", street_no + 1, len(ADDRESS_LINES))
-    post_code = F.regexp_replace(F.upper("addr_locality_code"), r"[\s\xa0]+", "")
-    is_post_code = is_usable_post_code("addr_locality_code") & post_code.rlike("[1-9]")
-    return (
-        locations.withColumn("notes", F.filter(raw_lines, parts.is_note))
-        .withColumn("lines", F.array_except(tidy_lines, F.lit(list(parts.UNFILLED_LINES))))
-        .withColumn("flats", F.transform("lines", parts.flat_on_own_line))
-        .withColumn("other_lines", F.zip_with("lines", "flats", lambda line, flat: F.when(flat.isNull(), line)))
-        .withColumn("scores", F.transform("lines", parts.street_line_score))
-        .withColumn("street_no", F.array_position("scores", F.greatest(F.array_max("scores"), F.lit(1))).cast("int"))
-        .withColumn("street_line", F.get("lines", street_no - 1))
-        .select(
-            *LINEAGE,
-            join_lines(*ADDRESS_LINES).alias("orig_addr_lines"),
-            empty_to_null(F.array_join(lines_before, " ")).alias("building"),
-            F.coalesce(parts.flat_on_street_line(street_line), F.array_min("flats")).alias("flat"),
-            parts.house_number(street_line).alias("house_number"),
-            parts.street_name(street_line).alias("street"),
-            F.array_compact(lines_after).alias("places"),
-            F.when(is_post_code, post_code).alias("post_code"),
-            empty_to_null(F.array_join("notes", "\n")).alias("note"),
-        )
+        premises_key().alias("address_key"),
     )
 
 
@@ -99,28 +68,39 @@ def _town_indexes(addresses: DataFrame) -> DataFrame:
 def recovered_post_codes(spark: SparkSession, source: str, min_confidence: Fraction = Fraction(2, 3)) -> DataFrame:
     """A postcode for addresses that the daily run drops for lack of one, from other records at that address.
 
-    Addresses are compared without their spaces. The postcode that most records give is suggested, if they are at
-    least ``min_confidence`` of all that give one; ``support`` is their number.
+    Addresses and postcodes are compared without their spaces, and junk such as ``N/A`` has no vote. The postcode that
+    most records give is suggested in its commonest spelling, if they are at least ``min_confidence`` of all that give
+    one; ``support`` is their number.
     """
-    post_code = F.when(is_usable_post_code("addr_locality_code"), standard_post_code("addr_locality_code"))
     addresses = materialise(
         read_table(spark, source, RAW_LOCATION)
         .where(has_lineage())
-        .select(*LINEAGE, remove_spaces(standard_address(*ADDRESS_LINES)), post_code)
-        .toDF(*LINEAGE, "address_key", "post_code")
+        .select(
+            *LINEAGE,
+            remove_spaces(standard_address(*ADDRESS_LINES)).alias("address_key"),
+            is_usable_post_code("addr_locality_code").alias("is_usable"),
+            tidy_post_code("addr_locality_code").alias("spelling"),
+        )
         .distinct()
     ).where(is_present("address_key"))
+    ballots = (
+        addresses.where("spelling IS NOT NULL")
+        .groupBy(*LINEAGE, "address_key", remove_spaces("spelling").alias("post_code"))
+        .agg(F.min("spelling").alias("spelling"))
+    )
     support, votes = F.col("support"), F.col("votes")
     suggestions = (
-        count_by(addresses.where("post_code IS NOT NULL"), ["address_key", "post_code"], "records")
+        count_by(ballots, ["address_key", "post_code", "spelling"], "spellers")
+        .groupBy("address_key", "post_code")
+        .agg(heaviest("spelling", "spellers").alias("spelling"), F.sum("spellers").alias("records"))
         .groupBy("address_key")
         .agg(
-            heaviest("post_code", "records").alias("suggested_post_code"),
+            heaviest("spelling", "records").alias("suggested_post_code"),
             F.max("records").alias("support"),
             F.sum("records").alias("votes"),
         )
         .where(support * min_confidence.denominator >= votes * min_confidence.numerator)
     )
-    return lookup(addresses.where("post_code IS NULL"), suggestions, ["address_key"], "inner").select(
+    return lookup(addresses.where("NOT is_usable"), suggestions, ["address_key"], "inner").select(
         *LINEAGE, "address_key", "suggested_post_code", support, (support / votes).alias("confidence")
     )
