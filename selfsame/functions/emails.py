@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from selfsame.functions.text import delete_characters, is_numeric
+from selfsame.functions.text import ASCII_WHITE_SPACE, delete_characters, is_numeric
 from selfsame.model import STD_EMAIL
 
 # Punctuation that is deleted from both sides of an email.
@@ -32,6 +32,11 @@ def clean_email_part(part: Column | str) -> Column:
     return delete_characters(part, EMAIL_PUNCTUATION)
 
 
+def bare_email(email: Column | str) -> Column:
+    """Any raw or cleaned email in lower case, without white space and stray punctuation anywhere."""
+    return delete_characters(F.lower(email), ASCII_WHITE_SPACE + EMAIL_PUNCTUATION)
+
+
 def standard_email() -> Column:
     """The row's cleaned local part and domain as one address; empty if the row has no email."""
     return F.concat_ws("@", *STD_EMAIL)

@@ -1,21 +1,32 @@
 """The learned jobs, judged on verdicts that they have not seen."""
 
+import math
 from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from selfsame.operators.reviews import REVIEW_KEYS
 from selfsame.plans.learning.evidence import FEATURES, record_evidence
-from selfsame.plans.learning.matcher import HELD_OUT_SCORES, Matcher, learned_pair_classifier
-from selfsame.plans.learning.queue import active_review_queue
+from selfsame.plans.learning.matcher import (
+    HELD_OUT_SCORES,
+    Matcher,
+    accuracy,
+    learned_pair_classifier,
+    reviewed_features,
+)
+from selfsame.plans.learning.queue import active_review_queue, most_instructive
 from selfsame.plans.learning.resolution import ACCEPTED_PAIRS, learned_customer_resolution
 from selfsame.plans.learning.rules import RULES, learned_blocking_rules
 from selfsame.plans.learning.weights import FLAGS, SCORED_PAIRS, unsupervised_match_weights
 from selfsame.sources.feeds import read_feeds
+from selfsame.sources.schemas import REVIEWED_PAIRS
+from selfsame.sources.scratch import materialise
+from selfsame.sources.warehouse import read_table
 from tests.brute_force import components, groups_of
 from tests.support import bag, listed, mapped, stated
-from tests.tables import Landing, account, location, people, read_rows
+from tests.tables import Landing, account, contact, location, people, read_rows
 
 PAIR_KEY = [*REVIEW_KEYS["a"], *REVIEW_KEYS["b"]]
 
@@ -76,7 +87,28 @@ def test_values_that_many_surnames_share_are_no_evidence_but_a_common_street_nam
     at_home = [location(line + 10, "1 High St", f"AB{line} 2CD") for line, _ in surnames]
     names = [account(line + shift, last=surname, user_id=1) for line, surname in surnames for shift in (0, 10)]
     evidence = record_evidence(read_feeds(spark, landing.land(raw_location=collected + at_home, raw_account=names)))
-    assert bag(evidence, "login", "street") == {(None, None): len(collected), (None, "HIGH"): len(at_home)}
+    assert bag(evidence, "login", "street") == {(None, None): len(collected), (None, "HIGH STREET"): len(at_home)}
+
+
+def test_families_in_the_flats_of_one_house_keep_their_address_and_rare_names_their_counts(spark, landing):
+    flats = [location(line, f"Flat {line}", addr_line2="96 High St") for line in range(1, 8)]
+    names = [account(line, last=surname, middle_names="Mary Jo") for line, surname in enumerate("ABCDEFG", 1)]
+    evidence = record_evidence(read_feeds(spark, landing.land(raw_location=flats, raw_account=names)))
+    assert listed(evidence, "premises", "middle_names", "first_name_rarity", "last_name_rarity") == [
+        (f"AB12CD|HIGH STREET|96|{flat}", "MARYJO", 0, round(math.log(7), 9)) for flat in range(1, 8)
+    ]
+
+
+def test_placeholder_emails_make_nobody_one_person(spark, samples, landing):
+    emails = ['"none@shop.example"'] * 50 + ["unlisted@till.example"] * 50 + ["'rare@shop.example\t"] * 2
+    landing.land(**read_rows(samples / "sf0.001"))
+    source = landing.land(
+        raw_contact=[contact(line, email, dl_file_prefix="KIOSK") for line, email in enumerate(emails)],
+        email_exclusions=[{"email_address": f"{name}@shop.example"} for name in ("None", "rare")],
+    )
+    assert bag(record_evidence(read_feeds(spark, source)).where("dl_file_prefix = 'KIOSK'"), "email") == {(None,): 102}
+    resolved = learned_customer_resolution(spark, source).where("dl_file_prefix = 'KIOSK'")
+    assert bag(resolved, "person_records") == {(1,): 102}
 
 
 def test_without_verdicts_only_records_that_agree_are_one_person(spark, landing):
@@ -104,6 +136,22 @@ def test_the_review_queue_asks_for_varied_doubtful_pairs_and_never_twice(spark,
     assert sum(0.1 < score < 0.9 for score in queue["match_probability"].to_pylist()) >= 15
 
 
+def test_verdicts_on_the_chosen_pairs_teach_more_than_those_on_random_ones(spark, samples):
+    def f1_with(more):
+        scored = Matcher.train(materialise(known.unionByName(more))).score(reviewed.where("held_out"))
+        return accuracy(scored.selectExpr("is_match", "match_probability >= 0.5 AS predicted_match")).first().f1
+
+    source = str(samples / "sf0.01")
+    reviews = read_table(spark, source, REVIEWED_PAIRS).where("is_match IS NOT NULL")
+    pairs = reviews.selectExpr("*", "review_id AS src", "0 AS dst")
+    reviewed = reviewed_features(pairs, record_evidence(read_feeds(spark, source)))
+    known = materialise(reviewed.where("NOT held_out").orderBy("review_id").limit(20))
+    hidden = materialise(reviewed.where("NOT held_out").join(known, "src", "left_anti"))
+    chosen = hidden.join(most_instructive(Matcher.train(known).score(hidden), known, 40), "src", "left_semi")
+    at_random = [f1_with(hidden.orderBy(F.xxhash64("review_id", F.lit(seed))).limit(40)) for seed in range(3)]
+    assert f1_with(chosen) > sum(at_random) / len(at_random)
+
+
 def test_blocking_rules_are_chosen_greedily(spark, source):
     profiles = {tuple(row.values())[:3]: row for row in stated(source, "record_profiles").to_pylist()}
     costs = mapped(stated(source, "match_rule_evaluation"), "rule_name", "candidate_pairs")
@@ -151,6 +199,9 @@ def test_weights_equal_those_of_a_fit_pair_by_pair(spark, source, target):
     fitted = {f"same_{row.field_name}": row for row in unsupervised_match_weights(spark, source, target.name).collect()}
     assert [fitted[flag].m_probability for flag in FLAGS] == pytest.approx(m)
     assert [fitted[flag].u_probability for flag in FLAGS] == pytest.approx(u)
+    for flag, if_match, if_other in zip(FLAGS, m, u):
+        assert 2 ** fitted[flag].agree_weight == pytest.approx(if_match / if_other)
+        assert 2 ** fitted[flag].disagree_weight == pytest.approx((1 - if_match) / (1 - if_other))
     assert fitted[FLAGS[0]].match_share == pytest.approx(share)
     scored = listed(target.read(SCORED_PAIRS), *FLAGS, "match_probability")
     assert [row[-1] for row in scored] == pytest.approx(list(map(posterior, pairs)))
