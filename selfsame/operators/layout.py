@@ -1,10 +1,23 @@
-"""Steps whose work per row is far greater than their bytes, by which Spark plans, suggest."""
+"""Laying rows out for steps whose work Spark, which plans by bytes, cannot foresee."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The hash buckets of a stored table. A list of them is small however many rows there are.
+BUCKETS = 4096
+
+
+def hash_bucket(*keys: str) -> Column:
+    return F.pmod(F.hash(*keys), F.lit(BUCKETS)).alias("bucket")
+
+
+def in_buckets_of(rows: DataFrame) -> Column:
+    """Whether a row's ``bucket`` is one that ``rows`` have, in a form that prunes row groups and pages."""
+    buckets = [str(bucket) for (bucket,) in rows.select("bucket").distinct().collect()]
+    return F.expr(f"bucket IN ({', '.join(buckets)})") if buckets else F.lit(False)
+
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle by evenly spread ``keys`` into partitions that Spark does not merge, ahead of costly work per row."""

@@ -1,5 +1,8 @@
 """Customers and details that are updated from new rows alone, and always equal a full rebuild."""
 
+import re
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +11,7 @@ from selfsame.functions.text import lower_trim
 from selfsame.functions.times import utc_date
 from selfsame.model import ADDRESS_LINES, BY_IDENTITY, IDENTITY, LINEAGE, RAW_NAMES
 from selfsame.operators.dates import distinct_dates, is_among
+from selfsame.operators.layout import hash_bucket, in_buckets_of
 from selfsame.operators.ordering import number_rows_as_laid_out
 from selfsame.operators.reconcile import reconcile_feeds
 from selfsame.operators.relational import lookup, union_all
@@ -18,92 +22,120 @@ from selfsame.sources.versioned import VersionedTable
 from selfsame.sources.warehouse import Folder
 
 # The unit that is matched again when a piece arrives. An email without a record is a unit of its own.
-UNIT = [*LINEAGE, "loose_email"]
-FILE = ["dl_filename", "feed"]
+UNIT = [*LINEAGE, "loose_email", "file_date"]
+CUSTOMER = [*BY_IDENTITY, "bucket"]
+
+# A delivered file, and the data file of the raw table from which rows of it were taken.
+FILE = ["feed", "dl_filename", "data_file", "data_file_time"]
+_DATA_FILE = "data_file string, data_file_time timestamp"
+
+# Spark writes the start of a path in several ways.
+_SCHEME = r"^\w+:/+"
 
 PIECES_SCHEMA = f"""
-    feed string, file_date date, {ORIGIN}, user_id bigint,
+    feed string, {_DATA_FILE}, file_date date, {ORIGIN}, user_id bigint,
     {text_columns(*ADDRESS_LINES, "addr_locality_code", *RAW_NAMES, "email_id")}"""
-CUSTOMERS_SCHEMA = f"customer_id bigint, {text_columns(*IDENTITY)}, detail_rows bigint"
+CUSTOMERS_SCHEMA = f"customer_id bigint, {text_columns(*IDENTITY)}, detail_rows bigint, bucket int"
 DETAILS_SCHEMA = f"""
     customer_id bigint, file_date date, {ORIGIN}, user_id bigint,
     {text_columns("loose_email", *RAW_NAMES, "orig_addr_lines", "orig_post_code", "email_id", *IDENTITY)}"""
-LEDGER_SCHEMA = "feed string, dl_filename string, last_customer_id bigint"
+LEDGER_SCHEMA = f"feed string, dl_filename string, {_DATA_FILE}, batch_id bigint, last_customer_id bigint"
 
 
 def as_pieces(feeds: Feeds) -> DataFrame:
-    """The three raw tables as one, in which ``feed`` names the table that a row came from."""
-    stacked = union_all(rows.withColumn("feed", F.lit(table)) for table, rows in feeds.raw_tables().items())
+    """The three raw tables as one, with the ``feed`` and the data file that each row came from."""
+    path = F.regexp_replace("_metadata.file_path", _SCHEME, "/").alias("data_file")
+    time = F.col("_metadata.file_modification_time").alias("data_file_time")
+    tables = feeds.raw_tables().items()
+    stacked = union_all(rows.select("*", F.lit(table).alias("feed"), path, time) for table, rows in tables)
     return stacked.withColumn("file_date", utc_date("dl_file_timestamp"))
 
 
 class CustomerStore:
     """Stored customers with lasting ids, their details, the pieces behind them and a ledger of files.
 
-    An update matches only the records that received a piece. It writes one version of each table, the ledger
-    last; the ledger's version is the one that counts, so an update that stops half-way has not happened. One
-    update at a time may use a store, and a changed exclusion list applies to the records matched from then on.
+    An update matches only the records that received a piece. Of what is stored it reads their days and the hash
+    buckets of their identities, and a small update shuffles only the rows that it changes. It writes one version of
+    each table, the ledger last; the ledger's version is the one that counts, so an update that stops half-way has not
+    happened. One update at a time may use a store, and a changed exclusion list applies to the records matched from
+    then on.
     """
 
     def __init__(self, folder: Folder):
-        self._pieces = VersionedTable(folder, "pieces", PIECES_SCHEMA)
-        self._customers = VersionedTable(folder, "customers", CUSTOMERS_SCHEMA, ["customer_id"])
-        self._details = VersionedTable(folder, "details", DETAILS_SCHEMA, UNIT)
-        self._ledger = VersionedTable(folder, "ledger", LEDGER_SCHEMA)
+        table = partial(VersionedTable, folder, keep_history=False)
+        self._pieces = table("pieces", PIECES_SCHEMA, cluster="file_date")
+        self._customers = table("customers", CUSTOMERS_SCHEMA, CUSTOMER, cluster="bucket")
+        self._details = table("details", DETAILS_SCHEMA, UNIT, cluster="file_date")
+        self._ledger = table("ledger", LEDGER_SCHEMA)
 
     def version(self) -> int:
         """The number of the last finished update, from 0; -1 for a new store."""
         return self._ledger.latest_version()
 
     def customers(self) -> DataFrame:
-        return self._customers.read(self.version())
+        return self._customers.read(self.version()).drop("bucket")
 
     def details(self) -> DataFrame:
         return self._details.read(self.version())
 
     def processed_files(self) -> DataFrame:
-        return self._ledger.read().select(*FILE).dropna()
+        return self._ledger.read().select(*FILE)
 
     def add_new_files(self, feeds: Feeds) -> None:
-        """Take in the rows of all files that the ledger lacks, and the rows without a filename that are new."""
-        held = self._pieces.read(self.version())
-        pieces, is_nameless = as_pieces(feeds).select(*held.columns), F.isnull("dl_filename")
-        with scratch_scope():
-            new_files = as_table(pieces.select(*FILE).distinct().dropna().subtract(self.processed_files()))
-            nameless = pieces.where(is_nameless).distinct().subtract(held.where(is_nameless))
-            self.add_pieces(union_all([pieces.join(new_files, FILE, "left_semi"), nameless]), feeds.exclusions)
-
-    def add_pieces(self, arrivals: DataFrame, exclusions: DataFrame) -> None:
-        """Take in rows from ``as_pieces``. Repeats of rows that the store holds change no customer or detail."""
+        """Take in the data files that the ledger lacks, or that were rewritten since. No other file is opened.
+
+        The names of deliveries play no part, as single rows come late under a name that is known. The paths that
+        are compared here are those of the listing that Spark holds for any scan of the table.
+        """
+        pieces, ledger, unread = as_pieces(feeds), self._ledger.read(), []
+        for feed, rows in feeds.raw_tables().items():
+            is_own = F.col("feed") == feed
+            times = ledger.where(is_own).groupBy("data_file").agg(F.unix_micros(F.max("data_file_time")))
+            own = pieces.where(is_own)
+            if known := dict(times.collect()):
+                fresh = {re.sub(_SCHEME, "/", path) for path in rows.inputFiles()} - known.keys()
+                is_fresh = F.array_contains(F.split(F.lit("\n".join(fresh)), "\n"), F.col("data_file"))
+                own = own.where(is_fresh | (F.unix_micros("data_file_time") > max(known.values())))
+            unread.append(own)
+        self.add_pieces(union_all(unread), feeds.exclusions)
+
+    def add_pieces(self, arrivals: DataFrame, exclusions: DataFrame, batch_id: int | None = None) -> None:
+        """Take in rows from ``as_pieces``, unless they are a stream's batch that has been taken in before.
+
+        Repeats of rows that the store holds change no customer or detail.
+        """
         before = self.version()
+        last_id, last_batch = self._ledger.read().agg(F.max("last_customer_id"), F.max("batch_id")).first()
+        if batch_id is not None and batch_id == last_batch:
+            return
         new = self._pieces.write(before + 1, arrivals)
         if new.isEmpty():
             return
         with scratch_scope():
             moves = _fresh_details(new, exclusions) if before < 0 else self._rematch(before, new, exclusions)
-            last_id = self._apply(before, materialise(moves))
-        files = new.select(*FILE).distinct()
-        self._ledger.write(before + 1, files.withColumn("last_customer_id", F.lit(last_id).cast("bigint")))
+            last_id = self._apply(before, materialise(moves), last_id or 0)
+        marks = {"last_customer_id": F.lit(last_id).cast("bigint"), "batch_id": F.lit(batch_id).cast("bigint")}
+        self._ledger.write(before + 1, new.select(*FILE).distinct().withColumns(marks))
 
     def _rematch(self, before: int, new: DataFrame, exclusions: DataFrame) -> DataFrame:
         """For the units with a ``new`` piece: their details from now on (``change`` 1) and until now (-1)."""
-        touched = materialise(_with_unit(new).select(*UNIT, "file_date").distinct())
-        # Parquet statistics let this filter skip what was stored for other days.
+        touched = as_table(_with_unit(new).select(*UNIT).distinct())
         same_days = F.isnull("file_date") | is_among(distinct_dates(touched, "file_date"), "file_date")
-        held = lookup(_with_unit(self._pieces.read(before).where(same_days)), touched, UNIT, "left_semi")
-        stale = lookup(self._details.read(before).where(same_days), touched, UNIT, "left_semi")
-        fresh = _fresh_details(union_all([new, materialise(held)]), exclusions)
-        return union_all([fresh, stale.select(*UNIT, *IDENTITY, F.lit(-1).alias("change"))])
 
-    def _apply(self, before: int, moves: DataFrame) -> int:
+        def of_touched(rows: DataFrame) -> DataFrame:
+            return lookup(rows.where(same_days), touched, UNIT, "left_semi")
+
+        held = materialise(of_touched(_with_unit(self._pieces.read(before))))
+        stale = self._details.read(before, of_touched).select(*UNIT, *IDENTITY, F.lit(-1).alias("change"))
+        return union_all([_fresh_details(union_all([new, held]), exclusions), stale])
+
+    def _apply(self, before: int, moves: DataFrame, last_id: int) -> int:
         """Write the next version of customers and details, and return the greatest id ever given."""
-        balance = moves.groupBy(*IDENTITY).agg(F.sum("change").alias("change"))
-        affected = materialise(
-            lookup(balance, self._customers.read(before), BY_IDENTITY).select(
-                "customer_id", *IDENTITY, (F.zeroifnull("detail_rows") + F.col("change")).alias("detail_rows")
-            )
-        )
-        (last_id,) = self._ledger.read(before).agg(F.zeroifnull(F.max("last_customer_id"))).first()
+        balance = as_table(moves.groupBy(*IDENTITY, hash_bucket(*IDENTITY)).agg(F.sum("change").alias("change")))
+        nearby = in_buckets_of(balance)
+        known = self._customers.read(before, lambda rows: lookup(rows.where(nearby), balance, CUSTOMER, "left_semi"))
+        total = F.zeroifnull("detail_rows") + F.col("change")
+        affected = materialise(lookup(balance, known, CUSTOMER).withColumn("detail_rows", total).drop("change"))
         unnumbered = affected.where("customer_id IS NULL").drop("customer_id")
         newcomers = number_rows_as_laid_out(unnumbered, "customer_id", last_id + 1)
         customers = union_all([affected.where("customer_id IS NOT NULL"), newcomers])

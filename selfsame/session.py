@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark reports average block sizes, which would hide hot keys.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A checkpoint that is made outside a scratch scope goes when its DataFrame does.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One pass of a loop, or one batch of a stream, compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

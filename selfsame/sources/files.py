@@ -15,6 +15,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def has_loose_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a data file, or a folder that has one outside its partitions."""
+    file_system, hadoop_path = locate(spark, path)
+    if not file_system.exists(hadoop_path):
+        return False
+    files = file_system.listFiles(hadoop_path, False)
+    while files.hasNext():
+        if not files.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written itself in this run."""
+    file_system, folder = locate(spark, path)
+    file_system.delete(folder, True)
+
+
 def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """Sorted names of the folders in ``path`` that Spark has finished writing."""
     file_system, markers = locate(spark, f"{path}/*/_SUCCESS")

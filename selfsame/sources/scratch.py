@@ -12,7 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from selfsame.sources.files import checkpoint_path, locate
+from selfsame.sources.files import checkpoint_path, remove_own_folder
 
 # The folders that were written in the innermost scratch_scope, if one is open.
 _written: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("written", default=None)
@@ -23,7 +23,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="selfsame-"))
     return (configured or context.getCheckpointDir()).rstrip("/")
@@ -70,5 +70,4 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _written.reset(token)
         for spark, path in written:
-            file_system, folder = locate(spark, path)
-            file_system.delete(folder, True)
+            remove_own_folder(spark, path)

@@ -2,11 +2,11 @@
 
 Each update is one new folder that holds only the keys it changes, so its cost does not depend on the size of
 the table. It counts once Spark has finished it: a stop leaves the table as it was, and a replay writes the
-same folder again. Earlier versions stay readable; how long to keep them is up to the table's owner.
+same folder again.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from selfsame.operators.relational import lookup, union_all
-from selfsame.sources.files import finished_folders
+from selfsame.sources.files import finished_folders, remove_own_folder
 from selfsame.sources.scratch import materialise, scratch_scope
 from selfsame.sources.warehouse import Folder
 
@@ -39,6 +39,10 @@ class VersionedTable:
         key: The key columns, null equalling null. Without any, versions only add rows.
         merge_every: So many parts of one level become one of the next, as in a counter. Readers then open few
             folders, and a row is rewritten only a few times, however long the table lives.
+        cluster: A column by which each version is sorted, so that a filter on it skips most of what is stored. In
+            a table with a key it has to be part of that.
+        keep_history: Whether earlier versions stay readable. If not, this object removes each folder that it wrote
+            itself as soon as neither a reader nor a replay needs it, so a running stream keeps few.
     """
 
     folder: Folder
@@ -46,6 +50,9 @@ class VersionedTable:
     schema: str
     key: Sequence[str] = ()
     merge_every: int = 30
+    cluster: str | None = None
+    keep_history: bool = True
+    _own_parts: set[_Part] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         if self.merge_every < 2:
@@ -59,12 +66,15 @@ class VersionedTable:
         """The number of the last finished version, or -1 if there is none."""
         return max((part.version for part in self._parts_as_of(None)), default=-1)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of ``version``, by default the latest."""
+    def read(self, version: int | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows as of ``version``, by default the latest.
+
+        ``only`` picks rows by their key columns. It comes first, so only their versions have to be resolved.
+        """
         parts = self._parts_as_of(version)
-        rows = self._load(parts)
+        rows = only(self._load(parts))
         if len(parts) > 1:
-            rows = self._without_outdated(rows, self._load(parts[1:]))
+            rows = self._without_outdated(rows, only(self._load(parts[1:])))
         return rows.where("NOT _removed").drop(*_STAMPS)
 
     def write(self, version: int, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
@@ -86,8 +96,15 @@ class VersionedTable:
             if absorbed := [part for part in earlier if part.level < level]:
                 content = union_all([self._load(absorbed), materialise(content)])
                 content = self._without_outdated(content, content)
+            if self.cluster:
+                content = content.hint("rebalance", self.cluster).sortWithinPartitions(self.cluster)
             writer = content.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet(f"{self.path}/{written}")
+        self._own_parts.add(written)
+        if not self.keep_history:
+            for spent in self._own_parts - {*earlier, written}:
+                remove_own_folder(self.folder.spark, f"{self.path}/{spent}")
+                self._own_parts.remove(spent)
         return self._load([written]).where(f"_version = {version} AND NOT _removed").drop(*_STAMPS)
 
     def _parts_as_of(self, version: int | None) -> list[_Part]:

@@ -53,13 +53,17 @@ def stream_customer_register(
     """Keep a customer store current from all three feeds, and return its customers.
 
     A late piece moves its record's details to another customer, and a customer without details is removed.
-    Ids stay as they are and are never used again.
+    Ids stay as they are and are never used again. A batch that is replayed writes nothing.
     """
     folder = open_folder(spark, target)
     store = CustomerStore(folder)
     exclusions = read_table(spark, source, EMAIL_EXCLUSIONS)
     feeds = Feeds(*(read_stream(spark, source, table, pace) for table in RAW_TABLES), exclusions)
-    for_each_batch(as_pieces(feeds), lambda pieces, _: store.add_pieces(pieces, exclusions), folder, "customers", pace)
+
+    def update(pieces: DataFrame, batch_id: int) -> None:
+        store.add_pieces(pieces, exclusions, batch_id)
+
+    for_each_batch(as_pieces(feeds), update, folder, "customers", pace)
     return store.customers()
 
 
@@ -76,5 +80,6 @@ def stream_current_address(
             F.max("seen_at").alias("last_seen"),
         )
     )
-    table = VersionedTable(open_folder(spark, target), "current_addresses", ADDRESSES_SCHEMA, ["user_id"])
+    folder = open_folder(spark, target)
+    table = VersionedTable(folder, "current_addresses", ADDRESSES_SCHEMA, ["user_id"], keep_history=False)
     return upsert_into_table(latest.select("user_id", "address.*", "first_seen", "last_seen"), table, pace)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from selfsame.functions.emails import has_at_sign, is_missing_email
 from selfsame.functions.logic import has_lineage
 from selfsame.functions.times import over_hours_apart, period_start
+from selfsame.operators.layout import hash_bucket, in_buckets_of
 from selfsame.operators.relational import merge_repeats
 from selfsame.operators.standardise import SAME_EMAIL, flag_listed, usable_emails
 from selfsame.sources.schemas import EMAIL_EXCLUSIONS, RAW_CONTACT
@@ -16,7 +17,7 @@ from selfsame.streaming.runner import CATCH_UP, Pace, for_each_batch, read_strea
 QUALITY_SCHEMA = """
     dl_file_prefix string, hour_start timestamp, row_count bigint, missing_count bigint, excluded_count bigint,
     no_domain_count bigint, usable_count bigint"""
-SLOTS_SCHEMA = "email string, slot timestamp, first_event timestamp, last_event timestamp, events bigint"
+SLOTS_SCHEMA = "bucket int, email string, slot timestamp, first_event timestamp, last_event timestamp, events bigint"
 BURSTS_SCHEMA = "email string, burst_start timestamp, burst_end timestamp, record_count bigint"
 
 
@@ -41,7 +42,8 @@ def stream_feed_quality(
             *(F.count_if(F.col("verdict") == name).alias(f"{name}_count") for name in verdicts),
         )
     )
-    table = VersionedTable(open_folder(spark, target), "feed_quality", QUALITY_SCHEMA, ["dl_file_prefix", "hour_start"])
+    key = ["dl_file_prefix", "hour_start"]
+    table = VersionedTable(open_folder(spark, target), "feed_quality", QUALITY_SCHEMA, key, keep_history=False)
     return upsert_into_table(counts, table, pace)
 
 
@@ -57,17 +59,20 @@ def stream_shared_email_bursts(
 
     Events are summed up in slots as long as the gap, within which they always belong to one burst. Bursts are
     then chained from an email's slots, of which there are a few per day however hot the email is. Unlike with
-    a session window, no event is too late, and none has to meet all the others of its email in one task.
+    a session window, no event is too late, and none has to meet all the others of its email in one task. A batch reads
+    only the hash buckets of the emails that it changed.
     """
     folder = open_folder(spark, target)
-    slots = VersionedTable(folder, "email_slots", SLOTS_SCHEMA, ["email", "slot"])
-    bursts = VersionedTable(folder, "email_bursts", BURSTS_SCHEMA, ["email"])
+    key = ["bucket", "email", "slot"]
+    slots = VersionedTable(folder, "email_slots", SLOTS_SCHEMA, key, cluster="bucket", keep_history=False)
+    bursts = VersionedTable(folder, "email_bursts", BURSTS_SCHEMA, ["email"], keep_history=False)
 
     def update(changed_slots: DataFrame, batch_id: int) -> None:
-        changed_emails = slots.write(batch_id, changed_slots).select("email")
+        changed = slots.write(batch_id, changed_slots.select("*", hash_bucket("email")))
+        nearby = in_buckets_of(changed)
+        affected = slots.read(batch_id, lambda rows: rows.where(nearby).join(changed, "email", "left_semi"))
         # An email's bursts only grow or join, so one that has had a burst always has rows to replace it.
-        chained = _chain_slots(slots.read(batch_id).join(changed_emails, "email", "left_semi"), gap_hours)
-        bursts.write(batch_id, chained.where(F.col("record_count") >= min_records))
+        bursts.write(batch_id, _chain_slots(affected, gap_hours).where(F.col("record_count") >= min_records))
 
     contacts = read_stream(spark, source, RAW_CONTACT, pace).where(has_lineage())
     events = usable_emails(contacts, read_table(spark, source, EMAIL_EXCLUSIONS)).select(*SAME_EMAIL)

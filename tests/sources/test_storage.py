@@ -66,6 +66,15 @@ def test_merging_keeps_few_folders_in_use_and_deletions_in_force(spark, target):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_without_history_the_folders_stay_few_and_only_those_of_this_writer_are_removed(spark, target):
+    VersionedTable(target, "ids", "id bigint", ["id"]).write(0, spark.range(1))
+    table = VersionedTable(target, "ids", "id bigint", ["id"], merge_every=2, keep_history=False)
+    for version in (1, 2, 3, 3, 4, 5, 6, 7, 7, 8):
+        table.write(version, spark.range(version, version + 1))
+    assert listed(table.read()) == [(number,) for number in range(9)]
+    assert sorted(int(folder.name[:12]) for folder in Path(table.path).iterdir()) == [0, 7, 8]
+
+
 def test_a_failed_or_replayed_version_doubles_nothing(spark, target):
     table = VersionedTable(target, "log", "id bigint")
     table.write(0, spark.range(1))
@@ -90,7 +99,8 @@ def test_a_scope_removes_its_own_files_from_the_shared_folder_and_no_others(spar
     assert kept.count() == 3
 
 
-def test_a_cluster_has_to_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_has_to_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))

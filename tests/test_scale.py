@@ -3,27 +3,25 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
-from pyspark.sql.classic.dataframe import DataFrame
 
 from selfsame.jobs import JOBS
 from selfsame.model import LINEAGE
 from selfsame.operators.reconcile import reconcile_feeds
-from selfsame.operators.relational import merge_repeats, with_group_size
+from selfsame.operators.relational import lookup_where, merge_repeats, with_group_size
 from selfsame.operators.resolve import link_details, number_customers
 from selfsame.plans.matching.groups import name_group_sizes
 from selfsame.plans.matching.stages import reconciled_records
+from selfsame.plans.publishing.incremental import CustomerStore
 from selfsame.session import temporary_settings
 from selfsame.sources.feeds import read_feeds
 from selfsame.sources.schemas import RAW_CONTACT
 from selfsame.sources.scratch import materialise
+from selfsame.sources.versioned import VersionedTable
 from selfsame.streaming.runner import CATCH_UP, read_stream
-from tests.support import plan_of
+from tests.support import assert_scalable, plan_of
 from tests.tables import contact, people
 
-UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Window .*\n.*\n.*SinglePartition")
-
 # Jobs that report on a fixed list of rules or fields, with or without input.
 ROWS_WITHOUT_INPUT = {"match_rule_evaluation": 21, "unsupervised_match_weights": 6}
 
@@ -38,25 +36,6 @@ AS_IF_LARGE = {
 }
 
 
-@pytest.fixture
-def stored_plans(monkeypatch):
-    """The plans of everything that is checkpointed or written during the test."""
-    plans = []
-    checkpoint, write = DataFrame.checkpoint, DataFrameWriter.parquet
-
-    def recording_checkpoint(rows):
-        plans.append(plan_of(rows))
-        return checkpoint(rows)
-
-    def recording_write(writer, path):
-        plans.append(plan_of(writer._df))
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrame, "checkpoint", recording_checkpoint)
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
-    return plans
-
-
 @pytest.fixture
 def as_if_large(spark):
     with temporary_settings(spark, AS_IF_LARGE):
@@ -68,10 +47,17 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def shuffled_bytes(spark):
+    """What all tasks of the session have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_takes_empty_tables_and_plans_no_unscalable_step(spark, landing, stored_plans, name):
+def test_job_takes_empty_tables_and_plans_no_unscalable_step(spark, landing, scalable_plans, name):
     result = JOBS[name](spark, landing.path)
-    assert not [plan for plan in (*stored_plans, plan_of(result)) if UNSCALABLE.search(plan)]
+    assert_scalable(result)
     assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
@@ -123,3 +109,33 @@ def test_the_details_of_a_hot_customer_are_spread_over_tasks(spark, landing, as_
 def test_the_members_of_a_hot_group_are_spread_over_tasks(spark, as_if_large):
     rows = spark.range(0, 20_000, numPartitions=8).selectExpr("id", "if(id % 10 = 0, id, -1) AS key")
     assert largest_task_share(with_group_size(rows, ["key"], "size")) < 0.25
+
+
+def test_rows_that_cannot_match_are_not_shuffled(spark, as_if_large):
+    rows = spark.range(100_000).selectExpr("xxhash64(id) AS noise", "if(id < 3, id, NULL) AS id")
+    before = shuffled_bytes(spark)
+    joined = materialise(lookup_where(rows, F.isnotnull("id"), spark.range(2).withColumn("found", F.lit(1)), ["id"]))
+    assert shuffled_bytes(spark) - before < 10_000
+    assert joined.selectExpr("count(*)", "count(found)").first() == (100_000, 2)
+
+
+def test_a_store_splits_a_hot_identity_and_a_small_update_shuffles_little(spark, landing, target, monkeypatch):
+    def measuring_write(table, version, rows, write=VersionedTable.write, **others):
+        if table.name == "details":
+            shares.append(largest_task_share(rows))
+        return write(table, version, rows, **others)
+
+    emails = [f"{line}@mail.example" if line % 3 else "nobody@till.example" for line in range(30_000)]
+    source = landing.land(raw_contact=[contact(line, email) for line, email in enumerate(emails)])
+    store, shares = CustomerStore(target), []
+    skewed = {**AS_IF_LARGE, "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    with monkeypatch.context() as patch, temporary_settings(spark, skewed):
+        patch.setattr(VersionedTable, "write", measuring_write)
+        store.add_new_files(read_feeds(spark, source))
+    assert shares[0] < 0.25
+
+    before = shuffled_bytes(spark)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        store.add_new_files(read_feeds(spark, landing.land(**people("ann"))))
+    assert shuffled_bytes(spark) - before < 20_000
+    assert store.customers().where("std_fname = 'ANN'").count() == 2

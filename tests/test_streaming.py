@@ -7,12 +7,14 @@ import pytest
 
 from selfsame.jobs import STREAMS
 from selfsame.model import IDENTITY, LINEAGE, STD_EMAIL
+from selfsame.plans.publishing.incremental import CustomerStore
 from selfsame.sources.schemas import EMAIL_EXCLUSIONS, RAW_TABLES
-from selfsame.streaming.matching import stream_customer_register
-from selfsame.streaming.monitoring import stream_shared_email_bursts
+from selfsame.sources.versioned import VersionedTable
+from selfsame.streaming.matching import stream_current_address, stream_customer_register, stream_name_address_match
+from selfsame.streaming.monitoring import stream_feed_quality, stream_shared_email_bursts
 from selfsame.streaming.runner import Pace
 from tests.awkward import awkward_tables
-from tests.support import assert_as_stated, listed, mapped
+from tests.support import assert_as_stated, listed, mapped, plan_of
 from tests.tables import account, at, contact, location
 
 # The streams without a statement of their own: the batch result that they reach, and the columns to compare.
@@ -60,3 +62,41 @@ def test_a_late_event_joins_two_bursts(spark, landing, target):
 
     assert bursts_after([14, 15, 16], [0, 1, 2]) == [(0, 2, 3), (14, 16, 3)]
     assert bursts_after([8, 23]) == [(0, 16, 7)]
+
+
+def test_a_replayed_batch_writes_no_version_of_the_register(spark, landing, target):
+    stream_customer_register(spark, landing.land(raw_contact=[contact(1)]), target.name)
+    forget_last_commit(target)
+    stream_customer_register(spark, landing.path, target.name)
+    assert CustomerStore(target).version() == 0
+    assert len(list(Path(target.name, "pieces").iterdir())) == 1
+
+
+def test_a_batch_reads_only_the_bucket_of_its_changed_email(spark, landing, target, monkeypatch):
+    def recording_read(table, *args, read=VersionedTable.read):
+        scans.extend(line for line in plan_of(read(table, *args)).splitlines() if "FileScan" in line)
+        return read(table, *args)
+
+    landing.land(raw_contact=[contact(1, f"{number}@mail.example") for number in range(50)])
+    stream_shared_email_bursts(spark, landing.path, target.name)
+    scans = []
+    monkeypatch.setattr(VersionedTable, "read", recording_read)
+    stream_shared_email_bursts(spark, landing.land(raw_contact=[contact(2, "7@mail.example")]), target.name)
+    of_slots = [scan for scan in scans if "slot#" in scan]
+    assert of_slots and all("EqualTo(bucket," in scan for scan in of_slots)
+
+
+def test_a_late_address_finds_its_name_but_does_not_become_current(spark, landing, target):
+    january, february = ({"user_id": 1, "dl_file_timestamp": at(month, 1)} for month in (1, 2))
+    landing.land(raw_account=[account(1, **january)], raw_location=[location(1, side, **february) for side in "CB"])
+    source, one_by_one = landing.land(raw_location=[location(1, "A", **january)]), Pace(files_per_batch=2)
+    assert listed(stream_current_address(spark, source, None, one_by_one)) == [(1, "AB1 2CD", "B", at(1, 1), at(2, 1))]
+    assert listed(stream_name_address_match(spark, source, None, one_by_one), "std_addr_lines") == [("A",)]
+
+
+def test_an_email_adds_to_the_first_count_that_applies(spark, landing):
+    source = landing.land(
+        raw_contact=[contact(1, email) for email in ("NULL", "none", "ann", "a@x", "a@x")],
+        email_exclusions=[{"email_address": entry} for entry in ("null", "none", "None")],
+    )
+    assert listed(stream_feed_quality(spark, source)) == [("WEB", at(1, 10), 5, 1, 1, 1, 2)]
