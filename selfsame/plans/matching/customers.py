@@ -1,6 +1,6 @@
 """Customers: one for each distinct identity, exact or by the sound of the name."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +30,19 @@ class Resolution(NamedTuple):
 
 
 @scratch_scope()
-def stage_resolution(reconciled: DataFrame, staging: Warehouse, keep: Sequence[str] = ()) -> Resolution:
-    """Resolve reconciled rows, overwrite both staging tables, and return those. ``keep`` adds detail columns."""
+def stage_resolution(
+    reconciled: DataFrame,
+    staging: Warehouse,
+    keep: Sequence[str] = (),
+    screen: Callable[[DataFrame], DataFrame] = lambda details: details,
+) -> Resolution:
+    """Resolve reconciled rows, overwrite both staging tables, and return those.
+
+    ``keep`` adds detail columns, and ``screen`` can withhold details.
+    """
     reconciled = materialise(reconciled)
     customers = staging.overwrite(STAGED_CUSTOMERS, number_customers(reconciled))
-    details = staging.overwrite(STAGED_DETAILS, link_details(reconciled, customers, keep))
+    details = staging.overwrite(STAGED_DETAILS, screen(link_details(reconciled, customers, keep)))
     return Resolution(customers, details)
 
 

@@ -1,17 +1,24 @@
 """The daily run: resolve the feeds into customers, stage the results and publish them under the run's date."""
 
+import json
 import logging
 import time
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
+from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from selfsame.model import NO_REPAIRS, Repairs, Run
+from selfsame.operators.dates import is_among
 from selfsame.operators.reconcile import reconcile_feeds
 from selfsame.plans.matching.customers import STAGED_CUSTOMERS, STAGED_DETAILS, stage_resolution
-from selfsame.plans.publishing.tables import MAX_DETAIL_FILES, write_customers, write_details
+from selfsame.plans.publishing.erasure import ErasureList
+from selfsame.plans.publishing.tables import MAX_DETAIL_FILES, PUBLISHED_TABLES, write_customers, write_details
 from selfsame.sources.feeds import Feeds
+from selfsame.sources.schemas import PUBLISHED_DETAILS
 from selfsame.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -19,7 +26,9 @@ log = logging.getLogger(__name__)
 STEPS = ("stage", "publish_details", "publish_customers")
 
 RUN_LOG = "run_log"
-RUN_LOG_SCHEMA = "entry_no bigint, run string, steps_done int, logged_at timestamp"
+RUN_LOG_SCHEMA = """
+    entry_no bigint, job_id bigint, run_id bigint, run_time string, repairs string, erasures bigint, steps_done bigint,
+    logged_at timestamp"""
 
 
 @dataclass(frozen=True)
@@ -28,7 +37,9 @@ class DailyRun:
 
     A log beside the staging tables says which run they belong to and how far it got. A restart publishes what
     was staged instead of resolving again, so both published tables get the same ids even if more files have
-    landed in between. Starting a finished run again redoes it, and replaces only its own date. One run at a
+    landed in between. It is recognised by job and run id, and keeps the logged time and repairs, so it may come on
+    a later day. Another run first completes one that it finds half published. Starting a finished run again redoes
+    it, and replaces only its own date. People who have been erased are neither staged nor published. One run at a
     time may use a staging area.
     """
 
@@ -41,29 +52,32 @@ class DailyRun:
 
     def execute(self, stop_after: str = STEPS[-1]) -> None:
         """Do the steps that are still open, up to and including ``stop_after``."""
-        last_step = STEPS.index(stop_after)
-        latest = self._latest_log_entry()
+        self.published.require_dated(*PUBLISHED_TABLES)
+        latest, erasures = self._latest_log_entry(), ErasureList(self.published).size()
         entry_no = latest.entry_no if latest else 0
-        steps_done = 0
         if latest and latest.steps_done < len(STEPS):
-            if latest.run == self._label:
-                steps_done = latest.steps_done
-                log.info("resuming %s at %s", self._label, STEPS[steps_done])
+            run = Run(latest.job_id, latest.run_id, datetime.fromisoformat(latest.run_time))
+            stopped = replace(self, run=run, repairs=Repairs(**json.loads(latest.repairs)))
+            # What was staged before an erasure would bring the erased people back.
+            steps_done = latest.steps_done if latest.erasures == erasures else 0
+            if (run.job_id, run.run_id) == (self.run.job_id, self.run.run_id):
+                log.info("resuming %s at %s", stopped._label, STEPS[steps_done])
+                stopped._do_steps(steps_done, stop_after, entry_no, erasures)
+                return
+            if stopped._has_published_details():
+                log.warning("completing the half published %s first", stopped._label)
+                entry_no = stopped._do_steps(steps_done, STEPS[-1], entry_no, erasures)
             else:
                 # Logged before anything is overwritten, so that the other run cannot resume from a mixture.
-                log.warning("%s takes over the staging tables of the unfinished %s", self._label, latest.run)
+                log.warning("%s takes over the staging tables of the unpublished %s", self._label, stopped._label)
                 entry_no += 1
-                self._write_log_entry(entry_no, steps_done)
-
-        for step in STEPS[steps_done : last_step + 1]:
-            started = time.monotonic()
-            getattr(self, step)()
-            entry_no, steps_done = entry_no + 1, steps_done + 1
-            self._write_log_entry(entry_no, steps_done)
-            log.info("%s: %s took %.1f s", self._label, step, time.monotonic() - started)
+                self._write_log_entry(entry_no, 0, erasures)
+        self._do_steps(0, stop_after, entry_no, erasures)
 
     def stage(self) -> None:
-        stage_resolution(reconcile_feeds(self.feeds, self.repairs), self.staging)
+        reconciled, erased = reconcile_feeds(self.feeds, self.repairs), ErasureList(self.published)
+        screen = partial(erased.screen_emails, email="orig_email_id")
+        stage_resolution(erased.screen_identities(reconciled), self.staging, screen=screen)
 
     def publish_details(self) -> None:
         write_details(self.published, self.staging.read(STAGED_DETAILS), self.run, self.max_detail_files)
@@ -80,9 +94,33 @@ class DailyRun:
             return None
         return self.staging.read(RUN_LOG, RUN_LOG_SCHEMA).orderBy(F.desc("entry_no")).first()
 
-    def _write_log_entry(self, entry_no: int, steps_done: int) -> None:
-        entry = self.staging.spark.sql(
-            "SELECT bigint(:entry_no) AS entry_no, :run AS run, :steps AS steps_done, now() AS logged_at",
-            args={"entry_no": entry_no, "run": self._label, "steps": steps_done},
-        )
-        self.staging.append(RUN_LOG, entry)
+    def _do_steps(self, steps_done: int, stop_after: str, entry_no: int, erasures: int) -> int:
+        """Log each step after ``entry_no`` as it is done, and return the number of the last entry."""
+        for step in STEPS[steps_done : STEPS.index(stop_after) + 1]:
+            started = time.monotonic()
+            getattr(self, step)()
+            entry_no, steps_done = entry_no + 1, steps_done + 1
+            self._write_log_entry(entry_no, steps_done, erasures)
+            log.info("%s: %s took %.1f s", self._label, step, time.monotonic() - started)
+        return entry_no
+
+    def _has_published_details(self) -> bool:
+        """Asks the table itself, as a run may have stopped between a publish and its log entry."""
+        if not self.published.exists(PUBLISHED_DETAILS):
+            return False
+        is_own = (F.col("job_id") == self.run.job_id) & (F.col("job_run_id") == self.run.run_id)
+        return not self.published.read(PUBLISHED_DETAILS).where(is_among([self.run.record_date]) & is_own).isEmpty()
+
+    def _write_log_entry(self, entry_no: int, steps_done: int, erasures: int) -> None:
+        values = {
+            "entry_no": entry_no,
+            "job_id": self.run.job_id,
+            "run_id": self.run.run_id,
+            "run_time": self.run.time.isoformat(),
+            "repairs": json.dumps(asdict(self.repairs)),
+            "erasures": erasures,
+            "steps_done": steps_done,
+            "logged_at": datetime.now(timezone.utc),
+        }
+        entry = self.staging.spark.sql(f"SELECT {', '.join(f':{name} AS {name}' for name in values)}", args=values)
+        self.staging.append(RUN_LOG, entry.to(StructType.fromDDL(RUN_LOG_SCHEMA)))

@@ -12,6 +12,7 @@ from selfsame.model import PUBLISHED_KEY
 from selfsame.operators.dates import distinct_dates, is_among
 from selfsame.operators.relational import lookup
 from selfsame.operators.standardise import listed_emails
+from selfsame.plans.publishing.tables import PUBLISHED_TABLES, rewrite_dates
 from selfsame.sources.schemas import PUBLISHED_CUSTOMERS, PUBLISHED_DETAILS
 from selfsame.sources.scratch import as_table
 from selfsame.sources.warehouse import Warehouse
@@ -24,6 +25,7 @@ def purge_listed_emails(published: Warehouse, exclusions: DataFrame) -> DataFram
     Only dates with a hit are rewritten. Details go first: until the customers are rewritten too they still
     show who is hit, so a purge that was stopped is finished by running it again.
     """
+    published.require_dated(*PUBLISHED_TABLES)
     hits = as_table(
         published.read(PUBLISHED_CUSTOMERS)
         .where(is_present("std_email_id"))
@@ -45,7 +47,4 @@ def _rewrite(
         .withColumn(email, F.when(F.isnull("is_deleted"), F.col(email)).otherwise(F.lit(replacement)))
         .drop("is_deleted")
     )
-    emptied = set(dates).difference(distinct_dates(remaining))
-    published.replace_dates(table, remaining)
-    for record_date in emptied:
-        published.clear_date(table, record_date)
+    rewrite_dates(published, table, dates, remaining)

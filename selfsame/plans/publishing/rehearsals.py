@@ -15,12 +15,20 @@ from selfsame.operators.reconcile import reconcile_feeds
 from selfsame.operators.relational import count_by
 from selfsame.plans.matching.customers import match_details, unique_customers
 from selfsame.plans.publishing.daily import DailyRun
+from selfsame.plans.publishing.erasure import erase_customers
 from selfsame.plans.publishing.incremental import CustomerStore
 from selfsame.plans.publishing.purge import purge_listed_emails
 from selfsame.plans.publishing.register import merge_into_register
 from selfsame.plans.publishing.tables import write_customers, write_details
-from selfsame.sources.feeds import read_feeds
-from selfsame.sources.schemas import EMAIL_EXCLUSIONS, LANDED_FILES, PUBLISHED_CUSTOMERS, PUBLISHED_DETAILS
+from selfsame.sources.feeds import Feeds, read_feeds
+from selfsame.sources.schemas import (
+    EMAIL_EXCLUSIONS,
+    ERASURE_REQUESTS,
+    LANDED_FILES,
+    PUBLISHED_CUSTOMERS,
+    PUBLISHED_DETAILS,
+    RAW_TABLES,
+)
 from selfsame.sources.warehouse import Folder, open_folder, read_table
 
 EXAMPLE_RUN = Run(job_id=41, run_id=9001, time=datetime(2024, 5, 15, 2, tzinfo=timezone.utc))
@@ -91,11 +99,18 @@ def incremental_file_update(spark: SparkSession, source: str, cutoff: datetime =
     Returns the stored customers with their number of details before and after the update.
     """
     feeds = read_feeds(spark, source)
-    early_files = read_table(spark, source, LANDED_FILES).where(F.col("landed_at") < cutoff)
-    store = CustomerStore(_sandbox(spark, source))
-    store.add_new_files(feeds.map_raw(lambda rows: rows.join(early_files, "dl_filename", "left_semi")))
+    early_files = read_table(spark, source, LANDED_FILES).where(F.col("landed_at") < cutoff).select("dl_filename")
+    tables = _sandbox(spark, source)
+    store = CustomerStore(tables)
+
+    def land_and_update(how: str) -> None:
+        for table, rows in feeds.raw_tables().items():
+            tables.append(table, rows.join(early_files, "dl_filename", how))
+        store.add_new_files(Feeds(*map(tables.read, RAW_TABLES), feeds.exclusions))
+
+    land_and_update("left_semi")
     before = store.customers().select("customer_id", F.col("detail_rows").alias("rows_before"))
-    store.add_new_files(feeds)
+    land_and_update("left_anti")
     return (
         store.customers()
         .join(before, "customer_id", "left")
@@ -122,6 +137,23 @@ def purge_excluded_emails(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def erase_requested_customers(spark: SparkSession, source: str, run: Run = EXAMPLE_RUN) -> DataFrame:
+    """Erase the people who asked for it, do the next daily run, and return the customers of all dates.
+
+    ``known_id`` is the id of a customer that was published before that run.
+    """
+    tables, feeds = _sandbox(spark, source, PUBLISHED_CUSTOMERS, PUBLISHED_DETAILS), read_feeds(spark, source)
+    erase_customers(tables, feeds, read_table(spark, source, ERASURE_REQUESTS))
+    DailyRun(feeds, tables, tables, run).execute()
+    known_id = F.when(F.col("record_date") != run.record_date, F.col("customer_id")).alias("known_id")
+    return (
+        tables.read(PUBLISHED_CUSTOMERS)
+        .join(count_by(tables.read(PUBLISHED_DETAILS), PUBLISHED_KEY, "detail_rows"), PUBLISHED_KEY, "left")
+        .fillna({"detail_rows": 0})
+        .select(*PUBLISHED_KEY, known_id, *IDENTITY, "detail_rows")
+    )
+
+
 def _sandbox(spark: SparkSession, source: str, *copied_tables: str) -> Folder:
     """A new folder with date-partitioned copies of the named tables."""
     sandbox = open_folder(spark, None)

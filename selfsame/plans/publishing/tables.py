@@ -1,12 +1,17 @@
 """Writing one run's results into the two published tables, which hold a full snapshot per date."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from selfsame.model import PHONES, SENTINELS, Run
+from selfsame.operators.dates import distinct_dates
 from selfsame.sources.schemas import PUBLISHED_CUSTOMERS, PUBLISHED_DETAILS
 from selfsame.sources.warehouse import Warehouse
 
+PUBLISHED_TABLES = (PUBLISHED_DETAILS, PUBLISHED_CUSTOMERS)
 MAX_DETAIL_FILES = 100
 
 
@@ -39,6 +44,14 @@ def write_details(published: Warehouse, staged: DataFrame, run: Run, max_files:
     published.replace_dates(PUBLISHED_DETAILS, rows.coalesce(max_files))
 
 
+def rewrite_dates(published: Warehouse, table: str, dates: Sequence[date], remaining: DataFrame) -> None:
+    """Replace the files of these dates by the ``remaining`` rows, also where none remain."""
+    emptied = set(dates).difference(distinct_dates(remaining))
+    published.replace_dates(table, remaining)
+    for record_date in emptied:
+        published.clear_date(table, record_date)
+
+
 def _without_sentinels(prefix: str) -> list[Column]:
     columns = {f"{prefix}_{field}": sentinel for field, sentinel in SENTINELS.items()}
     return [F.nullif(column, F.lit(sentinel)).alias(column) for column, sentinel in columns.items()]

@@ -8,6 +8,7 @@ LANDED_FILES = "landed_files"
 PUBLISHED_CUSTOMERS = "published_customers"
 PUBLISHED_DETAILS = "published_details"
 REVIEWED_PAIRS = "reviewed_pairs"
+ERASURE_REQUESTS = "erasure_requests"
 
 RAW_TABLES = (RAW_LOCATION, RAW_ACCOUNT, RAW_CONTACT)
 
@@ -39,6 +40,7 @@ SCHEMAS = {
         review_id bigint, left_file_timestamp timestamp, left_file_prefix string, left_line_no bigint,
         right_file_timestamp timestamp, right_file_prefix string, right_line_no bigint, is_match boolean,
         held_out boolean, reviewed_at timestamp""",
+    ERASURE_REQUESTS: "request_id bigint, email_address string, user_id bigint, requested_at timestamp",
 }
 
 

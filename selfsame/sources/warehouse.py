@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from selfsame.session import temporary_settings
-from selfsame.sources.files import path_exists
+from selfsame.sources.files import has_loose_files, path_exists
 from selfsame.sources.schemas import SCHEMAS
 from selfsame.sources.scratch import new_folder
 
@@ -48,10 +48,20 @@ class Warehouse(ABC):
     def clear_date(self, table: str, record_date: date) -> None:
         """Leave one partition without rows."""
 
+    @abstractmethod
+    def _is_flat(self, table: str) -> bool:
+        """Whether the table exists, but does not keep its rows in a partition per ``record_date``."""
+
     @abstractmethod
     def _save(self, table: str, writer: DataFrameWriter) -> None:
         """Direct a prepared writer at the table."""
 
+    def require_dated(self, *tables: str) -> None:
+        """Refuse tables in which replacing one date would hide or destroy the others."""
+        for table in tables:
+            if self._is_flat(table):
+                raise ValueError(f"{table} in {self.name} must be partitioned by record_date; nothing was written")
+
     def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return it as a reader now finds it."""
         self._save(table, rows.write.mode("overwrite"))
@@ -74,6 +84,7 @@ class Folder(Warehouse):
         return self.spark.read.load(self.path(table), format="parquet", schema=schema or SCHEMAS.get(table))
 
     def replace_dates(self, table: str, rows: DataFrame) -> None:
+        self.require_dated(table)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         self._save(table, writer.partitionBy("record_date"))
 
@@ -82,6 +93,9 @@ class Folder(Warehouse):
         if path_exists(self.spark, partition):
             _without_rows(self.spark.read.parquet(partition)).write.mode("overwrite").parquet(partition)
 
+    def _is_flat(self, table: str) -> bool:
+        return has_loose_files(self.spark, self.path(table))
+
     def _save(self, table: str, writer: DataFrameWriter) -> None:
         writer.parquet(self.path(table))
 
@@ -104,6 +118,7 @@ class Database(Warehouse):
         return self.spark.table(self.qualified(table))
 
     def replace_dates(self, table: str, rows: DataFrame) -> None:
+        self.require_dated(table)
         if not self.exists(table):
             self._save(table, rows.limit(0).write.partitionBy("record_date"))
         with temporary_settings(self.spark, DYNAMIC_PARTITIONS):
@@ -116,6 +131,12 @@ class Database(Warehouse):
             nothing=_without_rows(self.read(table).drop("record_date")),
         )
 
+    def _is_flat(self, table: str) -> bool:
+        if not self.exists(table):
+            return False
+        columns = self.spark.catalog.listColumns(self.qualified(table))
+        return not any(column.isPartition and column.name.lower() == "record_date" for column in columns)
+
     def _save(self, table: str, writer: DataFrameWriter) -> None:
         writer.format("parquet").saveAsTable(self.qualified(table))
 

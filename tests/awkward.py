@@ -74,4 +74,8 @@ def awkward_tables(seed: int, rows: int = 150) -> dict[str, list[dict]]:
             | draw(held_out=[False, False, True], reviewed_at=[at(4, 1), at(4, 2)])
             for number in range(1, 40)
         ],
+        "erasure_requests": [
+            {"request_id": -number, "email_address": email, "user_id": random.choice(LOGINS)}
+            for number, email in enumerate(["a@b@c", " 3@MAIL.example", "x@mail.example", "shop@mail.example", None], 1)
+        ],
     }

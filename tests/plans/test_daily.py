@@ -1,17 +1,21 @@
 """Reruns, stops and restarts of the daily run."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from selfsame.model import PUBLISHED_KEY, Run
+from selfsame.model import PUBLISHED_KEY, Repairs, Run
 from selfsame.plans.matching.customers import STAGED_DETAILS
 from selfsame.plans.publishing.daily import DailyRun
+from selfsame.plans.publishing.purge import purge_listed_emails
 from selfsame.plans.publishing.tables import write_details
+from selfsame.plans.quality.published import published_integrity_audit
 from selfsame.sources.feeds import read_feeds
 from selfsame.sources.schemas import PUBLISHED_CUSTOMERS, PUBLISHED_DETAILS
+from selfsame.sources.warehouse import open_warehouse, read_table
 from tests.support import listed
-from tests.tables import Landing, at, people
+from tests.tables import Landing, account, at, customer, location, people
 
 MONDAY = Run(job_id=1, run_id=10, time=at(5, 13, 23, 30))
 TUESDAY = Run(job_id=1, run_id=11, time=at(5, 14, 2))
@@ -59,6 +63,44 @@ def test_a_restart_does_not_trust_tables_that_another_run_began_to_overwrite(lan
     assert published(target) == [(13, 10, "ann", "ANN"), (13, 10, "bo", "BO")]
 
 
+@pytest.mark.parametrize(
+    "next_run, sound_days", [(replace(MONDAY, time=at(5, 14, 0, 10)), [13]), (TUESDAY, [13, 14])], ids=["same", "other"]
+)
+def test_a_half_published_date_is_completed_by_whatever_runs_after_midnight(landing, target, next_run, sound_days):
+    daily(landing.land(**people("bo")), target, MONDAY).execute(stop_after="publish_details")
+    daily(landing.land(**people("ann", first_line=2)), target, next_run).execute()
+    audit = published_integrity_audit(target.spark, target.name).selectExpr("day(record_date)", "is_sound")
+    assert listed(audit) == [(day, True) for day in sound_days]
+
+
+def test_a_restart_keeps_the_logged_repairs(landing, target, monkeypatch):
+    def crash(run):
+        raise ConnectionError
+
+    source = landing.land(raw_location=[location(1)], raw_account=[account(1, middle_names=None)])
+    daily(source, target, MONDAY).execute(stop_after="stage")
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(DailyRun, "stage", crash)
+        replace(daily(source, target, TUESDAY), repairs=Repairs(keep_null_middle=True)).execute()
+    daily(source, target, TUESDAY).execute()
+    assert published(target) == [(14, 11, "Ann", "ANN")]
+
+
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_a_table_without_date_partitions_is_refused_before_anything_is_written(spark, landing, target, in_catalog):
+    if in_catalog:
+        spark.sql("CREATE DATABASE unpartitioned")
+    flat = open_warehouse(spark, "catalog:unpartitioned") if in_catalog else target
+    source = landing.land(**people("bo"), published_customers=[customer(1)])
+    before = listed(flat.overwrite(PUBLISHED_CUSTOMERS, read_table(spark, source, PUBLISHED_CUSTOMERS)))
+    with pytest.raises(ValueError, match="partitioned by record_date"):
+        daily(source, flat, MONDAY).execute()
+    with pytest.raises(ValueError, match="partitioned by record_date"):
+        purge_listed_emails(flat, spark.sql("SELECT 'ann@mail.example' AS email_address"))
+    assert listed(flat.read(PUBLISHED_CUSTOMERS)) == before
+    assert not flat.exists(PUBLISHED_DETAILS) and not flat.exists(STAGED_DETAILS)
+
+
 def test_the_detail_files_of_a_date_are_limited(source, target):
     daily(source, target, MONDAY).execute(stop_after="stage")
     write_details(target, target.read(STAGED_DETAILS).repartition(10), MONDAY, max_files=3)

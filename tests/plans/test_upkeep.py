@@ -1,6 +1,8 @@
 """The jobs that change stored tables: the register, the customer store, the purge and the backfill."""
 
+import os
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -16,7 +18,7 @@ from selfsame.sources.schemas import EMAIL_EXCLUSIONS, PUBLISHED_CUSTOMERS, PUBL
 from selfsame.sources.versioned import VersionedTable
 from selfsame.sources.warehouse import Folder, read_table
 from tests.support import assert_as_stated, listed, mapped
-from tests.tables import account, at, contact, customer, detail, location, people
+from tests.tables import Landing, account, at, contact, customer, detail, location, people
 
 
 def test_register_ids_last_through_retirement_and_return(spark, landing, target):
@@ -70,11 +72,36 @@ def test_a_late_piece_moves_its_record_once_even_after_a_crash(spark, landing, t
         store.add_new_files(read_feeds(spark, landing.path))
         assert (store.version(), customers()) == (1, [(2, "ANN", 1)])
     assert_as_stated(store.details(), landing.path, "reconciled_rows", *LINEAGE, *IDENTITY)
-    assert mapped(store.processed_files(), "feed", "dl_filename") == {
-        "raw_account": "late.csv",
-        "raw_contact": "web.csv",
-        "raw_location": "web.csv",
-    }
+    assert listed(store.processed_files().selectExpr("feed", "dl_filename", "substring_index(data_file, '/', -1)")) == [
+        ("raw_account", "late.csv", "3.parquet"),
+        ("raw_contact", None, "3.parquet"),
+        ("raw_contact", "web.csv", "2.parquet"),
+        ("raw_location", "web.csv", "2.parquet"),
+    ]
+
+
+def test_rows_before_are_those_of_the_files_that_landed_before_the_cutoff(spark, landing):
+    landing.land(**people("ann", "ann", "bo"))
+    source = landing.land(
+        **people("ann", "cy", first_line=4, dl_filename="on_the_dot.csv"),
+        landed_files=[
+            {"dl_filename": "web.csv", "landed_at": at(2, 29, 23, 59)},
+            {"dl_filename": "on_the_dot.csv", "landed_at": at(3, 1)},
+        ],
+    )
+    customers = incremental_file_update(spark, source)
+    assert listed(customers, "std_fname", "rows_before", "detail_rows") == [("ANN", 2, 3), ("BO", 1, 1), ("CY", 0, 1)]
+
+
+def test_a_late_row_under_a_known_filename_is_taken_in_without_opening_the_old_files(spark, target, tmp_path):
+    landing, store = Landing(tmp_path / "landing é 100%"), CustomerStore(target)
+    store.add_new_files(read_feeds(spark, landing.land(**people("ann"))))
+    for file in Path(landing.path).glob("raw_*/2.parquet"):
+        written = file.stat().st_mtime_ns
+        file.write_bytes(b"deliberately corrupted for the test")
+        os.utime(file, ns=(written, written))
+    store.add_new_files(read_feeds(spark, landing.land(**people("bo", first_line=2))))
+    assert listed(store.customers(), "customer_id", "std_fname") == [(1, "ANN"), (2, "BO")]
 
 
 def test_a_stopped_purge_is_finished_by_the_next_and_can_empty_a_date(spark, landing, target, monkeypatch):
