@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime, timezone
 from fractions import Fraction
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 
@@ -20,13 +21,15 @@ from selfsame.operators.reconcile import reconcile_feeds
 from selfsame.plans.matching.stages import register_stage_views
 from selfsame.plans.publishing.backfill import backfill_month_ends
 from selfsame.plans.publishing.daily import STEPS, DailyRun
+from selfsame.plans.publishing.erasure import erase_customers
+from selfsame.plans.publishing.export import pseudonymised_customer_export
 from selfsame.plans.publishing.incremental import CustomerStore
 from selfsame.plans.publishing.purge import purge_listed_emails
 from selfsame.plans.publishing.register import merge_into_register
 from selfsame.plans.publishing.tables import MAX_DETAIL_FILES
 from selfsame.session import build_session
 from selfsame.sources.feeds import read_feeds
-from selfsame.sources.schemas import EMAIL_EXCLUSIONS, PUBLISHED_CUSTOMERS
+from selfsame.sources.schemas import EMAIL_EXCLUSIONS, ERASURE_REQUESTS, PUBLISHED_CUSTOMERS
 from selfsame.sources.scratch import scratch_scope
 from selfsame.sources.warehouse import open_folder, open_warehouse, read_table
 from selfsame.streaming.runner import Pace
@@ -79,6 +82,20 @@ def _purge(args: Namespace) -> None:
     log.info("purged the emails of %d customers", hits.count())
 
 
+def _erase(args: Namespace) -> None:
+    """Remove the people who asked to be forgotten from all published dates, and keep them out of later runs."""
+    spark = build_session()
+    requests = read_table(spark, args.source, ERASURE_REQUESTS)
+    ignored = erase_customers(open_warehouse(spark, args.published), read_feeds(spark, args.source), requests)
+    log.info("ignored %d emails and logins that identify nobody", ignored.count())
+
+
+def _export(args: Namespace) -> None:
+    """Export the published customers with tokens for their emails and areas for their postcodes."""
+    secret = args.secret_file.read_text(encoding="utf-8").strip()
+    pseudonymised_customer_export(build_session(), args.published, args.target, secret, args.min_names)
+
+
 def _backfill(args: Namespace) -> None:
     """Rebuild the customers of past dates from the files that had landed by then."""
     backfill_month_ends(build_session(), args.source, args.target, args.dates)
@@ -155,8 +172,13 @@ def _parser() -> ArgumentParser:
 
     command("update", _update, "source", "target")
     command("purge", _purge, "source", "published")
+    command("erase", _erase, "source", "published")
     command("backfill", _backfill, "source", "target").add_argument("dates", nargs="+", type=date.fromisoformat)
 
+    export = command("export", _export, "published", "target")
+    export.add_argument("--secret-file", type=Path, required=True)
+    export.add_argument("--min-names", type=int, default=10)
+
     stream = command("stream", _stream, "source", "target")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help='such as "5 minutes"')

@@ -5,13 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from selfsame.plans.clusters import families, identity, reviewed
-from selfsame.plans.history import logins, snapshots
+from selfsame.plans.history import cohorts, logins, snapshots
 from selfsame.plans.learning import matcher, names, queue, resolution, rules, weights
 from selfsame.plans.linking import addresses, households, near_duplicates, spellings
 from selfsame.plans.linking import customers as customer_links
 from selfsame.plans.matching import customers, groups, stages
-from selfsame.plans.publishing import backfill, rehearsals
-from selfsame.plans.quality import accuracy, deliveries, exclusions, fields, published, records
+from selfsame.plans.publishing import backfill, export, rehearsals
+from selfsame.plans.quality import accuracy, deliveries, exclusions, fields, published, records, resends
 from selfsame.plans.sketches import estimates
 from selfsame.streaming import matching, monitoring
 
@@ -48,7 +48,9 @@ AREAS: dict[str, list[Job]] = {
         rehearsals.stable_id_upsert,
         rehearsals.incremental_file_update,
         rehearsals.purge_excluded_emails,
+        rehearsals.erase_requested_customers,
         backfill.backfill_month_ends,
+        export.pseudonymised_customer_export,
     ],
     "quality": [
         fields.column_profile,
@@ -57,6 +59,7 @@ AREAS: dict[str, list[Job]] = {
         deliveries.file_load_reconciliation,
         deliveries.missing_line_ranges,
         deliveries.resent_record_conflicts,
+        resends.supersede_resent_records,
         records.quarantine_rejected_rows,
         records.record_coverage,
         records.record_fanout,
@@ -72,6 +75,7 @@ AREAS: dict[str, list[Job]] = {
         snapshots.customer_id_crosswalk,
         logins.user_address_history,
         logins.user_customer_crosswalk,
+        cohorts.customer_cohort_retention,
     ],
     "linking": [
         customer_links.link_to_published_customers,
