@@ -5,7 +5,8 @@ corpus the earliest stays, and the others are cut out of their documents. Only d
 line that every page has costs one row per task.
 
 A passage that was pasted into the middle of a line changes that line's digest. So besides whole lines, each sentence
-is a unit too, together with as many sentences before it as it takes to rule out a coincidence.
+is a unit too, together with as many sentences before it as it takes to rule out a coincidence. And as the first
+sentence of such a passage runs on from the words before it, so are the ends of long sentences.
 """
 
 import re
@@ -27,10 +28,13 @@ from selfsame.operators.relational import lookup
 LINE_END = r"\n"
 PARAGRAPH_END = r"\n\s*\n"
 
-_SENTENCE_END = re.compile(r"[.!?\n](?:(?<=\n)|\s)\s*|[。！？]\s*")
+_SENTENCE_END = re.compile(r"[.!?\n](?:(?<=\n)|[^\w\s]{0,3}\s)\s*|[。！？]\s*")
 _VISIBLE = re.compile(r"\S")
 _SPANS = "array<struct<start: int, end: int, first_doc_id: bigint>>"
 
+# The last so many words of a longer sentence are a unit, as are twice as many, and so on.
+_TAIL_WORDS = 24
+
 
 @dataclass(frozen=True)
 class Units:
@@ -107,14 +111,25 @@ def repeated_units(docs: DataFrame, units: Units = Units(), rank: str | None = N
     )
 
 
+def _normal_form(text: str) -> str:
+    return " ".join(unicodedata.normalize("NFKC", text).casefold().split())
+
+
 def _pieces(text: str, ending: re.Pattern) -> Iterator[tuple[int, int, str]]:
     for start, end in pairwise([0, *(match.end() for match in ending.finditer(text)), len(text)]):
-        if normal := " ".join(unicodedata.normalize("NFKC", text[start:end]).casefold().split()):
+        if normal := _normal_form(text[start:end]):
             yield start, end, normal
 
 
+def _tails(sentence: str) -> Iterator[str]:
+    words = _TAIL_WORDS
+    while len(parts := sentence.rsplit(None, words)) > words:
+        yield sentence[len(parts[0]) :].lstrip()
+        words *= 2
+
+
 def _passages(text: str, min_chars: int) -> Iterator[tuple[int, int, str]]:
-    """For each sentence, the shortest run of sentences that ends with it and has ``min_chars``."""
+    """For each sentence, the shortest run of sentences that ends with it and has ``min_chars``, and its tails."""
     starts, sentences, chars, line_start = deque(), deque(), -1, 0
     for start, end, normal in _pieces(text, _SENTENCE_END):
         starts.append(start)
@@ -124,9 +139,13 @@ def _passages(text: str, min_chars: int) -> Iterator[tuple[int, int, str]]:
             chars -= len(sentences.popleft()) + 1
             starts.popleft()
         line_break = text.find("\n", start, end)
+        in_line = end if line_break < 0 else line_break
         if chars >= min_chars:
             # A line keeps its break unless all of it is in the passage.
-            yield starts[0], line_break if line_break >= 0 and starts[0] > line_start else end, " ".join(sentences)
+            yield starts[0], in_line if starts[0] > line_start else end, " ".join(sentences)
+        if len(normal) > min_chars:
+            tails = (tail for tail in _tails(text[start:in_line]) if len(tail) >= min_chars)
+            yield from ((in_line - len(tail), in_line, _normal_form(tail)) for tail in tails)
         if line_break >= 0:
             line_start = end
 

@@ -31,7 +31,8 @@ def weighted_jaccard(one, other):
 def by_brute_force(texts):
     bags = {doc_id: bag_of(text) for doc_id, text in texts.items()}
     links = [pair for pair in combinations(bags, 2) if weighted_jaccard(*map(bags.get, pair)) >= 0.8]
-    return sorted((doc, min(group), len(group), doc == min(group)) for group in components(bags, links) for doc in group)
+    classes = components(bags, links)
+    return sorted((doc_id, min(group), len(group), doc_id == min(group)) for group in classes for doc_id in group)
 
 
 @pytest.mark.parametrize("size, scale", [(300, 1.0), (300, 0.01), (300, 500.0), (2, 3.0)])

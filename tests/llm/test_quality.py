@@ -43,7 +43,8 @@ def test_equal_texts_get_the_shares_of_their_grades(spark):
 
 def test_a_single_grade_is_given_to_every_text(spark):
     docs = documents(spark, ["a", "b"])
-    assert column(grade_documents(docs, fit_grades(docs, frame(spark, [(0, 3)], RATINGS)), 3), "expected_grade") == [3, 3]
+    model = fit_grades(docs, frame(spark, [(0, 3)], RATINGS))
+    assert column(grade_documents(docs, model, min_grade=3), "expected_grade") == [3, 3]
 
 
 def test_selection_agrees_with_held_out_labels(spark, samples):
@@ -62,7 +63,8 @@ def test_the_minimum_of_a_curved_valley_is_found():
 
 
 def test_rule_verdicts_equal_their_statement(spark, corpus_folder):
-    found, expected = host_rule_verdicts(spark, corpus_folder).toArrow(), stated_for(corpus_folder, "host_rule_verdicts")
+    found = host_rule_verdicts(spark, corpus_folder).toArrow()
+    expected = stated_for(corpus_folder, "host_rule_verdicts")
     assert layout(found) == layout(expected)
     assert_same_rows(bag(found), bag(expected))
 

@@ -35,6 +35,13 @@ def test_a_passage_pasted_into_a_line_is_cut_from_its_first_whole_sentence(spark
     assert column(remove_repeated_units(documents(spark, texts), Units(passage_chars=None)), "text") == texts
 
 
+def test_a_pasted_passage_of_one_long_sentence_loses_at_least_half(spark):
+    words = prose(1, 60).replace(".", "").split()
+    texts = [f"{opening} {' '.join(words)}. {ending}" for opening, ending in (("One", "Two."), ("Three", "Four."))]
+    kept = column(remove_repeated_units(documents(spark, texts)), "text")
+    assert kept == [texts[0], f"Three {' '.join(words[:12])} Four."]
+
+
 def test_a_corpus_equals_one_pass_in_order(spark, corpus_folder, corpus_texts):
     first_places, expected = {}, []
     for doc_id, text in sorted(corpus_texts.items()):
