@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -41,6 +41,23 @@ def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFram
     return lookup(rows, count_by(rows, keys, name), keys)
 
 
+def first_of_each(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first ``count`` rows of each group in a total ``order``, with their ``turn`` from 1.
+
+    For a small count Spark keeps only each task's first rows before it shuffles them. For a larger one a heat among
+    salted parts of each group does the same, so that no task meets a whole group.
+    """
+
+    def heat(runners: DataFrame, *parts: Column) -> DataFrame:
+        turn = F.row_number().over(Window.partitionBy(*keys, *parts).orderBy(*order))
+        return runners.withColumn("turn", turn).where(F.col("turn") <= count)
+
+    settings = rows.sparkSession.conf
+    if count > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = heat(rows, F.pmod(F.xxhash64(*rows.columns), F.lit(int(settings.get("spark.sql.shuffle.partitions")))))
+    return heat(rows)
+
+
 def merge_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one whole row per key, null equalling null.
 

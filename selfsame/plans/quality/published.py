@@ -1,11 +1,11 @@
 """Checks on the published tables, by machine and by hand."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from selfsame.functions.logic import all_of
 from selfsame.model import IDENTITY, PUBLISHED_KEY
-from selfsame.operators.relational import count_by, union_all
+from selfsame.operators.relational import count_by, first_of_each, union_all
 from selfsame.sources.schemas import PUBLISHED_CUSTOMERS, PUBLISHED_DETAILS
 from selfsame.sources.warehouse import read_table
 
@@ -50,18 +50,16 @@ def review_sample(spark: SparkSession, source: str, per_stratum: int = 100, seed
     """A repeatable random sample of customers for stewards, stratified by date and number of details.
 
     The draw follows a seeded hash of the customer's key, so it does not depend on how the input is laid out.
-    Spark keeps only each task's first ``per_stratum`` customers of a stratum before it shuffles them; for more
-    than 1,000, raise ``spark.sql.optimizer.windowGroupLimitThreshold`` to match.
     """
     customers = count_by(read_table(spark, source, PUBLISHED_DETAILS), PUBLISHED_KEY, "detail_rows")
     rows = F.col("detail_rows")
     banded = customers.withColumn("size_band", F.when(rows == 1, "single").when(rows <= 4, "few").otherwise("many"))
     stratum = ["record_date", "size_band"]
-    draw = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), *PUBLISHED_KEY), "customer_id")
+    draw = [F.xxhash64(F.lit(seed), *PUBLISHED_KEY), "customer_id"]
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(per_stratum))
     return (
-        banded.withColumn("draw_no", F.row_number().over(draw))
-        .where(F.col("draw_no") <= per_stratum)
+        first_of_each(banded, stratum, draw, per_stratum)
+        .withColumnRenamed("turn", "draw_no")
         .join(count_by(banded, stratum, "stratum_size"), stratum)
         .select(*stratum, "draw_no", "customer_id", "detail_rows", "stratum_size", weight.alias("weight"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from selfsame.jobs import JOBS
 from selfsame.model import LINEAGE
 from selfsame.operators.reconcile import reconcile_feeds
-from selfsame.operators.relational import lookup_where, merge_repeats, with_group_size
+from selfsame.operators.relational import first_of_each, lookup_where, merge_repeats, with_group_size
 from selfsame.operators.resolve import link_details, number_customers
 from selfsame.plans.matching.groups import name_group_sizes
 from selfsame.plans.matching.stages import reconciled_records
@@ -111,6 +111,13 @@ def test_the_members_of_a_hot_group_are_spread_over_tasks(spark, as_if_large):
     assert largest_task_share(with_group_size(rows, ["key"], "size")) < 0.25
 
 
+@pytest.mark.parametrize("count, windows", [(3, 1), (1_001, 2)])
+def test_the_first_rows_of_a_hot_group_are_thinned_before_they_meet(spark, count, windows):
+    firsts = first_of_each(spark.range(20_000).selectExpr("id", "id > 1 AS hot"), ["hot"], ["id"], count)
+    assert plan_of(firsts).count("Window [") == windows
+    assert sorted(firsts.collect()) == [(0, False, 1), (1, False, 2), *((n + 2, True, n + 1) for n in range(count))]
+
+
 def test_rows_that_cannot_match_are_not_shuffled(spark, as_if_large):
     rows = spark.range(100_000).selectExpr("xxhash64(id) AS noise", "if(id < 3, id, NULL) AS id")
     before = shuffled_bytes(spark)
