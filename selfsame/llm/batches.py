@@ -29,6 +29,7 @@ def map_slices(rows: DataFrame, results_of: Callable[..., Iterable[tuple]], sche
                 if results := list(results_of(*map(_values, batch.slice(first, step).columns))):
                     columns = [pa.array(column, field.type) for column, field in zip(zip(*results), fields)]
                     yield pa.record_batch(columns, schema=fields)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -163,4 +163,5 @@ def _cut(text: Column, removed: Column) -> Column:
         rests = (remainder(whole.as_py() or "", own.as_py() or []) for whole, own in zip(wholes, spans))
         return pa.array(rests, pa.string())
 
-    return cut(text, removed)
+    # Otherwise Spark would run it a second time, in a second Python process, for any filter on the result.
+    return cut.asNondeterministic()(text, removed)

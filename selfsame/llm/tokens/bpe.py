@@ -28,8 +28,8 @@ CHUNK_BYTES = 1024
 _CONTEXT_BYTES = 32
 _SLAB_BYTES = 1 << 16
 
-# Compressed texts of this size make about half a batch for the encoder, which leaves room for the repairs.
-_FRAME_BYTES = BATCH_BYTES // 5
+# Compressed texts of this size make about one batch for the encoder.
+_FRAME_BYTES = BATCH_BYTES * 2 // 5
 
 # Whether some white space character ends in this byte. The last of them is the ideographic space.
 _ENDS_BLANK = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 ID_BYTES = 4
 
 # So much text is enough for most words to recur, and little enough for the arrays that it needs.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 # The Latin, Greek and Cyrillic letters lie below this code point, and a plain word has at most so many of them.
 _ALPHABETS_END = 0x530
