@@ -19,7 +19,7 @@ from selfsame.llm.batches import map_rows
 from selfsame.llm.corpus import one_row_per_id
 from selfsame.llm.html.dom import BLOCKS, CONTAINERS, Element, parse_elements
 
-# A region away from the article is a further part of it only with this share of the greatest density sum.
+# A region like the article's, but away from it, is a further part only with this share of the greatest density sum.
 RIVAL_SHARE = 0.5
 
 
@@ -43,7 +43,7 @@ def main_text(html: str) -> str:
     body = elements[0]
     _unmark_wrappers(elements)
     measures = measure_densities(elements)
-    densest = max(elements, key=lambda element: measures[element].density_sum)
+    densest = max(_contenders(elements, measures), key=lambda element: measures[element].density_sum)
     threshold = min(measures[element].density for element in _path_to_body(densest))
     regions = _regions(body, densest, measures, threshold)
     return "\n".join(filter(None, (" ".join(block.split()) for block in _blocks(body, regions, measures, threshold))))
@@ -60,6 +60,10 @@ class Measure:
     density: float = 0.0
     density_sum: float = 0.0
 
+    @property
+    def plain_chars(self) -> int:
+        return self.chars - self.link_chars
+
 
 def measure_densities(elements: list[Element]) -> dict[Element, Measure]:
     """Count from the leaves up, and then derive the densities."""
@@ -86,10 +90,10 @@ def measure_densities(elements: list[Element]) -> dict[Element, Measure]:
 
 def composite_density(own: Measure, page_link_share: float) -> float:
     """Characters per tag, times a logarithm that is large for plain text and 0 for nothing but links."""
-    plain_chars, tags = own.chars - own.link_chars, max(own.tags, 1)
-    if not plain_chars:
+    if not own.plain_chars:
         return 0.0
-    base = math.log(own.chars / plain_chars * own.link_chars + page_link_share * own.chars + math.e)
+    tags = max(own.tags, 1)
+    base = math.log(own.chars / own.plain_chars * own.link_chars + page_link_share * own.chars + math.e)
     plainness = own.chars / max(own.link_chars, 1) * tags / max(own.link_tags, 1)
     return own.chars / tags * math.log(plainness, base)
 
@@ -116,6 +120,20 @@ def _path_to_body(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
+def _contenders(elements: list[Element], measures: dict[Element, Measure]) -> list[Element]:
+    """The elements of the nearest container of the page's title that is an ``article`` or has most of the plain text.
+
+    Otherwise a wrapper could win by adding a dense notice to the article.
+    """
+    title = next((element for element in elements if element.tag == "h1" and measures[element].density), None)
+    for step in _path_to_body(title):
+        has_most = step.tag in CONTAINERS and 2 * measures[step].plain_chars > measures[elements[0]].plain_chars
+        if step.tag == "article" or has_most:
+            first = elements.index(step)
+            return elements[first : first + measures[step].tags + 1]
+    return elements
+
+
 def _whole_region(element: Element) -> Element:
     """A long paragraph, list or section may outweigh its article; widen it to that, or to the nearest container."""
     path = list(_path_to_body(element))
@@ -124,22 +142,28 @@ def _whole_region(element: Element) -> Element:
 
 
 def _regions(body: Element, densest: Element, measures: dict[Element, Measure], threshold: float) -> set[Element]:
-    """The densest region, its neighbours that reach the threshold, and rivals on paths that stay above it."""
+    """The densest region, the text beside it that reaches the threshold, and rivals on paths that stay above that."""
     main = _whole_region(densest)
-    regions = {main}
-    if main.tag != "article" and main.parent not in (None, body):
-        siblings = (child for child in main.parent.children if isinstance(child, Element))
-        regions.update(child for child in siblings if child.tag == "h1" or measures[child].density >= threshold)
+    regions, above = {main}, set(_path_to_body(main))
+
+    def dense_children(parent: Element) -> Iterator[Element]:
+        children = (child for child in parent.children if isinstance(child, Element) and child not in regions)
+        return (child for child in children if child.tag == "h1" or measures[child].density >= threshold)
 
+    def is_part(element: Element, share: float) -> bool:
+        alike = (element.tag, element.style_class) == (main.tag, main.style_class) and element not in above
+        return alike and measures[element].density_sum > share * measures[densest].density_sum
+
+    if main.tag != "article" and main.parent not in (None, body):
+        regions.update([child for child in dense_children(main.parent) if child.tag not in CONTAINERS])
+        regions.update([child for child in dense_children(main.parent) if is_part(child, 0)])
     pending = [body]
     while pending:
-        for child in pending.pop().children:
-            if isinstance(child, Element) and child not in regions and measures[child].density >= threshold:
-                is_rival = measures[child].density_sum >= RIVAL_SHARE * measures[densest].density_sum
-                if is_rival and child.tag == main.tag and child not in _path_to_body(main):
-                    regions.add(child)
-                else:
-                    pending.append(child)
+        for child in dense_children(pending.pop()):
+            if is_part(child, RIVAL_SHARE):
+                regions.add(child)
+            else:
+                pending.append(child)
     return regions
 
 
@@ -159,11 +183,11 @@ def _blocks(body: Element, regions: set[Element], measures: dict[Element, Measur
             continue
         if node.tag in BLOCKS:
             pending.append((None, inside))
-        inside = inside or (node in regions and measures[node].chars > measures[node].link_chars)
+        inside = inside or (node in regions and measures[node].plain_chars > 0)
         pending.extend((child, inside) for child in reversed(node.children))
 
 
 def _is_link_list(element: Element, own: Measure, threshold: float) -> bool:
     """Whether a block below the threshold has several links, and hardly a word between them."""
-    is_sparse = own.density < threshold and own.chars - own.link_chars <= 4 * own.link_tags
+    is_sparse = own.density < threshold and own.plain_chars <= 4 * own.link_tags
     return element.tag in BLOCKS and own.link_tags > 1 and is_sparse

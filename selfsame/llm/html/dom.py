@@ -19,8 +19,9 @@ BLOCKS = CONTAINERS | frozenset(
 FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
+    contentinfo cookie cookies copyright foot footer gdpr header masthead menu modal nav navbar navigation newsletter
+    notice pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe toolbar
+    topbar widget""".split()
 )
 
 # The open elements that a start tag ends, and those that shield them from it.
@@ -45,8 +46,11 @@ _ENDLESS_REFERENCE = re.compile(r"&#\d{1000,};?")
 class Element:
     """A node of the tree. Its ``children`` are elements and texts."""
 
-    def __init__(self, tag: str, parent: "Element | None", furniture: bool = False, unseen: bool = False):
+    def __init__(
+        self, tag: str, parent: "Element | None", style_class: str = "", furniture: bool = False, unseen: bool = False
+    ):
         self.tag = tag
+        self.style_class = style_class
         self.parent = parent
         self.furniture = furniture
         self.unseen = unseen
@@ -79,7 +83,7 @@ class _TreeBuilder(HTMLParser):
         attributes = {name: value or "" for name, value in attrs}
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         unseen = self.current.unseen or tag in UNSEEN or hidden
-        element = Element(tag, self.current, self._is_furniture(tag, attributes), unseen)
+        element = Element(tag, self.current, attributes.get("class", ""), self._is_furniture(tag, attributes), unseen)
         if not unseen:
             self.current.children.append(element)
             self.elements.append(element)

@@ -27,6 +27,14 @@ PAGES = {
         f"<aside>{ONE}</aside><form>Sign up<input></form><footer>{TWO}</footer>",
         ["Title", "Brief."],
     ),
+    "unnamed furniture beside the article": (
+        f'<div><div>{TWO}</div><div class="a"><h1>Title</h1><p>{ONE}<p>{THREE}</div><div class="b"><p>{TWO}</div>',
+        ["Title", ONE, THREE],
+    ),
+    "unnamed comments that outweigh a declared article": (
+        f"<article><h1>Title</h1><p>Brief.</article><div><p>{ONE}<p>{TWO}</div>",
+        ["Title", "Brief."],
+    ),
     "links in the text stay, a list of them goes": (
         f'<div><p>{ONE} See <a href="x">this</a>.</p><ul>{LINKS}</ul><p>{TWO}</p></div>',
         [f"{ONE} See this.", TWO],
