@@ -8,6 +8,7 @@ import pytest
 
 from selfsame.model import IDENTITY, LINEAGE
 from selfsame.operators.reconcile import reconcile_feeds
+from selfsame.plans.publishing import rehearsals
 from selfsame.plans.publishing.backfill import backfill_month_ends
 from selfsame.plans.publishing.incremental import CustomerStore
 from selfsame.plans.publishing.purge import purge_listed_emails
@@ -144,3 +145,26 @@ def test_a_backfill_sees_what_had_landed_and_replaces_only_its_dates(spark, land
     assert rebuild(1, 2) == [(1, 1, "ANN", ""), *february]
     landing.land(landed_files=[{"dl_filename": "web.csv", "landed_at": at(3, 1)}])
     assert rebuild(1) == february
+
+
+REHEARSED = [
+    (rehearsals.daily_customer_run, ("customer_id", "dl_line_no"), [(1, 2), (1, 3), (2, 1)]),
+    (rehearsals.resume_stopped_run, ("customer_id", "detail_rows"), [(1, 2), (2, 1)]),
+    (rehearsals.publish_customers, ("job_run_id", "customer_id"), [(1, 5), (1, 6), (9002, 1), (9002, 2)]),
+    (rehearsals.publish_match_details, ("job_run_id", "customer_id"), [(1, 6), (9002, 1), (9002, 1), (9002, 2)]),
+    (rehearsals.stable_id_upsert, ("customer_id", "outcome"), [(5, "kept"), (6, "retired"), (7, "new")]),
+    (rehearsals.purge_excluded_emails, ("customer_id", "was_hit", "detail_rows"), [(5, False, 0)]),
+]
+
+
+@pytest.mark.parametrize("rehearsal, columns, expected", REHEARSED)
+def test_a_rehearsal_shows_the_outcome_and_leaves_its_input_alone(spark, landing, rehearsal, columns, expected):
+    source = landing.land(
+        **people("bo", "ann", "ann"),
+        published_customers=[customer(5), customer(6, None, "shop@mail.example")],
+        published_details=[detail(6)],
+        email_exclusions=[{"email_address": "shop@mail.example"}],
+    )
+    files = set(Path(source).rglob("*"))
+    assert listed(rehearsal(spark, source), *columns) == expected
+    assert set(Path(source).rglob("*")) == files
