@@ -1,9 +1,11 @@
 """Running Python over rows in Arrow batches of bounded size, and moving texts through shuffles compressed."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain
+from itertools import chain, pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -12,6 +14,9 @@ from pyspark.sql.types import StructType
 # About so many bytes of input are Python objects at a time, together with their results.
 _SLICE_BYTES = 1 << 20
 
+# What a row counts for besides its texts.
+_ROW_BYTES = 64
+
 
 def map_rows(rows: DataFrame, results_of: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """The rows that ``results_of`` yields for the values of each row. Arrays of integers arrive as NumPy arrays."""
@@ -24,9 +29,8 @@ def map_slices(rows: DataFrame, results_of: Callable[..., Iterable[tuple]], sche
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            step = max(1, batch.num_rows * slice_bytes // max(1, batch.nbytes))
-            for first in range(0, batch.num_rows, step):
-                if results := list(results_of(*map(_values, batch.slice(first, step).columns))):
+            for part in slices(batch, slice_bytes):
+                if results := list(results_of(*map(_values, part.columns))):
                     columns = [pa.array(column, field.type) for column, field in zip(zip(*results), fields)]
                     yield pa.record_batch(columns, schema=fields)
         pa.default_memory_pool().release_unused()
@@ -34,6 +38,18 @@ def map_slices(rows: DataFrame, results_of: Callable[..., Iterable[tuple]], sche
     return rows.mapInArrow(run, schema)
 
 
+def slices(batch: pa.RecordBatch, slice_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Runs of rows that exceed ``slice_bytes`` by at most their last row. A ``frame`` counts as the text in it."""
+    sizes = np.full(batch.num_rows, _ROW_BYTES)
+    for name, column in zip(batch.column_names, batch.columns):
+        if name == "frame":
+            sizes += np.array([zstandard.frame_content_size(frame.as_py()) for frame in column], int)
+        elif column.type in (pa.string(), pa.binary()):
+            sizes += pc.binary_length(column).fill_null(0).to_numpy()
+    firsts = np.unique((np.cumsum(sizes) - sizes) // slice_bytes, return_index=True)[1].tolist()
+    return (batch[first:end] for first, end in pairwise([*firsts, batch.num_rows]))
+
+
 def _values(column: pa.Array) -> Sequence:
     if pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type):
         return column.to_numpy(zero_copy_only=False)

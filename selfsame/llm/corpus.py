@@ -56,10 +56,9 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return named.groupBy(key).agg(F.max_by(F.struct("*"), order).alias("row")).select("row.*")
 
 
-def texts(docs: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
-    """A unique bigint ``key`` and a ``content`` that is never null, for each document."""
-    rows = one_row_per_id(docs.select(key, content), key, content)
-    return rows.select(F.col(key).cast("bigint").alias(key), F.coalesce(content, F.lit("")).alias(content))
+def texts(docs: DataFrame) -> DataFrame:
+    """A unique bigint ``doc_id`` and a ``text`` that is never null, for each document."""
+    return one_row_per_id(docs.select("doc_id", "text")).selectExpr("bigint(doc_id) AS doc_id", "nvl(text, '') AS text")
 
 
 def screen(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:

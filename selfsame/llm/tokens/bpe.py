@@ -28,9 +28,6 @@ CHUNK_BYTES = 1024
 _CONTEXT_BYTES = 32
 _SLAB_BYTES = 1 << 16
 
-# Compressed texts of this size make about one batch for the encoder.
-_FRAME_BYTES = BATCH_BYTES * 2 // 5
-
 # Whether some white space character ends in this byte. The last of them is the ideographic space.
 _ENDS_BLANK = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
 
@@ -64,7 +61,7 @@ def encode_documents(
 
     rows = compressed(corpus).join(_shared_encodings(corpus, encoder, chunk_bytes), "doc_id", "left")
     schema = "doc_id bigint, ids binary, n_tokens bigint, n_chunks bigint, n_shared_chunks bigint"
-    return map_slices(rows, encode, f"{schema}, text string" if round_trip else schema, _FRAME_BYTES)
+    return map_slices(rows, encode, f"{schema}, text string" if round_trip else schema, BATCH_BYTES)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -181,6 +178,6 @@ def _shared_encodings(corpus: DataFrame, encoder: WordEncoder, chunk_bytes: int)
     )
     candidates, _ = screen(corpus, owners)
     owned = compressed(candidates).join(owners, "doc_id").drop("doc_id")
-    encodings = stored(map_slices(owned, encode_owned, "chunk binary, ids binary", _FRAME_BYTES))
+    encodings = stored(map_slices(owned, encode_owned, "chunk binary, ids binary", BATCH_BYTES))
     found = lookup(uses, encodings, ["chunk"], "inner")
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("chunk", "ids")).alias("shared"))

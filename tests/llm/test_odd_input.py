@@ -1,8 +1,11 @@
 """The rules for ids, nulls, other columns and empty tables that all operators share."""
 
+import pyarrow as pa
 import pytest
+import zstandard
 
 from selfsame.llm import corpus
+from selfsame.llm.batches import slices
 from selfsame.llm.corpus import one_row_per_id, screen, stored, stores_result, without_rejected
 from selfsame.llm.dedup.exact import find_exact_copies
 from selfsame.llm.dedup.lines import remove_repeated_units
@@ -70,6 +73,12 @@ def test_exactly_the_rejected_go_however_full_the_filter_is(spark, monkeypatch,
     assert listed(without_rejected(docs, verdicts)) == [(1, key, 2, 3, 4) for key in range(10_000) if key % 10]
 
 
+def test_long_texts_are_unpacked_one_at_a_time_however_well_they_compress():
+    contents = [b"a" * 100_000] * 3 + [b""] * 5
+    for batch in (pa.record_batch({"text": contents}), pa.record_batch({"frame": map(zstandard.compress, contents)})):
+        assert [part.num_rows for part in slices(batch, 50_000)] == [1, 1, 1, 5]
+
+
 def test_a_step_keeps_its_result_and_removes_what_led_to_it(spark):
     files = []
 
