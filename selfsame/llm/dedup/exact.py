@@ -92,10 +92,10 @@ def _merge_within_batches(fold_case: bool, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _digits_needed(records: DataFrame, bucket_bytes: int) -> int:
-    """Enough digits for half-full buckets, and for several buckets per task."""
+    """Enough digits for half-full buckets, and for so many buckets per task that the tasks come out even."""
     total = records.agg(F.zeroifnull(F.sum("size"))).first()[0]
     tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return math.ceil(math.log(max(2 * total / bucket_bytes, 4 * tasks), 16))
+    return math.ceil(math.log(max(2 * total / bucket_bytes, 16 * tasks), 16))
 
 
 def _resolve(records: DataFrame, digits: int, bucket_bytes: int) -> DataFrame:
