@@ -59,7 +59,7 @@ def encode_documents(
         columns = [doc_ids, ids, (len(own) // ID_BYTES for own in ids), map(len, documents), n_shared]
         return zip(*columns, map(decoder.decode, ids)) if round_trip else zip(*columns)
 
-    rows = compressed(corpus).join(_shared_encodings(corpus, encoder, chunk_bytes), "doc_id", "left")
+    rows = _with_frames(corpus, _shared_encodings(corpus, encoder, chunk_bytes), "left")
     schema = "doc_id bigint, ids binary, n_tokens bigint, n_chunks bigint, n_shared_chunks bigint"
     return map_slices(rows, encode, f"{schema}, text string" if round_trip else schema, BATCH_BYTES)
 
@@ -153,6 +153,11 @@ def _token_bytes(tokenizer: Tokenizer) -> list[bytes]:
     ]
 
 
+def _with_frames(corpus: DataFrame, by_document: DataFrame, how: str) -> DataFrame:
+    """Join the compressed texts. After a broadcast, compressing and encoding would be two processes of one task."""
+    return compressed(corpus).join(by_document.hint("merge"), "doc_id", how)
+
+
 @stores_result
 def _shared_encodings(corpus: DataFrame, encoder: WordEncoder, chunk_bytes: int) -> DataFrame:
     """For each ``doc_id`` that has any, its ``shared`` chunks: their digests with their compressed ids.
@@ -177,7 +182,7 @@ def _shared_encodings(corpus: DataFrame, encoder: WordEncoder, chunk_bytes: int)
         .agg(F.collect_list("chunk").alias("owned"))
     )
     candidates, _ = screen(corpus, owners)
-    owned = compressed(candidates).join(owners, "doc_id").drop("doc_id")
+    owned = _with_frames(candidates, owners, "inner").drop("doc_id")
     encodings = stored(map_slices(owned, encode_owned, "chunk binary, ids binary", BATCH_BYTES))
     found = lookup(uses, encodings, ["chunk"], "inner")
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("chunk", "ids")).alias("shared"))
