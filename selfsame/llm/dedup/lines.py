@@ -4,36 +4,42 @@ Texts are divided into *units*, which are normalised and replaced by digests. Of
 corpus the earliest stays, and the others are cut out of their documents. Only digests and offsets are grouped, so a
 line that every page has costs one row per task.
 
-A passage that was pasted into the middle of a line changes that line's digest. So besides whole lines, each sentence
-is a unit too, together with as many sentences before it as it takes to rule out a coincidence. And as the first
-sentence of such a passage runs on from the words before it, so are the ends of long sentences.
+A passage that was pasted into the middle of a line changes that line's digest. So besides whole lines, runs of forty
+words are units too. Where they end depends on the words nearby alone, and they are at most twelve words apart. Hence
+every repeated passage of over fifty words is cut, however it is wrapped, but for at most eleven words at either end.
 """
 
 import re
 import unicodedata
-from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from selfsame.llm.batches import map_rows
 from selfsame.llm.corpus import one_row_per_id, stored, stores_result, texts
-from selfsame.llm.hashing import digest
+from selfsame.llm.hashing import digest, scramble, sliding
 from selfsame.operators.relational import lookup
 
 LINE_END = r"\n"
 PARAGRAPH_END = r"\n\s*\n"
 
-_SENTENCE_END = re.compile(r"[.!?\n](?:(?<=\n)|[^\w\s]{0,3}\s)\s*|[。！？]\s*")
-_VISIBLE = re.compile(r"\S")
+# Whether a code point is white space. The entry after the ideographic space stands for all higher ones.
+_IS_BLANK = np.array([chr(code).isspace() for code in range(0x3002)])
+
+# Chinese and Japanese have no spaces, so each character from the kana to the last ideograph counts as a word.
+_FIRST_UNSPACED, _LAST_UNSPACED = 0x3040, 0x9FFF
+_UNSPACED = re.compile(f"[{_FIRST_UNSPACED:c}-{_LAST_UNSPACED:c}]")
+
+_IS_FULL_STOP = np.isin(np.arange(256), list(b".!?"))
 _SPANS = "array<struct<start: int, end: int, first_doc_id: bigint>>"
 
-# The last so many words of a longer sentence are a unit, as are twice as many, and so on.
-_TAIL_WORDS = 24
+# Of any so many neighbouring words, at least one ends a run.
+_MAX_STRIDE = 12
 
 
 @dataclass(frozen=True)
@@ -43,20 +49,24 @@ class Units:
     Attributes:
         ending: The pattern that ends a unit and is removed with it: ``LINE_END`` or ``PARAGRAPH_END``.
         min_chars: Shorter lines, such as "Yes." or a closing brace, repeat by chance and are no units.
-        passage_chars: The least length of a run of sentences that is a unit; None leaves only whole lines.
+        passage_words: The words in a run that is a unit; None leaves only whole lines.
     """
 
     ending: str = LINE_END
     min_chars: int = 20
-    passage_chars: int | None = 100
+    passage_words: int | None = 40
+
+    def __post_init__(self) -> None:
+        if self.passage_words is not None and self.passage_words < _MAX_STRIDE:
+            raise ValueError(f"a run must have at least {_MAX_STRIDE} words")
 
-    def of(self, text: str) -> Iterator[tuple[int, int, str]]:
-        """Start, end and normal form of each unit."""
+    def of(self, text: str) -> Iterator[tuple[int, int, bytes]]:
+        """Start, end and normal form of each line, and then of each run. No run has the form of a line."""
         for start, end, normal in _pieces(text, re.compile(self.ending)):
             if len(normal) >= self.min_chars:
-                yield start, end, normal
-        if self.passage_chars is not None:
-            yield from _passages(text, self.passage_chars)
+                yield start, end, normal.encode()
+        if self.passage_words is not None:
+            yield from _runs(text, self.passage_words)
 
 
 def remove_repeated_units(docs: DataFrame, units: Units = Units(), rank: str | None = None) -> DataFrame:
@@ -82,19 +92,19 @@ def without_repeated_units(docs: DataFrame, units: Units = Units(), rank: str |
 
 @stores_result
 def repeated_units(docs: DataFrame, units: Units = Units(), rank: str | None = None) -> DataFrame:
-    """For each ``doc_id`` that has any, the units to be ``removed``, in order. They may overlap.
+    """For each ``doc_id`` that has any, the spans to be ``removed``, in order. Units that overlap are one span.
 
-    Each has ``start`` and ``end`` in code points of the original text, and the ``first_doc_id`` that has it. The
-    earliest occurrence is that with the least value in the numeric or timestamp column ``rank`` (nulls last), then
-    the least ``doc_id``, then the least offset.
+    Each has ``start`` and ``end`` in code points of the original text, and the ``first_doc_id`` that has its first
+    unit. The earliest occurrence is that with the least value in the numeric or timestamp column ``rank`` (nulls
+    last), then the least ``doc_id``, then the least offset. Of a phrase that is said over and over, the start stays.
     """
 
     def digests(doc_id: int, text: str | None, order: float | None) -> Iterator[tuple]:
-        first_places: dict[bytes, int] = {}
-        for start, end, normal in sorted(set(units.of(text or ""))):
-            # An indented line and the sentence in it start apart, but are one occurrence.
-            name, place = digest(normal.encode()), _VISIBLE.search(text, start).start()
-            yield doc_id, order, name, start, end, first_places.setdefault(name, place) < place
+        seen = set()
+        for start, end, normal in units.of(text or ""):
+            name = digest(normal)
+            yield doc_id, order, name, start, end, name in seen
+            seen.add(name)
 
     order = F.coalesce(F.col(rank).cast("double"), F.lit(float("inf"))) if rank else F.lit(None).cast("double")
     corpus = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text", order.alias("rank")))
@@ -103,51 +113,71 @@ def repeated_units(docs: DataFrame, units: Units = Units(), rank: str | None = N
 
     earliest = F.min(F.struct("rank", "doc_id"))["doc_id"] if rank else F.min("doc_id")
     repeated = occurrences.groupBy("unit").agg(earliest.alias("first_doc_id"), F.count("*").alias("times"))
+    found = lookup(occurrences, repeated.where("times > 1"), ["unit"], "inner")
+    return _as_spans(found.where("seen_above OR doc_id != first_doc_id"))
+
+
+def _as_spans(later: DataFrame) -> DataFrame:
+    """Merge the overlapping units of each document. All steps share one shuffle."""
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    span_no = F.count_if(F.col("start") >= F.col("covered")).over(in_order)
+    origin = F.min(F.struct("start", "end", "first_doc_id"))["first_doc_id"].alias("first_doc_id")
     return (
-        lookup(occurrences, repeated.where("times > 1"), ["unit"], "inner")
-        .where("seen_above OR doc_id != first_doc_id")
+        later.withColumn("covered", covered)
+        .withColumn("span_no", span_no)
+        .groupBy("doc_id", "span_no")
+        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end"), origin).alias("span"))
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "first_doc_id"))).alias("removed"))
+        .agg(F.sort_array(F.collect_list("span")).alias("removed"))
     )
 
 
-def _normal_form(text: str) -> str:
-    return " ".join(unicodedata.normalize("NFKC", text).casefold().split())
+def _folded(text: str) -> str:
+    return unicodedata.normalize("NFKC", text).casefold()
 
 
 def _pieces(text: str, ending: re.Pattern) -> Iterator[tuple[int, int, str]]:
     for start, end in pairwise([0, *(match.end() for match in ending.finditer(text)), len(text)]):
-        if normal := _normal_form(text[start:end]):
+        if normal := " ".join(_folded(text[start:end]).split()):
             yield start, end, normal
 
 
-def _tails(sentence: str) -> Iterator[str]:
-    words = _TAIL_WORDS
-    while len(parts := sentence.rsplit(None, words)) > words:
-        yield sentence[len(parts[0]) :].lstrip()
-        words *= 2
-
-
-def _passages(text: str, min_chars: int) -> Iterator[tuple[int, int, str]]:
-    """For each sentence, the shortest run of sentences that ends with it and has ``min_chars``, and its tails."""
-    starts, sentences, chars, line_start = deque(), deque(), -1, 0
-    for start, end, normal in _pieces(text, _SENTENCE_END):
-        starts.append(start)
-        sentences.append(normal)
-        chars += len(normal) + 1
-        while chars - len(sentences[0]) - 1 >= min_chars:
-            chars -= len(sentences.popleft()) + 1
-            starts.popleft()
-        line_break = text.find("\n", start, end)
-        in_line = end if line_break < 0 else line_break
-        if chars >= min_chars:
-            # A line keeps its break unless all of it is in the passage.
-            yield starts[0], in_line if starts[0] > line_start else end, " ".join(sentences)
-        if len(normal) > min_chars:
-            tails = (tail for tail in _tails(text[start:in_line]) if len(tail) >= min_chars)
-            yield from ((in_line - len(tail), in_line, _normal_form(tail)) for tail in tails)
-        if line_break >= 0:
-            line_start = end
+def _runs(text: str, size: int) -> Iterator[tuple[int, int, bytes]]:
+    """The runs of ``size`` words that end at a landmark. Their normal form has one word per line."""
+    words = _UNSPACED.sub(r" \g<0> ", text).split()
+    if len(words) < size:
+        return
+    normal = _folded("\n".join(words)).encode()
+    breaks = np.concatenate([[-1], np.flatnonzero(np.frombuffer(normal, np.uint8) == ord("\n")), [len(normal)]])
+    firsts = _landmarks(normal, breaks[size:])
+    starts, ends = _word_spans(text)
+    bounds = np.column_stack([starts[firsts], ends[firsts + size - 1], breaks[firsts] + 1, breaks[firsts + size]])
+    for start, end, normal_start, normal_end in bounds.tolist():
+        yield start, end, normal[normal_start:normal_end]
+
+
+def _word_spans(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts, and where it ends together with one space after it."""
+    codes = np.frombuffer(f"\n{text}\n".encode("utf-32-le"), "<u4")
+    visible = ~_IS_BLANK.take(codes, mode="clip")
+    joins = visible & ((codes < _FIRST_UNSPACED) | (codes > _LAST_UNSPACED))
+    apart = ~(joins[:-1] & joins[1:])
+    ends = np.flatnonzero(apart & visible[:-1])
+    return np.flatnonzero(apart & visible[1:]), ends + (codes[ends + 1] == ord(" "))
+
+
+def _landmarks(normal: bytes, word_ends: np.ndarray) -> np.ndarray:
+    """Which of the words end a sentence, or end in the least hash of eight bytes among ``_MAX_STRIDE`` neighbours.
+
+    This is winnowing (Schleimer, Wilkerson and Aiken, 2003), with the ends of sentences ranked first.
+    """
+    endings = np.ndarray(len(normal) - 7, "<u8", normal, strides=1)[word_ends - 8]
+    ranks = scramble(endings) * ~_IS_FULL_STOP[endings >> np.uint64(56)]
+    stride = min(_MAX_STRIDE, len(ranks))
+    margin = np.zeros(stride - 1, np.uint64)
+    least = np.concatenate([margin, sliding(ranks, stride, np.minimum), margin])
+    return np.flatnonzero(ranks == sliding(least, stride, np.maximum))
 
 
 def _cut(text: Column, removed: Column) -> Column:
@@ -155,7 +185,7 @@ def _cut(text: Column, removed: Column) -> Column:
         pieces, position = [], 0
         for span in spans:
             pieces.append(whole[position : span["start"]])
-            position = max(position, span["end"])
+            position = span["end"]
         return "".join([*pieces, whole[position:]])
 
     @F.arrow_udf("string")

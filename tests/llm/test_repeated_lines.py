@@ -1,6 +1,12 @@
+import textwrap
+import unicodedata
+from itertools import pairwise
+
+import pytest
+
 from selfsame.llm.dedup.lines import PARAGRAPH_END, Units, remove_repeated_units
 from selfsame.llm.queries import deduplicated_lines
-from tests.llm.corpora import by_id, column, documents, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, column, documents, prose
 from tests.support import frame
 
 NOTICE = "All rights are reserved by the owner"
@@ -23,23 +29,59 @@ def test_a_rank_decides_before_the_id_and_null_ranks_last(spark):
 
 def test_paragraphs_match_as_wholes_however_they_are_wrapped(spark):
     texts = [f"{NOTICE}\nof this site\n\nfirst", f"{NOTICE} of\nthis site\n \n{NOTICE}\nof that site"]
-    found = remove_repeated_units(documents(spark, texts), Units(PARAGRAPH_END, passage_chars=None))
+    found = remove_repeated_units(documents(spark, texts), Units(PARAGRAPH_END, passage_words=None))
     assert column(found, "text") == [texts[0], f"{NOTICE}\nof that site"]
 
 
-def test_a_passage_pasted_into_a_line_is_cut_from_its_first_whole_sentence(spark):
+def test_a_passage_pasted_into_a_line_is_cut(spark):
     passage, opening = prose(1, 60), prose(1, 10)
     texts = [f"It begins {passage} It ends.", f"Here too {passage}\nNext line", f"Only a sentence. {opening} More."]
     kept = column(remove_repeated_units(documents(spark, texts)), "text")
-    assert kept == [texts[0], f"Here too {opening} \nNext line", texts[2]]
-    assert column(remove_repeated_units(documents(spark, texts), Units(passage_chars=None)), "text") == texts
+    assert kept == [texts[0], "Here too \nNext line", texts[2]]
+    assert column(remove_repeated_units(documents(spark, texts), Units(passage_words=None)), "text") == texts
+
 
+@pytest.mark.parametrize("full_stop", [".", ""], ids=["in sentences", "without punctuation"])
+def test_every_passage_of_over_fifty_words_is_cut_however_it_is_wrapped(spark, full_stop):
+    passages = [prose(seed, 58 + seed % 5).replace(".", full_stop).split()[7:] for seed in range(100)]
+    firsts = [f"{prose(100 + seed, seed)} {' '.join(words)} and so on" for seed, words in enumerate(passages)]
+    pasted = [f"<{seed} {textwrap.fill(' '.join(words).upper())} {seed}>" for seed, words in enumerate(passages)]
+    kept = column(remove_repeated_units(documents(spark, firsts + pasted)), "text")
+    assert kept[:100] == firsts
+    for seed, (words, rest) in enumerate(zip(passages, kept[100:])):
+        opening, *left, ending = rest.lower().split()
+        assert (opening, ending) == (f"<{seed}", f"{seed}>")
+        assert len(left) <= len(words) - 40
+        assert any(left == words[:head] + words[len(words) - tail :] for head in range(12) for tail in range(12))
 
-def test_a_pasted_passage_of_one_long_sentence_loses_at_least_half(spark):
+
+def test_a_pasted_passage_of_one_long_sentence_is_cut_up_to_its_end(spark):
     words = prose(1, 60).replace(".", "").split()
     texts = [f"{opening} {' '.join(words)}. {ending}" for opening, ending in (("One", "Two."), ("Three", "Four."))]
-    kept = column(remove_repeated_units(documents(spark, texts)), "text")
-    assert kept == [texts[0], f"Three {' '.join(words[:12])} Four."]
+    first, second = column(remove_repeated_units(documents(spark, texts)), "text")
+    assert first == texts[0]
+    assert second in [" ".join(["Three", *words[:head], "Four."]) for head in range(12)]
+
+
+def test_a_shorter_quotation_stays_and_a_script_without_spaces_is_cut(spark):
+    quotation, unspaced = prose(1, 39), "".join(map(chr, range(0x4E00, 0x4E00 + 80))) + "。"
+    texts = [f"a {quotation} b", f"c {quotation} d", f"あ{unspaced}い", f"う{unspaced}え"]
+    *whole, rest = column(remove_repeated_units(documents(spark, texts)), "text")
+    assert whole == texts[:3]
+    assert rest in [f"う{unspaced[:head]}え" for head in range(12)]
+
+
+def test_each_unit_is_the_normal_form_of_its_span():
+    for text in filter(None, ODD_TEXTS):
+        for start, end, normal in Units().of(text):
+            expected = unicodedata.normalize("NFKC", text[start:end]).casefold()
+            assert "".join(normal.decode().split()) == "".join(expected.split())
+
+
+def test_spans_are_apart_and_add_up_to_what_was_removed(spark, corpus_folder):
+    for row in by_id(deduplicated_lines(spark, corpus_folder)).values():
+        assert all(one["end"] <= following["start"] for one, following in pairwise(row["removed"]))
+        assert sum(span["end"] - span["start"] for span in row["removed"]) == row["n_removed"]
 
 
 def test_a_corpus_equals_one_pass_in_order(spark, corpus_folder, corpus_texts):
@@ -56,6 +98,6 @@ def test_a_corpus_equals_one_pass_in_order(spark, corpus_folder, corpus_texts):
 
 
 def test_a_long_line_is_no_repeat_of_itself(spark):
-    sentence = prose(1, 30).replace(".", "")
+    sentence = prose(1, 40).replace(".", "")
     texts = [f"Before.\n\n   {sentence}.  \n\nAfter."]
     assert column(remove_repeated_units(documents(spark, texts)), "text") == texts
