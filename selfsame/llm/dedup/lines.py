@@ -112,8 +112,11 @@ def repeated_units(docs: DataFrame, units: Units = Units(), rank: str | None = N
     occurrences = stored(map_rows(corpus, digests, schema))
 
     earliest = F.min(F.struct("rank", "doc_id"))["doc_id"] if rank else F.min("doc_id")
-    repeated = occurrences.groupBy("unit").agg(earliest.alias("first_doc_id"), F.count("*").alias("times"))
-    found = lookup(occurrences, repeated.where("times > 1"), ["unit"], "inner")
+    counted = occurrences.groupBy("unit").agg(earliest.alias("first_doc_id"), F.count("*").alias("times"))
+    # Storing the repeated digests frees the shuffle of all digests before the join writes its own.
+    # They grow with the corpus, so the hint rules out their broadcast.
+    repeated = stored(counted.where("times > 1").drop("times"))
+    found = lookup(occurrences, repeated.hint("merge"), ["unit"], "inner")
     return _as_spans(found.where("seen_above OR doc_id != first_doc_id"))
 
 
