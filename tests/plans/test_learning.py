@@ -17,7 +17,7 @@ from selfsame.plans.learning.matcher import (
     reviewed_features,
 )
 from selfsame.plans.learning.queue import active_review_queue, most_instructive
-from selfsame.plans.learning.resolution import ACCEPTED_PAIRS, learned_customer_resolution
+from selfsame.plans.learning.resolution import ACCEPTED_PAIRS, candidate_features, learned_customer_resolution
 from selfsame.plans.learning.rules import RULES, learned_blocking_rules
 from selfsame.plans.learning.weights import FLAGS, SCORED_PAIRS, unsupervised_match_weights
 from selfsame.sources.feeds import read_feeds
@@ -116,6 +116,15 @@ def test_without_verdicts_only_records_that_agree_are_one_person(spark, landing)
     assert groups_of(mapped(resolved, "dl_line_no", "person_id")) == {frozenset({1, 2}), frozenset({3})}
 
 
+def test_the_repeated_orders_of_a_relative_keep_no_two_spellings_apart(spark, landing):
+    names = list(enumerate(["Catherine", *["Dan"] * 10, "Katherine"]))
+    source = landing.land(raw_account=[account(line, name, user_id=1) for line, name in names])
+    evidence = record_evidence(read_feeds(spark, source))
+    line_of = mapped(evidence, "node", "dl_line_no")
+    pairs = sorted(sorted(map(line_of.get, pair)) for pair in listed(candidate_features(evidence), "src", "dst"))
+    assert pairs == [[0, 1], [0, 11], *([1, line] for line in range(2, 12))]
+
+
 def test_held_out_verdicts_influence_no_score(spark, source, tmp_path):
     tables = read_rows(Path(source))
     reviews = tables["reviewed_pairs"]
