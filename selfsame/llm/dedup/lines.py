@@ -44,16 +44,16 @@ _MAX_STRIDE = 12
 
 @dataclass(frozen=True)
 class Units:
-    """How texts are divided. Lengths are those after normalising: NFKC, case folded, with single spaces.
+    """How texts are divided. Units are compared after normalising: NFKC, case folded, with single spaces.
+
+    Every line that is not blank is a unit, however short it is.
 
     Attributes:
         ending: The pattern that ends a unit and is removed with it: ``LINE_END`` or ``PARAGRAPH_END``.
-        min_chars: Shorter lines, such as "Yes." or a closing brace, repeat by chance and are no units.
         passage_words: The words in a run that is a unit; None leaves only whole lines.
     """
 
     ending: str = LINE_END
-    min_chars: int = 20
     passage_words: int | None = 40
 
     def __post_init__(self) -> None:
@@ -63,8 +63,7 @@ class Units:
     def of(self, text: str) -> Iterator[tuple[int, int, bytes]]:
         """Start, end and normal form of each line, and then of each run. No run has the form of a line."""
         for start, end, normal in _pieces(text, re.compile(self.ending)):
-            if len(normal) >= self.min_chars:
-                yield start, end, normal.encode()
+            yield start, end, normal.encode()
         if self.passage_words is not None:
             yield from _runs(text, self.passage_words)
 

@@ -4,7 +4,7 @@ from itertools import pairwise
 
 import pytest
 
-from selfsame.llm.dedup.lines import PARAGRAPH_END, Units, remove_repeated_units
+from selfsame.llm.dedup.lines import PARAGRAPH_END, Units, remove_repeated_units, without_repeated_units
 from selfsame.llm.queries import deduplicated_lines
 from tests.llm.corpora import ODD_TEXTS, by_id, column, documents, prose
 from tests.support import frame
@@ -16,9 +16,24 @@ def test_the_earliest_line_stays_and_offsets_point_into_the_original(spark):
     variant = "ALL  rights are reserved by the ｏｗｎｅｒ\r"
     texts = [f"Yes.\n{NOTICE}\nmiddle\n{NOTICE}\nend", f"😀\n{variant}\nYes.", NOTICE, None]
     rows = by_id(remove_repeated_units(documents(spark, texts)))
-    assert [row["text"] for row in rows.values()] == [f"Yes.\n{NOTICE}\nmiddle\nend", "😀\nYes.", "", ""]
-    assert rows[1]["removed"] == [{"start": 2, "end": 3 + len(variant), "first_doc_id": 0}]
-    assert [row["n_removed"] for row in rows.values()] == [len(NOTICE) + 1, len(variant) + 1, len(NOTICE), 0]
+    assert [row["text"] for row in rows.values()] == [f"Yes.\n{NOTICE}\nmiddle\nend", "😀\n", "", ""]
+    assert rows[1]["removed"] == [
+        {"start": 2, "end": 3 + len(variant), "first_doc_id": 0},
+        {"start": 3 + len(variant), "end": 7 + len(variant), "first_doc_id": 0},
+    ]
+    assert [row["n_removed"] for row in rows.values()] == [len(NOTICE) + 1, len(variant) + 5, len(NOTICE), 0]
+
+
+@pytest.mark.parametrize("remove", [remove_repeated_units, without_repeated_units])
+def test_a_short_footer_stays_in_the_first_document_only(spark, remove):
+    bodies = [f"{prose(seed, 30)}\n\n" for seed in range(60)]
+    kept = column(remove(documents(spark, [f"{body}Back to top" for body in bodies])), "text")
+    assert kept == [f"{bodies[0]}Back to top", *bodies[1:]]
+
+
+def test_a_line_of_one_character_is_cut_at_its_first_repeat_and_blank_lines_stay(spark):
+    texts = ["a\n\n \n*\nb", "c\n\n \n*\nd\nc"]
+    assert column(remove_repeated_units(documents(spark, texts)), "text") == [texts[0], "c\n\n \nd\n"]
 
 
 def test_a_rank_decides_before_the_id_and_null_ranks_last(spark):
