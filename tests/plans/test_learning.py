@@ -2,12 +2,14 @@
 
 import math
 from collections import Counter
+from itertools import combinations, product
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from selfsame.operators.reviews import REVIEW_KEYS
+from selfsame.operators.similarity.buckets import TILE_ROWS
 from selfsame.plans.learning.evidence import FEATURES, record_evidence
 from selfsame.plans.learning.matcher import (
     HELD_OUT_SCORES,
@@ -125,6 +127,30 @@ def test_the_repeated_orders_of_a_relative_keep_no_two_spellings_apart(spark, la
     assert pairs == [[0, 1], [0, 11], *([1, line] for line in range(2, 12))]
 
 
+def test_all_profiles_that_share_an_identifier_are_compared(spark, landing):
+    # The people and their contact details are made up for the test.
+    family = ["Catherine", "Dan", "Daniel", "Danny", "Katherine"]
+    login, email, mobile, premises = (range(first, first + 5) for first in (0, 10, 20, 30))
+    crowd = range(100, 110 + TILE_ROWS)
+    homes = [(login, "Lee", 1), (email, "Kim", None), (mobile, "Roy", None), (premises, "Fox", None)]
+    names = [
+        account(line, name, last=surname, user_id=user_id)
+        for lines, surname, user_id in homes
+        for line, name in zip(lines, family)
+    ]
+    spellings = map("".join, product("ABCDEFG", repeat=3))
+    source = landing.land(
+        raw_account=names + [account(line, name, last="Day", user_id=2) for line, name in zip(crowd, spellings)],
+        raw_contact=[contact(line, "kim@home.example") for line in email]
+        + [contact(line, None, mobile_no="07700900123") for line in mobile],
+        raw_location=[location(line, "1 High St", user_id=None) for line in premises],
+    )
+    evidence = record_evidence(read_feeds(spark, source))
+    line_of = mapped(evidence, "node", "dl_line_no")
+    pairs = sorted(tuple(sorted(map(line_of.get, pair))) for pair in listed(candidate_features(evidence), "src", "dst"))
+    assert pairs == [pair for lines in (login, email, mobile, premises, crowd) for pair in combinations(lines, 2)]
+
+
 def test_held_out_verdicts_influence_no_score(spark, source, tmp_path):
     tables = read_rows(Path(source))
     reviews = tables["reviewed_pairs"]
