@@ -22,6 +22,9 @@ from selfsame.llm.html.dom import BLOCKS, CONTAINERS, Element, parse_elements
 # A region like the article's, but away from it, is a further part only with this share of the greatest density sum.
 RIVAL_SHARE = 0.5
 
+# The article around the title may be a mere teaser if it stays below this share of the page's greatest density sum.
+TEASER_SHARE = 0.5
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of each page's ``html``, in one pass and without a shuffle of pages.
@@ -43,7 +46,7 @@ def main_text(html: str) -> str:
     body = elements[0]
     _unmark_wrappers(elements)
     measures = measure_densities(elements)
-    densest = max(_contenders(elements, measures), key=lambda element: measures[element].density_sum)
+    densest = _densest(elements, measures)
     threshold = min(measures[element].density for element in _path_to_body(densest))
     regions = _regions(body, densest, measures, threshold)
     return "\n".join(filter(None, (" ".join(block.split()) for block in _blocks(body, regions, measures, threshold))))
@@ -120,6 +123,25 @@ def _path_to_body(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
+def _densest(elements: list[Element], measures: dict[Element, Measure]) -> Element:
+    """The element with the greatest density sum around the title, or in the whole body if that is a teaser's title."""
+    contenders = _contenders(elements, measures)
+    near, anywhere = (max(group, key=lambda element: measures[element].density_sum) for group in (contenders, elements))
+    is_outweighed = measures[near].density_sum < TEASER_SHARE * measures[anywhere].density_sum
+    return anywhere if is_outweighed and _may_be_teaser(contenders[0], elements, measures) else near
+
+
+def _may_be_teaser(container: Element, elements: list[Element], measures: dict[Element, Measure]) -> bool:
+    """Whether the title's container has the lesser part of the text, and the markup does not single it out.
+
+    It is singled out if it is a bare ``article`` and all longer blocks are nameless, as readers' comments can be.
+    """
+    own, above = measures[container].plain_chars, set(_path_to_body(container))
+    longer = (element for element in elements if element not in above and measures[element].plain_chars > own)
+    is_in_doubt = container.named or any(element.named or element.tag in ("article", "main") for element in longer)
+    return is_in_doubt and 2 * own <= measures[elements[0]].plain_chars
+
+
 def _contenders(elements: list[Element], measures: dict[Element, Measure]) -> list[Element]:
     """The elements of the nearest container of the page's title that is an ``article`` or has most of the plain text.
 

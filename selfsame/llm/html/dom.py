@@ -36,6 +36,7 @@ _IMPLIED_ENDS = {
 }
 
 _FRAME = ("html", "head", "body")
+_NAMING = ("class", "id", "role")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -44,7 +45,7 @@ _ENDLESS_REFERENCE = re.compile(r"&#\d{1000,};?")
 
 
 class Element:
-    """A node of the tree. Its ``children`` are elements and texts."""
+    """A node of the tree. Its ``children`` are elements and texts. It is ``named`` by a class, id or role."""
 
     def __init__(
         self, tag: str, parent: "Element | None", style_class: str = "", furniture: bool = False, unseen: bool = False
@@ -54,6 +55,7 @@ class Element:
         self.parent = parent
         self.furniture = furniture
         self.unseen = unseen
+        self.named = False
         self.children: list[Element | str] = []
 
 
@@ -84,6 +86,7 @@ class _TreeBuilder(HTMLParser):
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         unseen = self.current.unseen or tag in UNSEEN or hidden
         element = Element(tag, self.current, attributes.get("class", ""), self._is_furniture(tag, attributes), unseen)
+        element.named = any(map(attributes.get, _NAMING))
         if not unseen:
             self.current.children.append(element)
             self.elements.append(element)
@@ -116,7 +119,7 @@ class _TreeBuilder(HTMLParser):
             self._end(element.tag)
 
     def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+        names = " ".join(attributes.get(name, "") for name in _NAMING)
         marks = FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names))) | FURNITURE_TAGS & {tag}
         # The header of an article holds its title, unlike that of the page.
         return bool(marks - {"header"} if self.open_tags["article"] else marks)

@@ -35,6 +35,22 @@ PAGES = {
         f"<article><h1>Title</h1><p>Brief.</article><div><p>{ONE}<p>{TWO}</div>",
         ["Title", "Brief."],
     ),
+    "a teaser with the first title": (
+        f'<article class="teaser"><h1>Next</h1><p>Brief.</article><div class="content"><p>{ONE}<p>{TWO}</div>',
+        [ONE, TWO],
+    ),
+    "a teaser before unnamed text": (
+        f'<article class="card"><h1>Next</h1><p>Brief.</article><div><p>{ONE}<p>{TWO}</div>',
+        [ONE, TWO],
+    ),
+    "a bare teaser after named text": (
+        f'<div id="story"><p>{ONE}<p>{TWO}</div><article><h1>Next</h1><p>Brief.</article>',
+        [ONE, TWO],
+    ),
+    "a bare teaser before the real article": (
+        f"<article><h1>Next</h1><p>Brief.</article><article><h1>Title</h1><p>{ONE}<p>{TWO}</article>",
+        ["Title", ONE, TWO],
+    ),
     "links in the text stay, a list of them goes": (
         f'<div><p>{ONE} See <a href="x">this</a>.</p><ul>{LINKS}</ul><p>{TWO}</p></div>',
         [f"{ONE} See this.", TWO],
