@@ -18,6 +18,7 @@ RECORDS, STREET_LETTERS, LINES = 600, 100, 6
 # The most that each job may shuffle, in multiples of the size of the addresses.
 BUDGETS = {
     "active_review_queue": 4,
+    "learned_customer_resolution": 4,
 }
 
 
