@@ -1,11 +1,31 @@
 """Bringing the name, address and email of each record together into an identity."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from selfsame.functions.addresses import standard_post_code
 from selfsame.functions.emails import standard_email
-from selfsame.model import CLEAN_NAMES, IDENTITY, LINEAGE, NO_REPAIRS, SENTINELS, STD_EMAIL, STD_NAMES, Repairs
-from selfsame.operators.standardise import match_emails, match_locations, match_names
+from selfsame.functions.logic import all_of, has_lineage
+from selfsame.functions.text import clean_text, upper_trim
+from selfsame.model import (
+    CLEAN_NAMES,
+    IDENTITY,
+    LINEAGE,
+    NO_REPAIRS,
+    RAW_NAMES,
+    SENTINELS,
+    STD_EMAIL,
+    STD_NAMES,
+    Repairs,
+)
+from selfsame.operators.standardise import (
+    PAIRING_KEY,
+    match_emails,
+    match_locations,
+    match_names,
+    with_email_parts,
+    with_pairing_key,
+)
 from selfsame.sources.feeds import Feeds
 
 _EMAIL_ORIGIN = {column: f"email_{column}" for column in (*LINEAGE, "dl_filename")}
@@ -17,34 +37,39 @@ def reconcile(names: DataFrame, emails: DataFrame) -> DataFrame:
     The result has the identity columns next to the other columns of both sides. Without a name the first six
     are null; without an email ``std_email_id`` is empty.
     """
-    paired = names.join(emails.withColumnsRenamed(_EMAIL_ORIGIN), _same_record(), "full_outer")
+    same_record = all_of(F.col(own) == F.col(other) for own, other in zip(LINEAGE, PAIRING_KEY))
+    paired = names.join(with_pairing_key(emails).withColumnsRenamed(_EMAIL_ORIGIN), same_record, "full_outer")
     origin = {column: F.coalesce(column, fallback) for column, fallback in _EMAIL_ORIGIN.items()}
     return (
         paired.withColumns({**origin, "std_email_id": standard_email()})
         .withColumnsRenamed(dict(zip(CLEAN_NAMES, STD_NAMES)))
-        .drop(*_EMAIL_ORIGIN.values(), *STD_EMAIL)
+        .drop(*_EMAIL_ORIGIN.values(), *PAIRING_KEY, *STD_EMAIL)
     )
 
 
-def _same_record() -> Column:
-    """Equality of the two lineage keys.
+def reconcile_feeds(feeds: Feeds, repairs: Repairs = NO_REPAIRS) -> DataFrame:
+    """Standardise the three feeds and reconcile them.
 
-    Emails with a null in their key match nothing, yet they would all be shuffled to the same few tasks, and
-    Spark cannot split a full outer join. They join on a null timestamp and a scattered line number instead.
+    Each feed is shuffled once, by record, which serves the merging of its repeats and both joins. Names and addresses
+    travel as they were entered, and are cleaned afterwards.
     """
-    timestamp, prefix, line = (_EMAIL_ORIGIN[column] for column in LINEAGE)
-    complete = f"{timestamp} IS NOT NULL AND {prefix} IS NOT NULL AND {line} IS NOT NULL"
-    return F.expr(f"""
-        dl_file_timestamp = if({complete}, {timestamp}, NULL)
-        AND dl_file_prefix = {prefix}
-        AND dl_line_no = if({complete}, {line}, xxhash64({timestamp}, {line}, email_id))
-    """)
 
+    def by_record(pieces: DataFrame) -> DataFrame:
+        return pieces.where(has_lineage()).repartition(*LINEAGE)
 
-def reconcile_feeds(feeds: Feeds, repairs: Repairs = NO_REPAIRS) -> DataFrame:
-    """Standardise the three feeds and reconcile them."""
-    names = match_names(feeds.accounts, match_locations(feeds.locations), repairs)
-    return reconcile(names, match_emails(feeds.contacts, feeds.exclusions, repairs))
+    names = match_names(by_record(feeds.accounts), match_locations(by_record(feeds.locations)), repairs)
+    return reconcile(names, match_emails(feeds.contacts, feeds.exclusions, repairs, for_pairing=True))
+
+
+def with_identity_of_originals(rows: DataFrame) -> DataFrame:
+    """Form the identity of rows that were reconciled without repairs anew, so that a shuffle need not carry it."""
+    identity = {
+        **{standard: clean_text(F.upper(raw)) for raw, standard in zip(RAW_NAMES, STD_NAMES)},
+        "std_addr_lines": clean_text(upper_trim("orig_addr_lines")),
+        "std_post_code": standard_post_code("orig_post_code"),
+        "std_email_id": standard_email(),
+    }
+    return with_email_parts(rows).withColumns(identity).drop(*STD_EMAIL)
 
 
 def with_sentinels(rows: DataFrame) -> DataFrame:

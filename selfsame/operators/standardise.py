@@ -21,6 +21,9 @@ SAME_ADDRESS = [*LINEAGE, "upper_lines", "std_post_code"]
 SAME_NAME = [*LINEAGE, *RAW_NAMES]
 SAME_EMAIL = [*LINEAGE, "email_id"]
 
+# What an email has in place of the lineage key when it is paired with the names of its record.
+PAIRING_KEY = ["pairing_timestamp", "pairing_prefix", "pairing_line_no"]
+
 _ORIGINAL_ADDRESS = ["orig_addr_lines", "orig_post_code"]
 _NAME_COLUMNS = [*CLEAN_NAMES, "std_addr_lines", "std_post_code", "user_id", *RAW_NAMES]
 _NAME_ORIGIN = [*_ORIGINAL_ADDRESS, "dl_filename", *LINEAGE]
@@ -127,9 +130,29 @@ def with_email_parts(emails: DataFrame, email: str = "email_id") -> DataFrame:
     )
 
 
-def match_emails(contacts: DataFrame, exclusions: DataFrame, repairs: Repairs = NO_REPAIRS) -> DataFrame:
-    """The usable emails, once per record, with their cleaned local part and domain."""
-    emails = with_email_parts(merge_repeats(usable_emails(contacts, exclusions), SAME_EMAIL))
+def with_pairing_key(emails: DataFrame) -> DataFrame:
+    """Add the ``PAIRING_KEY``, unless the emails have it. It is the lineage key if that has no null.
+
+    Emails with a null in their key match nothing, yet they would all be shuffled to the same few tasks, and
+    Spark cannot split a full outer join. They get a null timestamp and a scattered line number instead.
+    """
+    if set(PAIRING_KEY) <= set(emails.columns):
+        return emails
+    timestamp, prefix, line = (F.when(has_lineage(), F.col(column)) for column in LINEAGE)
+    return emails.withColumns(dict(zip(PAIRING_KEY, [timestamp, prefix, line.otherwise(F.xxhash64(*SAME_EMAIL))])))
+
+
+def match_emails(
+    contacts: DataFrame, exclusions: DataFrame, repairs: Repairs = NO_REPAIRS, for_pairing: bool = False
+) -> DataFrame:
+    """The usable emails, once per record, with their cleaned local part and domain.
+
+    ``for_pairing`` adds the ``PAIRING_KEY`` and shuffles by that, so that the join with the names need not.
+    """
+    usable, keys = usable_emails(contacts, exclusions), SAME_EMAIL
+    if for_pairing:
+        usable, keys = with_pairing_key(usable).repartition(*PAIRING_KEY), [*PAIRING_KEY, *SAME_EMAIL]
+    emails = with_email_parts(merge_repeats(usable, keys))
     if repairs.require_domain:
         emails = emails.where(is_present("std_email_domain"))
     if repairs.exclude_after_cleaning:

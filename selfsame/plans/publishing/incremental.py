@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from selfsame.functions.digests import identity_digest
 from selfsame.functions.logic import has_lineage
 from selfsame.functions.text import lower_trim
 from selfsame.functions.times import utc_date
@@ -13,8 +14,9 @@ from selfsame.model import ADDRESS_LINES, BY_IDENTITY, IDENTITY, LINEAGE, RAW_NA
 from selfsame.operators.dates import distinct_dates, is_among
 from selfsame.operators.layout import hash_bucket, in_buckets_of
 from selfsame.operators.ordering import number_rows_as_laid_out
-from selfsame.operators.reconcile import reconcile_feeds
+from selfsame.operators.reconcile import reconcile_feeds, with_identity_of_originals
 from selfsame.operators.relational import lookup, union_all
+from selfsame.operators.screening import candidates, flag_candidates, lookup_few
 from selfsame.sources.feeds import Feeds
 from selfsame.sources.schemas import ORIGIN, RAW_TABLES, text_columns
 from selfsame.sources.scratch import as_table, materialise, scratch_scope
@@ -29,6 +31,10 @@ CUSTOMER = [*BY_IDENTITY, "bucket"]
 FILE = ["feed", "dl_filename", "data_file", "data_file_time"]
 _DATA_FILE = "data_file string, data_file_time timestamp"
 
+# A customer with more details than this has them dealt over so many join keys. They compress too well for Spark,
+# which judges by bytes, to split them.
+_SALTS = 1024
+
 # Spark writes the start of a path in several ways.
 _SCHEME = r"^\w+:/+"
 
@@ -113,7 +119,7 @@ class CustomerStore:
             return
         with scratch_scope():
             moves = _fresh_details(new, exclusions) if before < 0 else self._rematch(before, new, exclusions)
-            last_id = self._apply(before, materialise(moves), last_id or 0)
+            last_id = self._apply(before, as_table(moves), last_id or 0)
         marks = {"last_customer_id": F.lit(last_id).cast("bigint"), "batch_id": F.lit(batch_id).cast("bigint")}
         self._ledger.write(before + 1, new.select(*FILE).distinct().withColumns(marks))
 
@@ -123,7 +129,7 @@ class CustomerStore:
         same_days = F.isnull("file_date") | is_among(distinct_dates(touched, "file_date"), "file_date")
 
         def of_touched(rows: DataFrame) -> DataFrame:
-            return lookup(rows.where(same_days), touched, UNIT, "left_semi")
+            return lookup_few(rows.where(same_days), touched, UNIT, "left_semi")
 
         held = materialise(of_touched(_with_unit(self._pieces.read(before))))
         stale = self._details.read(before, of_touched).select(*UNIT, *IDENTITY, F.lit(-1).alias("change"))
@@ -133,20 +139,31 @@ class CustomerStore:
         """Write the next version of customers and details, and return the greatest id ever given."""
         balance = as_table(moves.groupBy(*IDENTITY, hash_bucket(*IDENTITY)).agg(F.sum("change").alias("change")))
         nearby = in_buckets_of(balance)
-        known = self._customers.read(before, lambda rows: lookup(rows.where(nearby), balance, CUSTOMER, "left_semi"))
+        known = as_table(self._customers.read(before, lambda rows: candidates(rows.where(nearby), balance, CUSTOMER)))
         total = F.zeroifnull("detail_rows") + F.col("change")
-        affected = materialise(lookup(balance, known, CUSTOMER).withColumn("detail_rows", total).drop("change"))
+        affected = as_table(lookup_few(balance, known, CUSTOMER).withColumn("detail_rows", total).drop("change"))
         unnumbered = affected.where("customer_id IS NULL").drop("customer_id")
         newcomers = number_rows_as_laid_out(unnumbered, "customer_id", last_id + 1)
         customers = union_all([affected.where("customer_id IS NOT NULL"), newcomers])
 
         emptied = affected.where("detail_rows = 0")
         remaining = self._customers.write(before + 1, customers.where("detail_rows > 0"), removed=emptied)
-        linked = lookup(moves.where("change > 0"), remaining, BY_IDENTITY, "inner")
+        linked = _with_customer_id(moves.where("change > 0"), remaining)
         self._details.write(before + 1, linked, removed=moves.where("change < 0"))
         return last_id + newcomers.count()
 
 
+def _with_customer_id(details: DataFrame, customers: DataFrame) -> DataFrame:
+    """Join on the identity's digest, salted for large customers, and form the identity again after the shuffle."""
+    ids = customers.select("customer_id", identity_digest(), (F.col("detail_rows") > _SALTS).alias("is_large"))
+    large, key = ids.where("is_large"), ["identity_digest"]
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(F.col("salted"), _SALTS - 1).otherwise(0)))
+    own_salt = F.when(F.col("salted"), F.pmod(F.hash(*UNIT), F.lit(_SALTS))).otherwise(0)
+    copies = flag_candidates(ids, large, key, "salted").select("customer_id", *key, every_salt.alias("salt"))
+    salted = flag_candidates(details.select("*", identity_digest()), large, key, "salted").withColumn("salt", own_salt)
+    return with_identity_of_originals(lookup(salted, copies, [*key, "salt"], "inner"))
+
+
 def _fresh_details(pieces: DataFrame, exclusions: DataFrame) -> DataFrame:
     feeds = Feeds(*(pieces.where(F.col("feed") == table) for table in RAW_TABLES), exclusions)
     details = _with_unit(reconcile_feeds(feeds))

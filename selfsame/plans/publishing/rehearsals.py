@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from selfsame.model import IDENTITY, PUBLISHED_KEY, Run
 from selfsame.operators.reconcile import reconcile_feeds
 from selfsame.operators.relational import count_by
+from selfsame.operators.screening import lookup_few
 from selfsame.plans.matching.customers import match_details, unique_customers
 from selfsame.plans.publishing.daily import DailyRun
 from selfsame.plans.publishing.erasure import erase_customers
@@ -29,6 +30,7 @@ from selfsame.sources.schemas import (
     PUBLISHED_DETAILS,
     RAW_TABLES,
 )
+from selfsame.sources.scratch import as_table
 from selfsame.sources.warehouse import Folder, open_folder, read_table
 
 EXAMPLE_RUN = Run(job_id=41, run_id=9001, time=datetime(2024, 5, 15, 2, tzinfo=timezone.utc))
@@ -111,11 +113,12 @@ def incremental_file_update(spark: SparkSession, source: str, cutoff: datetime =
     land_and_update("left_semi")
     before = store.customers().select("customer_id", F.col("detail_rows").alias("rows_before"))
     land_and_update("left_anti")
-    return (
-        store.customers()
-        .join(before, "customer_id", "left")
-        .fillna({"rows_before": 0})
-        .select("customer_id", *IDENTITY, "rows_before", "detail_rows")
+    # Ids only grow and most counts stay, so only the known customers whose count has changed need to be joined.
+    customers, last_id = store.customers(), before.agg(F.max("customer_id")).first()[0] or 0
+    changed = before.join(customers, "customer_id").where("rows_before != detail_rows").select(*before.columns)
+    unchanged = F.when(F.col("customer_id") <= last_id, F.col("detail_rows"))
+    return lookup_few(customers, as_table(changed), ["customer_id"]).select(
+        "customer_id", *IDENTITY, F.coalesce("rows_before", unchanged, F.lit(0)).alias("rows_before"), "detail_rows"
     )
 
 

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from selfsame.operators.relational import lookup, union_all
+from selfsame.operators.relational import lookup_where, union_all
+from selfsame.operators.screening import candidates, flag_candidates
 from selfsame.sources.files import finished_folders, remove_own_folder
-from selfsame.sources.scratch import materialise, scratch_scope
+from selfsame.sources.scratch import PARQUET_CODEC, materialise, scratch_scope
 from selfsame.sources.warehouse import Folder
 
 _STAMPS = ("_version", "_removed")
@@ -39,8 +40,8 @@ class VersionedTable:
         key: The key columns, null equalling null. Without any, versions only add rows.
         merge_every: So many parts of one level become one of the next, as in a counter. Readers then open few
             folders, and a row is rewritten only a few times, however long the table lives.
-        cluster: A column by which each version is sorted, so that a filter on it skips most of what is stored. In
-            a table with a key it has to be part of that.
+        cluster: A column by which each data file is sorted, so that a filter on it skips most of what is stored. Rows
+            are shuffled by it only when parts are merged. In a table with a key it has to be part of that.
         keep_history: Whether earlier versions stay readable. If not, this object removes each folder that it wrote
             itself as soon as neither a reader nor a replay needs it, so a running stream keeps few.
     """
@@ -72,9 +73,11 @@ class VersionedTable:
         ``only`` picks rows by their key columns. It comes first, so only their versions have to be resolved.
         """
         parts = self._parts_as_of(version)
-        rows = only(self._load(parts))
+        # Nothing can outdate the rows of the newest part, so they take no part in the join.
+        rows = only(self._load(parts[-1:]))
         if len(parts) > 1:
-            rows = self._without_outdated(rows, only(self._load(parts[1:])))
+            older = self._without_outdated(only(self._load(parts[:-1])), only(self._load(parts[1:])))
+            rows = union_all([older, rows])
         return rows.where("NOT _removed").drop(*_STAMPS)
 
     def write(self, version: int, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
@@ -97,9 +100,10 @@ class VersionedTable:
                 content = union_all([self._load(absorbed), materialise(content)])
                 content = self._without_outdated(content, content)
             if self.cluster:
-                content = content.hint("rebalance", self.cluster).sortWithinPartitions(self.cluster)
+                gathered = content.hint("rebalance", self.cluster) if absorbed else content
+                content = gathered.sortWithinPartitions(self.cluster)
             writer = content.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(f"{self.path}/{written}")
+            writer.parquet(f"{self.path}/{written}", compression=PARQUET_CODEC)
         self._own_parts.add(written)
         if not self.keep_history:
             for spent in self._own_parts - {*earlier, written}:
@@ -124,5 +128,6 @@ class VersionedTable:
     def _without_outdated(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         if not self.key:
             return rows
-        latest = changes.groupBy(*self.key).agg(F.max("_version").alias("_latest"))
-        return lookup(rows, latest, self.key).where("_latest IS NULL OR _version = _latest").drop("_latest")
+        latest = candidates(changes, rows, self.key).groupBy(*self.key).agg(F.max("_version").alias("_latest"))
+        checked = lookup_where(flag_candidates(rows, changes, self.key, "_changed"), F.col("_changed"), latest, self.key)
+        return checked.where("_latest IS NULL OR _version = _latest").drop("_latest", "_changed")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from selfsame.session import temporary_settings
 from selfsame.sources.files import has_loose_files, path_exists
 from selfsame.sources.schemas import SCHEMAS
-from selfsame.sources.scratch import new_folder
+from selfsame.sources.scratch import PARQUET_CODEC, new_folder
 
 CATALOG_PREFIX = "catalog:"
 
@@ -97,7 +97,7 @@ class Folder(Warehouse):
         return has_loose_files(self.spark, self.path(table))
 
     def _save(self, table: str, writer: DataFrameWriter) -> None:
-        writer.parquet(self.path(table))
+        writer.parquet(self.path(table), compression=PARQUET_CODEC)
 
 
 class Database(Warehouse):

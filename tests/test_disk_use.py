@@ -19,6 +19,7 @@ RECORDS, STREET_LETTERS, LINES = 600, 100, 6
 BUDGETS = {
     "active_review_queue": 4,
     "learned_customer_resolution": 4,
+    "incremental_file_update": 7,
 }
 
 

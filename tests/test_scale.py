@@ -64,7 +64,7 @@ def test_job_takes_empty_tables_and_plans_no_unscalable_step(spark, landing, sca
 def test_matching_broadcasts_only_the_exclusion_list(spark, source):
     plan = plan_of(reconciled_records(spark, source))
     assert re.findall(r"BroadcastHashJoin .*, (\w+), Build", plan) == ["LeftAnti"]
-    assert plan.count("Exchange hashpartitioning") == 6
+    assert plan.count("Exchange hashpartitioning") == 3
 
 
 def test_a_large_exclusion_list_is_not_broadcast(spark, source, as_if_large):
