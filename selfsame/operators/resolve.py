@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from selfsame.model import BY_IDENTITY, IDENTITY
+from selfsame.functions.digests import identity_digest
+from selfsame.model import IDENTITY
 from selfsame.operators.ordering import number_rows
 from selfsame.operators.reconcile import with_identity_key, with_sentinels
+from selfsame.operators.relational import lookup
 
 # The rule under which a detail is linked to the customer with its exact identity.
 EXACT_RULE_ID = 1
@@ -28,8 +30,10 @@ def link_details(reconciled: DataFrame, customers: DataFrame, keep: Sequence[str
 
     ``keep`` adds columns: ``uniq_string_key`` or the ``TRACING_COLUMNS``. Both inputs should be stored: the join
     then sits directly on two shuffles, where adaptive execution splits a hot identity such as a placeholder email.
+    They meet on the identity's digest, so the identity itself is shuffled only if its key is kept.
     """
-    linked = with_sentinels(reconciled).join(customers.select("customer_id", *IDENTITY), BY_IDENTITY)
+    ids = customers.select("customer_id", identity_digest())
+    linked = lookup(with_sentinels(reconciled).select("*", identity_digest()), ids, ["identity_digest"], "inner")
     rule = {"match_rule_id": F.lit(EXACT_RULE_ID), "match_rule_desc": F.lit(EXACT_RULE_DESCRIPTION)}
     return with_identity_key(linked.withColumns(rule)).selectExpr(
         "customer_id",

@@ -6,13 +6,15 @@ What has been erased is kept beside the published tables as a list of digests, w
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from selfsame.functions.emails import bare_email
-from selfsame.functions.logic import has_lineage
+from selfsame.functions.emails import bare_email, standard_email
+from selfsame.functions.logic import any_of, has_lineage
 from selfsame.functions.text import empty_to_null
 from selfsame.model import IDENTITY, LINEAGE, MAX_SURNAMES, PUBLISHED_KEY
 from selfsame.operators.dates import distinct_dates, is_among
 from selfsame.operators.reconcile import reconcile_feeds
 from selfsame.operators.relational import lookup, union_all
+from selfsame.operators.screening import candidates, flag_candidates, lookup_few
+from selfsame.operators.standardise import usable_emails, with_email_parts
 from selfsame.plans.publishing.tables import PUBLISHED_TABLES, rewrite_dates
 from selfsame.sources.feeds import Feeds
 from selfsame.sources.schemas import PUBLISHED_CUSTOMERS, PUBLISHED_DETAILS
@@ -51,11 +53,11 @@ class ErasureList:
 
     def screen_identities(self, rows: DataFrame) -> DataFrame:
         """The rows whose identity is not erased, and has no erased email."""
-        return self.screen_emails(self._join(rows, ERASED_IDENTITY, _identity_digest(), "left_anti"), "std_email_id")
+        return self._without(rows, {ERASED_IDENTITY: _identity_digest(), ERASED_EMAIL: _email_digest("std_email_id")})
 
     def screen_emails(self, rows: DataFrame, email: str) -> DataFrame:
         """The rows whose column ``email`` is not erased."""
-        return self._join(rows, ERASED_EMAIL, _email_digest(email), "left_anti")
+        return self._without(rows, {ERASED_EMAIL: _email_digest(email)})
 
     def apply(self) -> None:
         """Delete all that is listed from both published tables, rewriting only the dates that have any of it.
@@ -63,21 +65,34 @@ class ErasureList:
         Details go first: until the customers are rewritten too they still show whose details are to go.
         """
         customers, details = self._published.read(PUBLISHED_CUSTOMERS), self._published.read(PUBLISHED_DETAILS)
-        by_identity = self._join(customers, ERASED_IDENTITY, _identity_digest(), "left_semi")
-        by_email = self._join(customers, ERASED_EMAIL, _email_digest("std_email_id"), "left_semi")
+        by_identity = self._only(customers, ERASED_IDENTITY, _identity_digest())
+        by_email = self._only(customers, ERASED_EMAIL, _email_digest("std_email_id"))
         erased = as_table(union_all([by_identity, by_email]).select(*PUBLISHED_KEY).distinct())
-        theirs = lookup(details, erased, PUBLISHED_KEY, "left_semi")
-        stray = self._join(details, ERASED_EMAIL, _email_digest("orig_email_id"), "left_semi")
+        theirs = lookup_few(details, erased, PUBLISHED_KEY, "left_semi")
+        stray = self._only(details, ERASED_EMAIL, _email_digest("orig_email_id"))
 
         if dates := distinct_dates(union_all([theirs, stray])):
-            others = lookup(details.where(is_among(dates)), erased, PUBLISHED_KEY, "left_anti")
+            others = lookup_few(details.where(is_among(dates)), erased, PUBLISHED_KEY, "left_anti")
             rewrite_dates(self._published, PUBLISHED_DETAILS, dates, self.screen_emails(others, "orig_email_id"))
         if dates := distinct_dates(erased):
-            others = lookup(customers.where(is_among(dates)), erased, PUBLISHED_KEY, "left_anti")
+            others = lookup_few(customers.where(is_among(dates)), erased, PUBLISHED_KEY, "left_anti")
             rewrite_dates(self._published, PUBLISHED_CUSTOMERS, dates, others)
 
-    def _join(self, rows: DataFrame, kind: str, digest: Column, how: str) -> DataFrame:
-        return lookup(rows.withColumn("digest", digest), self.listed(kind), ["digest"], how).drop("digest")
+    def _only(self, rows: DataFrame, kind: str, digest: Column) -> DataFrame:
+        return lookup_few(rows.withColumn("digest", digest), self.listed(kind), ["digest"], "left_semi").drop("digest")
+
+    def _without(self, rows: DataFrame, digests: dict[str, Column]) -> DataFrame:
+        """The rows of which no digest is listed under its kind. Only those that may be listed are shuffled."""
+        if not self._published.exists(ERASURE_LIST):
+            return rows
+        flagged = rows
+        for kind, digest in digests.items():
+            flagged = flag_candidates(flagged.withColumn("digest", digest), self.listed(kind), ["digest"], f"_{kind}")
+        is_doubtful = any_of(F.col(f"_{kind}") for kind in digests)
+        doubtful = flagged.where(is_doubtful)
+        for kind, digest in digests.items():
+            doubtful = lookup(doubtful.withColumn("digest", digest), self.listed(kind), ["digest"], "left_anti")
+        return union_all([flagged.where(~is_doubtful), doubtful]).select(*rows.columns)
 
 
 @scratch_scope()
@@ -91,15 +106,14 @@ def erase_customers(published: Warehouse, feeds: Feeds, requests: DataFrame) ->
     """
     published.require_dated(*PUBLISHED_TABLES)
     erasures = ErasureList(published)
-    reconciled = as_table(reconcile_feeds(feeds).select(*LINEAGE, *IDENTITY))
-    records = lookup(feeds.accounts.where(has_lineage()), requests.select("user_id").dropna(), ["user_id"], "left_semi")
-    of_logins = as_table(reconciled.join(records.select(*LINEAGE, "user_id").distinct(), LINEAGE).drop(*LINEAGE))
+    accounts = feeds.accounts.where(has_lineage()).select(*LINEAGE, "user_id")
+    records = as_table(lookup_few(accounts, requests.select("user_id").dropna(), ["user_id"], "left_semi").distinct())
+    of_logins = as_table(_identities_of(records, feeds).join(records, LINEAGE).drop(*LINEAGE))
     shared_logins = as_table(_under_many_surnames(of_logins, "user_id"))
     requested = lookup(of_logins, shared_logins, ["user_id"], "left_anti")
 
     asked = union_all([requests.selectExpr("email_address AS email"), requested.selectExpr("std_email_id AS email")])
-    identities = union_all([reconciled, published.read(PUBLISHED_CUSTOMERS).select(*IDENTITY)])
-    emails = as_table(_judge_emails(asked, identities, feeds.exclusions, erasures.listed(SHARED_EMAIL)))
+    emails = as_table(_judge_emails(asked, feeds, published.read(PUBLISHED_CUSTOMERS), erasures.listed(SHARED_EMAIL)))
     entries = {
         ERASED_IDENTITY: requested.where(F.isnotnull("std_lname")).select(_identity_digest()),
         ERASED_EMAIL: emails.where("reason IS NULL"),
@@ -117,13 +131,21 @@ def erase_customers(published: Warehouse, feeds: Feeds, requests: DataFrame) ->
     return published.overwrite(IGNORED_REQUESTS, union_all(ignored))
 
 
-def _judge_emails(asked: DataFrame, identities: DataFrame, exclusions: DataFrame, known_shared: DataFrame) -> DataFrame:
+def _identities_of(records: DataFrame, feeds: Feeds) -> DataFrame:
+    """The lineage key and identity of each reconciled row of the ``records``, and of a few other records."""
+    return reconcile_feeds(feeds.map_raw(lambda rows: candidates(rows, records, LINEAGE))).select(*LINEAGE, *IDENTITY)
+
+
+def _judge_emails(asked: DataFrame, feeds: Feeds, customers: DataFrame, known_shared: DataFrame) -> DataFrame:
     """The ``digest`` of each distinct ``email``, with the ``reason`` to ignore it if there is one."""
     emails = as_table(asked.dropna().select(bare_email("email").alias("bare"), _email_digest("email")).distinct())
-    users = lookup(identities.select("std_lname", _email_digest("std_email_id")), emails, ["digest"], "left_semi")
+    contacts = with_email_parts(usable_emails(feeds.contacts, feeds.exclusions)).withColumn("email", standard_email())
+    records = as_table(candidates(contacts.select(*LINEAGE, _email_digest("email")), emails, ["digest"]).drop("digest"))
+    identities = union_all([_identities_of(records, feeds), customers.select(*IDENTITY)])
+    users = lookup_few(identities.select("std_lname", _email_digest("std_email_id")), emails, ["digest"], "left_semi")
     flags = {
         "is_shared": union_all([_under_many_surnames(users, "digest"), known_shared]),
-        "is_listed": exclusions.select(_email_digest("email_address")),
+        "is_listed": feeds.exclusions.select(_email_digest("email_address")),
     }
     for flag, digests in flags.items():
         emails = emails.join(digests.distinct().withColumn(flag, F.lit(True)), "digest", "left")

@@ -20,6 +20,7 @@ BUDGETS = {
     "active_review_queue": 4,
     "learned_customer_resolution": 4,
     "incremental_file_update": 7,
+    "erase_requested_customers": 7,
 }
 
 
