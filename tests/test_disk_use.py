@@ -21,6 +21,7 @@ BUDGETS = {
     "learned_customer_resolution": 4,
     "incremental_file_update": 7,
     "erase_requested_customers": 7,
+    "stream_customer_register": 4.5,
 }
 
 
