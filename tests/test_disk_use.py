@@ -22,6 +22,7 @@ BUDGETS = {
     "incremental_file_update": 7,
     "erase_requested_customers": 7,
     "stream_customer_register": 4.5,
+    "learned_pair_classifier": 3.5,
 }
 
 
