@@ -56,12 +56,15 @@ def unique_customers(spark: SparkSession, source: str, target: str | None = None
     return open_warehouse(spark, target).overwrite(STAGED_CUSTOMERS, customers)
 
 
-def match_details(spark: SparkSession, source: str, target: str | None = None, keep_lineage: bool = False) -> DataFrame:
+def match_details(
+    spark: SparkSession, source: str, target: str | None = None, keep_lineage: bool = False, keep_key: bool = True
+) -> DataFrame:
     """Stage the link from every reconciled row to its customer, with the values as they were entered.
 
     ``keep_lineage`` adds the file timestamp and the login, with which a detail can be traced to its record.
+    ``keep_key`` adds the ``uniq_string_key``, which shows the link but is not published.
     """
-    keep = ["uniq_string_key", *(TRACING_COLUMNS if keep_lineage else ())]
+    keep = [*(["uniq_string_key"] if keep_key else ()), *(TRACING_COLUMNS if keep_lineage else ())]
     return stage_resolution(reconcile_feeds(read_feeds(spark, source)), open_warehouse(spark, target), keep).details
 
 

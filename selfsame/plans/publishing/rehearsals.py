@@ -82,7 +82,7 @@ def publish_match_details(
 ) -> DataFrame:
     """Publish the day's details next to the earlier dates, once per run, and return the whole table."""
     tables = _sandbox(spark, source, PUBLISHED_DETAILS)
-    details = match_details(spark, source, tables.name)
+    details = match_details(spark, source, tables.name, keep_key=False)
     for run in runs:
         write_details(tables, details, run)
     return tables.read(PUBLISHED_DETAILS)

@@ -23,6 +23,7 @@ BUDGETS = {
     "erase_requested_customers": 7,
     "stream_customer_register": 4.5,
     "learned_pair_classifier": 3.5,
+    "publish_match_details": 5,
 }
 
 
