@@ -24,6 +24,7 @@ BUDGETS = {
     "stream_customer_register": 4.5,
     "learned_pair_classifier": 3.5,
     "publish_match_details": 5,
+    "resume_stopped_run": 6.5,
 }
 
 
