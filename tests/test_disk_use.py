@@ -25,6 +25,7 @@ BUDGETS = {
     "learned_pair_classifier": 3.5,
     "publish_match_details": 5,
     "resume_stopped_run": 6.5,
+    "daily_customer_run": 6.5,
 }
 
 
