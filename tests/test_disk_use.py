@@ -26,6 +26,7 @@ BUDGETS = {
     "publish_match_details": 5,
     "resume_stopped_run": 6.5,
     "daily_customer_run": 6.5,
+    "match_details": 6.5,
 }
 
 
