@@ -88,16 +88,21 @@ def _each_rule() -> Column:
 
 def _rule_costs(profiles: DataFrame) -> DataFrame:
     """The ``candidate_pairs`` and ``largest_block`` of each rule, from block sizes: no pair is ever formed."""
-    values = ", ".join(f"'{name}', {', '.join((*fields, repr(''))[:2])}" for name, fields in RULES.items())
-    keys = profiles.selectExpr(f"stack({len(RULES)}, {values}) AS (rule_name, first_value, second_value)").dropna()
+    # One short row per block is shuffled: the rule's number, and its values as one text that the lengths divide.
+    blocks = (F.concat(*(_with_length(field) for field in fields[:-1]), fields[-1]) for fields in RULES.values())
+    keys = profiles.select(F.posexplode(F.array(*blocks)).alias("rule_no", "block")).dropna()
     size = F.col("records").cast("decimal(14,0)")
     return (
         count_by(keys, keys.columns, "records")
-        .groupBy("rule_name")
+        .groupBy(F.get(F.lit(list(RULES)), "rule_no").alias("rule_name"))
         .agg((F.sum(size * (size - 1)) / 2).alias("candidate_pairs"), F.max("records").alias("largest_block"))
     )
 
 
+def _with_length(field: str) -> Column:
+    return F.concat(F.octet_length(field).cast("string"), F.lit(":"), field)
+
+
 def _verdicts_by_rules(reviews: DataFrame, profiles: DataFrame) -> DataFrame:
     """The number of decided ``reviews`` by verdict, hold-out and the list of ``rules`` that join their records."""
     pairs = with_reviewed_records(reviews.where(F.isnotnull("is_match")), profiles, PROFILE_FIELDS)

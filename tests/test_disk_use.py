@@ -27,6 +27,7 @@ BUDGETS = {
     "resume_stopped_run": 6.5,
     "daily_customer_run": 6.5,
     "match_details": 6.5,
+    "match_rule_evaluation": 6,
 }
 
 
