@@ -5,10 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from selfsame.functions.digests import identity_digest
 from selfsame.functions.logic import is_true
-from selfsame.model import BY_IDENTITY, IDENTITY
+from selfsame.model import IDENTITY
 from selfsame.operators.ordering import number_rows
 from selfsame.operators.relational import lookup, union_all
+from selfsame.operators.screening import lookup_few
 from selfsame.sources.schemas import text_columns
 from selfsame.sources.scratch import materialise, scratch_scope
 from selfsame.sources.versioned import VersionedTable
@@ -59,8 +61,9 @@ def _changed_outcomes(known: DataFrame, today: DataFrame, run_time: datetime) ->
     outcome = F.when(seen, "kept").otherwise("retired")
     active = F.when(seen, "Y").otherwise("N")
     modified = F.when(F.col("active_ind") == active, F.col("modified_dttm")).otherwise(F.lit(run_time))
+    present = today.select(identity_digest(), F.lit(True).alias("seen"))
     return (
-        lookup(known, today.withColumn("seen", F.lit(True)), BY_IDENTITY)
+        lookup(known.select("*", identity_digest()), present, ["identity_digest"])
         .where(F.col("outcome") != outcome)
         .withColumns(
             {"known_id": F.col("customer_id"), "outcome": outcome, "active_ind": active, "modified_dttm": modified}
@@ -69,7 +72,8 @@ def _changed_outcomes(known: DataFrame, today: DataFrame, run_time: datetime) ->
 
 
 def _newcomers(known: DataFrame, today: DataFrame, last_id: int, run_time: datetime) -> DataFrame:
-    unknown = lookup(today, known.select(*IDENTITY).distinct(), BY_IDENTITY, "left_anti")
+    keyed, taken = today.select("*", identity_digest()), known.select(identity_digest()).distinct()
+    unknown = lookup_few(keyed, taken, ["identity_digest"], "left_anti").drop("identity_digest")
     return number_rows(unknown, IDENTITY, "customer_id", last_id + 1).withColumns(
         {
             "outcome": F.lit("new"),

@@ -28,6 +28,7 @@ BUDGETS = {
     "daily_customer_run": 6.5,
     "match_details": 6.5,
     "match_rule_evaluation": 6,
+    "stable_id_upsert": 4,
 }
 
 
