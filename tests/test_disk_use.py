@@ -29,6 +29,7 @@ BUDGETS = {
     "match_details": 6.5,
     "match_rule_evaluation": 6,
     "stable_id_upsert": 4,
+    "learned_blocking_rules": 6,
 }
 
 
