@@ -9,6 +9,7 @@ from selfsame.functions.text import is_present
 from selfsame.model import BY_IDENTITY, IDENTITY, LINEAGE, PHONES, PUBLISHED_KEY
 from selfsame.operators.reconcile import reconcile_feeds
 from selfsame.operators.relational import count_by, heaviest, lookup, lookup_where, union_all
+from selfsame.operators.screening import flag_candidates
 from selfsame.sources.feeds import read_feeds
 from selfsame.sources.schemas import PUBLISHED_CUSTOMERS
 from selfsame.sources.scratch import materialise
@@ -24,7 +25,7 @@ def link_to_published_customers(spark: SparkSession, source: str) -> DataFrame:
 
     The rules are 1: the whole identity; 2: name and address; 3: name and email; 4: an email that only one
     customer has. Candidates are counted per value before the join, so a shared value multiplies nothing. A rule's
-    join sees only the identities that are still unmatched and have all its fields.
+    join sees only the identities that are still unmatched, have all its fields, and pass a filter of its values.
     """
     published = read_table(spark, source, PUBLISHED_CUSTOMERS)
     latest = published.where(F.col("record_date") == published.agg(F.max("record_date")).first()[0])
@@ -38,8 +39,9 @@ def link_to_published_customers(spark: SparkSession, source: str) -> DataFrame:
         )
         if fields == EMAIL:
             candidates = candidates.where("candidate_count = 1")
-        tried = materialise(lookup_where(unmatched, can_match, candidates, fields))
-        matched.append(tried.where("match_rule_id IS NOT NULL"))
+        screened = flag_candidates(unmatched, latest, fields, "may_match")
+        tried = materialise(lookup_where(screened, can_match & F.col("may_match"), candidates, fields))
+        matched.append(tried.where("match_rule_id IS NOT NULL").drop("may_match"))
         unmatched = tried.where("match_rule_id IS NULL").select(*IDENTITY)
     return union_all([*matched, unmatched]).fillna({"candidate_count": 0})
 

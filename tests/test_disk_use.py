@@ -30,6 +30,7 @@ BUDGETS = {
     "match_rule_evaluation": 6,
     "stable_id_upsert": 4,
     "learned_blocking_rules": 6,
+    "link_to_published_customers": 3,
 }
 
 
