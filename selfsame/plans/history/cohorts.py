@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from selfsame.functions.digests import identity_digest
 from selfsame.functions.logic import has_lineage, is_true
 from selfsame.functions.times import utc_date
-from selfsame.model import BY_IDENTITY, IDENTITY, LINEAGE
+from selfsame.model import LINEAGE
 from selfsame.operators.ordering import with_unique_id
 from selfsame.operators.reconcile import reconcile_feeds
 from selfsame.operators.relational import lookup
@@ -15,6 +16,9 @@ from selfsame.sources.scratch import materialise
 
 COHORT = ["cohort_week", "first_source"]
 
+# The parts of an identity that link it to others. For the rest its digest is enough.
+_LINKING = ["std_lname", "std_fname", "std_post_code", "std_email_id"]
+
 
 def customer_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     """For the people who were first seen in one week at one source: how many are active in each week, and where.
@@ -22,14 +26,15 @@ def customer_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     A person is a cluster of identities, as in ``identity_clusters``, and a visit is one of their records. A shared
     email without a name is nobody. Weeks begin on Monday, in UTC.
     """
-    reconciled = materialise(reconcile_feeds(read_feeds(spark, source)).select(*LINEAGE, *IDENTITY))
-    identities = with_unique_id(reconciled.select(*IDENTITY).distinct(), "customer_id")
-    members = cluster_customers(identities.withColumn("record_date", F.lit(None).cast("date")), keep=IDENTITY)
-    people = members.where(F.isnotnull("std_lname") | ~is_true("is_hub")).select(*IDENTITY, "component")
+    reconciled = materialise(reconcile_feeds(read_feeds(spark, source)).select(*LINEAGE, *_LINKING, identity_digest()))
+    identities = with_unique_id(reconciled.select("identity_digest", *_LINKING).distinct(), "customer_id")
+    undated = identities.withColumn("record_date", F.lit(None).cast("date"))
+    members = cluster_customers(undated, keep=["identity_digest", "std_lname"])
+    people = members.where(F.isnotnull("std_lname") | ~is_true("is_hub")).select("identity_digest", "component")
 
     day = utc_date("dl_file_timestamp")
     presence = (
-        lookup(reconciled.where(has_lineage()), people, BY_IDENTITY, "inner")
+        lookup(reconciled.where(has_lineage()), people, ["identity_digest"], "inner")
         .groupBy("component", F.date_sub(day, F.weekday(day)).alias("active_week"), "dl_file_prefix")
         .agg(F.min("dl_file_timestamp").alias("first_visit"))
     )

@@ -31,6 +31,7 @@ BUDGETS = {
     "stable_id_upsert": 4,
     "learned_blocking_rules": 6,
     "link_to_published_customers": 3,
+    "customer_cohort_retention": 2.5,
 }
 
 
