@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from selfsame.llm.corpus import stored, stores_result, texts
+from selfsame.llm.corpus import in_waves, stored, stores_result, texts
 from selfsame.operators.relational import lookup
 
 BUCKET_BYTES = 32 << 20
@@ -117,9 +117,9 @@ def _resolve(records: DataFrame, digits: int, bucket_bytes: int) -> DataFrame:
         return buckets.applyInArrow(group, "stand_in bigint, keep_id bigint, group_size bigint")
 
     if overflowing.isEmpty():
-        return through_tables(dealt)
+        return in_waves(dealt, "bucket", through_tables)
     deeper = _resolve(stored(lookup(dealt, overflowing, ["bucket"], "left_semi")), digits + 1, bucket_bytes)
-    return through_tables(lookup(dealt, overflowing, ["bucket"], "left_anti")).unionByName(deeper)
+    return in_waves(lookup(dealt, overflowing, ["bucket"], "left_anti"), "bucket", through_tables).unionByName(deeper)
 
 
 def _group_bucket(batches: Iterator[pa.RecordBatch], max_entries: int) -> pa.RecordBatch:

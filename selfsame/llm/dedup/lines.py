@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from selfsame.llm.batches import map_rows
-from selfsame.llm.corpus import one_row_per_id, stored, stores_result, texts
+from selfsame.llm.corpus import in_waves, one_row_per_id, stored, stores_result, texts
 from selfsame.llm.hashing import digest, scramble, sliding
 from selfsame.operators.relational import lookup
 
@@ -111,12 +111,16 @@ def repeated_units(docs: DataFrame, units: Units = Units(), rank: str | None = N
     occurrences = stored(map_rows(corpus, digests, schema))
 
     earliest = F.min(F.struct("rank", "doc_id"))["doc_id"] if rank else F.min("doc_id")
-    counted = occurrences.groupBy("unit").agg(earliest.alias("first_doc_id"), F.count("*").alias("times"))
-    # Storing the repeated digests frees the shuffle of all digests before the join writes its own.
-    # They grow with the corpus, so the hint rules out their broadcast.
-    repeated = stored(counted.where("times > 1").drop("times"))
-    found = lookup(occurrences, repeated.hint("merge"), ["unit"], "inner")
-    return _as_spans(found.where("seen_above OR doc_id != first_doc_id"))
+
+    def later(wave: DataFrame) -> DataFrame:
+        counted = wave.groupBy("unit").agg(earliest.alias("first_doc_id"), F.count("*").alias("times"))
+        # Storing the repeated digests frees the shuffle of all digests before the join writes its own.
+        # They grow with the corpus, so the hint rules out their broadcast.
+        repeated = stored(counted.where("times > 1").drop("times"))
+        found = lookup(wave, repeated.hint("merge"), ["unit"], "inner")
+        return found.where("seen_above OR doc_id != first_doc_id").select("doc_id", "start", "end", "first_doc_id")
+
+    return _as_spans(in_waves(occurrences, "unit", later))
 
 
 def _as_spans(later: DataFrame) -> DataFrame:
