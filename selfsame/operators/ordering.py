@@ -1,6 +1,6 @@
 """Positions and neighbours in a sort order, without sending the table or a hot key through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
@@ -14,10 +14,13 @@ _INDEX_BITS = 33
 # The rows in one window of neighbour_pairs.
 BLOCK_ROWS = 1_000
 
+# How numbered rows are kept: ``materialise`` is quicker, and ``as_table`` takes far less room for texts.
+Store = Callable[[DataFrame], DataFrame]
 
-def with_unique_id(rows: DataFrame, name: str) -> DataFrame:
+
+def with_unique_id(rows: DataFrame, name: str, store: Store = materialise) -> DataFrame:
     """Store the rows with an arbitrary non-negative id each. This needs no shuffle."""
-    return materialise(rows.withColumn(name, F.monotonically_increasing_id()))
+    return store(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
@@ -25,14 +28,14 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     return number_rows_as_laid_out(rows.repartitionByRange(*order).sortWithinPartitions(*order), name, start)
 
 
-def number_rows_as_laid_out(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
+def number_rows_as_laid_out(rows: DataFrame, name: str, start: int = 1, store: Store = materialise) -> DataFrame:
     """As ``number_rows``, in the order in which the rows lie in their partitions. This needs no shuffle.
 
     The rows are stored with their index in the partition. Only one count per partition is collected, to tell
     each where it starts. As the rows are stored, their numbers are the same for every reader, also after the
     loss of an executor.
     """
-    stored = with_unique_id(rows, name)
+    stored = with_unique_id(rows, name, store)
     partition = F.shiftright(name, _INDEX_BITS).cast("int")
     index = F.col(name).bitwiseAND((1 << _INDEX_BITS) - 1)
 

@@ -20,6 +20,7 @@ from selfsame.model import (
 )
 from selfsame.operators.standardise import (
     PAIRING_KEY,
+    by_record,
     match_emails,
     match_locations,
     match_names,
@@ -28,6 +29,9 @@ from selfsame.operators.standardise import (
 )
 from selfsame.sources.feeds import Feeds
 
+# The texts of a reconciled row that come from its pieces, as opposed to its identity.
+ORIGINALS = [*RAW_NAMES, "orig_addr_lines", "orig_post_code", "email_id", "dl_file_prefix", "dl_filename"]
+
 _EMAIL_ORIGIN = {column: f"email_{column}" for column in (*LINEAGE, "dl_filename")}
 
 
@@ -53,11 +57,7 @@ def reconcile_feeds(feeds: Feeds, repairs: Repairs = NO_REPAIRS) -> DataFrame:
     Each feed is shuffled once, by record, which serves the merging of its repeats and both joins. Names and addresses
     travel as they were entered, and are cleaned afterwards.
     """
-
-    def by_record(pieces: DataFrame) -> DataFrame:
-        return pieces.where(has_lineage()).repartition(*LINEAGE)
-
-    names = match_names(by_record(feeds.accounts), match_locations(by_record(feeds.locations)), repairs)
+    names = match_names(by_record(feeds.accounts), match_locations(feeds.locations, for_pairing=True), repairs)
     return reconcile(names, match_emails(feeds.contacts, feeds.exclusions, repairs, for_pairing=True))
 
 

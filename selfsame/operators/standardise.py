@@ -29,8 +29,16 @@ _NAME_COLUMNS = [*CLEAN_NAMES, "std_addr_lines", "std_post_code", "user_id", *RA
 _NAME_ORIGIN = [*_ORIGINAL_ADDRESS, "dl_filename", *LINEAGE]
 
 
-def usable_locations(locations: DataFrame) -> DataFrame:
-    """Every address with a usable postcode, as it was entered and as ``upper_lines``. Repeats stay."""
+def by_record(pieces: DataFrame) -> DataFrame:
+    """The pieces that have a record, shuffled by it."""
+    return pieces.where(has_lineage()).repartition(*LINEAGE)
+
+
+def usable_locations(locations: DataFrame, for_pairing: bool = False) -> DataFrame:
+    """Every address with a usable postcode, as it was entered and as ``upper_lines``. Repeats stay.
+
+    ``for_pairing`` takes them ``by_record`` while they are shortest: with their lines joined, but not yet cleaned.
+    """
     usable = locations.where(is_usable_post_code("addr_locality_code")).select(
         *LINEAGE,
         "dl_filename",
@@ -38,7 +46,7 @@ def usable_locations(locations: DataFrame) -> DataFrame:
         join_lines(*ADDRESS_LINES).alias("orig_addr_lines"),
         F.col("addr_locality_code").alias("orig_post_code"),
     )
-    return usable.withColumns(
+    return (by_record(usable) if for_pairing else usable).withColumns(
         {"upper_lines": upper_trim("orig_addr_lines"), "std_post_code": standard_post_code("orig_post_code")}
     )
 
@@ -48,9 +56,9 @@ def with_standard_address(addresses: DataFrame) -> DataFrame:
     return addresses.withColumn("std_addr_lines", clean_text("upper_lines"))
 
 
-def match_locations(locations: DataFrame) -> DataFrame:
+def match_locations(locations: DataFrame, for_pairing: bool = False) -> DataFrame:
     """The usable addresses, standardised, once per record."""
-    addresses = with_standard_address(merge_repeats(usable_locations(locations), SAME_ADDRESS))
+    addresses = with_standard_address(merge_repeats(usable_locations(locations, for_pairing), SAME_ADDRESS))
     return addresses.select(*LINEAGE, "dl_filename", "user_id", "std_addr_lines", *_ORIGINAL_ADDRESS, "std_post_code")
 
 

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from selfsame.functions.digests import identity_digest
 from selfsame.functions.logic import has_lineage
+from selfsame.functions.packing import pack, unpack
 from selfsame.functions.text import lower_trim
 from selfsame.functions.times import utc_date
 from selfsame.model import ADDRESS_LINES, BY_IDENTITY, IDENTITY, LINEAGE, RAW_NAMES
 from selfsame.operators.dates import distinct_dates, is_among
 from selfsame.operators.layout import hash_bucket, in_buckets_of
 from selfsame.operators.ordering import number_rows_as_laid_out
-from selfsame.operators.reconcile import reconcile_feeds, with_identity_of_originals
+from selfsame.operators.reconcile import ORIGINALS, reconcile_feeds, with_identity_of_originals
 from selfsame.operators.relational import lookup, union_all
 from selfsame.operators.screening import candidates, flag_candidates, lookup_few
 from selfsame.sources.feeds import Feeds
@@ -137,13 +138,9 @@ class CustomerStore:
 
     def _apply(self, before: int, moves: DataFrame, last_id: int) -> int:
         """Write the next version of customers and details, and return the greatest id ever given."""
-        balance = as_table(moves.groupBy(*IDENTITY, hash_bucket(*IDENTITY)).agg(F.sum("change").alias("change")))
-        nearby = in_buckets_of(balance)
-        known = as_table(self._customers.read(before, lambda rows: candidates(rows.where(nearby), balance, CUSTOMER)))
-        total = F.zeroifnull("detail_rows") + F.col("change")
-        affected = as_table(lookup_few(balance, known, CUSTOMER).withColumn("detail_rows", total).drop("change"))
+        affected = self._affected_customers(before, moves)
         unnumbered = affected.where("customer_id IS NULL").drop("customer_id")
-        newcomers = number_rows_as_laid_out(unnumbered, "customer_id", last_id + 1)
+        newcomers = number_rows_as_laid_out(unnumbered, "customer_id", last_id + 1, as_table)
         customers = union_all([affected.where("customer_id IS NOT NULL"), newcomers])
 
         emptied = affected.where("detail_rows = 0")
@@ -152,6 +149,17 @@ class CustomerStore:
         self._details.write(before + 1, linked, removed=moves.where("change < 0"))
         return last_id + newcomers.count()
 
+    def _affected_customers(self, before: int, moves: DataFrame) -> DataFrame:
+        """Each identity of the ``moves``, with its ``detail_rows`` from now on and its id, if it has one."""
+        balance = moves.groupBy(*IDENTITY, hash_bucket(*IDENTITY)).agg(F.sum("change").alias("change"))
+        if before < 0:
+            return balance.selectExpr(*CUSTOMER, "change AS detail_rows", "bigint(NULL) AS customer_id")
+        balance = as_table(balance)
+        nearby = in_buckets_of(balance)
+        known = as_table(self._customers.read(before, lambda rows: candidates(rows.where(nearby), balance, CUSTOMER)))
+        total = F.zeroifnull("detail_rows") + F.col("change")
+        return as_table(lookup_few(balance, known, CUSTOMER).withColumn("detail_rows", total).drop("change"))
+
 
 def _with_customer_id(details: DataFrame, customers: DataFrame) -> DataFrame:
     """Join on the identity's digest, salted for large customers, and form the identity again after the shuffle."""
@@ -161,7 +169,8 @@ def _with_customer_id(details: DataFrame, customers: DataFrame) -> DataFrame:
     own_salt = F.when(F.col("salted"), F.pmod(F.hash(*UNIT), F.lit(_SALTS))).otherwise(0)
     copies = flag_candidates(ids, large, key, "salted").select("customer_id", *key, every_salt.alias("salt"))
     salted = flag_candidates(details.select("*", identity_digest()), large, key, "salted").withColumn("salt", own_salt)
-    return with_identity_of_originals(lookup(salted, copies, [*key, "salt"], "inner"))
+    linked = unpack(lookup(pack(salted, ORIGINALS), copies, [*key, "salt"], "inner"), ORIGINALS)
+    return with_identity_of_originals(linked).withColumn("file_date", utc_date("dl_file_timestamp"))
 
 
 def _fresh_details(pieces: DataFrame, exclusions: DataFrame) -> DataFrame:
