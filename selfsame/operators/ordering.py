@@ -6,7 +6,9 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from selfsame.sources.scratch import materialise
+from selfsame.functions.packing import PACKED, pack, unpack
+from selfsame.operators.relational import thin_copies
+from selfsame.sources.scratch import as_table, materialise
 
 # monotonically_increasing_id() keeps the row's index in these low bits, and the partition above them.
 _INDEX_BITS = 33
@@ -28,6 +30,16 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     return number_rows_as_laid_out(rows.repartitionByRange(*order).sortWithinPartitions(*order), name, start)
 
 
+def number_distinct_texts(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """As ``number_rows`` in the order of all columns, for the distinct ones of ``rows`` of texts without nulls.
+
+    One shuffle both merges and sorts them; copies are thinned before it, so that a hot row fills no task. The rows
+    are read twice, and so should be stored.
+    """
+    distinct = thin_copies(pack(rows, rows.columns)).repartitionByRange(PACKED).distinct()
+    return number_rows_as_laid_out(unpack(distinct.sortWithinPartitions(PACKED), rows.columns), name, start, as_table)
+
+
 def number_rows_as_laid_out(rows: DataFrame, name: str, start: int = 1, store: Store = materialise) -> DataFrame:
     """As ``number_rows``, in the order in which the rows lie in their partitions. This needs no shuffle.
 

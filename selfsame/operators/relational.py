@@ -7,6 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Ids that differ only in so many low bits travel together in join_on_dense_id.
+_RUN_BITS = 6
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
@@ -32,6 +35,21 @@ def lookup_where(rows: DataFrame, can_match: Column, table: DataFrame, keys: Seq
     return union_all([lookup(rows.where(can_match), table, keys), rows.where(~can_match)])
 
 
+def join_on_dense_id(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join on ``keys``, of which the last is an id that was dealt in a sort order.
+
+    Runs of ids are shuffled together, so that neighbours, which are alike, still compress well. Each row is compared
+    with the ``table``'s rows of its run. The hint rules out a broadcast, as sorted tables look smaller than they are.
+    """
+    aliases = {key: f"_joined_{key}" for key in keys}
+    *others, (own, other) = aliases.items()
+    same_run = f"shiftright(`{own}`, {_RUN_BITS}) = shiftright(`{other}`, {_RUN_BITS})"
+    # Written as an equality, the ids themselves would become part of the shuffle's key.
+    conditions = [same_run, *(f"`{key}` = `{alias}`" for key, alias in others), f"(`{own}` ^ `{other}`) = 0"]
+    renamed = table.withColumnsRenamed(aliases).hint("merge")
+    return rows.join(renamed, F.expr(" AND ".join(conditions)), how).drop(*aliases.values())
+
+
 def count_by(rows: DataFrame, keys: Sequence[Column | str], name: str = "row_count") -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
@@ -65,20 +83,20 @@ def merge_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     answer. In a stream the first row to arrive survives. Either way copies are merged before the shuffle.
     """
     if rows.isStreaming:
-        return _thin_copies(rows).dropDuplicates(list(keys))
+        return thin_copies(rows).dropDuplicates(list(keys))
     others = [column for column in rows.columns if column not in keys]
     survivors = rows.groupBy(*keys).agg(F.max(F.struct(*others)).alias("survivor"))
     return survivors.selectExpr(*(column if column in keys else f"survivor.{column}" for column in rows.columns))
 
 
-def _thin_copies(stream: DataFrame) -> DataFrame:
-    """Drop exact copies within each Arrow batch. On a stream, Spark would shuffle them all to their key's task."""
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop exact copies within each Arrow batch. In a stream or a sort, Spark would shuffle them all to one task."""
 
     def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return stream.mapInArrow(distinct_rows, stream.schema.toNullable())
+    return rows.mapInArrow(distinct_rows, rows.schema.toNullable())
 
 
 def heaviest(value: Column | str, weight: Column | str) -> Column:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from selfsame.functions.digests import identity_digest
+from selfsame.functions.packing import pack, unpack
 from selfsame.model import IDENTITY
-from selfsame.operators.ordering import number_rows
-from selfsame.operators.reconcile import with_identity_key, with_sentinels
+from selfsame.operators.ordering import number_distinct_texts
+from selfsame.operators.reconcile import ORIGINALS, with_identity_key, with_sentinels
 from selfsame.operators.relational import lookup
 
 # The rule under which a detail is linked to the customer with its exact identity.
@@ -20,9 +21,12 @@ TRACING_COLUMNS = ("dl_file_timestamp", "user_id")
 
 
 def number_customers(reconciled: DataFrame, first_id: int = 1) -> DataFrame:
-    """One customer per distinct identity, numbered in identity order so that a rerun gives the same ids."""
-    identities = with_sentinels(reconciled.select(*IDENTITY).distinct())
-    return with_identity_key(number_rows(identities, IDENTITY, "customer_id", first_id))
+    """One customer per distinct identity, numbered in identity order so that a rerun gives the same ids.
+
+    The rows are read twice, and so should be stored.
+    """
+    identities = with_sentinels(reconciled.select(*IDENTITY))
+    return with_identity_key(number_distinct_texts(identities, "customer_id", first_id))
 
 
 def link_details(reconciled: DataFrame, customers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -33,7 +37,8 @@ def link_details(reconciled: DataFrame, customers: DataFrame, keep: Sequence[str
     They meet on the identity's digest, so the identity itself is shuffled only if its key is kept.
     """
     ids = customers.select("customer_id", identity_digest())
-    linked = lookup(with_sentinels(reconciled).select("*", identity_digest()), ids, ["identity_digest"], "inner")
+    rows = pack(with_sentinels(reconciled).select("*", identity_digest()), ORIGINALS)
+    linked = unpack(lookup(rows, ids, ["identity_digest"], "inner"), ORIGINALS)
     rule = {"match_rule_id": F.lit(EXACT_RULE_ID), "match_rule_desc": F.lit(EXACT_RULE_DESCRIPTION)}
     return with_identity_key(linked.withColumns(rule)).selectExpr(
         "customer_id",

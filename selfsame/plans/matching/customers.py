@@ -13,7 +13,7 @@ from selfsame.operators.relational import count_by, lookup, union_all
 from selfsame.operators.resolve import TRACING_COLUMNS, link_details, number_customers
 from selfsame.plans.matching.stages import email_match, name_phonetic_match
 from selfsame.sources.feeds import read_feeds
-from selfsame.sources.scratch import materialise, scratch_scope
+from selfsame.sources.scratch import as_table, materialise, scratch_scope
 from selfsame.sources.warehouse import Warehouse, open_warehouse
 
 STAGED_CUSTOMERS = "staged_customers"
@@ -40,7 +40,7 @@ def stage_resolution(
 
     ``keep`` adds detail columns, and ``screen`` can withhold details.
     """
-    reconciled = materialise(reconciled)
+    reconciled = as_table(reconciled.drop(*(column for column in TRACING_COLUMNS if column not in keep)))
     customers = staging.overwrite(STAGED_CUSTOMERS, number_customers(reconciled))
     details = staging.overwrite(STAGED_DETAILS, screen(link_details(reconciled, customers, keep)))
     return Resolution(customers, details)
@@ -52,7 +52,7 @@ def unique_customers(spark: SparkSession, source: str, target: str | None = None
 
     Identities are compared exactly, so a second email, address or spelling makes a second customer.
     """
-    customers = number_customers(reconcile_feeds(read_feeds(spark, source)))
+    customers = number_customers(_stored_identities(spark, source))
     return open_warehouse(spark, target).overwrite(STAGED_CUSTOMERS, customers)
 
 
@@ -70,7 +70,11 @@ def match_details(
 
 def ordered_customer_ids(spark: SparkSession, source: str, first_id: int = 1) -> DataFrame:
     """The identities numbered in their own order from ``first_id``, the same on every cluster and rerun."""
-    return number_customers(reconcile_feeds(read_feeds(spark, source)), first_id).drop("uniq_string_key")
+    return number_customers(_stored_identities(spark, source), first_id).drop("uniq_string_key")
+
+
+def _stored_identities(spark: SparkSession, source: str) -> DataFrame:
+    return as_table(reconcile_feeds(read_feeds(spark, source)).select(*IDENTITY))
 
 
 def resolve_with_options(spark: SparkSession, source: str, repairs: Repairs = ALL_REPAIRS) -> DataFrame:

@@ -10,9 +10,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from selfsame.functions.packing import pack, unpack
 from selfsame.model import IDENTITY, PUBLISHED_KEY, Run
 from selfsame.operators.reconcile import reconcile_feeds
-from selfsame.operators.relational import count_by
+from selfsame.operators.relational import count_by, join_on_dense_id
 from selfsame.operators.screening import lookup_few
 from selfsame.plans.matching.customers import match_details, unique_customers
 from selfsame.plans.publishing.daily import DailyRun
@@ -58,9 +59,9 @@ def resume_stopped_run(spark: SparkSession, source: str, run: Run = EXAMPLE_RUN)
     DailyRun(read_feeds(spark, source), tables, tables, run).execute(stop_after="publish_details")
     DailyRun(read_feeds(spark, source), tables, tables, run).execute()
     details = count_by(tables.read(PUBLISHED_DETAILS), PUBLISHED_KEY, "detail_rows")
+    customers = pack(tables.read(PUBLISHED_CUSTOMERS), IDENTITY)
     return (
-        tables.read(PUBLISHED_CUSTOMERS)
-        .join(details, PUBLISHED_KEY, "left")
+        unpack(join_on_dense_id(customers, details, PUBLISHED_KEY, "left"), IDENTITY)
         .fillna({"detail_rows": 0})
         .select("customer_id", *IDENTITY, "detail_rows", "job_run_id", "record_date")
     )
