@@ -43,13 +43,9 @@ def daily_customer_run(spark: SparkSession, source: str, run: Run = EXAMPLE_RUN)
     """Do the whole daily run, and return each published detail with the identity of its customer."""
     tables = _sandbox(spark, source)
     DailyRun(read_feeds(spark, source), tables, tables, run).execute()
-    customers = tables.read(PUBLISHED_CUSTOMERS).select(*PUBLISHED_KEY, *IDENTITY)
-    return (
-        tables.read(PUBLISHED_DETAILS)
-        .join(customers, PUBLISHED_KEY)
-        .select(
-            "customer_id", *IDENTITY, "data_source", "dl_filename", "dl_line_no", "job_id", "job_run_id", "record_date"
-        )
+    customers = pack(tables.read(PUBLISHED_CUSTOMERS).select(*PUBLISHED_KEY, *IDENTITY), IDENTITY)
+    return unpack(join_on_dense_id(tables.read(PUBLISHED_DETAILS), customers, PUBLISHED_KEY), IDENTITY).select(
+        "customer_id", *IDENTITY, "data_source", "dl_filename", "dl_line_no", "job_id", "job_run_id", "record_date"
     )
 
 
