@@ -9,7 +9,7 @@ from selfsame.functions.digests import identity_digest
 from selfsame.functions.packing import pack, unpack
 from selfsame.model import IDENTITY
 from selfsame.operators.ordering import number_distinct_texts
-from selfsame.operators.reconcile import ORIGINALS, with_identity_key, with_sentinels
+from selfsame.operators.reconcile import ORIGINALS, with_identity_key, with_identity_of_originals, with_sentinels
 from selfsame.operators.relational import lookup
 
 # The rule under which a detail is linked to the customer with its exact identity.
@@ -29,16 +29,21 @@ def number_customers(reconciled: DataFrame, first_id: int = 1) -> DataFrame:
     return with_identity_key(number_distinct_texts(identities, "customer_id", first_id))
 
 
-def link_details(reconciled: DataFrame, customers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def link_details(
+    reconciled: DataFrame, customers: DataFrame, keep: Sequence[str] = (), unrepaired: bool = False
+) -> DataFrame:
     """Each reconciled row with its original values and the id of its customer.
 
     ``keep`` adds columns: ``uniq_string_key`` or the ``TRACING_COLUMNS``. Both inputs should be stored: the join
     then sits directly on two shuffles, where adaptive execution splits a hot identity such as a placeholder email.
-    They meet on the identity's digest, so the identity itself is shuffled only if its key is kept.
+    They meet on the identity's digest, so the identity itself is shuffled only if its key is kept. Even then it is
+    formed anew after the shuffle instead, if the rows are ``unrepaired``: reconciled without repairs.
     """
     ids = customers.select("customer_id", identity_digest())
     rows = pack(with_sentinels(reconciled).select("*", identity_digest()), ORIGINALS)
     linked = unpack(lookup(rows, ids, ["identity_digest"], "inner"), ORIGINALS)
+    if unrepaired:
+        linked = with_sentinels(with_identity_of_originals(linked))
     rule = {"match_rule_id": F.lit(EXACT_RULE_ID), "match_rule_desc": F.lit(EXACT_RULE_DESCRIPTION)}
     return with_identity_key(linked.withColumns(rule)).selectExpr(
         "customer_id",

@@ -35,14 +35,15 @@ def stage_resolution(
     staging: Warehouse,
     keep: Sequence[str] = (),
     screen: Callable[[DataFrame], DataFrame] = lambda details: details,
+    unrepaired: bool = False,
 ) -> Resolution:
     """Resolve reconciled rows, overwrite both staging tables, and return those.
 
-    ``keep`` adds detail columns, and ``screen`` can withhold details.
+    ``keep`` adds detail columns, and ``screen`` can withhold details. ``unrepaired`` is as in ``link_details``.
     """
     reconciled = as_table(reconciled.drop(*(column for column in TRACING_COLUMNS if column not in keep)))
     customers = staging.overwrite(STAGED_CUSTOMERS, number_customers(reconciled))
-    details = staging.overwrite(STAGED_DETAILS, screen(link_details(reconciled, customers, keep)))
+    details = staging.overwrite(STAGED_DETAILS, screen(link_details(reconciled, customers, keep, unrepaired)))
     return Resolution(customers, details)
 
 
@@ -65,7 +66,8 @@ def match_details(
     ``keep_key`` adds the ``uniq_string_key``, which shows the link but is not published.
     """
     keep = [*(["uniq_string_key"] if keep_key else ()), *(TRACING_COLUMNS if keep_lineage else ())]
-    return stage_resolution(reconcile_feeds(read_feeds(spark, source)), open_warehouse(spark, target), keep).details
+    reconciled = reconcile_feeds(read_feeds(spark, source))
+    return stage_resolution(reconciled, open_warehouse(spark, target), keep, unrepaired=True).details
 
 
 def ordered_customer_ids(spark: SparkSession, source: str, first_id: int = 1) -> DataFrame:
