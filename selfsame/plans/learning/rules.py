@@ -7,17 +7,27 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from selfsame.functions.logic import all_of, is_true
+from selfsame.functions.packing import packed, packed_text
 from selfsame.model import LINEAGE
+from selfsame.operators.layout import spread
 from selfsame.operators.profiles import PROFILE_FIELDS, profile_records
 from selfsame.operators.relational import count_by, union_all
 from selfsame.operators.reviews import with_reviewed_records
+from selfsame.operators.screening import flag_candidates
 from selfsame.sources.feeds import read_feeds
 from selfsame.sources.schemas import REVIEWED_PAIRS
-from selfsame.sources.scratch import materialise, scratch_scope
+from selfsame.sources.scratch import as_table, scratch_scope
 from selfsame.sources.warehouse import read_table
 
 RULES = {"+".join(fields): fields for size in (1, 2) for fields in combinations(sorted(PROFILE_FIELDS), size)}
 
+# A rule is counted where the values of its lead meet: the field of it that comes first here. A field travels with
+# every earlier one, so the long ones come first.
+_LEADS = ["address", "email", "mobile", "post_code", "last_name", "first_name"]
+
+# A value is frequent if it occurs so often in a sample of about so many records. That decides only how it travels.
+_FREQUENT, _SAMPLE_RECORDS = 20, 100_000
+
 PICKS_SCHEMA = """
     pick_no int, rule_name string, candidate_pairs bigint, new_matches bigint, training_recall double,
     held_out_recall double"""
@@ -30,7 +40,7 @@ def record_profiles(spark: SparkSession, source: str) -> DataFrame:
 
 def match_rule_evaluation(spark: SparkSession, source: str) -> DataFrame:
     """For each rule, the pairs of records that it would join, and its precision and recall on the verdicts."""
-    profiles = materialise(record_profiles(spark, source))
+    profiles = as_table(record_profiles(spark, source))
     counts = ["candidate_pairs", "largest_block", "true_joins", "false_joins", "missed"]
     is_joined, is_match = F.array_contains("rules", F.col("rule_name")), F.col("is_match")
     outcomes = (
@@ -60,7 +70,7 @@ def learned_blocking_rules(spark: SparkSession, source: str, pairs_per_record: i
     A rule is affordable if it joins at most ``pairs_per_record`` pairs per record. Spark reduces the records to
     one cost per rule and the matches to at most 128 kinds, and the choice is made among those.
     """
-    profiles = materialise(record_profiles(spark, source))
+    profiles = as_table(record_profiles(spark, source))
     affordable = _rule_costs(profiles).where(F.col("candidate_pairs") <= pairs_per_record * profiles.count())
     costs = {rule.rule_name: int(rule.candidate_pairs) for rule in affordable.collect()}
     matches = _verdicts_by_rules(read_table(spark, source, REVIEWED_PAIRS).where("is_match"), profiles).collect()
@@ -87,20 +97,40 @@ def _each_rule() -> Column:
 
 
 def _rule_costs(profiles: DataFrame) -> DataFrame:
-    """The ``candidate_pairs`` and ``largest_block`` of each rule, from block sizes: no pair is ever formed."""
-    # One short row per block is shuffled: the rule's number, and its values as one text that the lengths divide.
-    blocks = (F.concat(*(_with_length(field) for field in fields[:-1]), fields[-1]) for fields in RULES.values())
-    keys = profiles.select(F.posexplode(F.array(*blocks)).alias("rule_no", "block")).dropna()
+    """The ``candidate_pairs`` and ``largest_block`` of each rule, from block sizes: no pair is ever formed.
+
+    A record is shuffled once per field rather than once per rule. Frequent values would fill a task that way, so
+    their blocks are counted before the shuffle, and travel one by one.
+    """
+    sample = profiles.sample(min(1.0, _SAMPLE_RECORDS / max(profiles.count(), 1)), seed=0)
+    frequent = as_table(count_by(_leads(sample), ["lead", "value"]).where(F.col("row_count") >= _FREQUENT))
+    leads = flag_candidates(_leads(profiles), frequent, ["lead", "value"], "is_frequent")
+    ways = [leads.where("is_frequent"), spread(leads.where("NOT is_frequent"), ["lead", "value"])]
+    fields = F.array(*(F.get(F.lit(_LEADS), F.expr(place)) for place in ("lead", "lead + step")))
     size = F.col("records").cast("decimal(14,0)")
     return (
-        count_by(keys, keys.columns, "records")
-        .groupBy(F.get(F.lit(list(RULES)), "rule_no").alias("rule_name"))
+        union_all(map(_block_sizes, ways))
+        .groupBy("lead", "step")
         .agg((F.sum(size * (size - 1)) / 2).alias("candidate_pairs"), F.max("records").alias("largest_block"))
+        .withColumn("rule_name", F.array_join(F.sort_array(F.array_distinct(fields)), "+"))
+        .select("rule_name", "candidate_pairs", "largest_block")
+    )
+
+
+def _leads(profiles: DataFrame) -> DataFrame:
+    """Each filled ``value`` of each record, with the later fields packed after a blank for the rule of one field."""
+    leads = (
+        F.struct(F.lit(lead).alias("lead"), F.col(field).alias("value"), packed("''", *_LEADS[lead + 1 :]))
+        for lead, field in enumerate(_LEADS)
     )
+    return profiles.select(F.inline(F.array(*leads))).where("value IS NOT NULL")
 
 
-def _with_length(field: str) -> Column:
-    return F.concat(F.octet_length(field).cast("string"), F.lit(":"), field)
+def _block_sizes(leads: DataFrame) -> DataFrame:
+    """The ``records`` in each block of the rule of a ``lead`` and the field that comes a ``step`` after it."""
+    steps = leads.selectExpr("*", f"explode(sequence(0, {len(_LEADS) - 1} - lead)) AS step")
+    keys = steps.select("lead", "value", "step", packed_text("step").alias("other_value")).dropna()
+    return count_by(keys, keys.columns, "records")
 
 
 def _verdicts_by_rules(reviews: DataFrame, profiles: DataFrame) -> DataFrame:
